@@ -1,0 +1,48 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def children(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        entries = self._file_system.listStatus(self._hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create this file so that it appears whole or not at all. It must not exist yet."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._file_system.create(draft._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
+            raise FileExistsError(f"{self.path} was created by another writer")

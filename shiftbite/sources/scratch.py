@@ -1,0 +1,43 @@
+"""Intermediate results, kept on shared storage so that they outlive a lost executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="shiftbite-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under the shared folder."""
+    return f"{shared_folder(spark)}/shiftbite/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage, for a result that is read more than once."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet: readers prune columns and know its real size.
+
+    ``spark`` is the session that reads the result, if it is not the one that computes it.
+    """
+    spark = spark or rows.sparkSession
+    path = new_folder(spark, "staged")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
