@@ -17,9 +17,11 @@ from shiftbite.plans import (
     food,
     incremental,
     kpis,
+    models,
     refresh,
     restaurants,
     star,
+    steps,
     uploads,
     work,
 )
@@ -36,8 +38,10 @@ JOB_MODULES = (
     food,
     restaurants,
     dashboard,
+    models,
     incremental,
     streaming,
+    steps,
 )
 
 
@@ -65,13 +69,18 @@ def sql_definitions() -> dict[str, str]:
     }
 
 
-def standalone_sql(name: str) -> str:
-    """One statement over the raw tables, with the definitions that ``name`` builds on in front."""
+def with_definitions(select: str) -> str:
+    """A statement over the raw tables: ``select``, after the definitions that it builds on."""
     definitions = sql_definitions()
 
-    def needs(current: str) -> list[str]:
-        used = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", definitions[current])
-        return [*(n for other in used if other in definitions for n in needs(other)), current]
+    def needed_by(sql: str) -> list[str]:
+        used = [name for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql) if name in definitions]
+        return [step for name in used for step in (*needed_by(definitions[name]), name)]
+
+    steps = (f"{name} AS (\n{definitions[name]})" for name in dict.fromkeys(needed_by(select)))
+    return "WITH " + ",\n".join(steps) + "\n" + select
 
-    steps = ",\n".join(f"{step} AS (\n{definitions[step]})" for step in dict.fromkeys(needs(name)))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+
+def standalone_sql(name: str) -> str:
+    """The definition of this name as one statement over the raw tables."""
+    return with_definitions(f"SELECT * FROM {name}")

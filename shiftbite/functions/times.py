@@ -89,6 +89,13 @@ def cut_to_minute(column: str) -> Column:
     return F.expr(f"{quoted(column)} - cast(second({quoted(column)}) AS interval second)")
 
 
+def day_first_text(time: Column | str) -> Column:
+    """A time written as ``dd/MM/yyyy HH:mm``."""
+    time = as_column(time)
+    day = F.date_format(time.cast("date"), "dd/MM/yyyy")
+    return F.concat(day, F.substring(time.cast("string"), len("yyyy-MM-dd "), len(" HH:mm")))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Signed whole seconds from ``start`` to ``end``."""
     return (as_column(end) - as_column(start)).cast("long")

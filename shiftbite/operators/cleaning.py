@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.functions.cells import number, text_value
-from shiftbite.functions.times import cut_to_minute, minutes_between, repaired_time
+from shiftbite.functions.times import cut_to_minute, day_first_text, minutes_between, repaired_time
 from shiftbite.operators.schema import (
     ORDER_KEY,
     PERSON,
@@ -65,17 +65,9 @@ CONTENT_COLUMNS = (*CELL_READERS, *DERIVED_COLUMNS)
 CLEAN_COLUMNS = (*ORDER_KEY, *PERSON, *CONTENT_COLUMNS)
 
 
-def union_exports(exports: Mapping[str, DataFrame]) -> DataFrame:
-    """All exports as one table of text cells, numbered by ``source_no`` in the given order.
-
-    An export without a platform column gets the name under which it is passed.
-    """
-
-    def tagged(source_no: int, name: str, rows: DataFrame) -> DataFrame:
-        platform = F.col("platform") if "platform" in rows.columns else F.lit(name)
-        return rows.withColumns({"source_no": F.lit(source_no), "platform": platform})
-
-    united = union_all(tagged(no, *export) for no, export in enumerate(exports.items(), start=1))
+def union_exports(exports: Iterable[DataFrame]) -> DataFrame:
+    """All exports as one table of text cells, numbered by ``source_no`` in the given order."""
+    united = union_all(rows.withColumn("source_no", F.lit(no)) for no, rows in enumerate(exports, 1))
     return with_absent_as_null(united, dict.fromkeys(CELL_READERS, "string"))
 
 
@@ -155,6 +147,11 @@ def clean_orders(exports: DataFrame, mask_duration: bool = False) -> DataFrame:
     return flag_outliers(type_orders(exports), mask_duration=mask_duration).select(*CLEAN_COLUMNS)
 
 
+def with_day_first_times(orders: DataFrame) -> DataFrame:
+    """Turn both times into the text that the exports use, for publishing."""
+    return orders.withColumns({name: day_first_text(name) for name in TIME_COLUMNS})
+
+
 def dated(orders: DataFrame) -> DataFrame:
     """The orders that have an order time."""
     return where_parsed(orders, F.col("ordered_time").isNotNull())

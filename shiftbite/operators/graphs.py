@@ -1,14 +1,17 @@
-"""Connected components and PageRank over a table of links from ``source`` to ``target``."""
+"""Algorithms on a table of links from ``source`` to ``target``."""
 
 from __future__ import annotations
 
 import itertools
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import union_all
+from shiftbite.operators.sequences import Order, with_row_number
 from shiftbite.operators.summaries import sum_or_zero
 from shiftbite.sources.scratch import checkpointed, staged
 
@@ -44,48 +47,94 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4
-) -> DataFrame:
-    """Each ``node`` with its ``weight_in``, ``weight_out`` and PageRank ``score``.
+class Graph:
+    """Weighted links, prepared once for summing values along them many times.
 
-    ``links`` has one row per pair, with a ``weight``. Scores add up to 1. Iteration stops once no
-    score has moved by more than ``tolerance`` of itself between two checkpoints.
-
-    Random jumps and dead ends both spread evenly, so together they only scale the solution. It is
-    enough to solve ``mass = 1 + damping * inflow`` and divide by the total at the end.
+    ``links`` has one row per ``source`` and ``target``, with a ``weight``. :attr:`nodes` has each
+    ``node`` with a numeric ``id``, its ``weight_in`` and ``weight_out``, and the number of ``parts``
+    into which its outgoing links are split. Other columns of the given nodes are added up.
     """
-    nodes = staged(_with_degrees(nodes, links).withColumn("id", F.monotonically_increasing_id()))
-    shares = staged(_link_shares(nodes, links))
-    jumps = nodes.select(
-        "id", "parts", (F.col("weight_out") > 0).alias("passes_on"), F.lit(1.0).alias("mass")
-    )
 
-    def step(masses: DataFrame) -> DataFrame:
-        offered = masses.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        inflow = shares.join(offered, ["id", "part"]).select(
-            F.col("to").alias("id"), (damping * F.col("share") * F.col("mass")).alias("mass")
+    def __init__(self, nodes: DataFrame, links: DataFrame):
+        outgoing = links.select(F.col("source").alias("node"), F.col("weight").alias("weight_out"))
+        incoming = links.select(F.col("target").alias("node"), F.col("weight").alias("weight_in"))
+        mentions = union_all([nodes, incoming, outgoing])
+        degrees = mentions.groupBy("node").agg(
+            *(sum_or_zero(name).alias(name) for name in mentions.columns if name != "node"),
+            (F.floor(F.count("weight_out") / _LINKS_PER_PART) + 1).alias("parts"),
         )
-        return union_all([jumps, inflow]).groupBy("id").agg(
-            F.max("parts").alias("parts"),
-            F.max("passes_on").alias("passes_on"),
-            F.sum("mass").alias("mass"),
+        self.nodes = staged(degrees.withColumn("id", F.monotonically_increasing_id()))
+
+        sources = self.nodes.select(F.col("node").alias("source"), "id", "parts")
+        targets = self.nodes.select(F.col("node").alias("target"), F.col("id").alias("to"))
+        from_source = lookup(links, sources, ["source"], spread_by=["target"])
+        numbered = lookup(from_source, targets, ["target"], spread_by=["source"])
+        self._links = staged(
+            numbered.selectExpr("id", "pmod(xxhash64(to), parts) AS part", "to", "weight")
         )
 
-    masses, change = jumps, float("inf")
+    def with_inflow(self, receivers: DataFrame, senders: DataFrame, sent: str) -> DataFrame:
+        """``receivers`` with the ``inflow`` of weight times the SQL expression ``sent`` per link.
+
+        Both tables have one row per node, with its ``id`` and ``parts``.
+        """
+        offered = senders.selectExpr("id", "explode(sequence(0, parts - 1)) AS part", f"{sent} AS sent")
+        arriving = self._links.join(offered, ["id", "part"]).selectExpr(
+            "to AS id", "weight * sent AS inflow"
+        )
+        kept = (F.expr(f"max({name}) AS {name}") for name in receivers.columns if name != "id")
+        inflow = F.expr("coalesce(sum(inflow), 0) AS inflow")
+        return union_all([receivers, arriving]).groupBy("id").agg(*kept, inflow)
+
+
+def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """Each ``node`` with its ``weight_in``, ``weight_out`` and PageRank ``score``.
+
+    Scores add up to 1. Iteration stops once no score has moved by more than ``tolerance`` of itself
+    between two checkpoints.
+
+    Random jumps and dead ends both spread evenly, so together they only scale the solution. It is
+    enough to solve ``mass = 1 + damping * inflow`` and divide by the total at the end.
+    """
+    nodes = graph.nodes.select("id", "parts", "weight_out")
+    leak = F.col("mass") * F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
+    masses, change = nodes.withColumn("mass", F.lit(1.0)), math.inf
     while change > tolerance:
         # At the solution as much mass leaks as is added. Scaling to that removes the slowest error.
-        leak = F.col("mass") * F.when(F.col("passes_on"), 1 - damping).otherwise(1.0)
         scale = masses.agg(F.try_divide(F.count("*"), F.sum(leak))).first()[0] or 1.0
         start = masses = masses.withColumn("mass", F.col("mass") * scale)
         for _ in range(_STEPS_PER_CHECKPOINT):
-            masses = step(masses)
+            masses = graph.with_inflow(nodes, masses, "try_divide(mass, weight_out)").selectExpr(
+                *nodes.columns, f"1 + {damping} * inflow AS mass"
+            )
         masses = checkpointed(masses)
         compared = masses.join(start.select("id", F.col("mass").alias("start")), "id")
         change = compared.agg(F.max(F.abs(1 - F.col("start") / F.col("mass")))).first()[0] or 0.0
 
-    score = F.col("mass") / masses.agg(F.sum("mass")).scalar()
-    return nodes.join(masses, "id").select("node", "weight_in", "weight_out", score.alias("score"))
+    scores = masses.select("id", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
+    return graph.nodes.join(scores, "id").select("node", "weight_in", "weight_out", "score")
+
+
+def nearby_pairs(
+    rows: DataFrame, keys: Sequence[str], order: Order, item: str, reach: int
+) -> DataFrame:
+    """Links, both ways, between items at most ``reach`` places apart in a group, by how often.
+
+    This measures which items go together at a cost linear in the rows, however long a group is.
+    """
+    placed = checkpointed(with_row_number(rows, keys, order, "place").select(*keys, "place", item))
+    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + reach))
+    earlier = placed.withColumn("place", following).withColumnRenamed(item, "earlier")
+    both_ways = F.array(
+        F.struct(F.col("earlier").alias("source"), F.col("later").alias("target")),
+        F.struct(F.col("later").alias("source"), F.col("earlier").alias("target")),
+    )
+    return (
+        earlier.join(placed.withColumnRenamed(item, "later"), [*keys, "place"])
+        .select(F.inline(both_ways))
+        .groupBy("source", "target")
+        .agg(F.count("*").alias("weight"))
+    )
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -93,26 +142,3 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     joined = lookup(rows, renamed, [column], spread_by=rows.columns)
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
-
-
-def _with_degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    outgoing = links.select(F.col("source").alias("node"), F.col("weight").alias("out"))
-    incoming = links.select(F.col("target").alias("node"), F.col("weight").alias("in"))
-    return union_all([nodes, outgoing, incoming]).groupBy("node").agg(
-        sum_or_zero("in").alias("weight_in"),
-        sum_or_zero("out").alias("weight_out"),
-        (F.floor(F.count("out") / _LINKS_PER_PART) + 1).alias("parts"),
-    )
-
-
-def _link_shares(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The links by node id, each with its share of the source's weight and its part of the source."""
-    sources = nodes.select(F.col("node").alias("source"), "id", "parts", "weight_out")
-    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("to"))
-    from_source = lookup(links, sources, ["source"], spread_by=["target"])
-    return lookup(from_source, targets, ["target"], spread_by=["source"]).select(
-        "id",
-        F.pmod(F.xxhash64("to"), "parts").alias("part"),
-        "to",
-        (F.col("weight") / F.col("weight_out")).alias("share"),
-    )

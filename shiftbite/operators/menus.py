@@ -86,8 +86,10 @@ def synonym_terms(food_terms: DataFrame) -> DataFrame:
     return terms.where((F.col("term") != "") & F.col("food_label").isNotNull()).distinct()
 
 
-def synonym_matches(rows: DataFrame, text: Column, food_terms: DataFrame) -> DataFrame:
-    """Each row once for every occurrence of a listed ``term`` in its text, as whole words.
+def synonym_matches(
+    rows: DataFrame, keys: Sequence[str], text: Column, food_terms: DataFrame
+) -> DataFrame:
+    """A row's ``keys`` with each ``term`` and ``food_label`` found in its text as whole words.
 
     Every run of words as long as some term is looked up, so the work does not grow with the list.
     """
@@ -101,17 +103,14 @@ def synonym_matches(rows: DataFrame, text: Column, food_terms: DataFrame) -> Dat
         )
 
     candidates = F.concat(text_words, *(phrases(length) for length in term_lengths if length > 1))
-    occurrences = (
-        rows.withColumn("_words", words(text))
-        .withColumn("term", F.explode(candidates))
-        .drop("_words")
-    )
-    return lookup(occurrences, terms, ["term"], spread_by=DISH, how="inner")
+    worded = rows.select(*keys, words(text).alias("_words"))
+    occurrences = worded.select(*keys, F.explode(candidates).alias("term"))
+    return lookup(occurrences, terms, ["term"], spread_by=keys, how="inner")
 
 
 def synonym_labels(items: DataFrame, food_terms: DataFrame) -> DataFrame:
     """Each dish's labels from the synonym list, with the terms that matched."""
-    matches = synonym_matches(named_items(items), search_text(), food_terms)
+    matches = synonym_matches(named_items(items), DISH, search_text(), food_terms)
     matched_terms = F.array_join(F.sort_array(F.collect_set("term")), ",")
     return matches.groupBy(*DISH, "food_label").agg(matched_terms.alias("matched_terms"))
 

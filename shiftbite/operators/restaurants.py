@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftbite.functions.cells import folded, text_value
 from shiftbite.functions.names import UNKNOWN
 from shiftbite.operators.behavior import CHRONOLOGICAL, at_named_restaurants
-from shiftbite.operators.graphs import connected_components, page_rank
+from shiftbite.operators.graphs import Graph, connected_components, page_rank
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import PERSON, variants, where_parsed
 from shiftbite.operators.sequences import with_previous
@@ -98,7 +98,6 @@ def switch_rank(orders: DataFrame) -> DataFrame:
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
-    ranks = page_rank(
-        moves.select(F.col("target").alias("node")), moves.where(F.col("source") != F.col("target"))
-    )
-    return ranks.toDF("restaurant", "switches_in", "switches_out", "score")
+    switches = moves.where(F.col("source") != F.col("target"))
+    graph = Graph(moves.select(F.col("target").alias("node")), switches)
+    return page_rank(graph).toDF("restaurant", "switches_in", "switches_out", "score")

@@ -17,7 +17,13 @@ from shiftbite.functions.times import (
     compact_clock,
     minutes_between,
 )
-from shiftbite.operators.schema import PERSON, first_present, where_parsed, with_absent_as_null
+from shiftbite.operators.schema import (
+    PERSON,
+    require_columns,
+    where_parsed,
+    with_absent_as_null,
+    with_standard_names,
+)
 
 DAY_OFF = "day off"
 UNKNOWN_TYPE = "unknown"
@@ -38,14 +44,9 @@ ROSTER_HEADERS = {
 
 def resolve_columns(sheet: DataFrame, keep: Sequence[str] = PERSON) -> DataFrame:
     """The five roster cells under their standard names. Only the hours may be absent."""
-    sheet = with_absent_as_null(sheet, {"hours": "string"})
-    return sheet.select(
-        *keep,
-        *(
-            F.col(first_present(sheet, headers, "The roster")).cast("string").alias(name)
-            for name, headers in ROSTER_HEADERS.items()
-        ),
-    )
+    named = with_absent_as_null(with_standard_names(sheet, ROSTER_HEADERS), {"shift_hours": "string"})
+    require_columns(named, [*keep, *ROSTER_HEADERS], "The roster")
+    return named.select(*keep, *(F.col(name).cast("string") for name in ROSTER_HEADERS))
 
 
 def parse_lines(sheet: DataFrame, keep: Sequence[str] = PERSON) -> DataFrame:

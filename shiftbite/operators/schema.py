@@ -41,6 +41,18 @@ def first_present(rows: DataFrame, candidates: Sequence[str], table: str) -> str
     raise MissingColumnError(f"{table} lacks {' or '.join(candidates)}; it has {rows.columns}")
 
 
+def with_standard_names(rows: DataFrame, alternatives: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Fill each standard column from the first of its alternatives that exists, if any does.
+
+    The choice is per table: a later alternative never fills a gap in an earlier one.
+    """
+    for name, candidates in alternatives.items():
+        present = [candidate for candidate in candidates if candidate in rows.columns]
+        if present and present[0] != name:
+            rows = rows.withColumn(name, F.col(present[0]))
+    return rows
+
+
 def with_absent_as_null(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add each of these columns that is absent, as nulls of the given type."""
     absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in rows.columns}
@@ -98,11 +110,12 @@ def drop_unnamed_columns(rows: DataFrame) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if name.startswith(BLANK_HEADER)))
 
 
-def drop_empty_columns(rows: DataFrame) -> DataFrame:
+def drop_empty_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Drop the columns without any value. Finding them takes one pass over the table."""
     values = (text_value(name) if kind == "string" else quoted(name) for name, kind in rows.dtypes)
     filled = rows.agg(*map(F.count, values)).first()
-    return rows.drop(*(name for name, cells in zip(rows.columns, filled) if not cells))
+    empty = {name for name, cells in zip(rows.columns, filled) if not cells}
+    return rows.drop(*empty.difference(keep))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -83,21 +83,26 @@ def summarize(
     measures: Mapping[str, Measure],
     quantiles_of: Column | str,
     split_groups: bool = False,
+    frequency: Column | str | None = None,
 ) -> DataFrame:
     """One row per group, with a column for each measure.
 
     By default a group's histogram is sorted in one task, which spills if it must. Its length is
     that of the range of values, in cents or seconds, whatever the number of rows. ``split_groups``
     spreads even that, for three more shuffles of the histogram: cheap when there are few groups,
-    and needed when nearly every value is different.
+    and needed when nearly every value is different. ``frequency`` is the positive whole number of
+    times that a row counts in the quantiles.
     """
     partials = {
         name: {f"_{name}_{place}": part for place, part in enumerate(measure.partials)}
         for name, measure in measures.items()
     }
     value = as_column(quantiles_of)
+    times = F.count(value)
+    if frequency is not None:
+        times = sum_or_zero(F.when(value.isNotNull(), as_column(frequency)))
     histogram = rows.groupBy(*keys, value.alias("_value")).agg(
-        F.count(value).alias("_times"),
+        times.alias("_times"),
         *(part.alias(alias) for parts in partials.values() for alias, part in parts.items()),
     )
     if split_groups or not keys:

@@ -12,7 +12,7 @@ from shiftbite.operators.schema import ORDER_KEY, PERSON, union_all
 from shiftbite.plans.inputs import read_exports, read_orders
 from shiftbite.sources import raw
 from shiftbite.sources.scratch import staged
-from shiftbite.sources.tables import CsvTable, Warehouse
+from shiftbite.sources.tables import Warehouse
 
 SECRET_SETTING = "spark.shiftbite.pseudonym.secret"
 
@@ -42,7 +42,7 @@ def coerce_amounts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show per export how many money cells are valid, missing or unreadable."""
     return union_all(
         quality.amount_cells(table.read(spark, input_dir)).select(F.lit(no).alias("source_no"), "*")
-        for no, table in enumerate(raw.EXPORTS.values(), start=1)
+        for no, table in enumerate(raw.exports(spark), start=1)
     )
 
 
@@ -64,10 +64,8 @@ def export_clean_csv(spark: SparkSession, input_dir: str, output_dir: str | None
     as the text that was written.
     """
     orders = cleaning.clean_orders(read_exports(spark, input_dir))
-    files = Warehouse(spark, output_dir).csv("orders_clean", CsvTable.DAY_FIRST_TIME)
-    files.replace(orders)
-    as_text = orders.withColumns({name: F.col(name).cast("string") for name in cleaning.TIME_COLUMNS})
-    return files.read_as(as_text.schema).select(
+    files = Warehouse(spark, output_dir).csv("orders_clean")
+    return files.replace(cleaning.with_day_first_times(orders)).select(
         *ORDER_KEY,
         *PERSON,
         *cleaning.TIME_COLUMNS,

@@ -14,8 +14,8 @@ from shiftbite.sources import raw
 
 def read_exports(spark: SparkSession, input_dir: str) -> DataFrame:
     """All order exports as one table of text cells."""
-    exports = concurrently(spark, lambda table: table.read(spark, input_dir), raw.EXPORTS.values())
-    return cleaning.union_exports(dict(zip(raw.EXPORTS, exports)))
+    exports = concurrently(spark, lambda table: table.read(spark, input_dir), raw.exports(spark))
+    return cleaning.union_exports(exports)
 
 
 def read_orders(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -33,13 +33,7 @@ from shiftbite.sources.tables import CsvTable, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_EXPORTS = [table.name for table in raw.EXPORTS.values()]
 _DIMENSIONS = [dimension.table for dimension in star.DIMENSIONS]
-_RAW = {table.name: table for table in (*raw.EXPORTS.values(), raw.ROSTER_ROWS, raw.MENU_ITEMS)}
-
-
-def _clean(*exports: DataFrame) -> DataFrame:
-    return cleaning.clean_orders(cleaning.union_exports(dict(zip(raw.EXPORTS, exports))))
 
 
 def _dimension(dimension: star.Dimension, clean: DataFrame) -> DataFrame:
@@ -62,7 +56,7 @@ def _menu_features(menu: DataFrame) -> DataFrame:
 # from the layers before it, so its tables are built side by side.
 LAYERS: list[dict[str, tuple]] = [
     {
-        "orders_clean": (_clean, *_EXPORTS),
+        "orders_clean": (cleaning.clean_orders, "exports"),
         "shift_intervals": (roster.shift_intervals, "roster_rows"),
         "menu_features": (_menu_features, "menu_items"),
     },
@@ -162,12 +156,8 @@ def refresh_tables(warehouse: Warehouse, input_dir: str, only: Collection[str] |
         for layer in LAYERS
     ]
     spark = warehouse.spark
-    read = {source for layer in layers for _, _, *sources in layer for source in sources}
-    raw_names = sorted(read.intersection(_RAW))
-    # Reading checks a table and its columns, so a bad input stops the run before any write.
-    inputs = {name: _RAW[name].read(spark, input_dir) for name in raw_names}
-    fingerprints = concurrently(spark, lambda n: _RAW[n].fingerprint(spark, input_dir), raw_names)
-    versions = dict(zip(raw_names, fingerprints))
+    needed = {source for layer in layers for _, _, *sources in layer for source in sources}
+    inputs, versions = _open_inputs(spark, input_dir, needed)
 
     def refresh(stage: tuple) -> None:
         name, build, *sources = stage
@@ -181,10 +171,31 @@ def refresh_tables(warehouse: Warehouse, input_dir: str, only: Collection[str] |
         concurrently(spark, refresh, layer)
 
 
+def _open_inputs(
+    spark: SparkSession, input_dir: str, needed: Collection[str]
+) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
+    """The needed raw inputs and their versions. A bad input fails here, before any write."""
+    sources = {
+        "exports": (read_exports, raw.exports(spark)),
+        "roster_rows": (raw.ROSTER_ROWS.read, [raw.ROSTER_ROWS]),
+        "menu_items": (raw.MENU_ITEMS.read, [raw.MENU_ITEMS]),
+    }
+    inputs, versions = {}, {}
+    for name, (read, tables) in sources.items():
+        if name in needed:
+            # Versions come first: a file that lands in between then causes a rebuild next time.
+            versions[name] = [table.fingerprint(spark, input_dir) for table in tables]
+            inputs[name] = read(spark, input_dir)
+    return inputs, versions
+
+
 def _export_csv(warehouse: Warehouse, name: str) -> None:
-    time_format = CsvTable.DAY_FIRST_TIME if name == "orders_clean" else CsvTable.ISO_TIME
     table = warehouse.table(name)
-    _rebuild_if_stale(warehouse.csv(name, time_format), [table.current().folders], table.read)
+
+    def rows() -> DataFrame:
+        return cleaning.with_day_first_times(table.read()) if name == "orders_clean" else table.read()
+
+    _rebuild_if_stale(warehouse.csv(name), [table.current().folders], rows)
 
 
 def _rebuild_if_stale(table: Table, input_versions: list, build: Callable[[], DataFrame]) -> None:

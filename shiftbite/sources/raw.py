@@ -1,19 +1,35 @@
 """The raw input tables: their declared schemas, and batch and streaming readers.
 
-An input folder holds each table as ``<name>.parquet``, which is a file or a folder of files.
+An input folder holds each table as ``<name>.parquet``, which is a file or a folder of files. Batch
+jobs also take ``<name>.csv``, so that one person's own exports can be analysed as they are.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbite.errors import MissingInputError
+from shiftbite.functions.names import RESTAURANT_COLUMNS
+from shiftbite.operators.cleaning import CELL_READERS
 from shiftbite.operators.joins import estimated_bytes
-from shiftbite.operators.schema import require_columns
+from shiftbite.operators.roster import ROSTER_HEADERS
+from shiftbite.operators.schema import (
+    ORDER_TIME_COLUMNS,
+    drop_empty_columns,
+    require_columns,
+    with_absent_as_null,
+    with_standard_names,
+)
+from shiftbite.sources import csv_files
 from shiftbite.sources.files import Location
+from shiftbite.sources.scratch import staged
+
+# A comma-separated list of export names, to read these in place of the usual two.
+EXPORTS_SETTING = "spark.shiftbite.exports"
 
 # Inputs in this size range take long enough to parse, yet have too few row groups to be split.
 _FEW_SPLITS_BYTES = range(512 * 1024, 128 * 1024 * 1024)
@@ -22,108 +38,125 @@ _BYTES_PER_TRIGGER = 100 * 1024**3
 
 @dataclass(frozen=True)
 class RawTable:
-    """A raw input: typed columns added at loading, followed by text cells as they were typed."""
+    """A raw input: typed columns added at loading, followed by text cells as they were typed.
 
-    name: str
-    typed_columns: dict[str, str]
-    cells: tuple[str, ...] = ()
-    required_cells: tuple[str, ...] = ()
+    A cell that the files lack reads as its entry in ``defaults``, or else as null. The last three
+    fields matter only for CSV files.
+    """
 
-    @property
-    def schema(self) -> str:
-        types = {**self.typed_columns, **dict.fromkeys(self.cells, "string")}
-        return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-
-    def path(self, input_dir: str) -> str:
-        return f"{input_dir}/{self.name}.parquet"
-
-    def check(self, spark: SparkSession, input_dir: str) -> None:
-        """Fail unless the table exists with its required columns. Other cells read as null."""
-        path = self.path(input_dir)
-        if not Location(spark, path).exists():
-            raise MissingInputError(f"Input table {self.name} is missing: expected {path}")
-        required = [*self.typed_columns, *self.required_cells]
-        require_columns(spark.read.parquet(path), required, self.name)
+    name: str
+    typed_columns: Mapping[str, str]
+    cells: Sequence[str] = ()
+    required_cells: Sequence[str] = ()
+    defaults: Mapping[str, str] = field(default_factory=dict)
+    headers: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    encoding: str = "UTF-8"
+    ignore_empty_columns: bool = False
+
+    def path(self, spark: SparkSession, input_dir: str) -> str:
+        """Where the table is. Fails if it is nowhere."""
+        parquet, csv = (f"{input_dir}/{self.name}.{kind}" for kind in ("parquet", "csv"))
+        for path in (parquet, csv):
+            if Location(spark, path).exists():
+                return path
+        raise MissingInputError(f"Input table {self.name} is missing: expected {parquet} or {csv}")
 
     def read(self, spark: SparkSession, input_dir: str) -> DataFrame:
-        """The whole table, with its declared schema."""
-        self.check(spark, input_dir)
-        rows = spark.read.schema(self.schema).parquet(self.path(input_dir))
+        """The whole table with its declared schema. Fails if it or a required column is missing."""
+        path = self.path(spark, input_dir)
+        if path.endswith(".csv"):
+            return staged(self._from_csv(spark, path))
+        stored = self._checked(spark.read.parquet(path))
+        rows = spark.read.schema(self._schema).parquet(path)
         if self.typed_columns and estimated_bytes(rows) in _FEW_SPLITS_BYTES:
-            return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
-        return rows
+            spread_by = [name for name, kind in self.typed_columns.items() if kind != "binary"]
+            rows = rows.repartition(spark.sparkContext.defaultParallelism, *spread_by[:2])
+        return self._with_defaults(rows, stored)
 
     def stream(
         self, spark: SparkSession, input_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """The table's files as a stream, including those that arrive later."""
-        self.check(spark, input_dir)
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_TRIGGER)
-        # A stream cannot start from a single file, but a pattern matches a file as well as a folder.
-        return reader.parquet(f"{input_dir}/{{{self.name}}}.parquet")
+        """The table's Parquet files as a stream, including those that arrive later."""
+        path = self.path(spark, input_dir)
+        if path.endswith(".csv"):
+            raise MissingInputError(f"Streaming needs {self.name} as Parquet, but found only {path}")
+        stored = self._checked(spark.read.parquet(path))
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = spark.readStream.schema(self._schema).options(
+            **(limit or {"maxBytesPerTrigger": _BYTES_PER_TRIGGER})
+        )
+        # A stream cannot start from one file, but a pattern matches a file as well as a folder.
+        return self._with_defaults(reader.parquet(f"{input_dir}/{{{self.name}}}.parquet"), stored)
 
     def fingerprint(self, spark: SparkSession, input_dir: str) -> str:
         """Text that changes when a file is added, removed or rewritten. No content is read."""
-        listing = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", True)
-            .load(self.path(input_dir))
-        )
+        listing = spark.read.load(self.path(spark, input_dir), "binaryFile", recursiveFileLookup=True)
         files, digest = listing.agg(
             F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         ).first()
         return f"{files}:{digest}"
 
+    @property
+    def _schema(self) -> str:
+        types = {**self.typed_columns, **dict.fromkeys(self.cells, "string")}
+        return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+    def _checked(self, stored: DataFrame) -> DataFrame:
+        return require_columns(stored, [*self.typed_columns, *self.required_cells], self.name)
+
+    def _with_defaults(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        absent = {name: F.lit(text) for name, text in self.defaults.items() if name not in stored.columns}
+        return rows.withColumns(absent) if absent else rows
+
+    def _from_csv(self, spark: SparkSession, path: str) -> DataFrame:
+        """Unless the file says otherwise, it is subject 1's and arrived when it was last changed."""
+        sheet = csv_files.read_csv(spark, path, self.encoding, with_origin=True)
+        if self.ignore_empty_columns:
+            needed = [csv_files.RECORD_NO, csv_files.FILE_TIME, *self.required_cells]
+            sheet = drop_empty_columns(sheet, keep=needed)
+        unstated = {"source_seq": F.col(csv_files.RECORD_NO), "subject_id": F.lit(1)}
+        for name, kind in self.typed_columns.items():
+            fallback = F.col(csv_files.FILE_TIME) if kind == "timestamp_ntz" else unstated.get(name)
+            value = F.col(name) if name in sheet.columns else fallback
+            if value is not None:
+                sheet = sheet.withColumn(name, value.try_cast(kind))
+        stored = self._checked(with_standard_names(sheet, self.headers))
+        complete = with_absent_as_null(
+            self._with_defaults(stored, stored), dict.fromkeys(self.cells, "string")
+        )
+        return complete.select(*self.typed_columns, *self.cells)
 
-_EXPORT_IDS = {"source_seq": "bigint", "subject_id": "bigint", "exported_at": "timestamp_ntz"}
-_ORDER_CELLS = (
-    "ordered_time",
-    "delivered_time",
-    "order_status",
-    "restaurant_name",
-    "restaurant_category",
-    "restaurant_type",
-    "payment_type",
-    "deliver_address",
-    "items_count",
-    "food_cost",
-    "service_fee",
-    "delivery_fee",
-    "rider_tip",
-    "deposit_return_scheme",
-    "total_paid",
-    "restaurant_name_1",
-    "restaurant_category_1",
-    "restaurant_type_1",
-)
 
-FORKWING_EXPORT = RawTable(
-    "forkwing_export",
-    _EXPORT_IDS,
-    cells=("platform", "order_number", *_ORDER_CELLS, "paid_with_voucher", "paid_with_visa"),
-    required_cells=("ordered_time",),
-)
-OTTER_EXPORT = RawTable(
-    "otter_export",
-    _EXPORT_IDS,
-    cells=(*_ORDER_CELLS, "discount"),
-    required_cells=("ordered_time",),
+def order_export(name: str, platform: str, lacking: Sequence[str] = ()) -> RawTable:
+    """A platform's order export. Its rows are of that platform unless a column says otherwise."""
+    return RawTable(
+        name,
+        {"source_seq": "bigint", "subject_id": "bigint", "exported_at": "timestamp_ntz"},
+        cells=[cell for cell in CELL_READERS if cell not in lacking],
+        required_cells=["ordered_time"],
+        defaults={"platform": platform},
+        headers={"ordered_time": ORDER_TIME_COLUMNS, "restaurant_name": RESTAURANT_COLUMNS},
+        ignore_empty_columns=True,
+    )
+
+
+FORKWING_EXPORT = order_export("forkwing_export", "forkwing", lacking=["discount"])
+OTTER_EXPORT = order_export(
+    "otter_export", "peckish otter", lacking=["order_number", "paid_with_voucher", "paid_with_visa"]
 )
 ROSTER_ROWS = RawTable(
     "roster_rows",
     {"subject_id": "bigint", "saved_at": "timestamp_ntz"},
-    cells=("shift_date", "shift_start", "shift_end", "shift_type", "shift_hours"),
-    required_cells=("shift_date", "shift_start", "shift_end", "shift_type"),
+    cells=[*ROSTER_HEADERS, "unnamed_5", "shift_start_1", "shift_end_1", "shift_type_1"],
+    required_cells=["shift_date", "shift_start", "shift_end", "shift_type"],
+    headers=ROSTER_HEADERS,
 )
 MENU_ITEMS = RawTable(
     "menu_items",
     {"listed_at": "timestamp_ntz"},
-    cells=("restaurant", "item_name", "tags", "price"),
-    required_cells=("restaurant", "item_name"),
+    cells=["restaurant", "item_name", "tags", "price"],
+    required_cells=["restaurant", "item_name"],
+    encoding=csv_files.LATIN_1,
 )
 UPLOADS = RawTable(
     "uploads",
@@ -140,8 +173,11 @@ PAY_SETTINGS = RawTable(
     "pay_settings", {"subject_id": "bigint", "payday_weekday": "int", "rent_due_day": "int"}
 )
 FOOD_TERMS = RawTable(
-    "food_terms", {}, cells=("term", "food_label"), required_cells=("term", "food_label")
+    "food_terms", {}, cells=["term", "food_label"], required_cells=["term", "food_label"]
 )
 
-# The order exports in load order, by the platform assumed for one without a platform column.
-EXPORTS = {"forkwing": FORKWING_EXPORT, "peckish otter": OTTER_EXPORT}
+
+def exports(spark: SparkSession) -> list[RawTable]:
+    """The order exports in load order."""
+    names = [name.strip() for name in spark.conf.get(EXPORTS_SETTING, "").split(",")]
+    return [order_export(name, name) for name in names if name] or [FORKWING_EXPORT, OTTER_EXPORT]

@@ -165,23 +165,14 @@ class Table:
 class CsvTable(Table):
     """A table published as headered UTF-8 CSV, with nulls as empty cells."""
 
-    ISO_TIME = "yyyy-MM-dd HH:mm:ss"
-    DAY_FIRST_TIME = "dd/MM/yyyy HH:mm"
-
-    def __init__(self, spark: SparkSession, path: str, time_format: str = ISO_TIME):
-        super().__init__(spark, path)
-        self._options = {
-            "header": True,
-            "escape": '"',
-            "lineSep": "\n",
-            "ignoreLeadingWhiteSpace": False,
-            "ignoreTrailingWhiteSpace": False,
-            "timestampNTZFormat": time_format,
-        }
-
-    def read_as(self, schema: StructType) -> DataFrame:
-        """The current rows under other column types, such as times left as the written text."""
-        return self._scan(schema, self.folders())
+    _options = {
+        "header": True,
+        "escape": '"',
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    }
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).options(**self._options)
@@ -207,8 +198,8 @@ class Warehouse:
     def table(self, name: str, partition: Column | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", partition)
 
-    def csv(self, name: str, time_format: str = CsvTable.ISO_TIME) -> CsvTable:
-        return CsvTable(self.spark, f"{self.root}/csv/{name}", time_format)
+    def csv(self, name: str) -> CsvTable:
+        return CsvTable(self.spark, f"{self.root}/csv/{name}")
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -20,7 +20,7 @@ from shiftbite.sources.tables import Table, Warehouse, no_rows
 def stream_exports(spark: SparkSession, input_dir: str, files_per_batch: int | None) -> DataFrame:
     """The arriving rows of all order exports, as text cells."""
     return cleaning.union_exports(
-        {name: table.stream(spark, input_dir, files_per_batch) for name, table in raw.EXPORTS.items()}
+        table.stream(spark, input_dir, files_per_batch) for table in raw.exports(spark)
     )
 
 
