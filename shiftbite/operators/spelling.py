@@ -89,10 +89,11 @@ def _remainders(rows: DataFrame, column: str, deletions: int) -> DataFrame:
     for _ in range(deletions):
         # Places never go back, and the place past the end stands for deleting nothing more.
         next_place = F.explode(F.sequence("place", F.length("remainder") + 1))
+        deleted = F.when(F.col("place") <= F.length("remainder"), F.col("place")).otherwise(0)
         rows = rows.withColumn("place", next_place).withColumns(
             {
                 "remainder": F.overlay("remainder", F.lit(""), "place", 1),
-                "places": F.col("places") * (2 * _SHORT) + F.col("place"),
+                "places": F.col("places") * (2 * _SHORT) + deleted,
             }
         )
     return rows.withColumn("remainder", F.xxhash64("remainder"))

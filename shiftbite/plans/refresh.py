@@ -28,8 +28,9 @@ from shiftbite.operators import (
 from shiftbite.operators.schema import union_all
 from shiftbite.operators.summaries import sum_or_zero
 from shiftbite.parallel import concurrently
+from shiftbite.plans.inputs import read_exports
 from shiftbite.sources import raw
-from shiftbite.sources.tables import CsvTable, Table, Warehouse
+from shiftbite.sources.tables import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from shiftbite.catalog import standalone_sql
 
@@ -47,3 +48,9 @@ def _same_value(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return a == b
+
+
+def values(rows: DataFrame, *columns: str, by: str | list[str] | None = None) -> list:
+    """The values of one column, or tuples of several, sorted by ``by`` or else by themselves."""
+    collected = rows.orderBy(by or list(columns)).select(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in collected]

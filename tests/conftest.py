@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from shiftbite.session import build_session
+from shiftbite.sources.tables import Table
 from tests.awkward import write_awkward_inputs
 
 
@@ -44,3 +46,27 @@ def data_dir() -> Path:
 def awkward_dir(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample data with awkward rows added to every table."""
     return write_awkward_inputs(tmp_path_factory.mktemp("awkward"), data_dir / "sf0.001")
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@pytest.fixture
+def stopping_before(monkeypatch: pytest.MonkeyPatch):
+    """A context in which the job must die just before it commits a version of a table."""
+
+    @contextmanager
+    def stopping(table: str, version: int):
+        commit = Table._commit
+
+        def commit_or_stop(self: Table, before, *args):
+            if self.path.endswith(f"/{table}") and before.version + 1 == version:
+                raise Stopped("stopped on purpose")
+            commit(self, before, *args)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Table, "_commit", commit_or_stop)
+            yield
+
+    return stopping
