@@ -18,9 +18,9 @@ MISSING_MARKERS = ("", "#N/A", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan",
 # Every job applies these two rules to some twenty columns. As SQL text each takes one call into
 # the JVM, where column methods take hundreds. Their first branch is a cheap exit for tidy cells.
 _TEXT_VALUE = """
-    CASE WHEN octet_length({cell}) > {longest_marker}
-              AND ascii({cell}) > 32 AND ascii({cell}) < 127
-              AND ascii(substr({cell}, -1)) > 32 AND ascii(substr({cell}, -1)) < 127
+    CASE WHEN {cell} >= '!' AND {cell} < '~'
+              AND substr(binary({cell}), -1) >= binary('!') AND substr(binary({cell}), -1) < binary('~')
+              AND (octet_length({cell}) > {longest_marker} OR NOT array_contains(array{markers}, {cell}))
          THEN {cell}
          WHEN NOT array_contains(array{markers}, btrim({cell}, '{white_space}'))
          THEN btrim({cell}, '{white_space}')
@@ -50,6 +50,16 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def evaluated_once(parsed: Column) -> Column:
+    """The same values, but filters on them stay above the projection that computes them.
+
+    Spark pushes filters, also those that it infers from joins, below a projection and copies the
+    parsing expression into them for every use, although no scan can evaluate it. It leaves alone
+    a projection that asks for the task's partition. So filter on raw columns before parsing.
+    """
+    return F.when(F.expr("spark_partition_id() >= 0"), parsed)
+
+
 def trimmed(cell: Column | str) -> Column:
     """The cell without white space of any kind at its ends."""
     return F.btrim(cell, F.lit(WHITE_SPACE))

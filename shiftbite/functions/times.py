@@ -16,67 +16,54 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 # A date is d/M/yyyy, d-M-yyyy or yyyy-M-d, in the years 1678 to 2261.
-_YEAR = r"167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01]"
-_DAY_FIRST = rf"(?<d>\d\d?)(?<mark>[/-])(?<m>\d\d?)\k<mark>(?<y>{_YEAR})"
-_YEAR_FIRST = rf"(?<isoY>{_YEAR})-(?<isoM>\d\d?)-(?<isoD>\d\d?)"
-_DATE = f"(?:{_DAY_FIRST}|{_YEAR_FIRST})"
-_ISO_DATE = "${y}${isoY}-${m}${isoM}-${d}${isoD}"
-_ISO_TIMESTAMP = _ISO_DATE + " ${hour}:${minute}:${second}"
+_YEAR = r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
+_DATE = rf"(?:(\d\d?)([/-])(\d\d?)\2{_YEAR}|{_YEAR}-(\d\d?)-(\d\d?))"
+# Groups 1 to 4 hold a day-first date, 5 to 7 a year-first one, and 8 to 10 the time of day.
+_ISO_DATE = "$4$5-$3$6-$1$7"
+_ISO_TIMESTAMP = f"{_ISO_DATE} $8:$9:$10"
 
 # The two typing slips that are mended: other characters for the colon, and a lost space.
 _MISTYPED_COLON = rf"[^\d/\-{SPACE}]++"
 _GAP_OR_GLUED = rf"(?:{SPACE}++|(?<=\d\d/\d\d/\d{{4}}))"
 
-_USUAL_ORDER_TIME = r"\A\d\d/\d\d/20\d\d \d\d:\d\d(?::\d\d)?\z"
-_TWELVE_HOUR_CLOCK = r"(?i)\A(?:0?[1-9]|1[0-2])(?::[0-5]\d)?[ap]m\z"
-_DAY_CLOCK = r"\A(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?\z"
+# The layout that most cells have. Its fields stand at fixed positions.
+_USUAL_DATE = r"\d\d(?:/\d\d/|-\d\d-)20\d\d"
+_USUAL_TIMESTAMP = rf"{_USUAL_DATE} \d\d:\d\d(?::\d\d)?"
 
+_TWELVE_HOUR_CLOCK = r"(?:0?[1-9]|1[0-2])(?::[0-5]\d)?[apAP][mM]"
+_DAY_CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
 
-def calendar_date(cell: Column | str) -> Column:
+
+def calendar_date(column: str) -> Column:
     """The day written in the cell, day first unless it starts with the year; else null."""
-    return _rewritten(cell, _DATE, _ISO_DATE).try_cast("date")
+    return _iso_text(column, _USUAL_DATE, _DATE, _ISO_DATE).try_cast("date")
 
 
-def strict_time(cell: Column | str) -> Column:
+def strict_time(column: str) -> Column:
     """A date, white space and ``H:m`` or ``H:m:s``, exactly as written; else null."""
-    pattern = f"{_DATE}{SPACE}++{_time_of_day(':')}"
-    return _rewritten(cell, pattern, _ISO_TIMESTAMP).try_cast("timestamp_ntz")
+    return _timestamp(column, gap=f"{SPACE}++", colon=":")
 
 
 def repaired_time(column: str) -> Column:
     """Like :func:`strict_time`, but also reads ``18;30``, ``18..30`` and ``05/03/202418:30``."""
-    pattern = f"{_DATE}{_GAP_OR_GLUED}{_time_of_day(_MISTYPED_COLON)}"
-    # The usual layout has fixed positions, and slicing it costs a third of the general pattern.
-    cell = quoted(column)
-    sliced = F.expr(
-        f"concat_ws('-', substr({cell}, 7, 4), substr({cell}, 4, 2), substr({cell}, 1, 2))"
-        f" || substr({cell}, 11)"
-    )
-    return (
-        F.when(F.rlike(cell, F.lit(_USUAL_ORDER_TIME)), sliced)
-        .otherwise(_rewritten(cell, pattern, _ISO_TIMESTAMP))
-        .try_cast("timestamp_ntz")
-    )
+    return _timestamp(column, gap=_GAP_OR_GLUED, colon=_MISTYPED_COLON)
 
 
-def compact_clock(cell: Column | str) -> Column:
-    """A clock cell without dots and white space, ready for :func:`clock_seconds`."""
-    return F.regexp_replace(cell, f"[.{SPACE}]++", "")
+def compact_clock(column: str) -> Column:
+    """A valid clock cell as ``7AM``, ``07:30PM`` or ``15:00``, whatever its dots and spaces."""
+    compact = F.regexp_replace(quoted(column), f"[.{SPACE}]++", "")
+    return F.upper(F.regexp_substr(compact, F.lit(rf"\A(?:{_TWELVE_HOUR_CLOCK}|{_DAY_CLOCK})\z")))
 
 
-def clock_seconds(clock: Column | str) -> Column:
-    """Seconds since midnight of a compact clock such as ``7am``, ``07:30PM`` or ``15:00``."""
-    clock = as_column(clock)
-    fields = F.rtrim(clock, F.lit("apmAPM"))
-    hour, minute, second = (
-        F.concat(F.lit("0"), F.split_part(fields, F.lit(":"), F.lit(place))).try_cast("int")
-        for place in (1, 2, 3)
-    )
-    afternoon = F.when(clock.rlike("[pP]"), 12).otherwise(0)
-    hour_of_day = F.when(clock.rlike(_TWELVE_HOUR_CLOCK), hour % 12 + afternoon).when(
-        clock.rlike(_DAY_CLOCK), hour
-    )
-    return hour_of_day * SECONDS_PER_HOUR + minute * SECONDS_PER_MINUTE + second
+def clock_seconds(column: str) -> Column:
+    """Seconds since midnight of the result of :func:`compact_clock`."""
+    clock = quoted(column)
+    digits = f"replace(trim(TRAILING 'APM' FROM {clock}), ':')"
+    scale = f"CASE (length({digits}) + 1) DIV 2 WHEN 1 THEN 10000 WHEN 2 THEN 100 ELSE 1 END"
+    hhmmss = f"(int({digits}) * {scale})"
+    hours_on_dial = f"if(endswith({clock}, 'M'), 12, 24)"
+    hour = f"({hhmmss} DIV 10000 % {hours_on_dial} + if(endswith({clock}, 'PM'), 12, 0))"
+    return F.expr(f"int({hour} * 3600 + {hhmmss} DIV 100 % 100 * 60 + {hhmmss} % 100)")
 
 
 def at_seconds(day: Column | str, seconds: Column) -> Column:
@@ -86,7 +73,8 @@ def at_seconds(day: Column | str, seconds: Column) -> Column:
 
 def cut_to_minute(column: str) -> Column:
     """A whole-second time without its seconds."""
-    return F.expr(f"{quoted(column)} - cast(second({quoted(column)}) AS interval second)")
+    time, seconds = quoted(column), f"second({quoted(column)})"
+    return F.expr(f"if({seconds} = 0, {time}, {time} - cast({seconds} AS interval second))")
 
 
 def day_first_text(time: Column | str) -> Column:
@@ -106,11 +94,24 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return seconds_between(start, end) / SECONDS_PER_MINUTE
 
 
-def _time_of_day(colon: str) -> str:
-    return rf"(?<hour>\d\d?){colon}(?<minute>\d\d?)(?:{colon}(?<second>\d\d?))?"
+def _timestamp(column: str, gap: str, colon: str) -> Column:
+    pattern = rf"{_DATE}{gap}(\d\d?){colon}(\d\d?)(?:{colon}(\d\d?))?"
+    return _iso_text(column, _USUAL_TIMESTAMP, pattern, _ISO_TIMESTAMP).try_cast("timestamp_ntz")
+
 
+def _iso_text(column: str, usual: str, pattern: str, template: str) -> Column:
+    """A cell that matches ``pattern``, laid out by ``template``; else null.
 
-def _rewritten(cell: Column | str, pattern: str, template: str) -> Column:
-    """The cell laid out by ``template``. Without a match only separators remain, which no cast takes."""
-    whole_cell = rf"(?s)\A(?:{SPACE}*+{pattern}{SPACE}*+\z|.*)"
-    return F.rtrim(F.regexp_replace(cell, whole_cell, template), F.lit(":"))
+    Cells in the ``usual`` layout are only sliced, which is several times cheaper.
+    """
+    cell = quoted(column)
+    whole_cell = rf"\A{SPACE}*+{pattern}{SPACE}*+\z"
+    return F.expr(
+        rf"""
+        CASE WHEN {cell} RLIKE r'\A{usual}\z'
+             THEN concat(substr({cell}, 7, 4), '-', substr({cell}, 4, 2), '-', substr({cell}, 1, 2),
+                         substr({cell}, 11))
+             WHEN {cell} RLIKE r'{whole_cell}'
+             THEN trim(TRAILING ':' FROM regexp_replace({cell}, r'{whole_cell}', '{template}'))
+        END"""
+    )

@@ -14,7 +14,7 @@ from shiftbite.operators.cashflow import with_cycles
 from shiftbite.operators.cleaning import dated
 from shiftbite.operators.food_context import with_profile
 from shiftbite.operators.menus import RATIOS
-from shiftbite.operators.schema import ORDER_KEY, PERSON, where_parsed
+from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.operators.sequences import with_running_total
 from shiftbite.operators.summaries import median, summarize
 
@@ -67,7 +67,7 @@ def order_values(
 
     Amounts are modelled as logarithms, so the prediction is a typical total and not a mean one.
     """
-    paid = with_profile(with_cycles(where_parsed(enriched, F.col("total_paid") > 0)), profile)
+    paid = with_profile(with_cycles(enriched.where(F.col("total_paid") > 0)), profile)
     held_out = F.col("order_date") >= holdout_start
     rows = paid.select(
         *ORDER_KEY,

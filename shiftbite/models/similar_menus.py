@@ -12,7 +12,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftbite.operators.joins import lookup
 from shiftbite.operators.sequences import with_row_number
 from shiftbite.sources.scratch import staged
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +26,7 @@ from shiftbite.operators.schema import (
     with_numbers,
     with_times,
 )
-from shiftbite.operators.summaries import count, mean, median, summarize, total
+from shiftbite.operators.summaries import summarize, value_statistics
 
 MEASURES = ("total_paid", "food_cost")
 
@@ -63,18 +64,17 @@ def cycle_summaries(
 
     Takes dated orders after :func:`with_cycles`. ``orders`` counts amounts, not rows.
     """
-    amounts = (
-        with_numbers(orders, MEASURES)
-        .unpivot([*by, *cycles], list(MEASURES), "measure", "amount")
-        .unpivot([*by, "measure", "amount"], list(cycles), "cycle", "bucket")
+    parts = list(itertools.product(cycles, MEASURES))
+    # Every order is repeated once per part, so a part travels as a number and is named at the end.
+    copies = ", ".join(f"{no}, {cycle}, {measure}" for no, (cycle, measure) in enumerate(parts))
+    amounts = with_numbers(orders, MEASURES).selectExpr(
+        *by, f"stack({len(parts)}, {copies}) AS (part, bucket, amount)"
+    )
+    statistics = value_statistics("orders", "mean_amount", "median_amount", "sum_amount")
+    cycle, measure = (F.lit(list(names))[F.col("part")] for names in zip(*parts))
+    return summarize(amounts, [*by, "part", "bucket"], statistics, "amount").select(
+        *by, cycle.alias("cycle"), "bucket", measure.alias("measure"), *statistics
     )
-    measures = {
-        "orders": count("amount"),
-        "mean_amount": mean("amount"),
-        "median_amount": median(),
-        "sum_amount": total("amount"),
-    }
-    return summarize(amounts, [*by, "cycle", "bucket", "measure"], measures, "amount")
 
 
 def one_summary(summaries: DataFrame, cycle: str, measure: str) -> DataFrame:
@@ -167,10 +167,5 @@ def personal_cycles(orders: DataFrame, settings: DataFrame) -> DataFrame:
     placed = lookup(dated_with_total(orders), settings, PERSON, ORDER_KEY).select(
         "total_paid", variants("cycle", offsets)
     )
-    measures = {
-        "orders": count(),
-        "mean_paid": mean("total_paid"),
-        "median_paid": median(),
-        "sum_paid": total("total_paid"),
-    }
+    measures = value_statistics("orders", "mean_paid", "median_paid", "sum_paid")
     return summarize(placed, ["cycle", "day_offset"], measures, "total_paid", split_groups=True)

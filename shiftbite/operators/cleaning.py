@@ -7,15 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftbite.functions.cells import number, text_value
+from shiftbite.functions.cells import evaluated_once, number, text_value
 from shiftbite.functions.times import cut_to_minute, day_first_text, minutes_between, repaired_time
-from shiftbite.operators.schema import (
-    ORDER_KEY,
-    PERSON,
-    union_all,
-    where_parsed,
-    with_absent_as_null,
-)
+from shiftbite.operators.schema import ORDER_KEY, PERSON, union_all, with_absent_as_null
 from shiftbite.operators.summaries import quantile, summarize
 
 # A delivery this many calendar years from its order is a typo; one year may be New Year's Eve.
@@ -73,7 +67,7 @@ def union_exports(exports: Iterable[DataFrame]) -> DataFrame:
 
 def parse_cells(exports: DataFrame) -> DataFrame:
     """Read every text cell as its type. What cannot be read becomes null; no row is lost."""
-    return exports.withColumns({name: read(name) for name, read in CELL_READERS.items()})
+    return exports.withColumns({name: evaluated_once(read(name)) for name, read in CELL_READERS.items()})
 
 
 def flag_delivery_times(orders: DataFrame) -> DataFrame:
@@ -154,9 +148,9 @@ def with_day_first_times(orders: DataFrame) -> DataFrame:
 
 def dated(orders: DataFrame) -> DataFrame:
     """The orders that have an order time."""
-    return where_parsed(orders, F.col("ordered_time").isNotNull())
+    return orders.where("ordered_time IS NOT NULL")
 
 
 def dated_with_total(orders: DataFrame) -> DataFrame:
     """The orders that have an order time and a total."""
-    return where_parsed(orders, F.col("ordered_time").isNotNull() & F.col("total_paid").isNotNull())
+    return dated(orders).where("total_paid IS NOT NULL")

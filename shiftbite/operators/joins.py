@@ -11,6 +11,8 @@ from shiftbite.sources.scratch import checkpointed
 
 # A key is split once it holds more than this fraction of an average shuffle partition.
 _HOT_FRACTION = 0.5
+# Size estimates start from compressed files. In memory the rows are about this much larger.
+_COMPRESSION = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,9 +21,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table, once unpacked, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return estimated_bytes(table) * _COMPRESSION <= limit
 
 
 def lookup(

@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftbite.functions.cells import flag, number, text_value, words
+from shiftbite.functions.cells import evaluated_once, flag, number, text_value, words
 from shiftbite.operators.joins import lookup
-from shiftbite.operators.schema import require_columns, where_parsed, with_absent_as_null
+from shiftbite.operators.schema import require_columns, with_absent_as_null
 from shiftbite.sources.scratch import staged
 
 # The six food signals and the keywords that raise each, also inside other words.
@@ -33,15 +33,15 @@ def type_items(menu: DataFrame) -> DataFrame:
     require_columns(menu, DISH, "The menu")
     return (
         with_absent_as_null(menu, {"tags": "string", "price": "string"})
-        .withColumns({name: text_value(name) for name in (*DISH, "tags")})
-        .withColumn("item_price", number("price"))
+        .withColumns({name: evaluated_once(text_value(name)) for name in (*DISH, "tags")})
+        .withColumn("item_price", evaluated_once(number("price")))
         .drop("price")
     )
 
 
 def named_items(items: DataFrame) -> DataFrame:
     """The items that have both a restaurant and a name."""
-    return where_parsed(items, F.col("restaurant").isNotNull() & F.col("item_name").isNotNull())
+    return items.dropna(subset=DISH)
 
 
 def search_text() -> Column:
@@ -117,7 +117,7 @@ def synonym_labels(items: DataFrame, food_terms: DataFrame) -> DataFrame:
 
 def term_counts(items: DataFrame) -> DataFrame:
     """How often each word occurs in the item names and tags of each restaurant."""
-    on_a_menu = where_parsed(items, F.col("restaurant").isNotNull())
+    on_a_menu = items.dropna(subset="restaurant")
     terms = on_a_menu.select("restaurant", F.explode(words(search_text())).alias("term"))
     return terms.groupBy("restaurant", "term").agg(F.count("*").alias("term_count"))
 

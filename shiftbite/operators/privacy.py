@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftbite.functions.cells import trimmed
 from shiftbite.operators.joins import lookup
-from shiftbite.operators.schema import ORDER_KEY, where_parsed
+from shiftbite.operators.schema import ORDER_KEY
 from shiftbite.operators.sequences import with_row_number
 from shiftbite.operators.star import first_appearances
 
@@ -36,7 +36,7 @@ def pseudonymize(orders: DataFrame, secret: str) -> DataFrame:
     """Replace the subject by a keyed digest and the address by its number among that person's."""
     orders = orders.withColumn("address", F.unhex(F.sha2(F.lower("deliver_address"), 256)))
     address_key = ["subject_id", "address"]
-    addresses = where_parsed(first_appearances(orders, address_key), F.col("address").isNotNull())
+    addresses = first_appearances(orders.dropna(subset="deliver_address"), address_key)
     numbered = with_row_number(addresses, ["subject_id"], ORDER_KEY, "address_no").drop(*ORDER_KEY)
     without_digits = trimmed(F.translate(F.lower("payment_type"), "0123456789", ""))
     return lookup(orders, numbered, address_key, ORDER_KEY).select(

@@ -12,7 +12,7 @@ from shiftbite.functions.cells import number, text_value
 from shiftbite.functions.times import repaired_time, strict_time
 from shiftbite.operators.cleaning import CONTENT_COLUMNS, TIME_COLUMNS
 from shiftbite.operators.joins import lookup
-from shiftbite.operators.schema import ORDER_KEY, PERSON, variants, where_parsed
+from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.operators.sequences import with_row_number
 from shiftbite.operators.summaries import sum_or_zero
 
@@ -46,11 +46,14 @@ def missing_rates(rows: DataFrame, columns: Sequence[str] = CONTENT_COLUMNS) ->
 def time_repairs(exports: DataFrame) -> DataFrame:
     """Every time cell that is not valid as typed, and whether repair could save it."""
     cells = exports.unpivot(list(ORDER_KEY), list(TIME_COLUMNS), "field", "cell")
-    invalid = where_parsed(cells, F.col("cell").isNotNull() & strict_time("cell").isNull())
-    tried = invalid.withColumns({"raw_text": text_value("cell"), "parsed_time": repaired_time("cell")})
+    invalid = cells.where(strict_time("cell").isNull() & text_value("cell").isNotNull())
     outcome = F.when(F.col("parsed_time").isNull(), "unparsable").otherwise("repaired")
-    return where_parsed(tried, F.col("raw_text").isNotNull()).select(
-        *ORDER_KEY, "field", "raw_text", outcome.alias("outcome"), "parsed_time"
+    return invalid.withColumn("parsed_time", repaired_time("cell")).select(
+        *ORDER_KEY,
+        "field",
+        text_value("cell").alias("raw_text"),
+        outcome.alias("outcome"),
+        "parsed_time",
     )
 
 
@@ -128,4 +131,4 @@ def payment_gaps(orders: DataFrame) -> DataFrame:
         F.round(unexplained + or_zero("discount"), 2).alias("charge_gap"),
         F.round(untendered, 2).alias("tender_gap"),
     )
-    return where_parsed(gaps, (F.col("charge_gap") != 0) | (F.col("tender_gap") != 0))
+    return gaps.where((F.col("charge_gap") != 0) | (F.col("tender_gap") != 0))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftbite.functions.cells import folded, text_value
+from shiftbite.functions.cells import folded
 from shiftbite.functions.names import UNKNOWN
 from shiftbite.operators.behavior import CHRONOLOGICAL, at_named_restaurants
 from shiftbite.operators.graphs import Graph, connected_components, page_rank
 from shiftbite.operators.joins import lookup
-from shiftbite.operators.schema import PERSON, variants, where_parsed
+from shiftbite.operators.schema import PERSON, variants
 from shiftbite.operators.sequences import with_previous
 from shiftbite.operators.spelling import nearest_targets, one_edit_links
 from shiftbite.sources.scratch import staged
@@ -56,7 +56,7 @@ def name_usage(orders: DataFrame, items: DataFrame) -> DataFrame:
     names = uses.groupBy("restaurant").agg(
         F.count_if(~F.col("listed")).alias("orders"), F.max("listed").alias("has_menu")
     )
-    return where_parsed(names, F.col("restaurant").isNotNull()).withColumn("text", folded("restaurant"))
+    return names.dropna(subset="restaurant").withColumn("text", folded("restaurant"))
 
 
 def likely_menus(orders: DataFrame, items: DataFrame, max_distance: int = 2) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftbite.functions.cells import number, text_value
+from shiftbite.functions.cells import evaluated_once, number, text_value
 from shiftbite.functions.times import (
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
@@ -20,7 +20,6 @@ from shiftbite.functions.times import (
 from shiftbite.operators.schema import (
     PERSON,
     require_columns,
-    where_parsed,
     with_absent_as_null,
     with_standard_names,
 )
@@ -56,7 +55,7 @@ def parse_lines(sheet: DataFrame, keep: Sequence[str] = PERSON) -> DataFrame:
     )
     return cells.select(
         *keep,
-        calendar_date("shift_date").alias("shift_date"),
+        evaluated_once(calendar_date("shift_date")).alias("shift_date"),
         F.coalesce(F.lower(text_value("shift_type")), F.lit(UNKNOWN_TYPE)).alias("shift_type"),
         clock_seconds("shift_start").alias("start_seconds"),
         clock_seconds("shift_end").alias("end_seconds"),
@@ -70,7 +69,7 @@ def line_intervals(sheet: DataFrame, keep: Sequence[str] = PERSON) -> DataFrame:
     An end that is not after the start lies on the next day, so equal clocks mean 24 hours. Days
     off and lines with an unreadable clock have no bounds. Stated hours beat measured ones.
     """
-    lines = where_parsed(parse_lines(sheet, keep), F.col("shift_date").isNotNull())
+    lines = parse_lines(sheet, keep).where("shift_date IS NOT NULL")
     start = F.col("start_seconds")
     until_end = F.pmod(F.col("end_seconds") - start - 1, F.lit(SECONDS_PER_DAY)) + 1
     length = F.when(is_work(), until_end)
@@ -96,7 +95,7 @@ def is_work() -> Column:
 
 def with_bounds(shifts: DataFrame) -> DataFrame:
     """The shifts that have a start and an end."""
-    return where_parsed(shifts, F.col("shift_end_dt").isNotNull())
+    return shifts.where("shift_end_dt IS NOT NULL")
 
 
 def dates_touched(start: str = "shift_start_dt", end: str = "shift_end_dt") -> Column:

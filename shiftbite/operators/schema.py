@@ -123,15 +123,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that were parsed from text, without parsing them again.
-
-    Spark pushes a plain filter below the projection and copies the parsing expression into it for
-    every use, although no scan can evaluate it. It pushes nothing through an ``explode``.
-    """
-    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
-
-
 def variants(label: str, cases: Mapping[str, Mapping[str, Column]]) -> Column:
     """Select this to repeat each row once per case, with the case's name and its own columns."""
     return F.inline(

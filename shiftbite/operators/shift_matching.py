@@ -64,25 +64,25 @@ TEMPLATE_COLUMNS = (
 def day_plans(shifts: DataFrame, by: Sequence[str] = PERSON, overnight: bool = False) -> DataFrame:
     """One row per person and rostered date, listing its shifts in the order they are tried.
 
-    That is the latest start first, then the earliest end, and a day off last. Of the rows with
-    equal bounds only the one that would win is listed, so the list grows with the different clock
-    times used on that day and not with the number of roster lines.
+    That is the latest start first, then the earliest end, and a day off last. Repeated lines merge
+    before the shuffle, so a list grows only with the different shifts worked on that one day.
     """
-    best = F.min(F.struct("shift_type", F.isnull("work_hours").alias("no_hours"), "work_hours"))
-    candidates = (
-        shifts.groupBy(*by, "shift_date", (~is_work()).alias("is_off"), *BOUNDS)
-        .agg(best.alias("best"))
-        .select("*", "best.shift_type", "best.work_hours")
-    )
     day = F.col("shift_date")
     if overnight:
         day = F.explode(F.when(F.isnull("shift_end_dt"), F.array(day)).otherwise(dates_touched()))
-    latest_first = seconds_between("shift_start_dt", F.col("order_date").cast("timestamp_ntz"))
-    entry = F.struct("is_off", latest_first, "shift_end_dt", F.struct(*SHIFT_COLUMNS).alias("shift"))
+    priority = (
+        ~is_work(),
+        seconds_between("shift_start_dt", F.col("order_date").cast("timestamp_ntz")),
+        "shift_end_dt",
+        "shift_type",
+        F.isnull("work_hours"),
+        "work_hours",
+    )
+    entry = F.struct(*priority, "shift_date", "shift_start_dt")
     return (
-        candidates.withColumn("order_date", day)
+        shifts.withColumn("order_date", day)
         .groupBy(*by, "order_date")
-        .agg(F.sort_array(F.collect_list(entry))["shift"].alias("day_plan"))
+        .agg(F.sort_array(F.collect_set(entry)).alias("day_plan"))
     )
 
 
@@ -102,7 +102,7 @@ def with_day_plan(
 
     planned = lookup(placed, day_plans(shifts, by, overnight), [*by, "order_date"], ORDER_KEY)
     chosen = planned.withColumn("chosen", F.get(F.filter("day_plan", fits), 0))
-    return chosen.select(*placed.columns, "day_plan", "chosen.*")
+    return chosen.select(*placed.columns, "day_plan", *(f"chosen.{name}" for name in SHIFT_COLUMNS))
 
 
 def enrich_orders(

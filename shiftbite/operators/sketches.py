@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shiftbite.functions.calendar import month_label
 from shiftbite.operators.cleaning import OUTLIER_QUANTILE, dated
 from shiftbite.operators.dashboard import ALL
-from shiftbite.operators.schema import variants, where_parsed
+from shiftbite.operators.schema import variants
 
 DELIVERY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p995": OUTLIER_QUANTILE}
 
@@ -20,7 +20,7 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 def delivery_quantiles(orders: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """Quantiles of delivery minutes per platform and month and overall, to within ``rank_error``."""
-    delivered = where_parsed(orders, F.col("delivery_minutes").isNotNull())
+    delivered = orders.where(F.col("delivery_minutes").isNotNull())
     estimates = F.percentile_approx(
         "delivery_minutes", list(DELIVERY_QUANTILES.values()), math.ceil(1 / rank_error)
     )

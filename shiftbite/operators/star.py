@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shiftbite.functions.calendar import is_weekend
 from shiftbite.functions.names import PLATFORM_NAMES, platform_name, restaurant_name
+from shiftbite.operators.cleaning import type_orders
 from shiftbite.operators.joins import lookup
-from shiftbite.operators.schema import ORDER_KEY, PERSON, require_columns, where_parsed
+from shiftbite.operators.schema import ORDER_KEY, PERSON, require_columns
 from shiftbite.operators.sequences import with_row_number
 
 # Addresses and payment details are left out on purpose: the fact table is read widely.
@@ -59,6 +60,11 @@ def with_fact_columns(orders: DataFrame, platforms: Mapping[str, str] = PLATFORM
     )
 
 
+def as_orders(exports: DataFrame) -> DataFrame:
+    """Raw export rows with every clean and fact column that needs no other row. Works on streams."""
+    return with_fact_columns(type_orders(exports))
+
+
 def first_appearances(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct key, with the ``source_no`` and ``source_seq`` of its first row."""
     # Two numeric minimums stay hash aggregates, where the minimum of a struct would sort all rows.
@@ -80,8 +86,7 @@ class Dimension:
 
     def build(self, orders: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """The members among ``orders``. Given ``known`` members, only new ones, numbered on."""
-        seen = first_appearances(orders, [self.member])
-        seen = where_parsed(seen, F.col(self.member).isNotNull())
+        seen = first_appearances(orders.dropna(subset=self.member), [self.member])
         last_id = F.lit(0)
         if known is not None:
             seen = seen.join(known, self.member, "left_anti")

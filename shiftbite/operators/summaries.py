@@ -62,6 +62,21 @@ def distinct_values(value: Column | str) -> Measure:
     )
 
 
+def value_statistics(*names: str) -> dict[str, Measure]:
+    """The count, mean, median and sum of the ``quantiles_of`` values, under these four names.
+
+    They follow from the histogram itself, which keeps its rows as narrow as they can be.
+    """
+    times, weighted = F.col("_times"), F.col("_value") * F.col("_times")
+    measures = (
+        Measure([], lambda: sum_or_zero(times)),
+        Measure([], lambda: F.try_divide(F.sum(weighted), F.sum(times))),
+        median(),
+        Measure([], lambda: sum_or_zero(weighted)),
+    )
+    return dict(zip(names, measures, strict=True))
+
+
 def quantile(share: float) -> Measure:
     """The linearly interpolated quantile of the non-null ``quantiles_of`` values."""
     # The place, share * (n - 1), is kept as a fraction so that rounding cannot move it to a neighbour.

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from shiftbite.functions.calendar import month_label, quarter_start
 from shiftbite.functions.times import calendar_date, repaired_time
 from shiftbite.operators import cleaning, kpis, menus, revisions, roster, star
-from shiftbite.operators.schema import ORDER_KEY, PERSON, where_parsed
+from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.operators.summaries import distinct_values, largest
 from shiftbite.parallel import concurrently, together
-from shiftbite.plans.inputs import read_exports, read_items, read_orders
+from shiftbite.plans.inputs import read_exports
 from shiftbite.sources import raw
 from shiftbite.sources.maintained import Load, MaintainedTable, loads_by_period
 from shiftbite.sources.scratch import staged
@@ -34,13 +34,13 @@ def incremental_star_load(
     members = ["platform", "restaurant", "order_date"]
     ids = ["platform_id", "restaurant_id", "date_id"]
     fact = warehouse.table("fact_orders", partition=F.col("load_start"))
-    orders = read_orders(spark, input_dir)
 
-    for load in loads_by_period(orders, "exported_at", period):
+    for load in loads_by_period(read_exports(spark, input_dir), "exported_at", period):
         if fact.has_load(load.name):
             continue
         load_start = F.lit(load.start).cast("date").alias("load_start")
-        rows = staged(load.rows.select(*ORDER_KEY, *PERSON, load_start, *members, "total_paid"))
+        orders = star.as_orders(load.rows)
+        rows = staged(orders.select(*ORDER_KEY, *PERSON, load_start, *members, "total_paid"))
         # Dimensions are stored first, so that no stored fact row ever lacks its member.
         with_ids = star.with_dimension_ids(rows, _extend_dimensions(warehouse, rows, load.name))
         columns = [*ORDER_KEY, *PERSON, "load_start", *members, *ids, "total_paid"]
@@ -67,7 +67,7 @@ def incremental_monthly_kpis(
     )
 
     def measured(load: Load) -> DataFrame:
-        return load.rows.select(
+        return star.as_orders(load.rows).select(
             *ORDER_KEY,
             *PERSON,
             month_label("ordered_time").alias("month"),
@@ -76,7 +76,7 @@ def incremental_monthly_kpis(
             *kpis.FACT_MEASURES,
         )
 
-    loads = loads_by_period(read_orders(spark, input_dir), "exported_at", period)
+    loads = loads_by_period(read_exports(spark, input_dir), "exported_at", period)
     return _merge(table, loads, measured)
 
 
@@ -99,7 +99,7 @@ def upsert_order_corrections(
     )
 
     def versions(load: Load) -> DataFrame:
-        orders = cleaning.dated(star.with_fact_columns(cleaning.type_orders(load.rows)))
+        orders = cleaning.dated(star.as_orders(load.rows))
         return orders.select(*revisions.ORDER_IDENTITY, *revisions.VERSION_COLUMNS)
 
     def set_aside(load: Load) -> None:
@@ -161,10 +161,9 @@ def menu_price_history(
     )
 
     def listings(load: Load) -> DataFrame:
-        priced = where_parsed(menus.named_items(load.rows), F.col("item_price").isNotNull())
-        return priced.select(listing).distinct()
+        return menus.type_items(load.rows).select(listing).dropna().distinct()
 
-    loads = loads_by_period(read_items(spark, input_dir), "listed_at", period)
+    loads = loads_by_period(raw.MENU_ITEMS.read(spark, input_dir), "listed_at", period)
     return _merge(table, loads, listings)
 
 

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftbite.models import (
     bootstrap,
@@ -20,7 +19,7 @@ from shiftbite.models import (
 )
 from shiftbite.models.predictions import HOLDOUT_START
 from shiftbite.operators import cleaning, menus, restaurants
-from shiftbite.operators.schema import ORDER_KEY, PERSON, where_parsed
+from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.parallel import together
 from shiftbite.plans.inputs import read_enriched, read_items, read_orders, read_profile
 from shiftbite.plans.work import person_day_context
@@ -31,8 +30,7 @@ from shiftbite.sources.tables import Warehouse
 
 def adjusted_shift_effects(spark: SparkSession, input_dir: str) -> DataFrame:
     """Separate the effect of shift type on order value from who ordered and from where."""
-    known = F.col("shift_type").isNotNull() & F.col("total_paid").isNotNull()
-    orders = where_parsed(read_enriched(spark, input_dir), known)
+    orders = read_enriched(spark, input_dir).dropna(subset=["shift_type", "total_paid"])
     return fixed_effects.adjusted_means(orders, "total_paid", "shift_type", [*PERSON, "restaurant"])
 
 

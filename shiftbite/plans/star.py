@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftbite.operators import cleaning, quality, star
 from shiftbite.parallel import together
 from shiftbite.plans.inputs import read_orders
-from shiftbite.sources.scratch import staged
 from shiftbite.sources.tables import Warehouse
 
 
@@ -50,8 +49,7 @@ def fact_audit(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
 def build_fact(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the three dimensions of ``orders``, and return the fact table that refers to them."""
-    # Five passes follow, so the text is parsed once and the few columns needed are staged.
-    orders = staged(star.project_fact(orders))
+    # Each of the four first passes parses one or two cells, which is cheaper than staging them all.
     flagged, dimensions = together(
         warehouse.spark,
         lambda: cleaning.flag_outliers(orders),

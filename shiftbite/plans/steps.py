@@ -348,8 +348,7 @@ def _order_columns(spark: SparkSession, input_dir: str, *columns: Column | str)
 
 def _spellings(spark: SparkSession, input_dir: str, cell: str, name: str) -> DataFrame:
     exports = read_exports(spark, input_dir).withColumn("raw_text", F.col(cell))
-    orders = star.with_fact_columns(cleaning.type_orders(exports))
-    return orders.groupBy("raw_text", name).agg(F.count("*").alias("orders"))
+    return star.as_orders(exports).groupBy("raw_text", name).agg(F.count("*").alias("orders"))
 
 
 def _spend_by(spark: SparkSession, input_dir: str, cycle: str) -> DataFrame:

@@ -31,8 +31,9 @@ from shiftbite.sources.scratch import staged
 # A comma-separated list of export names, to read these in place of the usual two.
 EXPORTS_SETTING = "spark.shiftbite.exports"
 
-# Inputs in this size range take long enough to parse, yet have too few row groups to be split.
-_FEW_SPLITS_BYTES = range(512 * 1024, 128 * 1024 * 1024)
+# Spark reads at least 4 MB per task, but an eighth of a megabyte is already worth parsing apart.
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+_WORTH_A_TASK_BYTES = 128 * 1024
 _BYTES_PER_TRIGGER = 100 * 1024**3
 
 
@@ -68,9 +69,10 @@ class RawTable:
             return staged(self._from_csv(spark, path))
         stored = self._checked(spark.read.parquet(path))
         rows = spark.read.schema(self._schema).parquet(path)
-        if self.typed_columns and estimated_bytes(rows) in _FEW_SPLITS_BYTES:
-            spread_by = [name for name, kind in self.typed_columns.items() if kind != "binary"]
-            rows = rows.repartition(spark.sparkContext.defaultParallelism, *spread_by[:2])
+        size, cores = estimated_bytes(rows), spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+        if self.typed_columns and tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
+            rows = rows.repartition(tasks, *list(self.typed_columns)[:2])
         return self._with_defaults(rows, stored)
 
     def stream(

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.functions import csv_text
-from shiftbite.functions.cells import number, text_value, text_values
+from shiftbite.functions.cells import evaluated_once, number, text_value, text_values
 from shiftbite.functions.names import RESTAURANT_COLUMNS, platform_name, restaurant_name
 from shiftbite.functions.times import repaired_time
 from shiftbite.operators.roster import shift_intervals
-from shiftbite.operators.schema import ORDER_TIME_COLUMNS, where_parsed
+from shiftbite.operators.schema import ORDER_TIME_COLUMNS
 
 ACCEPTED = "accepted"
 UNREADABLE = "unreadable"
@@ -62,7 +62,7 @@ def inspect_files(uploads: DataFrame) -> DataFrame:
         .when(F.col("unmet") != "", "missing_column")
         .otherwise(ACCEPTED)
     )
-    return described.withColumn("status", status).select(
+    return described.withColumn("status", evaluated_once(status)).select(
         *uploads.columns,
         "columns",
         "records",
@@ -167,7 +167,7 @@ def _accepted_records(
 ) -> DataFrame:
     """One row per record of the accepted files of a kind, with its required and optional cells."""
     wanted = {**REQUIRED_COLUMNS[kind], **optional}
-    accepted = where_parsed(files.where(F.col("file_kind") == kind), F.col("status") == ACCEPTED)
+    accepted = files.where((F.col("file_kind") == kind) & (F.col("status") == ACCEPTED))
     located = accepted.select(
         "upload_id", *keep, "records", *(_position(wanted[name]).alias(name) for name in wanted)
     )

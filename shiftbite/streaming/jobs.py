@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from shiftbite.functions.calendar import is_late_night, pay_week_start, quarter_start
 from shiftbite.operators import revisions, roster, shift_matching
 from shiftbite.operators.cleaning import CELL_READERS, dated
-from shiftbite.operators.schema import ORDER_KEY, PERSON, union_all, where_parsed
+from shiftbite.operators.schema import ORDER_KEY, PERSON, union_all
+from shiftbite.operators.star import as_orders
 from shiftbite.operators.summaries import sum_or_zero
 from shiftbite.parallel import concurrently, together
 from shiftbite.sources import raw
 from shiftbite.sources.maintained import MaintainedTable
 from shiftbite.sources.tables import Warehouse
-from shiftbite.streaming.runner import as_orders, maintain, start, stream_exports
+from shiftbite.streaming.runner import maintain, start, stream_exports
 
 LATE_AFTER_DAYS = 30
 MEAL_GAP_MINUTES = 30
@@ -59,8 +60,8 @@ def stream_order_intake(
     )
     accepted = F.col("outcome") == "accepted"
     outputs = {
-        "intake_orders": where_parsed(judged, accepted).drop("raw_cells"),
-        "intake_quarantine": where_parsed(judged, ~accepted),
+        "intake_orders": judged.where(accepted).drop("raw_cells"),
+        "intake_quarantine": judged.where(~accepted),
     }
 
     def append(name: str) -> DataFrame:
@@ -230,7 +231,7 @@ def stream_pay_week_alerts(
         compute=lambda payments: revisions.budget_alerts(payments, budget),
     )
     orders = as_orders(stream_exports(spark, input_dir, files_per_batch))
-    counted = where_parsed(orders, F.col("ordered_time").isNotNull() & (F.col("total_paid") > 0))
+    counted = dated(orders).where(F.col("total_paid") > 0)
     payments = counted.withColumn("pay_week_start", pay_week_start("order_date")).select(
         *ORDER_KEY, *revisions.PAY_WEEK, "ordered_time", "total_paid"
     )

@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shiftbite.operators import cleaning, star
+from shiftbite.operators import cleaning
+from shiftbite.session import limit_generated_methods
 from shiftbite.sources import raw
 from shiftbite.sources.scratch import staged
 from shiftbite.sources.tables import Table, Warehouse, no_rows
@@ -19,16 +20,12 @@ from shiftbite.sources.tables import Table, Warehouse, no_rows
 
 def stream_exports(spark: SparkSession, input_dir: str, files_per_batch: int | None) -> DataFrame:
     """The arriving rows of all order exports, as text cells."""
+    limit_generated_methods(spark)
     return cleaning.union_exports(
         table.stream(spark, input_dir, files_per_batch) for table in raw.exports(spark)
     )
 
 
-def as_orders(exports: DataFrame) -> DataFrame:
-    """Arriving export rows as orders, by the same rules as in the batch jobs."""
-    return star.with_fact_columns(cleaning.type_orders(exports))
-
-
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
     """Start a query that takes what has arrived since its last run, and then stops."""
     checkpoint = f"{warehouse.root}/_checkpoints/{name}"

@@ -102,7 +102,9 @@ def test_clocks_become_seconds_since_midnight(spark):
         "0:00:59": 59,
         **dict.fromkeys(["13pm", "0am", "24:00", "7", "7:5", "7:00:00am", "#N/A", "9" * 30, None]),
     }
-    assert read_as(spark, lambda c: times.clock_seconds(times.compact_clock(c)), expected) == expected
+    rows = spark.createDataFrame([(text,) for text in expected], "cell string")
+    compact = rows.withColumn("clock", times.compact_clock("cell"))
+    assert dict(compact.select("cell", times.clock_seconds("clock")).collect()) == expected
 
 
 def test_wall_clock_arithmetic_ignores_daylight_saving(spark):

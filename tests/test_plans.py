@@ -42,7 +42,7 @@ def test_no_cross_join_python_step_or_single_task(spark_at_scale, awkward_dir, c
 def test_only_the_needed_cells_are_read_and_each_is_parsed_once(spark, awkward_dir, capsys):
     plan = plan_of(jobs()["rolling_spend"](spark, awkward_dir), capsys)
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<subject_id:bigint,ordered_time:string,total_paid:string>"] * 2
-    assert plan.count("regexp_replace(ordered_time") == 2
+    assert plan.count("regexp_replace(ordered_time") == 1
 
 
 def test_a_load_is_picked_out_by_the_scan(spark, awkward_dir, capsys):
