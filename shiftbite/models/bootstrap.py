@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.operators.cashflow import EFFECTS, effect_sides
+from shiftbite.operators.sizes import task_count
 from shiftbite.operators.summaries import median, summarize
 from shiftbite.sources.scratch import checkpointed, staged
 
@@ -30,9 +31,9 @@ def median_gap_intervals(
     into a lump, the margin is doubled, so the result is that of resampling every amount.
     """
     amounts = staged(effect_sides(orders))
-    margin = _likely_margin(amounts)
+    margin, tasks = _likely_margin(amounts), task_count(amounts, growth=resamples // 10)
     while True:
-        medians = checkpointed(_resampled_medians(_lumped(amounts, margin), resamples, seed))
+        medians = checkpointed(_resampled_medians(_lumped(amounts, margin), resamples, seed, tasks))
         if medians.where(~(F.abs("median") < math.inf)).isEmpty():
             break
         margin *= 2
@@ -78,8 +79,7 @@ def _lumped(amounts: DataFrame, margin: float) -> DataFrame:
     return amounts.groupBy(*_SIDE, "subject_id", amount.alias("amount")).count()
 
 
-def _resampled_medians(counts: DataFrame, resamples: int, seed: int) -> DataFrame:
-    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _resampled_medians(counts: DataFrame, resamples: int, seed: int, tasks: int) -> DataFrame:
     # Equal amounts in one task merge before the shuffle. The two lumps are spread by person.
     in_lump = F.when(F.abs("amount") == math.inf, F.col("subject_id"))
     draws = _poisson(F.xxhash64(F.lit(seed), "subject_id", "resample"))

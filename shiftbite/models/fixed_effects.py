@@ -28,7 +28,8 @@ def adjusted_means(
         *(F.try_divide(F.sum(total), F.sum("orders")) for total in ("total", F.abs("total")))
     ).first()
     centred = cells.withColumn("residual", F.col("total") - F.col("orders") * (overall or 0.0))
-    effects = _solve(_normal_equations(centred, [factor, *controls]), tolerance * (size or 0.0))
+    with _normal_equations(centred, [factor, *controls]) as equations:
+        effects = _solve(equations, tolerance * (size or 0.0))
 
     levels = checkpointed(
         cells.groupBy(factor)

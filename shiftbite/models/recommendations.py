@@ -58,9 +58,14 @@ def recommend(
     votes = lookup(tried, rules, ["rank"], spread_by=PERSON, how="inner").select(
         *PERSON, F.col("target").alias("rank"), vote.alias("score")
     )
-    # Whoever has tried n restaurants finds enough untried ones among the first n + how_many.
-    enough = F.explode(F.sequence(F.lit(1), F.least(F.col("count") + how_many, F.lit(ranked.count()))))
-    popular = tried.groupBy(*PERSON).count().select(*PERSON, enough.alias("rank"), F.lit(0))
+    # The most popular untried restaurants are at the very top or closely follow a tried one.
+    close_behind = F.sequence(F.col("rank") + 1, F.col("rank") + how_many)
+    popular = (
+        tried.select(*PERSON, "rank")
+        .union(tried.select(*PERSON, F.lit(0)).distinct())
+        .select(*PERSON, F.explode(close_behind).alias("rank"), F.lit(0).alias("score"))
+        .where(F.col("rank") <= ranked.count())
+    )
 
     best_first = Window.partitionBy(*PERSON).orderBy(F.desc("score"), "rank")
     suggestions = (

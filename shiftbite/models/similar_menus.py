@@ -7,71 +7,96 @@ of equal size, and a task searches one block. Similarities are exact; only the s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftbite.operators.joins import lookup
 from shiftbite.operators.sequences import with_row_number
+from shiftbite.operators.sizes import task_count
 from shiftbite.sources.scratch import staged
 
-_PAIR_SCHEMA = "restaurant string, other_restaurant string, similarity double"
+_PAIR = ["restaurant", "other_restaurant"]
+_PAIR_SCHEMA = "restaurant string, other_restaurant string, similarity double, exact boolean"
 _TERMS_PER_PRODUCT = 4096
 
 
 def most_similar(
-    weights: DataFrame, how_many: int = 5, filings: int = 8, block_size: int = 1024
+    weights: DataFrame,
+    how_many: int = 5,
+    filings: int = 8,
+    block_size: int = 1024,
+    search_words: int = 512,
 ) -> DataFrame:
     """Up to ``how_many`` neighbours per restaurant. Any that shares a word with another gets one.
 
-    More ``filings`` per restaurant or larger blocks find better neighbours, at a linear cost.
+    More ``filings`` per restaurant or larger blocks find better neighbours, at a linear cost. A
+    task sees a menu's ``search_words`` heaviest words. Pairs that it finds for a longer menu are
+    measured again, over all words, by a join.
     """
-    vectors = staged(_unit_vectors(weights))
+    units = staged(_unit_weights(weights))
+    vectors = staged(_heaviest_words(units, search_words))
     filed = vectors.select("restaurant", F.inline(F.slice("vector", 1, filings)))
     in_order = with_row_number(filed, [], ["term", F.desc("weight"), "restaurant"], "position")
     members = in_order.select("restaurant", F.floor(F.col("position") / block_size).alias("block"))
     found = staged(
         members.distinct()
         .join(vectors, "restaurant")
-        .select("block", "restaurant", "vector.term", "vector.weight")
-        .repartition(int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
+        .select("block", "restaurant", "whole", "vector.term", "vector.weight")
+        .repartition(task_count(vectors, growth=filings), "block")
         .groupBy("block")
         .applyInPandas(_block_search(how_many), _PAIR_SCHEMA)
     )
-    unmatched = vectors.join(found, "restaurant", "left_anti")
-    best_first = Window.partitionBy("restaurant").orderBy(
-        F.round("similarity", 12).desc(), "other_restaurant"
-    )
+
+    measured, unmeasured = found.where("exact").drop("exact"), found.where("NOT exact").select(_PAIR)
+    unmatched = vectors.join(found.select("restaurant").distinct(), "restaurant", "left_anti")
+    if not unmatched.isEmpty():
+        unmeasured = unmeasured.union(_any_partners(unmatched, units))
+    if not unmeasured.isEmpty():
+        measured = measured.union(_cosines(staged(unmeasured.distinct()), units))
+
+    best_first = Window.partitionBy("restaurant").orderBy(F.desc("similarity"), "other_restaurant")
     return (
-        found.union(_any_partner(unmatched, vectors))
-        .groupBy("restaurant", "other_restaurant")
-        .agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
+        measured.groupBy(_PAIR)
+        .agg(F.round(F.max("similarity"), 12).alias("similarity"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= how_many)
-        .withColumn("similarity", F.round("similarity", 12))
     )
 
 
-def _unit_vectors(weights: DataFrame) -> DataFrame:
-    """Each menu's shared words, heaviest first. Words that no other has only add to its length."""
-    entry = F.struct("weight", F.xxhash64("term").alias("term"))
-    shared = F.collect_list(F.when(F.col("restaurants_with_term") > 1, entry))
-    menus = weights.groupBy("restaurant").agg(
-        F.sort_array(shared, asc=False).alias("entries"),
-        F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
+def _unit_weights(weights: DataFrame) -> DataFrame:
+    """Each menu scaled to length 1, without the words that no other menu has."""
+    lengths = weights.groupBy("restaurant").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    shared = weights.where(F.col("restaurants_with_term") > 1)
+    # Rounded, so that equal weights tie and the blocks are the same on every run.
+    return lookup(shared, staged(lengths), ["restaurant"], spread_by=["term"]).selectExpr(
+        "restaurant", "xxhash64(term) AS term", "round(weight / length, 13) AS weight"
     )
-    return menus.where(F.size("entries") > 0).selectExpr(
-        "restaurant", "transform(entries, e -> struct(e.weight / length AS weight, e.term)) AS vector"
+
+
+def _heaviest_words(units: DataFrame, how_many: int) -> DataFrame:
+    heaviest_first = Window.partitionBy("restaurant").orderBy(F.desc("weight"), "term")
+    return (
+        units.withColumn("place", F.row_number().over(heaviest_first))
+        .where(F.col("place") <= how_many)
+        .groupBy("restaurant")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("weight", "term")), asc=False).alias("vector"),
+            (F.count("*") < how_many).alias("whole"),
+        )
     )
 
 
-def _block_search(how_many: int):
+def _block_search(how_many: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The task that searches one block. As a closure it runs on executors without this package."""
     terms_per_product = _TERMS_PER_PRODUCT
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("restaurant")
-        names, size = block["restaurant"].to_numpy(), len(block)
+        names, whole, size = block["restaurant"].to_numpy(), block["whole"].to_numpy(), len(block)
         rows = np.repeat(np.arange(size), block["term"].map(len))
         terms, columns = np.unique(np.concatenate(block["term"].to_list()), return_inverse=True)
         values = np.concatenate(block["weight"].to_list())
@@ -87,26 +112,37 @@ def _block_search(how_many: int):
         others = np.argsort(-cosines.round(12), axis=1, kind="stable")[:, :how_many]
         own, others = np.repeat(np.arange(size), others.shape[1]), others.ravel()
         pairs = pd.DataFrame({"restaurant": names[own], "other_restaurant": names[others]})
-        return pairs.assign(similarity=cosines[own, others]).query("similarity > 0")
+        pairs = pairs.assign(similarity=cosines[own, others], exact=whole[own] & whole[others])
+        return pairs[pairs["similarity"] > 0]
 
     return search
 
 
-def _any_partner(unmatched: DataFrame, vectors: DataFrame) -> DataFrame:
+def _any_partners(unmatched: DataFrame, units: DataFrame) -> DataFrame:
     """For menus whose blocks held no partner, the heaviest and lightest user of their top word."""
     user = F.struct("weight", "restaurant")
-    wanted = unmatched.withColumn("term", F.col("vector")[0]["term"])
-    users = (
-        vectors.select("restaurant", F.inline("vector"))
-        .groupBy("term")
-        .agg(F.array(F.max(user), F.min(user))["restaurant"].alias("users"))
-    )
-    pairs = (
-        wanted.join(users, "term")
-        .select("restaurant", "vector", F.explode("users").alias("other_restaurant"))
+    users = units.groupBy("term").agg(F.array(F.max(user), F.min(user))["restaurant"].alias("users"))
+    wanted = unmatched.select("restaurant", F.col("vector")[0]["term"].alias("term"))
+    return (
+        lookup(wanted, users, ["term"], spread_by=["restaurant"])
+        .select("restaurant", F.explode("users").alias("other_restaurant"))
         .where(F.col("restaurant") != F.col("other_restaurant"))
-        .join(vectors.toDF("other_restaurant", "other"), "other_restaurant")
     )
-    other_weight = "get(other.weight, int(array_position(other.term, e.term)) - 1)"
-    cosine = f"aggregate(vector, 0d, (total, e) -> total + e.weight * coalesce({other_weight}, 0))"
-    return pairs.selectExpr("restaurant", "other_restaurant", f"{cosine} AS similarity")
+
+
+def _cosines(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """The cosine of each pair. The shorter menu's words are looked up in the longer one."""
+    sizes = units.groupBy("restaurant").count().toDF("member", "words")
+    members = pairs.withColumn("member", F.explode(F.array(*_PAIR)))
+    by_size = F.struct("words", "member")
+    sides = staged(
+        lookup(members, sizes, ["member"], spread_by=_PAIR)
+        .groupBy(_PAIR)
+        .agg(F.min(by_size)["member"].alias("shorter"), F.max(by_size)["member"].alias("longer"))
+    )
+    words = lookup(sides, units.toDF("shorter", "term", "weight"), ["shorter"], _PAIR, "inner")
+    return (
+        lookup(words, units.toDF("longer", "term", "other"), ["longer", "term"], _PAIR, "inner")
+        .groupBy(_PAIR)
+        .agg(F.sum(F.col("weight") * F.col("other")).alias("similarity"))
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -121,18 +122,25 @@ def type_orders(exports: DataFrame) -> DataFrame:
     )
 
 
+def delivery_cap(
+    orders: DataFrame, share: float = OUTLIER_QUANTILE, frequency: str | None = None
+) -> float:
+    """The exact quantile of all delivery minutes, found in one pass; infinite without any."""
+    cap = summarize(orders, [], {"cap": quantile(share)}, "delivery_minutes", frequency=frequency)
+    return cap.fillna(math.inf).collect()[0].cap
+
+
 def flag_outliers(
-    orders: DataFrame, share: float = OUTLIER_QUANTILE, mask_duration: bool = False
+    orders: DataFrame, cap: float | None = None, mask_duration: bool = False
 ) -> DataFrame:
-    """Flag deliveries strictly slower than the exact quantile of all, and blank their time.
+    """Flag the deliveries strictly slower than ``cap``, and blank their delivery time.
 
-    Finding the quantile takes one pass over the two time columns, right away. Outliers keep their
-    minutes, and so count in the delivery KPIs, unless ``mask_duration`` is set.
+    The cap defaults to :func:`delivery_cap` of these orders. Outliers keep their minutes, and so
+    count in the delivery KPIs, unless ``mask_duration`` is set.
     """
-    cap = summarize(orders, [], {"cap": quantile(share)}, "delivery_minutes").collect()[0].cap
-    too_slow = F.coalesce(F.col("delivery_minutes") > F.lit(cap).cast("double"), F.lit(False))
+    too_slow = F.col("delivery_minutes") > (delivery_cap(orders) if cap is None else cap)
     masked = ["delivered_time", "delivery_minutes"] if mask_duration else ["delivered_time"]
-    flagged = orders.withColumn("delivery_minutes_outlier", too_slow)
+    flagged = orders.withColumn("delivery_minutes_outlier", F.coalesce(too_slow, F.lit(False)))
     return mask_flagged(flagged, "delivery_minutes_outlier", *masked)
 
 

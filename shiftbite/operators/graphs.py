@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import union_all
 from shiftbite.operators.sequences import Order, with_row_number
+from shiftbite.operators.sizes import task_count
 from shiftbite.operators.summaries import sum_or_zero
 from shiftbite.sources.scratch import checkpointed, staged
 
@@ -53,6 +54,9 @@ class Graph:
     ``links`` has one row per ``source`` and ``target``, with a ``weight``. :attr:`nodes` has each
     ``node`` with a numeric ``id``, its ``weight_in`` and ``weight_out``, and the number of ``parts``
     into which its outgoing links are split. Other columns of the given nodes are added up.
+
+    Inside a ``with`` block the links stay partitioned and cached, so that an iteration shuffles
+    only node values. A lost executor's links are read again from shared storage.
     """
 
     def __init__(self, nodes: DataFrame, links: DataFrame):
@@ -73,6 +77,16 @@ class Graph:
             numbered.selectExpr("id", "pmod(xxhash64(to), parts) AS part", "to", "weight")
         )
 
+    def __enter__(self) -> Graph:
+        tasks = task_count(self._links)
+        by_source = self._links.repartition(tasks, "id", "part").sortWithinPartitions("id", "part")
+        self._links = by_source.persist()
+        self._links.count()
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._links.unpersist()
+
     def with_inflow(self, receivers: DataFrame, senders: DataFrame, sent: str) -> DataFrame:
         """``receivers`` with the ``inflow`` of weight times the SQL expression ``sent`` per link.
 

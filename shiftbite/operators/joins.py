@@ -7,23 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbite.operators.sizes import fits_broadcast, shuffle_partitions
 from shiftbite.sources.scratch import checkpointed
 
 # A key is split once it holds more than this fraction of an average shuffle partition.
 _HOT_FRACTION = 0.5
-# Size estimates start from compressed files. In memory the rows are about this much larger.
-_COMPRESSION = 8
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It runs no job, and errs high after joins and aggregates."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table, once unpacked, is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) * _COMPRESSION <= limit
 
 
 def lookup(
@@ -80,8 +68,7 @@ def _hot_keys(hashes: DataFrame) -> DataFrame:
     Each holds over half a partition's share of all rows, so however large the data there are
     fewer than twice as many as shuffle partitions. That bound makes them safe to broadcast.
     """
-    partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = hashes.groupBy("_hash").agg(F.count("*").alias("_rows"))
-    part_size = sizes.agg(F.sum("_rows") * _HOT_FRACTION / partitions).scalar()
+    part_size = sizes.agg(F.sum("_rows") * _HOT_FRACTION / shuffle_partitions(hashes)).scalar()
     parts = sizes.select("_hash", F.ceil(F.col("_rows") / part_size).alias("_salts"))
     return checkpointed(parts.where(F.col("_salts") > 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def keyed_digest(spark: SparkSession, message: Column, secret: str) -> Column:
     key = hashlib.sha256(key).digest() if len(key) > _BLOCK_BYTES else key
     padded = [bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0")) for pad in _PADDING_BYTES]
     # As a row of data the key stays out of query plans and event logs; as a literal it would not.
-    keys = spark.createDataFrame([padded], "inner binary, outer binary").coalesce(1)
+    keys = spark.createDataFrame(pa.table([[value] for value in padded], names=["inner", "outer"]))
     text = message.cast("string").cast("binary")
     inner = F.unhex(F.sha2(F.concat(keys.select("inner").scalar(), text), 256))
     return F.sha2(F.concat(keys.select("outer").scalar(), inner), 256)

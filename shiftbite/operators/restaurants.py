@@ -99,5 +99,5 @@ def switch_rank(orders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     switches = moves.where(F.col("source") != F.col("target"))
-    graph = Graph(moves.select(F.col("target").alias("node")), switches)
-    return page_rank(graph).toDF("restaurant", "switches_in", "switches_out", "score")
+    with Graph(moves.select(F.col("target").alias("node")), switches) as graph:
+        return page_rank(graph).toDF("restaurant", "switches_in", "switches_out", "score")

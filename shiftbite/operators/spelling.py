@@ -6,12 +6,15 @@ to the one that would win before anything is joined, so crowded keys cost no mor
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import union_all
 from shiftbite.operators.sequences import with_row_number
+from shiftbite.operators.sizes import task_count
 from shiftbite.sources.scratch import staged
 
 # Up to this length a text gets keys per character. Longer ones get a fixed number, by pieces.
@@ -27,6 +30,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     text, length = F.col("text"), F.length("text")
     gaps = (
         texts.where(length <= _SHORT)
+        .repartition(task_count(texts, growth=_SHORT), "text")
         .withColumn("before", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("resume", F.explode(F.sequence("before", F.least(F.col("before") + 1, length))))
     )
@@ -82,7 +86,7 @@ def _sharing_a_remainder(texts: DataFrame, targets: DataFrame, reach: int) -> Da
 
 def _remainders(rows: DataFrame, column: str, deletions: int) -> DataFrame:
     """Each row once per way of deleting up to so many characters, with a hash of what is left."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(rows, growth=math.comb(_SHORT // 2, deletions))
     rows = rows.repartition(tasks, column).withColumns(
         {"remainder": F.col(column), "place": F.lit(1), "places": F.lit(0).cast("long")}
     )

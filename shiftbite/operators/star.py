@@ -117,6 +117,17 @@ DATES = Dimension("dim_date", "order_date", "date_id", _date_attributes)
 DIMENSIONS = (RESTAURANTS, PLATFORMS, DATES)
 
 
+def value_census(orders: DataFrame) -> DataFrame:
+    """Per source, each distinct member and delivery time with its first row and its ``orders``.
+
+    One pass thus yields a small table that stands in for the orders when building the dimensions
+    and finding the outlier cap. In each row, all but one of the four value columns are null.
+    """
+    values = [*(dimension.member for dimension in DIMENSIONS), "delivery_minutes"]
+    per_value = orders.groupingSets([["source_no", name] for name in values], "source_no", *values)
+    return per_value.agg(F.min("source_seq").alias("source_seq"), F.count("*").alias("orders"))
+
+
 def dimension_tables(orders: DataFrame) -> dict[str, DataFrame]:
     """The three dimensions of the result of :func:`with_fact_columns`, by table name."""
     return {dimension.table: dimension.build(orders) for dimension in DIMENSIONS}

@@ -15,11 +15,11 @@ from shiftbite.functions.times import calendar_date, repaired_time
 from shiftbite.operators import cleaning, kpis, menus, revisions, roster, star
 from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.operators.summaries import distinct_values, largest
-from shiftbite.parallel import concurrently, together
+from shiftbite.parallel import concurrently
 from shiftbite.plans.inputs import read_exports
 from shiftbite.sources import raw
 from shiftbite.sources.maintained import Load, MaintainedTable, loads_by_period
-from shiftbite.sources.scratch import staged
+from shiftbite.sources.scratch import briefly_staged
 from shiftbite.sources.tables import Warehouse
 
 
@@ -31,20 +31,21 @@ def incremental_star_load(
     Maintains ``star/fact_orders`` and the three dimensions beside it.
     """
     warehouse = Warehouse(spark, output_dir).section("star")
-    members = ["platform", "restaurant", "order_date"]
+    order, members = [*ORDER_KEY, *PERSON], ["platform", "restaurant", "order_date"]
     ids = ["platform_id", "restaurant_id", "date_id"]
+    columns = [*order, "load_start", *members, *ids, "total_paid"]
     fact = warehouse.table("fact_orders", partition=F.col("load_start"))
 
     for load in loads_by_period(read_exports(spark, input_dir), "exported_at", period):
         if fact.has_load(load.name):
             continue
         load_start = F.lit(load.start).cast("date").alias("load_start")
-        orders = star.as_orders(load.rows)
-        rows = staged(orders.select(*ORDER_KEY, *PERSON, load_start, *members, "total_paid"))
-        # Dimensions are stored first, so that no stored fact row ever lacks its member.
-        with_ids = star.with_dimension_ids(rows, _extend_dimensions(warehouse, rows, load.name))
-        columns = [*ORDER_KEY, *PERSON, "load_start", *members, *ids, "total_paid"]
-        fact.restate([str(load.start)], with_ids.select(columns), load.name)
+        orders = star.as_orders(load.rows).select(*order, load_start, *members, "total_paid")
+        with briefly_staged(spark, orders) as rows:
+            # Dimensions are stored first, so that no stored fact row ever lacks its member.
+            dimensions = _extend_dimensions(warehouse, rows, load.name)
+            facts = star.with_dimension_ids(rows, dimensions).select(columns)
+            fact.restate([str(load.start)], facts, load.name)
     return fact.read()
 
 
@@ -174,14 +175,12 @@ def _merge(
     set_aside: Callable[[Load], None] = lambda load: None,
 ) -> DataFrame:
     """Apply the loads that the table lacks. A load is recorded last, once all of it is stored."""
-
-    def apply(load: Load) -> None:
-        rows, _ = together(table.result.spark, lambda: staged(prepare(load)), lambda: set_aside(load))
-        table.apply(rows, load.name)
-
+    spark = table.result.spark
     for load in loads:
         if not table.result.has_load(load.name):
-            apply(load)
+            set_aside(load)
+            with briefly_staged(spark, prepare(load)) as rows:
+                table.apply(rows, load.name)
     return table.result.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftbite.operators import cleaning, quality, star
 from shiftbite.parallel import together
 from shiftbite.plans.inputs import read_orders
+from shiftbite.sources.scratch import staged
 from shiftbite.sources.tables import Warehouse
 
 
@@ -49,10 +50,10 @@ def fact_audit(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
 def build_fact(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the three dimensions of ``orders``, and return the fact table that refers to them."""
-    # Each of the four first passes parses one or two cells, which is cheaper than staging them all.
-    flagged, dimensions = together(
+    census = staged(star.value_census(orders))
+    cap, dimensions = together(
         warehouse.spark,
-        lambda: cleaning.flag_outliers(orders),
-        lambda: warehouse.replace_all(star.dimension_tables(orders)),
+        lambda: cleaning.delivery_cap(census, frequency="orders"),
+        lambda: warehouse.replace_all(star.dimension_tables(census)),
     )
-    return star.fact_table(flagged, dimensions)
+    return star.fact_table(cleaning.flag_outliers(orders, cap), dimensions)

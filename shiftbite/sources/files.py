@@ -13,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -29,6 +29,10 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def remove(self) -> None:
+        """Delete this folder. Only for scratch space that the caller has just made itself."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:

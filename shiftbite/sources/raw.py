@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from shiftbite.errors import MissingInputError
 from shiftbite.functions.names import RESTAURANT_COLUMNS
 from shiftbite.operators.cleaning import CELL_READERS
-from shiftbite.operators.joins import estimated_bytes
 from shiftbite.operators.roster import ROSTER_HEADERS
 from shiftbite.operators.schema import (
     ORDER_TIME_COLUMNS,
@@ -24,6 +23,7 @@ from shiftbite.operators.schema import (
     with_absent_as_null,
     with_standard_names,
 )
+from shiftbite.operators.sizes import estimated_bytes
 from shiftbite.sources import csv_files
 from shiftbite.sources.files import Location
 from shiftbite.sources.scratch import staged
@@ -71,8 +71,8 @@ class RawTable:
         rows = spark.read.schema(self._schema).parquet(path)
         size, cores = estimated_bytes(rows), spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-        if self.typed_columns and tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
-            rows = rows.repartition(tasks, *list(self.typed_columns)[:2])
+        if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
+            rows = rows.repartition(tasks, "_metadata.file_size", "_metadata.row_index")
         return self._with_defaults(rows, stored)
 
     def stream(

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbite.sources.files import Location
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -32,12 +36,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet: readers prune columns and know its real size.
+def staged(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet: readers prune columns and know its real size."""
+    return _through_parquet(rows, rows.sparkSession, new_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def briefly_staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`staged` rows, read by ``spark``, in a new folder that is removed after the block."""
+    folder = new_folder(spark, "staged")
+    try:
+        yield _through_parquet(rows, spark, folder)
+    finally:
+        Location(spark, folder).remove()
+
 
-    ``spark`` is the session that reads the result, if it is not the one that computes it.
-    """
-    spark = spark or rows.sparkSession
-    path = new_folder(spark, "staged")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def _through_parquet(rows: DataFrame, reader: SparkSession, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)

@@ -54,8 +54,14 @@ class Table:
 
     def current(self) -> Commit:
         """The latest commit, with version 0 if the table has never been written."""
-        names = [name for name in self._commits.children() if name.endswith(".json")]
-        return Commit(**json.loads((self._commits / names[-1]).read_text())) if names else Commit()
+        # Versions are consecutive, so the last is found by bisection and not by listing them all.
+        known, beyond = 0, 1
+        while self._commit_file(beyond).exists():
+            known, beyond = beyond, 2 * beyond
+        while beyond - known > 1:
+            middle = (known + beyond) // 2
+            known, beyond = (middle, beyond) if self._commit_file(middle).exists() else (known, middle)
+        return Commit(**json.loads(self._commit_file(known).read_text())) if known else Commit()
 
     def exists(self) -> bool:
         return self.current().version > 0
@@ -127,6 +133,13 @@ class Table:
         untouched = without_keys(self.read(partitions, or_empty=rows.schema), rows, keys)
         self.restate(partitions, untouched.unionByName(rows), load)
 
+    def compact(self) -> None:
+        """Rewrite a table that many small loads have left in many folders."""
+        before, rows = self.current(), self.read()
+        if self._partition is None and set(before.folders) - {_UNPARTITIONED}:
+            raise ValueError(f"{self.path} is partitioned: open it with its partition expression")
+        self._commit(before, rows, self._write(rows, before), before.loads)
+
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -151,7 +164,10 @@ class Table:
         self, before: Commit, rows: DataFrame, folders: dict[str, list[str]], loads: list[str]
     ) -> None:
         commit = Commit(before.version + 1, rows.schema.jsonValue(), folders, loads)
-        (self._commits / f"{commit.version:010d}.json").create_text(json.dumps(asdict(commit)))
+        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
+
+    def _commit_file(self, version: int) -> Location:
+        return self._commits / f"{version:010d}.json"
 
     def _paths(self, commit: Commit, partitions: Collection[str] | None = None) -> list[str]:
         return [

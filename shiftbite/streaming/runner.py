@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shiftbite.operators import cleaning
 from shiftbite.session import limit_generated_methods
 from shiftbite.sources import raw
-from shiftbite.sources.scratch import staged
+from shiftbite.sources.scratch import briefly_staged
 from shiftbite.sources.tables import Table, Warehouse, no_rows
 
 
@@ -48,9 +48,10 @@ def maintain(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful query needs every batch computed in full, even one that is then skipped.
-        rows, load = staged(batch, spark), f"batch {batch_id}"
-        if not table.has_load(load):
-            apply(rows, load)
+        with briefly_staged(spark, batch) as rows:
+            load = f"batch {batch_id}"
+            if not table.has_load(load):
+                apply(rows, load)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(each_batch)
     start(writer, warehouse, table.path.rsplit("/", 1)[-1]).awaitTermination()

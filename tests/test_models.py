@@ -70,13 +70,16 @@ def test_an_effect_without_orders_keeps_its_row(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("block_size", "share_of_best"), [(32, 0.9), (1, 0.0)])
-def test_similar_menus_are_true_cosines_and_nearly_the_best(spark, sample_dir, block_size, share_of_best):
+@pytest.mark.parametrize(
+    ("limits", "share_of_best"),
+    [({"block_size": 32}, 0.9), ({"search_words": 30}, 0.9), ({"block_size": 1}, 0.0)],
+)
+def test_similar_menus_are_exact_and_nearly_the_best(spark, sample_dir, limits, share_of_best):
     weights = stated("menu_term_weights", sample_dir).pivot(index="restaurant", columns="term", values="weight")
     unit = weights.fillna(0).div(np.sqrt((weights**2).sum(axis=1)), axis=0)
     cosines = unit @ unit.T - np.eye(len(unit))
 
-    found = similar_menus.most_similar(food.menu_term_weights(spark, sample_dir), block_size=block_size)
+    found = similar_menus.most_similar(food.menu_term_weights(spark, sample_dir), **limits)
     found = found.toPandas().sort_values(["restaurant", "place"])
     true = [cosines.at[pair] for pair in zip(found.restaurant, found.other_restaurant)]
     assert list(found.similarity) == pytest.approx(true)

@@ -30,11 +30,14 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     assert not set(table.folders()) & set(table.superseded())
 
 
-def test_a_load_is_applied_once(spark, tmp_path):
+def test_a_load_is_applied_once_even_after_compaction(spark, tmp_path):
     table = Warehouse(spark, tmp_path).table("numbers")
-    for load in ("monday", "monday", "tuesday"):
+    for load in "abacde":
         table.append(spark.range(1), load)
-    assert values(table.read(), "id") == [0, 0]
+    table.compact()
+    table.append(spark.range(1), "a")
+    assert values(table.read(), "id") == [0] * 5
+    assert (table.current().version, len(table.folders())) == (6, 1)
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
