@@ -18,10 +18,12 @@ from shiftbite.operators.menus import DISH, keyword_flags, named_items, synonym_
 from shiftbite.sources.scratch import staged
 
 # A word belongs to the phrase after it if it precedes that phrase in at least this many listings,
-# in this share of the phrase's listings, and this many times more often than it occurs at large.
+# in this share of the phrase's listings, and by this factor and this many standard deviations more
+# often than chance would have it.
 MIN_LISTINGS = 3
-MIN_SHARE = 0.25
+MIN_SHARE = 0.1
 MIN_LIFT = 4.0
+MIN_SURPRISE = 6.0
 # The longest phrase that can name a dish, in words.
 LONGEST_DISH = 5
 # Dishes are related if the cosine of the company that they keep on menus is at least this.
@@ -92,10 +94,14 @@ def _with_dishes(names: DataFrame) -> DataFrame:
     with_rest = lookup(
         extended, phrases.selectExpr("phrase AS rest", "uses AS rest_uses"), ["rest"], ["word"]
     )
-    share = F.col("uses") / F.col("rest_uses")
-    belongs = (F.col("rest") == "") | (
-        (F.col("uses") >= MIN_LISTINGS) & (share >= MIN_SHARE) & (share >= MIN_LIFT * F.col("rate"))
+    uses, by_chance = F.col("uses"), F.col("rest_uses") * F.col("rate")
+    enough = F.greatest(
+        F.lit(MIN_LISTINGS),
+        MIN_SHARE * F.col("rest_uses"),
+        MIN_LIFT * by_chance,
+        by_chance + MIN_SURPRISE * F.sqrt(by_chance),
     )
+    belongs = (F.col("rest") == "") | (uses >= enough)
     bonds = staged(lookup(with_rest, at_large, ["word"], ["rest"]).where(belongs).select("phrase"))
     # A name has at most LONGEST_DISH bonded endings. Its dish is the last of them before a gap.
     bonded = (

@@ -32,17 +32,16 @@ def taste_points(orders: DataFrame, profile: DataFrame) -> DataFrame:
 
 def with_segments(points: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
     """Add each point's ``segment``, from the best of several k-means runs."""
+    # Seeding samples by position, so reruns agree only if values and layout are exactly the same.
+    coordinates = F.array(*(F.round(ratio, 10) for ratio in RATIOS))
     points = checkpointed(points)
-    people = points.count()
-    if not people:
+    people, differ = points.agg(F.count("*"), F.min(coordinates) != F.max(coordinates)).first()
+    if not differ:
         return points.withColumn("segment", F.lit(0))
-
-    # Seeding samples by position, so reruns agree only if values and layout are exactly the same.
-    features = array_to_vector(F.array(*(F.round(ratio, 10) for ratio in RATIOS)))
     laid_out = checkpointed(
         points.repartition(people // _POINTS_PER_TASK + 1, *PERSON)
         .sortWithinPartitions(*PERSON)
-        .withColumn("features", features)
+        .withColumn("features", array_to_vector(coordinates))
     )
 
     def fit(seed: int) -> KMeansModel:
