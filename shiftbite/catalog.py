@@ -61,7 +61,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 @cache
 def sql_definitions() -> dict[str, str]:
     """The DuckDB queries in the ``sql`` folders, by file name. One may select from another."""
-    folders = (resources.files(f"shiftbite.{package}") / "sql" for package in ("plans", "streaming"))
+    folders = (
+        resources.files(f"shiftbite.{package}") / "sql" for package in ("plans", "streaming")
+    )
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for folder in folders

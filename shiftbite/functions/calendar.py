@@ -92,7 +92,7 @@ def rent_cycle(day: Column | str, due_day: int = RENT_DUE_DAY) -> dict[str, Colu
 
 
 def days_until_rent(day: Column | str, due_day: Column) -> Column:
-    """Days to the first due date on or after ``day``. A short month's rent is due on its last day."""
+    """Days to the first due date from ``day`` on. A short month's rent is due on its last day."""
     day = as_column(day)
 
     def due_in_month_of(date: Column) -> Column:

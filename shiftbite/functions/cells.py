@@ -19,8 +19,10 @@ MISSING_MARKERS = ("", "#N/A", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan",
 # the JVM, where column methods take hundreds. Their first branch is a cheap exit for tidy cells.
 _TEXT_VALUE = """
     CASE WHEN {cell} >= '!' AND {cell} < '~'
-              AND substr(binary({cell}), -1) >= binary('!') AND substr(binary({cell}), -1) < binary('~')
-              AND (octet_length({cell}) > {longest_marker} OR NOT array_contains(array{markers}, {cell}))
+              AND substr(binary({cell}), -1) >= binary('!')
+              AND substr(binary({cell}), -1) < binary('~')
+              AND (octet_length({cell}) > {longest_marker}
+                   OR NOT array_contains(array{markers}, {cell}))
          THEN {cell}
          WHEN NOT array_contains(array{markers}, btrim({cell}, '{white_space}'))
          THEN btrim({cell}, '{white_space}')

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shiftbite.operators.cashflow import EFFECTS, effect_sides
 from shiftbite.operators.sizes import task_count
 from shiftbite.operators.summaries import median, summarize
-from shiftbite.sources.scratch import checkpointed, staged
+from shiftbite.scratch import checkpointed, staged
 
 _SIDE = ["effect", "inside"]
 _OBSERVED = 0
@@ -38,7 +38,9 @@ def median_gap_intervals(
             break
         margin *= 2
 
-    inside, outside = (F.max(F.when(F.col("inside") == side, F.col("median"))) for side in (True, False))
+    inside, outside = (
+        F.max(F.when(F.col("inside") == side, F.col("median"))) for side in (True, False)
+    )
     gaps = medians.groupBy("effect", "resample").agg(
         inside.alias("median_in"), outside.alias("median_out"), (inside - outside).alias("gap")
     )
@@ -63,7 +65,7 @@ def _likely_margin(amounts: DataFrame) -> float:
 
 
 def _lumped(amounts: DataFrame, margin: float) -> DataFrame:
-    """Each person's count per amount, with those over ``margin`` in rank from the median infinite."""
+    """Each person's count per amount. Those ranked beyond ``margin`` of the median are infinite."""
     amount = F.col("total_paid")
     if margin < 0.5:
         edges = amounts.groupBy(*_SIDE).agg(

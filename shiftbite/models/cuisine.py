@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.menus import term_counts
-from shiftbite.sources.scratch import staged
+from shiftbite.scratch import staged
 
 # Restaurants whose name has a length divisible by this are held out.
 TEST_EVERY = 4
@@ -31,11 +31,15 @@ def classify(items: DataFrame, directory: DataFrame) -> DataFrame:
     )
     names = items.select("restaurant").distinct().dropna()
     restaurants = staged(
-        names.join(directory, "restaurant", "left").select("restaurant", "category", split.alias("split"))
+        names.join(directory, "restaurant", "left").select(
+            "restaurant", "category", split.alias("split")
+        )
     )
     training = restaurants.where(F.col("split") == "train").drop("split")
     # Damped counts keep one long description from drowning out the dishes.
-    menus = staged(term_counts(items).select("restaurant", "term", F.log1p("term_count").alias("uses")))
+    menus = staged(
+        term_counts(items).select("restaurant", "term", F.log1p("term_count").alias("uses"))
+    )
 
     vocabulary = staged(
         lookup(menus, training, ["restaurant"], spread_by=["term"], how="inner")
@@ -73,11 +77,13 @@ def classify(items: DataFrame, directory: DataFrame) -> DataFrame:
         .agg(_best_category(likelihood).alias("predicted_category"))
     )
     predicted = F.coalesce("predicted_category", _commonest_category(restaurants))
-    return restaurants.join(predictions, "restaurant", "left").withColumn("predicted_category", predicted)
+    return restaurants.join(predictions, "restaurant", "left").withColumn(
+        "predicted_category", predicted
+    )
 
 
 def accuracy(classified: DataFrame) -> DataFrame:
-    """The share of test restaurants classified correctly, beside guessing the commonest category."""
+    """The accuracy on the test restaurants, beside that of guessing the commonest category."""
     tested = classified.where(F.col("split") == "test").withColumn(
         "commonest", _commonest_category(classified)
     )

@@ -15,7 +15,7 @@ from shiftbite.functions.cells import words
 from shiftbite.operators.graphs import nearby_pairs
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.menus import DISH, keyword_flags, named_items, synonym_matches
-from shiftbite.sources.scratch import staged
+from shiftbite.scratch import staged
 
 # A word belongs to the phrase after it if it precedes that phrase in at least this many listings,
 # in this share of the phrase's listings, and by this factor and this many standard deviations more
@@ -72,7 +72,9 @@ def match_meanings(items: DataFrame, food_terms: DataFrame) -> DataFrame:
 
 def _with_dishes(names: DataFrame) -> DataFrame:
     """Add each name's ``dish``: its last word, with the words before it that belong to it."""
-    worded = staged(names.withColumn("words", words(F.regexp_extract("item_name", _NAME_PROPER, 0))))
+    worded = staged(
+        names.withColumn("words", words(F.regexp_extract("item_name", _NAME_PROPER, 0)))
+    )
     endings = (
         worded.where("size(words) > 0")
         .selectExpr("*", f"explode(sequence(1, least(size(words), {LONGEST_DISH}))) AS length")
@@ -151,7 +153,8 @@ def _company(menus: DataFrame) -> DataFrame:
         ["target"],
         spread_by=["source"],
     )
-    by_chance = F.col("total") * F.col("target_total") / (pairs.agg(F.sum("weight")).first()[0] or 1)
+    all_pairs = pairs.agg(F.sum("weight")).first()[0] or 1
+    by_chance = F.col("total") * F.col("target_total") / all_pairs
     excess = ((F.col("weight") - by_chance) / F.sqrt(by_chance)).alias("excess")
     surplus = staged(with_totals.select("source", "target", excess).where(F.col("excess") > 0))
     lengths = surplus.groupBy("source").agg(F.sqrt(F.sum(F.col("excess") ** 2)).alias("length"))
@@ -167,7 +170,9 @@ def _dish_labels(dishes: DataFrame, related: DataFrame, food_terms: DataFrame) -
     """
     own = synonym_matches(dishes, ["dish"], F.col("dish"), food_terms)
     offered = own.withColumnRenamed("dish", "related_dish")
-    dish_words, related_words, term_words = (F.split(c, " ") for c in ("dish", "related_dish", "term"))
+    dish_words, related_words, term_words = (
+        F.split(c, " ") for c in ("dish", "related_dish", "term")
+    )
     is_short_form = F.size(F.array_except(dish_words, related_words)) == 0
     passed_on = lookup(related, offered, ["related_dish"], spread_by=["dish"], how="inner").where(
         is_short_form | F.arrays_overlap(dish_words, term_words)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.operators.graphs import Graph
-from shiftbite.sources.scratch import checkpointed, staged
+from shiftbite.scratch import checkpointed, staged
 
 _MAX_ITERATIONS = 1000
 
@@ -22,7 +22,9 @@ def adjusted_means(
     ``tolerance`` times the mean absolute value.
     """
     cells = staged(
-        rows.groupBy(factor, *controls).agg(F.count("*").alias("orders"), F.sum(value).alias("total"))
+        rows.groupBy(factor, *controls).agg(
+            F.count("*").alias("orders"), F.sum(value).alias("total")
+        )
     )
     overall, size = cells.agg(
         *(F.try_divide(F.sum(total), F.sum("orders")) for total in ("total", F.abs("total")))
@@ -46,7 +48,7 @@ def _level(factor: str) -> Column:
 
 
 def _normal_equations(cells: DataFrame, factors: Sequence[str]) -> Graph:
-    """X'X as a graph: a node per level, linked to each other level by the orders that they share."""
+    """X'X as a graph: a node per level, linked to other levels by the orders that they share."""
     levels = F.array(*map(_level, factors))
     ends = cells.withColumn("source", F.explode(levels))
     links = (

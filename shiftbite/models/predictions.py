@@ -42,7 +42,7 @@ DELIVERY_TIME = EffectsModel(
 
 
 def order_propensities(days: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """Each rostered day with ``did_order`` and its ``probability``; ``held_out`` marks later days."""
+    """Each rostered day with ``did_order`` and its ``probability``. Later days are ``held_out``."""
     type_before = F.lag("day_type").over(Window.partitionBy(*PERSON).orderBy("shift_date"))
     did_order, held_out = flag(F.col("orders") > 0), F.col("shift_date") >= holdout_start
     rows = days.select(
@@ -101,7 +101,9 @@ def delivery_estimates(orders: DataFrame) -> DataFrame:
         (split == "test").alias("held_out"),
         F.when(split == "train", F.log1p("delivery_minutes")).alias("label"),
     )
-    return DELIVERY_TIME.predict(rows, ORDER_KEY).withColumn("estimated_minutes", F.expm1("prediction"))
+    return DELIVERY_TIME.predict(rows, ORDER_KEY).withColumn(
+        "estimated_minutes", F.expm1("prediction")
+    )
 
 
 def absolute_errors(predicted: DataFrame, actual: str, estimate: str) -> DataFrame:
@@ -119,7 +121,7 @@ def absolute_errors(predicted: DataFrame, actual: str, estimate: str) -> DataFra
 
 
 def propensity_quality(predicted: DataFrame) -> DataFrame:
-    """The held-out area under the ROC curve and squared error, beside guessing the training rate."""
+    """The held-out area under the ROC curve and squared error, beside that of a fixed guess."""
     rate = F.lit(predicted.agg(F.avg("label")).first()[0]).cast("double")
     ordered, skipped = F.col("ordered"), F.col("skipped")
     scores = (

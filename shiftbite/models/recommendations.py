@@ -12,7 +12,7 @@ from shiftbite.operators.graphs import nearby_pairs
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import PERSON
 from shiftbite.operators.sequences import with_row_number
-from shiftbite.sources.scratch import staged
+from shiftbite.scratch import staged
 
 # Scores are whole millionths, so that their sums do not depend on the order of adding.
 _SCORE_UNIT = 1_000_000
@@ -44,7 +44,9 @@ def recommend(
     """
     tried = history.where(F.col("orders") > 0)
     customers = tried.groupBy("restaurant").count()
-    ranked = staged(with_row_number(customers, [], [F.desc("count"), "restaurant"], "rank").drop("count"))
+    ranked = staged(
+        with_row_number(customers, [], [F.desc("count"), "restaurant"], "rank").drop("count")
+    )
     tried = staged(lookup(tried, ranked, ["restaurant"], spread_by=PERSON).drop("restaurant"))
 
     together = staged(nearby_pairs(tried, PERSON, ["first_time", "rank"], "rank", reach))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.operators.joins import lookup
-from shiftbite.sources.scratch import staged
+from shiftbite.scratch import checkpointed, staged
 
 _HASHED_LEVELS = 512
 _PENALTY = 1e-3
@@ -61,11 +61,15 @@ class EffectsModel:
         levels = {f"_level_{name}": F.col(name).cast("string") for name in self.categories}
         values = {f"_value_{name}": F.coalesce(name, F.lit(0.0)) for name in self.numbers}
         absences = {f"_absent_{name}": F.isnull(name).cast("double") for name in self.numbers}
-        hasher = FeatureHasher(numFeatures=_HASHED_LEVELS, inputCols=list(levels), outputCol="_levels")
+        hasher = FeatureHasher(
+            numFeatures=_HASHED_LEVELS, inputCols=list(levels), outputCol="_levels"
+        )
         assembler = VectorAssembler(
             inputCols=[*effects, *values, *absences, "_levels"], outputCol="features"
         )
-        return assembler.transform(hasher.transform(rows.withColumns(levels | values | absences)))
+        # Fitting and predicting take several passes, which should not repeat the joins.
+        prepared = checkpointed(rows).withColumns(levels | values | absences)
+        return assembler.transform(hasher.transform(prepared))
 
     def _with_effect(
         self, rows: DataFrame, entity: Sequence[str], name: str, row_key: Sequence[str]

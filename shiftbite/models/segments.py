@@ -12,7 +12,7 @@ from shiftbite.operators.joins import lookup
 from shiftbite.operators.menus import RATIOS
 from shiftbite.operators.schema import PERSON
 from shiftbite.parallel import concurrently
-from shiftbite.sources.scratch import checkpointed
+from shiftbite.scratch import checkpointed
 
 _POINTS_PER_TASK = 250_000
 
@@ -45,11 +45,14 @@ def with_segments(points: DataFrame, segments: int = 5, starts: int = 4) -> Data
     )
 
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, predictionCol="segment")
+        kmeans = KMeans(
+            k=segments, seed=seed, initSteps=segments, maxIter=100, predictionCol="segment"
+        )
         return kmeans.fit(laid_out)
 
     def quality(model: KMeansModel) -> tuple[int, float]:
-        return sum(size > 0 for size in model.summary.clusterSizes), -round(model.summary.trainingCost, 6)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        return filled, -round(model.summary.trainingCost, 6)
 
     best = max(concurrently(points.sparkSession, fit, range(starts)), key=quality)
     return best.transform(laid_out).drop("features")

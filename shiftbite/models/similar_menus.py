@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.sequences import with_row_number
 from shiftbite.operators.sizes import task_count
-from shiftbite.sources.scratch import staged
+from shiftbite.scratch import staged
 
 _PAIR = ["restaurant", "other_restaurant"]
 _PAIR_SCHEMA = "restaurant string, other_restaurant string, similarity double, exact boolean"
@@ -51,7 +51,8 @@ def most_similar(
         .applyInPandas(_block_search(how_many), _PAIR_SCHEMA)
     )
 
-    measured, unmeasured = found.where("exact").drop("exact"), found.where("NOT exact").select(_PAIR)
+    measured = found.where("exact").drop("exact")
+    unmeasured = found.where("NOT exact").select(_PAIR)
     unmatched = vectors.join(found.select("restaurant").distinct(), "restaurant", "left_anti")
     if not unmatched.isEmpty():
         unmeasured = unmeasured.union(_any_partners(unmatched, units))
@@ -121,7 +122,9 @@ def _block_search(how_many: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 def _any_partners(unmatched: DataFrame, units: DataFrame) -> DataFrame:
     """For menus whose blocks held no partner, the heaviest and lightest user of their top word."""
     user = F.struct("weight", "restaurant")
-    users = units.groupBy("term").agg(F.array(F.max(user), F.min(user))["restaurant"].alias("users"))
+    users = units.groupBy("term").agg(
+        F.array(F.max(user), F.min(user))["restaurant"].alias("users")
+    )
     wanted = unmatched.select("restaurant", F.col("vector")[0]["term"].alias("term"))
     return (
         lookup(wanted, users, ["term"], spread_by=["restaurant"])

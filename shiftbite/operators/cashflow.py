@@ -93,7 +93,7 @@ def day_of_month_means(orders: DataFrame, by: Sequence[str] = PERSON) -> DataFra
 
 
 def extreme_days(days: DataFrame, by: Sequence[str] = PERSON, how_many: int = 5) -> DataFrame:
-    """The cheapest and dearest days in a summary by day of the month. Ties go to the earlier day."""
+    """The cheapest and dearest days in a summary by day of the month. Earlier days win ties."""
     # Rounded, so that equal means tie whatever the order in which they were added up.
     compared = F.round("mean_amount", 9)
     person = Window.partitionBy(*by)
@@ -116,7 +116,9 @@ def extreme_days(days: DataFrame, by: Sequence[str] = PERSON, how_many: int = 5)
 def effect_sides(orders: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
     """Each dated total once per effect, marked as ``inside`` it or not."""
     sides = {effect: {"inside": F.col(flag) == 1} for effect, flag in EFFECTS.items()}
-    return with_cycles(dated_with_total(orders)).select(*by, "total_paid", variants("effect", sides))
+    return with_cycles(dated_with_total(orders)).select(
+        *by, "total_paid", variants("effect", sides)
+    )
 
 
 def welch_tests(orders: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:

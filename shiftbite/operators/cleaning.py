@@ -62,13 +62,17 @@ CLEAN_COLUMNS = (*ORDER_KEY, *PERSON, *CONTENT_COLUMNS)
 
 def union_exports(exports: Iterable[DataFrame]) -> DataFrame:
     """All exports as one table of text cells, numbered by ``source_no`` in the given order."""
-    united = union_all(rows.withColumn("source_no", F.lit(no)) for no, rows in enumerate(exports, 1))
+    united = union_all(
+        rows.withColumn("source_no", F.lit(no)) for no, rows in enumerate(exports, 1)
+    )
     return with_absent_as_null(united, dict.fromkeys(CELL_READERS, "string"))
 
 
 def parse_cells(exports: DataFrame) -> DataFrame:
     """Read every text cell as its type. What cannot be read becomes null; no row is lost."""
-    return exports.withColumns({name: evaluated_once(read(name)) for name, read in CELL_READERS.items()})
+    return exports.withColumns(
+        {name: evaluated_once(read(name)) for name, read in CELL_READERS.items()}
+    )
 
 
 def flag_delivery_times(orders: DataFrame) -> DataFrame:

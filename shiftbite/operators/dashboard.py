@@ -44,7 +44,9 @@ def measure_cube(orders: DataFrame) -> DataFrame:
     merged: 64 neighbouring subject ids share a mask, and only the masks go through the cube.
     """
     subject = F.col("subject_id")
-    subject_bit = F.call_function("shiftleft", F.lit(1).cast("long"), subject.bitwiseAND(63).cast("int"))
+    subject_bit = F.call_function(
+        "shiftleft", F.lit(1).cast("long"), subject.bitwiseAND(63).cast("int")
+    )
     cells = (
         orders.withColumns(
             {

@@ -14,7 +14,7 @@ from shiftbite.operators.schema import union_all
 from shiftbite.operators.sequences import Order, with_row_number
 from shiftbite.operators.sizes import task_count
 from shiftbite.operators.summaries import sum_or_zero
-from shiftbite.sources.scratch import checkpointed, staged
+from shiftbite.scratch import checkpointed, staged
 
 # A node with more outgoing links than this has them handled by several tasks.
 _LINKS_PER_PART = 50_000
@@ -52,8 +52,8 @@ class Graph:
     """Weighted links, prepared once for summing values along them many times.
 
     ``links`` has one row per ``source`` and ``target``, with a ``weight``. :attr:`nodes` has each
-    ``node`` with a numeric ``id``, its ``weight_in`` and ``weight_out``, and the number of ``parts``
-    into which its outgoing links are split. Other columns of the given nodes are added up.
+    ``node`` with a numeric ``id``, its ``weight_in`` and ``weight_out``, and the number of
+    ``parts`` into which its outgoing links are split. Other columns of given nodes are added up.
 
     Inside a ``with`` block the links stay partitioned and cached, so that an iteration shuffles
     only node values. A lost executor's links are read again from shared storage.
@@ -92,7 +92,9 @@ class Graph:
 
         Both tables have one row per node, with its ``id`` and ``parts``.
         """
-        offered = senders.selectExpr("id", "explode(sequence(0, parts - 1)) AS part", f"{sent} AS sent")
+        offered = senders.selectExpr(
+            "id", "explode(sequence(0, parts - 1)) AS part", f"{sent} AS sent"
+        )
         arriving = self._links.join(offered, ["id", "part"]).selectExpr(
             "to AS id", "weight * sent AS inflow"
         )
@@ -125,7 +127,9 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 5e-4) -> D
         compared = masses.join(start.select("id", F.col("mass").alias("start")), "id")
         change = compared.agg(F.max(F.abs(1 - F.col("start") / F.col("mass")))).first()[0] or 0.0
 
-    scores = masses.select("id", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
+    scores = masses.select(
+        "id", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score")
+    )
     return graph.nodes.join(scores, "id").select("node", "weight_in", "weight_out", "score")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.operators.sizes import fits_broadcast, shuffle_partitions
-from shiftbite.sources.scratch import checkpointed
+from shiftbite.scratch import checkpointed
 
 # A key is split once it holds more than this fraction of an average shuffle partition.
 _HOT_FRACTION = 0.5
@@ -56,7 +56,7 @@ def with_keys(
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``, for keys of few rows. Nulls compare equal."""
+    """The rows whose key is not in ``others``, for keys of few rows each. Nulls compare equal."""
     twins = others.select([F.col(key).alias(f"_other_{key}") for key in keys])
     same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
     return rows.join(twins, same_key, "left_anti")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftbite.functions.cells import evaluated_once, flag, number, text_value, words
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import require_columns, with_absent_as_null
-from shiftbite.sources.scratch import staged
+from shiftbite.scratch import staged
 
 # The six food signals and the keywords that raise each, also inside other words.
 FOOD_KEYWORDS = {
@@ -63,7 +63,9 @@ def menu_features(
     items: DataFrame, keywords: Mapping[str, Sequence[str]] = FOOD_KEYWORDS
 ) -> DataFrame:
     """Every typed menu line with its price and a flag per food signal."""
-    flagged = items.withColumn("text", search_text()).withColumns(keyword_flags(F.col("text"), keywords))
+    flagged = items.withColumn("text", search_text()).withColumns(
+        keyword_flags(F.col("text"), keywords)
+    )
     return flagged.select(*DISH, "item_price", *keywords)
 
 

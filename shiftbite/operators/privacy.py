@@ -13,6 +13,7 @@ from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import ORDER_KEY
 from shiftbite.operators.sequences import with_row_number
 from shiftbite.operators.star import first_appearances
+from shiftbite.scratch import staged
 
 # The block size and the inner and outer padding bytes of HMAC-SHA256 (RFC 2104).
 _BLOCK_BYTES = 64
@@ -25,7 +26,9 @@ def keyed_digest(spark: SparkSession, message: Column, secret: str) -> Column:
         raise ValueError("The secret must not be empty")
     key = secret.encode()
     key = hashlib.sha256(key).digest() if len(key) > _BLOCK_BYTES else key
-    padded = [bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0")) for pad in _PADDING_BYTES]
+    padded = [
+        bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0")) for pad in _PADDING_BYTES
+    ]
     # As a row of data the key stays out of query plans and event logs; as a literal it would not.
     keys = spark.createDataFrame(pa.table([[value] for value in padded], names=["inner", "outer"]))
     text = message.cast("string").cast("binary")
@@ -40,7 +43,7 @@ def pseudonymize(orders: DataFrame, secret: str) -> DataFrame:
     addresses = first_appearances(orders.dropna(subset="deliver_address"), address_key)
     numbered = with_row_number(addresses, ["subject_id"], ORDER_KEY, "address_no").drop(*ORDER_KEY)
     without_digits = trimmed(F.translate(F.lower("payment_type"), "0123456789", ""))
-    return lookup(orders, numbered, address_key, ORDER_KEY).select(
+    return lookup(orders, staged(numbered), address_key, ORDER_KEY).select(
         *ORDER_KEY,
         keyed_digest(orders.sparkSession, F.col("subject_id"), secret).alias("person_key"),
         "platform",

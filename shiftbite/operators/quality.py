@@ -15,6 +15,7 @@ from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.operators.sequences import with_row_number
 from shiftbite.operators.summaries import sum_or_zero
+from shiftbite.scratch import checkpointed, staged
 
 AMOUNT_FIELDS = ("food_cost", "delivery_fee", "service_fee", "total_paid")
 EXTRA_CHARGES = ("service_fee", "delivery_fee", "rider_tip", "deposit_return_scheme")
@@ -34,7 +35,8 @@ def missing_rates(rows: DataFrame, columns: Sequence[str] = CONTENT_COLUMNS) ->
         F.array([F.struct(F.col(c).alias("filled"), F.lit(c).alias("name")) for c in columns])
     )
     missing = F.col("total_rows") - F.col("column.filled")
-    return counts.select("total_rows", F.posexplode(emptiest_first).alias("place", "column")).select(
+    ranked = counts.select("total_rows", F.posexplode(emptiest_first).alias("place", "column"))
+    return ranked.select(
         F.col("column.name").alias("column_name"),
         "total_rows",
         missing.alias("missing_rows"),
@@ -103,12 +105,12 @@ def fingerprints(orders: DataFrame, columns: Sequence[str] = IDENTITY_COLUMNS) -
 
 def duplicates(fingerprinted: DataFrame) -> DataFrame:
     """The orders that share their fingerprint with another, numbered within each such group."""
-    groups = (
+    groups = staged(
         fingerprinted.groupBy("fingerprint")
         .agg(F.count("*").alias("copies"), F.min("source_seq").alias("first_seq"))
         .where(F.col("copies") > 1)
     )
-    copies = lookup(fingerprinted, groups, ["fingerprint"], ORDER_KEY, "inner")
+    copies = checkpointed(lookup(fingerprinted, groups, ["fingerprint"], ORDER_KEY, "inner"))
     return with_row_number(copies, ["fingerprint"], ["source_seq"], "occurrence").select(
         *ORDER_KEY, *PERSON, "copies", "occurrence", "first_seq", "fingerprint"
     )

@@ -13,7 +13,7 @@ from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import PERSON, variants
 from shiftbite.operators.sequences import with_previous
 from shiftbite.operators.spelling import nearest_targets, one_edit_links
-from shiftbite.sources.scratch import staged
+from shiftbite.scratch import staged
 
 
 def directory(orders: DataFrame) -> DataFrame:
@@ -51,7 +51,9 @@ def directory(orders: DataFrame) -> DataFrame:
 
 def name_usage(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every restaurant name in orders or menus, with its orders and its folded ``text``."""
-    ordered = orders.select(F.col("restaurant_name").alias("restaurant"), F.lit(False).alias("listed"))
+    ordered = orders.select(
+        F.col("restaurant_name").alias("restaurant"), F.lit(False).alias("listed")
+    )
     uses = ordered.union(items.select("restaurant", F.lit(True)))
     names = uses.groupBy("restaurant").agg(
         F.count_if(~F.col("listed")).alias("orders"), F.max("listed").alias("has_menu")

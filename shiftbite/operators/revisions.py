@@ -100,7 +100,9 @@ def budget_alerts(payments: DataFrame, budget: float) -> DataFrame:
     )
     so_far = F.sum("spend").over(Window.partitionBy(*PAY_WEEK).orderBy("ordered_time"))
     return (
-        minutes.withColumn("reached_at", F.when(F.round(so_far, 2) >= budget, F.col("ordered_time")))
+        minutes.withColumn(
+            "reached_at", F.when(F.round(so_far, 2) >= budget, F.col("ordered_time"))
+        )
         .groupBy(*PAY_WEEK)
         .agg(
             F.min("reached_at").alias("reached_at"),

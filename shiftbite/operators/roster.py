@@ -23,6 +23,7 @@ from shiftbite.operators.schema import (
     with_absent_as_null,
     with_standard_names,
 )
+from shiftbite.scratch import checkpointed
 
 DAY_OFF = "day off"
 UNKNOWN_TYPE = "unknown"
@@ -43,7 +44,9 @@ ROSTER_HEADERS = {
 
 def resolve_columns(sheet: DataFrame, keep: Sequence[str] = PERSON) -> DataFrame:
     """The five roster cells under their standard names. Only the hours may be absent."""
-    named = with_absent_as_null(with_standard_names(sheet, ROSTER_HEADERS), {"shift_hours": "string"})
+    named = with_absent_as_null(
+        with_standard_names(sheet, ROSTER_HEADERS), {"shift_hours": "string"}
+    )
     require_columns(named, [*keep, *ROSTER_HEADERS], "The roster")
     return named.select(*keep, *(F.col(name).cast("string") for name in ROSTER_HEADERS))
 
@@ -109,7 +112,7 @@ def overlapping_shifts(shifts: DataFrame, by: Sequence[str] = PERSON) -> DataFra
     The later of two such intervals starts inside the earlier, so only those that start on a date
     which the earlier one touches are compared.
     """
-    intervals = with_bounds(shifts).select(*by, *BOUNDS).distinct()
+    intervals = checkpointed(with_bounds(shifts).select(*by, *BOUNDS).distinct())
     first = intervals.toDF(*by, "first_start", "first_end").withColumn(
         "day", F.explode(dates_touched("first_start", "first_end"))
     )

@@ -55,7 +55,9 @@ def with_standard_names(rows: DataFrame, alternatives: Mapping[str, Sequence[str
 
 def with_absent_as_null(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add each of these columns that is absent, as nulls of the given type."""
-    absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in rows.columns}
+    absent = {
+        name: F.lit(None).cast(kind) for name, kind in types.items() if name not in rows.columns
+    }
     return rows.withColumns(absent) if absent else rows
 
 

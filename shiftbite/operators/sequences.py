@@ -47,7 +47,7 @@ def with_running_total(
     name: str,
     group_total: str | None = None,
 ) -> DataFrame:
-    """Add the sum of a non-null ``value`` up to and including each row, and the group's if named."""
+    """Add the running sum of a non-null ``value``, and the whole group's sum if it is named."""
     added = {name: F.coalesce("_others.before", F.lit(0)) + F.col("_local")}
     if group_total:
         added[group_total] = F.col("_others.overall")
@@ -64,7 +64,9 @@ def with_latest(
 ) -> DataFrame:
     """Add the last non-null ``value`` among the group's rows up to and including each row."""
     scanned = _scanned(rows, keys, order, value, lambda column: F.last(column, ignorenulls=True))
-    return scanned.withColumn(name, F.coalesce("_local", "_others.before")).drop("_local", "_others")
+    return scanned.withColumn(name, F.coalesce("_local", "_others.before")).drop(
+        "_local", "_others"
+    )
 
 
 def _scanned(

@@ -17,7 +17,6 @@ from shiftbite.operators.roster import (
     DAY_OFF,
     SHIFT_COLUMNS,
     UNKNOWN_TYPE,
-    dates_touched,
     is_work,
     with_bounds,
 )
@@ -61,48 +60,82 @@ TEMPLATE_COLUMNS = (
 )
 
 
-def day_plans(shifts: DataFrame, by: Sequence[str] = PERSON, overnight: bool = False) -> DataFrame:
-    """One row per person and rostered date, listing its shifts in the order they are tried.
+def day_plans(
+    shifts: DataFrame, by: Sequence[str] = PERSON, reach_minutes: int | None = None
+) -> DataFrame:
+    """One row per person and date, listing its shifts in the order in which they are tried.
+
+    That is the latest start first, then the earliest end, and a day off last. A shift is listed on
+    the date it starts, or with ``reach_minutes`` on every date up to that long after its end.
 
-    That is the latest start first, then the earliest end, and a day off last. Repeated lines merge
-    before the shuffle, so a list grows only with the different shifts worked on that one day.
+    Repeated lines merge before the shuffle, and of shifts with equal bounds only the first stays.
+    So a list grows with the different clock times worked on that one day, not with the roster.
     """
     day = F.col("shift_date")
-    if overnight:
-        day = F.explode(F.when(F.isnull("shift_end_dt"), F.array(day)).otherwise(dates_touched()))
-    priority = (
-        ~is_work(),
-        seconds_between("shift_start_dt", F.col("order_date").cast("timestamp_ntz")),
-        "shift_end_dt",
-        "shift_type",
-        F.isnull("work_hours"),
-        "work_hours",
+    if reach_minutes is not None:
+        last_day = F.expr(f"date(shift_end_dt + INTERVAL {reach_minutes:d} MINUTES)")
+        day = F.explode(F.sequence(day, F.coalesce(last_day, day)))
+    latest_first = seconds_between("shift_start_dt", F.col("order_date").cast("timestamp_ntz"))
+    timing = F.struct(~is_work(), latest_first, "shift_end_dt").alias("timing")
+    entry = F.struct(
+        timing, "shift_type", F.isnull("work_hours"), "work_hours", "shift_date", *BOUNDS
     )
-    entry = F.struct(*priority, "shift_date", "shift_start_dt")
+    first_of_timing = "(shift, place) -> NOT shift.timing <=> get(listed, place - 1).timing"
     return (
         shifts.withColumn("order_date", day)
         .groupBy(*by, "order_date")
-        .agg(F.sort_array(F.collect_set(entry)).alias("day_plan"))
+        .agg(F.sort_array(F.collect_set(entry)).alias("listed"))
+        .selectExpr(*by, "order_date", f"filter(listed, {first_of_timing}) AS day_plan")
     )
 
 
 def with_day_plan(
-    orders: DataFrame, shifts: DataFrame, by: Sequence[str] = PERSON, overnight: bool = False
+    orders: DataFrame,
+    shifts: DataFrame,
+    by: Sequence[str] = PERSON,
+    reach_minutes: int | None = None,
 ) -> DataFrame:
-    """Each dated order with its ``day_plan`` and the columns of the first entry that fits.
+    """Each dated order with the ``day_plan`` of its person and date, null without one.
 
     A plan is one row, so the join cannot multiply orders and nothing has to be ranked after it.
     """
     require_columns(orders, ["ordered_time", *by], "The fact table")
-    time = F.col("ordered_time")
-    placed = dated(with_times(orders, ["ordered_time"])).withColumn("order_date", time.cast("date"))
+    timed = dated(with_times(orders, ["ordered_time"]))
+    placed = timed.withColumn("order_date", F.expr("date(ordered_time)"))
+    planned = lookup(placed, day_plans(shifts, by, reach_minutes), [*by, "order_date"], ORDER_KEY)
+    return planned.select(*placed.columns, "day_plan")
+
+
+def current_shift(overnight: bool = False) -> Column:
+    """The first entry of an order's ``day_plan`` that contains the order, or else its day off."""
 
     def fits(shift: Column) -> Column:
-        return (shift.shift_type == DAY_OFF) | time.between(shift.shift_start_dt, shift.shift_end_dt)
+        contains = F.col("ordered_time").between(shift.shift_start_dt, shift.shift_end_dt)
+        if not overnight:
+            contains &= shift.shift_date == F.col("order_date")
+        return contains | (shift.shift_type == DAY_OFF)
 
-    planned = lookup(placed, day_plans(shifts, by, overnight), [*by, "order_date"], ORDER_KEY)
-    chosen = planned.withColumn("chosen", F.get(F.filter("day_plan", fits), 0))
-    return chosen.select(*placed.columns, "day_plan", *(f"chosen.{name}" for name in SHIFT_COLUMNS))
+    return F.get(F.filter("day_plan", fits), 0)
+
+
+def recent_shift(horizon_minutes: int) -> Column:
+    """The ``shift_type`` and ``minutes`` since the end of the last shift within the horizon.
+
+    The order's ``day_plan`` must reach that far. Ties go to the latest start, then the type.
+    """
+
+    def since(shift: Column) -> Column:
+        minutes = minutes_between(shift.shift_end_dt, "ordered_time").alias("minutes")
+        return F.struct(
+            minutes,
+            seconds_between(shift.shift_start_dt, "ordered_time"),
+            shift.shift_type.alias("shift_type"),
+        )
+
+    ended = F.filter(
+        F.transform("day_plan", since), lambda s: s.minutes.between(0, horizon_minutes)
+    )
+    return F.array_min(ended)
 
 
 def enrich_orders(
@@ -113,19 +146,23 @@ def enrich_orders(
     A shift matches only on the date it starts, unless ``overnight`` is set. An order without a
     match counts as a workday order; its ``shift_type`` is null.
     """
-    minutes_after = minutes_between("shift_end_dt", "ordered_time")
-    matched = with_day_plan(orders, shifts, by, overnight).drop("day_plan")
-    return matched.withColumns(
-        {
-            "is_workday": 1 - flag(F.col("shift_type") == DAY_OFF),
-            "mins_after_shift_end": minutes_after,
-            "is_after_shift": (minutes_after >= 0).cast("int"),
-        }
+    minutes_after = minutes_between("shift.shift_end_dt", "ordered_time")
+    context = {
+        **{name: F.expr(f"shift.{name}") for name in SHIFT_COLUMNS},
+        "is_workday": 1 - flag(F.col("shift.shift_type") == DAY_OFF),
+        "mins_after_shift_end": minutes_after,
+        "is_after_shift": (minutes_after >= 0).cast("int"),
+    }
+    return (
+        with_day_plan(orders, shifts, by, reach_minutes=0 if overnight else None)
+        .withColumn("shift", current_shift(overnight))
+        .withColumns(context)
+        .drop("day_plan", "shift")
     )
 
 
 def orders_in_shifts(orders: DataFrame, shifts: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
-    """Each order once per shift that starts on its date and contains it. ``shifts`` are distinct."""
+    """Each order once per row of ``shifts`` that starts on its date and contains it."""
     starting = shifts.select(
         *by, F.col("shift_start_dt").cast("date").alias("order_date"), "shift_type", *BOUNDS
     )
@@ -138,7 +175,7 @@ def with_last_finished_shift(
     orders: DataFrame,
     shifts: DataFrame,
     by: Sequence[str] = PERSON,
-    horizon_minutes: float = POST_SHIFT_MINUTES,
+    horizon_minutes: int = POST_SHIFT_MINUTES,
 ) -> DataFrame:
     """Each dated order with the shift that ended last before it, however long ago.
 

@@ -1,4 +1,4 @@
-"""Estimates from fixed-size sketches: one scan, and a shuffle that does not grow with the orders."""
+"""Estimates from fixed-size sketches: one scan, and only the sketches are shuffled."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 
 def delivery_quantiles(orders: DataFrame, rank_error: float = 0.0002) -> DataFrame:
-    """Quantiles of delivery minutes per platform and month and overall, to within ``rank_error``."""
+    """Quantiles of delivery minutes per platform and month and overall, within ``rank_error``."""
     delivered = orders.where(F.col("delivery_minutes").isNotNull())
     estimates = F.percentile_approx(
         "delivery_minutes", list(DELIVERY_QUANTILES.values()), math.ceil(1 / rank_error)

@@ -15,7 +15,7 @@ from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import union_all
 from shiftbite.operators.sequences import with_row_number
 from shiftbite.operators.sizes import task_count
-from shiftbite.sources.scratch import staged
+from shiftbite.scratch import staged
 
 # Up to this length a text gets keys per character. Longer ones get a fixed number, by pieces.
 _SHORT = 64
@@ -122,7 +122,9 @@ def _sharing_a_piece(texts: DataFrame, targets: DataFrame, reach: int) -> DataFr
     )
     sought = (
         texts.where(F.length("text") > _SHORT - reach)
-        .withColumn("length", F.explode(F.sequence(F.length("text") - reach, F.length("text") + reach)))
+        .withColumn(
+            "length", F.explode(F.sequence(F.length("text") - reach, F.length("text") + reach))
+        )
         .withColumn("piece_no", piece_no)
         .withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
         .withColumn("piece", piece("text", F.col("shift")))

@@ -43,7 +43,9 @@ FACT_COLUMNS = (
 )
 
 
-def with_fact_columns(orders: DataFrame, platforms: Mapping[str, str] = PLATFORM_NAMES) -> DataFrame:
+def with_fact_columns(
+    orders: DataFrame, platforms: Mapping[str, str] = PLATFORM_NAMES
+) -> DataFrame:
     """Give clean orders the fact table's names and measures: all but the dimension ids."""
     needed = ["platform", "restaurant_name", "ordered_time", "delivery_fee", "service_fee"]
     require_columns(orders, [*ORDER_KEY, *needed, "total_paid"], "The clean orders table")
@@ -61,7 +63,7 @@ def with_fact_columns(orders: DataFrame, platforms: Mapping[str, str] = PLATFORM
 
 
 def as_orders(exports: DataFrame) -> DataFrame:
-    """Raw export rows with every clean and fact column that needs no other row. Works on streams."""
+    """Raw export rows, batch or stream, with all clean and fact columns that need no other row."""
     return with_fact_columns(type_orders(exports))
 
 

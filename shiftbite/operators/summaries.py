@@ -79,7 +79,7 @@ def value_statistics(*names: str) -> dict[str, Measure]:
 
 def quantile(share: float) -> Measure:
     """The linearly interpolated quantile of the non-null ``quantiles_of`` values."""
-    # The place, share * (n - 1), is kept as a fraction so that rounding cannot move it to a neighbour.
+    # The place, share * (n - 1), stays a fraction so that rounding cannot move it to a neighbour.
     fraction = Fraction(str(share))
     place, unit = (F.col("_all") - 1) * fraction.numerator, fraction.denominator
     below = F.min(F.when(F.col("_up_to") * unit > place, F.col("_value")))

@@ -19,14 +19,15 @@ from shiftbite.operators.roster import (
     is_work,
     with_bounds,
 )
-from shiftbite.operators.schema import ORDER_KEY, PERSON, variants, with_numbers
+from shiftbite.operators.schema import PERSON, variants, with_numbers
 from shiftbite.operators.shift_matching import (
     POST_SHIFT_MINUTES,
+    current_shift,
+    recent_shift,
     with_day_plan,
-    with_last_finished_shift,
 )
 from shiftbite.operators.summaries import count, mean, median, quantile, sum_or_zero, summarize
-from shiftbite.sources.scratch import checkpointed
+from shiftbite.scratch import checkpointed
 
 # Sums of amounts that differ by less than this differ only by floating-point error.
 _SAME_AMOUNT = 1e-9
@@ -75,6 +76,7 @@ def roster_coverage(orders: DataFrame, shifts: DataFrame) -> DataFrame:
     )
     counts = (
         with_day_plan(orders, shifts)
+        .withColumn("shift_type", current_shift().shift_type)
         .groupBy(*PERSON, reason.alias("reason"))
         .agg(F.count("*").alias("orders"))
     )
@@ -88,28 +90,36 @@ def roster_coverage(orders: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def post_shift_ordering(
-    orders: DataFrame, shifts: DataFrame, horizon_minutes: float = POST_SHIFT_MINUTES
+    orders: DataFrame, shifts: DataFrame, horizon_minutes: int = POST_SHIFT_MINUTES
 ) -> DataFrame:
     """Per shift type, the orders placed within the horizon after such a shift ended."""
-    paid = orders.select(*ORDER_KEY, *PERSON, "ordered_time", "total_paid")
     after_shift = checkpointed(
-        with_last_finished_shift(paid, shifts, horizon_minutes=horizon_minutes)
-        .where(F.col("is_post_shift") == 1)
-        .select("shift_type", *PERSON, "total_paid", "mins_since_shift_end")
+        with_day_plan(orders, shifts, reach_minutes=horizon_minutes)
+        .select(*PERSON, "total_paid", F.inline(F.array(recent_shift(horizon_minutes))))
+        .dropna(subset="shift_type")
     )
     reach = after_shift.groupBy("shift_type").agg(
         F.count("*").alias("orders"), F.count_distinct(*PERSON).alias("subjects")
     )
-    measures = {"avg_spend": mean("total_paid"), "median_delay": median(), "p90_delay": quantile(0.9)}
-    delays = summarize(after_shift, ["shift_type"], measures, "mins_since_shift_end")
+    measures = {
+        "avg_spend": mean("total_paid"),
+        "median_delay": median(),
+        "p90_delay": quantile(0.9),
+    }
+    delays = summarize(after_shift, ["shift_type"], measures, "minutes")
     return reach.join(delays, "shift_type")
 
 
-def shift_order_rates(orders: DataFrame, shifts: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
+def shift_order_rates(
+    orders: DataFrame, shifts: DataFrame, by: Sequence[str] = PERSON
+) -> DataFrame:
     """Per shift type, the orders per hour worked. An order inside two shifts counts for both."""
     shift_key = [*by, "shift_type", *BOUNDS]
     shift_days = (
-        with_bounds(shifts).select(*shift_key).distinct().withColumn("day", F.explode(dates_touched()))
+        with_bounds(shifts)
+        .select(*shift_key)
+        .distinct()
+        .withColumn("day", F.explode(dates_touched()))
     )
     # Counted per minute first, so that a shift meets at most 1,440 rows on each of its dates.
     minutes = (
@@ -135,7 +145,7 @@ def shift_order_rates(orders: DataFrame, shifts: DataFrame, by: Sequence[str] =
 
 
 def person_days(orders: DataFrame, shifts: DataFrame, by: Sequence[str] = PERSON) -> DataFrame:
-    """One row per person and rostered date, with its work and its orders, even if there are none."""
+    """One row per person and rostered date, with its work and its orders, if any."""
     earliest = F.min(
         F.when(is_work(), F.struct(F.isnull("shift_start_dt"), "shift_start_dt", "shift_type"))
     )

@@ -14,7 +14,9 @@ from shiftbite.sources import raw
 from shiftbite.sources.tables import Warehouse
 
 
-def finance_context(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def finance_context(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Place every enriched order in the weekly pay cycle and the monthly rent cycle.
 
     Writes ``orders_finance_context`` with all enriched columns.
@@ -37,7 +39,8 @@ def cashflow_kpis(spark: SparkSession, input_dir: str, output_dir: str | None =
     orders = cashflow.with_cycles(dated(read_orders(spark, input_dir)))
     summaries = warehouse.replace("cashflow_kpis", cashflow.cycle_summaries(orders))
     parts = {
-        name: cashflow.one_summary(summaries, *part) for name, part in cashflow.SUMMARY_TABLES.items()
+        name: cashflow.one_summary(summaries, *part)
+        for name, part in cashflow.SUMMARY_TABLES.items()
     }
     extremes = cashflow.extreme_days(parts["kpi_day_of_month_total_paid"])
     warehouse.replace_all({**parts, "extreme_spend_days": extremes})

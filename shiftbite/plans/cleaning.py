@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shiftbite.operators import cleaning, privacy, quality
 from shiftbite.operators.schema import ORDER_KEY, PERSON, union_all
 from shiftbite.plans.inputs import read_exports, read_orders
+from shiftbite.scratch import staged
 from shiftbite.sources import raw
-from shiftbite.sources.scratch import staged
 from shiftbite.sources.tables import Warehouse
 
 SECRET_SETTING = "spark.shiftbite.pseudonym.secret"
@@ -23,7 +23,9 @@ def clean_orders(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Writes ``orders_clean`` and ``data_quality_report``.
     """
     warehouse = Warehouse(spark, output_dir)
-    orders = warehouse.replace("orders_clean", cleaning.clean_orders(read_exports(spark, input_dir)))
+    orders = warehouse.replace(
+        "orders_clean", cleaning.clean_orders(read_exports(spark, input_dir))
+    )
     warehouse.replace("data_quality_report", quality.missing_rates(orders))
     return orders
 
@@ -57,7 +59,9 @@ def payment_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.payment_gaps(read_orders(spark, input_dir))
 
 
-def export_clean_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_clean_csv(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the clean orders as CSV with day-first times, and return a reading of the files.
 
     Writes ``csv/orders_clean``. The result holds the columns most at risk in CSV, and the times

@@ -16,7 +16,7 @@ from shiftbite.operators import (
     work_context,
 )
 from shiftbite.plans.inputs import read_enriched, read_orders, read_shifts
-from shiftbite.sources.scratch import staged
+from shiftbite.scratch import staged
 from shiftbite.sources.tables import Warehouse
 
 
@@ -55,7 +55,9 @@ def approx_top_restaurants(spark: SparkSession, input_dir: str) -> DataFrame:
     return sketches.heavy_restaurants(read_orders(spark, input_dir))
 
 
-def insight_reports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def insight_reports(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write each person's Markdown reports on baseline spend, behaviour, work and cash flow.
 
     Writes ``insight_reports``, with one row per person and report.

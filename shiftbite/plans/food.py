@@ -9,8 +9,8 @@ from shiftbite.operators import menus
 from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.plans.inputs import read_enriched, read_items, read_orders, read_profile, read_shifts
 from shiftbite.plans.work import enriched_fact
+from shiftbite.scratch import staged
 from shiftbite.sources import raw
-from shiftbite.sources.scratch import staged
 from shiftbite.sources.tables import Warehouse
 
 
@@ -26,7 +26,7 @@ def menu_features(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def restaurant_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile each restaurant by the share of its menu with each food signal, and its mean price."""
+    """Profile each restaurant by its menu's share of each food signal and its mean price."""
     return read_profile(spark, input_dir)
 
 
@@ -39,7 +39,8 @@ def food_context(spark: SparkSession, input_dir: str, output_dir: str | None = N
     profile = read_profile(spark, input_dir)
     enriched = enriched_fact(dimensions, input_dir)
     profiled = warehouse.replace(
-        "orders_food_context", food.profile_orders(enriched, dimensions.read("dim_restaurant"), profile)
+        "orders_food_context",
+        food.profile_orders(enriched, dimensions.read("dim_restaurant"), profile),
     )
     warehouse.replace("kpi_workday_food_prefs", food.workday_preferences(profiled))
     return profiled.select(*ORDER_KEY, *PERSON, "shift_type", "is_workday", *profile.columns)

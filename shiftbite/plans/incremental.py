@@ -17,9 +17,9 @@ from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.operators.summaries import distinct_values, largest
 from shiftbite.parallel import concurrently
 from shiftbite.plans.inputs import read_exports
+from shiftbite.scratch import briefly_staged
 from shiftbite.sources import raw
 from shiftbite.sources.maintained import Load, MaintainedTable, loads_by_period
-from shiftbite.sources.scratch import briefly_staged
 from shiftbite.sources.tables import Warehouse
 
 
@@ -58,7 +58,10 @@ def incremental_monthly_kpis(
     """
     warehouse = Warehouse(spark, output_dir)
     by_quarter = quarter_start("month")
-    load_measures = {"loads": distinct_values("load_start"), "last_load_start": largest("load_start")}
+    load_measures = {
+        "loads": distinct_values("load_start"),
+        "last_load_start": largest("load_start"),
+    }
     table = MaintainedTable(
         history=warehouse.table("kpi_monthly_orders", by_quarter),
         result=warehouse.table("kpi_monthly_current", by_quarter),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftbite.operators import behavior, kpis, star
 from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.plans.inputs import read_orders
-from shiftbite.sources.scratch import staged
+from shiftbite.scratch import staged
 from shiftbite.sources.tables import Warehouse
 
 
@@ -40,13 +40,13 @@ def kpi_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
 def kpi_overall(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each person's headline figures and most used restaurant."""
     orders = read_orders(spark, input_dir)
-    return kpis.headline_figures(orders, star.RESTAURANTS.build(orders))
+    return kpis.headline_figures(orders, staged(star.RESTAURANTS.build(orders)))
 
 
 def top_restaurant(spark: SparkSession, input_dir: str, how_many: int = 1) -> DataFrame:
     """Name the restaurant with most of each person's orders, undated ones included."""
     orders = read_orders(spark, input_dir)
-    return kpis.top_restaurants(orders, star.RESTAURANTS.build(orders), how_many=how_many)
+    return kpis.top_restaurants(orders, staged(star.RESTAURANTS.build(orders)), how_many=how_many)
 
 
 def platform_split(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,7 +64,9 @@ def weekly_order_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     return kpis.weekly_trend(read_orders(spark, input_dir))
 
 
-def behavior_metrics(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def behavior_metrics(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Summarise each person's frequency, time of day, repurchase rhythm and value for money.
 
     Writes ``behavior_metrics``.

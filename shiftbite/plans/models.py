@@ -23,8 +23,8 @@ from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.parallel import together
 from shiftbite.plans.inputs import read_enriched, read_items, read_orders, read_profile
 from shiftbite.plans.work import person_day_context
+from shiftbite.scratch import staged
 from shiftbite.sources import raw
-from shiftbite.sources.scratch import staged
 from shiftbite.sources.tables import Warehouse
 
 
@@ -34,7 +34,9 @@ def adjusted_shift_effects(spark: SparkSession, input_dir: str) -> DataFrame:
     return fixed_effects.adjusted_means(orders, "total_paid", "shift_type", [*PERSON, "restaurant"])
 
 
-def cashflow_median_intervals(spark: SparkSession, input_dir: str, resamples: int = 300) -> DataFrame:
+def cashflow_median_intervals(
+    spark: SparkSession, input_dir: str, resamples: int = 300
+) -> DataFrame:
     """Say how sure the change in median spend is on payday and near the rent deadline."""
     return bootstrap.median_gap_intervals(read_orders(spark, input_dir), resamples)
 
@@ -46,10 +48,14 @@ def similar_restaurants(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def dish_meaning_match(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn which item names mean the same dish, and give them the signals that keywords miss."""
-    return dishes.match_meanings(read_items(spark, input_dir), raw.FOOD_TERMS.read(spark, input_dir))
+    return dishes.match_meanings(
+        read_items(spark, input_dir), raw.FOOD_TERMS.read(spark, input_dir)
+    )
 
 
-def cuisine_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def cuisine_classifier(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn each restaurant's cuisine from its menu, to fill the many missing categories.
 
     Writes ``restaurant_cuisines`` and ``restaurant_cuisines_quality``.
@@ -89,7 +95,9 @@ def order_propensity_model(
     return _publish(
         Warehouse(spark, output_dir),
         "order_propensities",
-        days.where("held_out").select(*PERSON, "shift_date", "day_type", "did_order", "probability"),
+        days.where("held_out").select(
+            *PERSON, "shift_date", "day_type", "did_order", "probability"
+        ),
         lambda: predictions.propensity_quality(days),
     )
 

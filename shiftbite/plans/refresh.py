@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,14 @@ from shiftbite.sources.tables import Table, Warehouse
 logger = logging.getLogger(__name__)
 
 _DIMENSIONS = [dimension.table for dimension in star.DIMENSIONS]
+_REPORTED = [
+    "kpi_overall",
+    "platform_split",
+    "behavior_metrics",
+    "roster_insights",
+    "shift_type_summary",
+    "cashflow_effects",
+]
 
 
 def _dimension(dimension: star.Dimension, clean: DataFrame) -> DataFrame:
@@ -53,63 +62,64 @@ def _menu_features(menu: DataFrame) -> DataFrame:
     return menus.menu_features(menus.type_items(menu))
 
 
-# Each table with the function that builds it and the tables that it reads. A layer reads only
-# from the layers before it, so its tables are built side by side.
-LAYERS: list[dict[str, tuple]] = [
-    {
-        "orders_clean": (cleaning.clean_orders, "exports"),
-        "shift_intervals": (roster.shift_intervals, "roster_rows"),
-        "menu_features": (_menu_features, "menu_items"),
-    },
-    {
-        **{dim.table: (partial(_dimension, dim), "orders_clean") for dim in star.DIMENSIONS},
-        "data_quality_report": (quality.missing_rates, "orders_clean"),
-        "behavior_metrics": (_behavior, "orders_clean"),
-        "restaurant_profile": (menus.restaurant_profile, "menu_features"),
-    },
-    {"fact_orders": (_fact, "orders_clean", *_DIMENSIONS)},
-    {
-        "orders_enriched": (shift_matching.enrich_orders, "fact_orders", "shift_intervals"),
-        "kpi_orders_daily": (kpis.daily_kpis, "fact_orders"),
-        "kpi_orders_monthly": (kpis.monthly_kpis, "fact_orders"),
-        "kpi_overall": (kpis.headline_figures, "fact_orders", "dim_restaurant"),
-        "platform_split": (kpis.platform_split, "fact_orders"),
-        "fact_audit": (quality.monthly_row_counts, "fact_orders"),
-        "cashflow_effects": (cashflow.welch_tests, "fact_orders"),
-    },
-    {
-        "orders_finance_context": (cashflow.with_cycles, "orders_enriched"),
-        "orders_food_context": (
+@dataclass(frozen=True)
+class Stage:
+    """A stored table, the function that builds it, and the tables that this is called with."""
+
+    table: str
+    build: Callable[..., DataFrame]
+    reads: Sequence[str]
+
+
+# A layer reads only from the layers before it, so its tables are built side by side.
+LAYERS = [
+    [
+        Stage("orders_clean", cleaning.clean_orders, ["exports"]),
+        Stage("shift_intervals", roster.shift_intervals, ["roster_rows"]),
+        Stage("menu_features", _menu_features, ["menu_items"]),
+    ],
+    [
+        *(Stage(dim.table, partial(_dimension, dim), ["orders_clean"]) for dim in star.DIMENSIONS),
+        Stage("data_quality_report", quality.missing_rates, ["orders_clean"]),
+        Stage("behavior_metrics", _behavior, ["orders_clean"]),
+        Stage("restaurant_profile", menus.restaurant_profile, ["menu_features"]),
+    ],
+    [Stage("fact_orders", _fact, ["orders_clean", *_DIMENSIONS])],
+    [
+        Stage("orders_enriched", shift_matching.enrich_orders, ["fact_orders", "shift_intervals"]),
+        Stage("kpi_orders_daily", kpis.daily_kpis, ["fact_orders"]),
+        Stage("kpi_orders_monthly", kpis.monthly_kpis, ["fact_orders"]),
+        Stage("kpi_overall", kpis.headline_figures, ["fact_orders", "dim_restaurant"]),
+        Stage("platform_split", kpis.platform_split, ["fact_orders"]),
+        Stage("fact_audit", quality.monthly_row_counts, ["fact_orders"]),
+        Stage("cashflow_effects", cashflow.welch_tests, ["fact_orders"]),
+    ],
+    [
+        Stage("orders_finance_context", cashflow.with_cycles, ["orders_enriched"]),
+        Stage(
+            "orders_food_context",
             food_context.profile_orders,
-            "orders_enriched",
-            "dim_restaurant",
-            "restaurant_profile",
+            ["orders_enriched", "dim_restaurant", "restaurant_profile"],
         ),
-        "roster_insights": (work_context.workday_insights, "orders_enriched"),
-        "shift_type_summary": (work_context.shift_type_summary, "orders_enriched"),
-    },
-    {
-        "cashflow_kpis": (cashflow.cycle_summaries, "orders_finance_context"),
-        "kpi_workday_food_prefs": (food_context.workday_preferences, "orders_food_context"),
-        "orders_shift_timing": (shift_matching.template_timing, "orders_food_context"),
-        "insight_reports": (
-            reports.all_reports,
-            "kpi_overall",
-            "platform_split",
-            "behavior_metrics",
-            "roster_insights",
-            "shift_type_summary",
-            "cashflow_effects",
+        Stage("roster_insights", work_context.workday_insights, ["orders_enriched"]),
+        Stage("shift_type_summary", work_context.shift_type_summary, ["orders_enriched"]),
+    ],
+    [
+        Stage("cashflow_kpis", cashflow.cycle_summaries, ["orders_finance_context"]),
+        Stage("kpi_workday_food_prefs", food_context.workday_preferences, ["orders_food_context"]),
+        Stage("orders_shift_timing", shift_matching.template_timing, ["orders_food_context"]),
+        Stage("insight_reports", reports.all_reports, _REPORTED),
+    ],
+    [
+        *(
+            Stage(
+                name, partial(cashflow.one_summary, cycle=cycle, measure=amount), ["cashflow_kpis"]
+            )
+            for name, (cycle, amount) in cashflow.SUMMARY_TABLES.items()
         ),
-    },
-    {
-        **{
-            name: (partial(cashflow.one_summary, cycle=cycle, measure=measure), "cashflow_kpis")
-            for name, (cycle, measure) in cashflow.SUMMARY_TABLES.items()
-        },
-        "template_coverage": (work_context.template_coverage, "orders_shift_timing"),
-    },
-    {"extreme_spend_days": (cashflow.extreme_days, "kpi_day_of_month_total_paid")},
+        Stage("template_coverage", work_context.template_coverage, ["orders_shift_timing"]),
+    ],
+    [Stage("extreme_spend_days", cashflow.extreme_days, ["kpi_day_of_month_total_paid"])],
 ]
 
 # The tables that are exported as CSV and measured, by the job that builds each on its own.
@@ -144,32 +154,34 @@ def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return union_all(_measured(stage, warehouse.read(name)) for stage, name in PUBLISHED.items())
 
 
-def refresh_tables(warehouse: Warehouse, input_dir: str, only: Collection[str] | None = None) -> None:
+def refresh_tables(
+    warehouse: Warehouse, input_dir: str, only: Collection[str] | None = None
+) -> None:
     """Build the tables that are missing or whose inputs changed since they were written.
 
     With ``only``, just these tables are built, from the stored versions of the ones they read.
     """
-    unknown = set(only or ()).difference(*LAYERS)
+    layers = [[stage for stage in layer if only is None or stage.table in only] for layer in LAYERS]
+    stages = [stage for layer in layers for stage in layer]
+    unknown = set(only or ()) - {stage.table for stage in stages}
     if unknown:
         raise ValueError(f"No such tables: {', '.join(sorted(unknown))}")
-    layers = [
-        [(name, *recipe) for name, recipe in layer.items() if only is None or name in only]
-        for layer in LAYERS
-    ]
-    spark = warehouse.spark
-    needed = {source for layer in layers for _, _, *sources in layer for source in sources}
-    inputs, versions = _open_inputs(spark, input_dir, needed)
-
-    def refresh(stage: tuple) -> None:
-        name, build, *sources = stage
-        _rebuild_if_stale(
-            warehouse.table(name),
-            [versions.get(source) or warehouse.table(source).current().folders for source in sources],
-            lambda: build(*(inputs[s] if s in inputs else warehouse.read(s) for s in sources)),
-        )
+    needed = {name for stage in stages for name in stage.reads}
+    inputs, input_versions = _open_inputs(warehouse.spark, input_dir, needed)
+
+    def read(name: str) -> DataFrame:
+        return inputs[name] if name in inputs else warehouse.read(name)
+
+    def version(name: str) -> object:
+        return input_versions[name] if name in inputs else warehouse.table(name).current().folders
+
+    def refresh(stage: Stage) -> None:
+        versions = [version(name) for name in stage.reads]
+        table = warehouse.table(stage.table)
+        _rebuild_if_stale(table, versions, lambda: stage.build(*map(read, stage.reads)))
 
     for layer in layers:
-        concurrently(spark, refresh, layer)
+        concurrently(warehouse.spark, refresh, layer)
 
 
 def _open_inputs(
@@ -194,7 +206,8 @@ def _export_csv(warehouse: Warehouse, name: str) -> None:
     table = warehouse.table(name)
 
     def rows() -> DataFrame:
-        return cleaning.with_day_first_times(table.read()) if name == "orders_clean" else table.read()
+        stored = table.read()
+        return cleaning.with_day_first_times(stored) if name == "orders_clean" else stored
 
     _rebuild_if_stale(warehouse.csv(name), [table.current().folders], rows)
 
@@ -210,5 +223,9 @@ def _rebuild_if_stale(table: Table, input_versions: list, build: Callable[[], Da
 
 
 def _measured(stage: str, rows: DataFrame) -> DataFrame:
-    spend = sum_or_zero("total_paid") if "total_paid" in rows.columns else F.lit(None).cast("double")
-    return rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count"), spend.alias("spend"))
+    spend = sum_or_zero("total_paid") if "total_paid" in rows.columns else F.lit(None)
+    return rows.agg(
+        F.lit(stage).alias("stage"),
+        F.count("*").alias("row_count"),
+        spend.cast("double").alias("spend"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftbite.operators import cleaning, quality, star
 from shiftbite.parallel import together
 from shiftbite.plans.inputs import read_orders
-from shiftbite.sources.scratch import staged
+from shiftbite.scratch import staged
 from shiftbite.sources.tables import Warehouse
 
 

@@ -38,8 +38,8 @@ from shiftbite.plans.inputs import (
     read_profile,
     read_shifts,
 )
+from shiftbite.scratch import staged
 from shiftbite.sources import raw
-from shiftbite.sources.scratch import staged
 from shiftbite.sources.tables import Warehouse
 
 
@@ -68,7 +68,9 @@ def cross_field_flags(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def mask_flagged(spark: SparkSession, input_dir: str) -> DataFrame:
     """Blank the impossible delivery times, and keep their orders."""
-    masked = cleaning.mask_flagged(_flagged(spark, input_dir), "delivery_time_bad", "delivered_time")
+    masked = cleaning.mask_flagged(
+        _flagged(spark, input_dir), "delivery_time_bad", "delivered_time"
+    )
     return masked.select(*ORDER_KEY, *TIME_COLUMNS, "delivery_time_bad")
 
 
@@ -80,7 +82,9 @@ def delivery_duration(spark: SparkSession, input_dir: str) -> DataFrame:
 def quantile_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flag the deliveries that are slower than 99.5% of all."""
     flagged = cleaning.flag_outliers(read_orders(spark, input_dir))
-    return flagged.select(*ORDER_KEY, "delivered_time", "delivery_minutes", "delivery_minutes_outlier")
+    return flagged.select(
+        *ORDER_KEY, "delivered_time", "delivery_minutes", "delivery_minutes_outlier"
+    )
 
 
 def standardize_platform(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -141,7 +145,9 @@ def daypart_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     return hours.withColumns({"is_dinner": dinner, "is_late_night": late})
 
 
-def pay_cycle_features(spark: SparkSession, input_dir: str, payday: int = calendar.PAYDAY) -> DataFrame:
+def pay_cycle_features(
+    spark: SparkSession, input_dir: str, payday: int = calendar.PAYDAY
+) -> DataFrame:
     """Place every order, dated or not, in the weekly pay cycle."""
     dates = _order_columns(spark, input_dir, "order_date")
     return dates.withColumns(calendar.pay_cycle("order_date", payday))
@@ -157,7 +163,9 @@ def rent_cycle_features(
 
 def format_timestamps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write both repaired times day first and to the minute."""
-    return cleaning.with_day_first_times(_flagged(spark, input_dir)).select(*ORDER_KEY, *TIME_COLUMNS)
+    return cleaning.with_day_first_times(_flagged(spark, input_dir)).select(
+        *ORDER_KEY, *TIME_COLUMNS
+    )
 
 
 def first_rows(spark: SparkSession, input_dir: str, how_many: int = 10) -> DataFrame:
@@ -195,7 +203,9 @@ def profile_join(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def menu_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each menu line beside the text that is searched for keywords."""
-    return read_items(spark, input_dir).select(*menus.DISH, menus.search_text().alias("search_text"))
+    return read_items(spark, input_dir).select(
+        *menus.DISH, menus.search_text().alias("search_text")
+    )
 
 
 def keyword_flags(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -209,7 +219,7 @@ def drop_unnamed_columns(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def resolve_duplicate_columns(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the five raw roster cells that are used, without the legend that repeats their headers."""
+    """Give the five raw roster cells in use, without the legend that repeats their headers."""
     return roster.resolve_columns(raw.ROSTER_ROWS.read(spark, input_dir))
 
 

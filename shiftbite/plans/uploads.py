@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbite.parallel import together
+from shiftbite.scratch import staged
 from shiftbite.sources import raw, uploads
-from shiftbite.sources.scratch import staged
 from shiftbite.sources.tables import Warehouse
 
 
-def upload_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def upload_validation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check every dropped file for encoding, shape and required columns.
 
     Writes the files that cannot be loaded, with the reason, to ``quarantine_uploads``.
@@ -28,7 +30,9 @@ def upload_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     return uploads.header_columns(uploads.inspect_files(raw.UPLOADS.read(spark, input_dir)))
 
 
-def ingest_order_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_order_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load new order files, each by its own header, into one typed table.
 
     Appends to ``uploaded_orders`` and ``quarantine_orders_files``.
@@ -36,7 +40,9 @@ def ingest_order_files(spark: SparkSession, input_dir: str, output_dir: str | No
     return _ingest(Warehouse(spark, output_dir), input_dir, "orders", uploads.order_records)
 
 
-def ingest_roster_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_roster_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load new roster sheets, with their padded, blank and repeated headers, as shifts.
 
     Appends to ``uploaded_roster`` and ``quarantine_roster_files``.
@@ -44,7 +50,9 @@ def ingest_roster_files(spark: SparkSession, input_dir: str, output_dir: str | N
     return _ingest(Warehouse(spark, output_dir), input_dir, "roster", uploads.roster_records)
 
 
-def ingest_menu_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_menu_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load new Latin-1 menu files into one typed table.
 
     Appends to ``uploaded_menu`` and ``quarantine_menu_files``.
@@ -62,7 +70,9 @@ def _ingest(
     unseen = raw.UPLOADS.read(spark, input_dir).where(F.col("file_kind") == kind)
     for table in (loaded, quarantine):
         if table.exists():
-            unseen = unseen.join(table.read().select("upload_id").distinct(), "upload_id", "left_anti")
+            unseen = unseen.join(
+                table.read().select("upload_id").distinct(), "upload_id", "left_anti"
+            )
     files = _inspected(unseen)
     together(
         spark,
@@ -75,4 +85,6 @@ def _ingest(
 def _inspected(files: DataFrame, *unneeded: str) -> DataFrame:
     """Parse the files once. Only a rejected file needs its bytes from here on."""
     rejected_bytes = F.when(F.col("status") != uploads.ACCEPTED, F.col("file_bytes"))
-    return staged(uploads.inspect_files(files).withColumn("file_bytes", rejected_bytes).drop(*unneeded))
+    return staged(
+        uploads.inspect_files(files).withColumn("file_bytes", rejected_bytes).drop(*unneeded)
+    )

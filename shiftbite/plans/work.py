@@ -27,10 +27,13 @@ def roster_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return roster.overlapping_shifts(read_shifts(spark, input_dir))
 
 
-def roster_enrichment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def roster_enrichment(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Attach to every dated order the shift or day off in which it was placed.
 
-    Writes ``orders_enriched`` with all fact columns, ``roster_insights`` and ``shift_type_summary``.
+    Writes ``orders_enriched`` with all fact columns, ``roster_insights`` and
+    ``shift_type_summary``.
     """
     warehouse = Warehouse(spark, output_dir)
     enriched = warehouse.replace("orders_enriched", enriched_fact(Warehouse(spark), input_dir))
@@ -48,7 +51,11 @@ def overnight_shift_match(spark: SparkSession, input_dir: str) -> DataFrame:
     orders, shifts = read_orders(spark, input_dir), read_shifts(spark, input_dir)
     started_before = flag(F.col("shift_date") < F.col("order_date"))
     return shift_matching.enrich_orders(orders, shifts, overnight=True).select(
-        *_TIMED_ORDER, "shift_date", "shift_type", *BOUNDS, started_before.alias("is_overnight_match")
+        *_TIMED_ORDER,
+        "shift_date",
+        "shift_type",
+        *BOUNDS,
+        started_before.alias("is_overnight_match"),
     )
 
 
@@ -90,7 +97,9 @@ def shift_type_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def roster_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Explain why orders find no shift, since they are then counted as workday orders."""
-    return work_context.roster_coverage(read_orders(spark, input_dir), read_shifts(spark, input_dir))
+    return work_context.roster_coverage(
+        read_orders(spark, input_dir), read_shifts(spark, input_dir)
+    )
 
 
 def post_shift_ordering(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftbite.sources.files import Location
+from shiftbite.files import Location
 
 
 def shared_folder(spark: SparkSession) -> str:

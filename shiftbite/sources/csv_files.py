@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbite.errors import MissingInputError
+from shiftbite.errors import MissingColumnError, MissingInputError
+from shiftbite.files import Location
 from shiftbite.functions.cells import text_value
 from shiftbite.operators.schema import drop_unnamed_columns, normalize_headers
 from shiftbite.operators.sequences import with_row_number
-from shiftbite.sources.files import Location
 
 LATIN_1 = "ISO-8859-1"
 
@@ -28,12 +28,7 @@ def read_csv(
     if not Location(spark, path).exists():
         raise MissingInputError(f"CSV input is missing: expected {path}")
     options = {"encoding": encoding, "multiLine": True, "escape": '"'}
-    # Spark would rename repeated and blank headers, so the header is first read as a record.
-    header = spark.read.options(**options).csv(path).first()
-    if header is None:
-        raise MissingInputError(f"CSV input has no header: {path}")
-    names = [(cell or "").removeprefix("\N{BYTE ORDER MARK}") for cell in header]
-
+    names = _header(spark.read.options(**options).csv(path), path)
     schema = ", ".join(f"_c{place} string" for place in range(len(names)))
     records = spark.read.options(**options).csv(path, schema, header=True)
     origin = [FILE_TIME, RECORD_NO] if with_origin else []
@@ -45,4 +40,20 @@ def read_csv(
         )
         records = with_row_number(located, [], ["_position"], RECORD_NO).drop("_position")
     sheet = drop_unnamed_columns(normalize_headers(records, names + origin))
-    return sheet.withColumns({name: text_value(name) for name in sheet.columns if name not in origin})
+    return sheet.withColumns(
+        {name: text_value(name) for name in sheet.columns if name not in origin}
+    )
+
+
+def _header(records: DataFrame, path: str) -> list[str]:
+    """The header that all files share. It is read as a record, or Spark would rename repeats."""
+    header = records.first()
+    if header is None:
+        raise MissingInputError(f"CSV input has no header: {path}")
+    if len(records.inputFiles()) > 1:
+        is_header = F.array(*records.columns).eqNullSafe(F.lit(list(header)))
+        files = records.groupBy("_metadata.file_path").agg(F.max(is_header).alias("has_header"))
+        stray = files.where("NOT has_header").first()
+        if stray:
+            raise MissingColumnError(f"{stray.file_path} lacks the header {list(header)}")
+    return [(cell or "").removeprefix("\N{BYTE ORDER MARK}") for cell in header]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbite.errors import MissingInputError
+from shiftbite.files import Location
 from shiftbite.functions.names import RESTAURANT_COLUMNS
 from shiftbite.operators.cleaning import CELL_READERS
 from shiftbite.operators.roster import ROSTER_HEADERS
@@ -24,9 +25,8 @@ from shiftbite.operators.schema import (
     with_standard_names,
 )
 from shiftbite.operators.sizes import estimated_bytes
+from shiftbite.scratch import staged
 from shiftbite.sources import csv_files
-from shiftbite.sources.files import Location
-from shiftbite.sources.scratch import staged
 
 # A comma-separated list of export names, to read these in place of the usual two.
 EXPORTS_SETTING = "spark.shiftbite.exports"
@@ -81,7 +81,9 @@ class RawTable:
         """The table's Parquet files as a stream, including those that arrive later."""
         path = self.path(spark, input_dir)
         if path.endswith(".csv"):
-            raise MissingInputError(f"Streaming needs {self.name} as Parquet, but found only {path}")
+            raise MissingInputError(
+                f"Streaming needs {self.name} as Parquet, but found only {path}"
+            )
         stored = self._checked(spark.read.parquet(path))
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         reader = spark.readStream.schema(self._schema).options(
@@ -92,7 +94,9 @@ class RawTable:
 
     def fingerprint(self, spark: SparkSession, input_dir: str) -> str:
         """Text that changes when a file is added, removed or rewritten. No content is read."""
-        listing = spark.read.load(self.path(spark, input_dir), "binaryFile", recursiveFileLookup=True)
+        listing = spark.read.load(
+            self.path(spark, input_dir), "binaryFile", recursiveFileLookup=True
+        )
         files, digest = listing.agg(
             F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         ).first()
@@ -107,11 +111,13 @@ class RawTable:
         return require_columns(stored, [*self.typed_columns, *self.required_cells], self.name)
 
     def _with_defaults(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        absent = {name: F.lit(text) for name, text in self.defaults.items() if name not in stored.columns}
+        absent = {
+            name: F.lit(text) for name, text in self.defaults.items() if name not in stored.columns
+        }
         return rows.withColumns(absent) if absent else rows
 
     def _from_csv(self, spark: SparkSession, path: str) -> DataFrame:
-        """Unless the file says otherwise, it is subject 1's and arrived when it was last changed."""
+        """Unless it says otherwise, a file is subject 1's and arrived when it was last changed."""
         sheet = csv_files.read_csv(spark, path, self.encoding, with_origin=True)
         if self.ignore_empty_columns:
             needed = [csv_files.RECORD_NO, csv_files.FILE_TIME, *self.required_cells]

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftbite.errors import MissingInputError
+from shiftbite.files import Location
 from shiftbite.operators.joins import without_keys
 from shiftbite.parallel import concurrently
-from shiftbite.sources.files import Location
-from shiftbite.sources.scratch import new_folder
+from shiftbite.scratch import new_folder
 
 _PART = "part"
 _UNPARTITIONED = "all"
@@ -60,7 +60,10 @@ class Table:
             known, beyond = beyond, 2 * beyond
         while beyond - known > 1:
             middle = (known + beyond) // 2
-            known, beyond = (middle, beyond) if self._commit_file(middle).exists() else (known, middle)
+            if self._commit_file(middle).exists():
+                known = middle
+            else:
+                beyond = middle
         return Commit(**json.loads(self._commit_file(known).read_text())) if known else Commit()
 
     def exists(self) -> bool:
@@ -115,7 +118,7 @@ class Table:
         self.append(without_keys(rows, stored, identity), load)
 
     def restate(self, partitions: Collection[str], rows: DataFrame, load: str | None) -> None:
-        """Drop ``partitions`` from the table and add ``rows``, unless this load has been applied."""
+        """Drop ``partitions`` and add ``rows``, unless this load has been applied."""
         before = self.current()
         if load in before.loads:
             return

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shiftbite.operators import cleaning
+from shiftbite.scratch import briefly_staged
 from shiftbite.session import limit_generated_methods
 from shiftbite.sources import raw
-from shiftbite.sources.scratch import briefly_staged
 from shiftbite.sources.tables import Table, Warehouse, no_rows
 
 

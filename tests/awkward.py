@@ -16,17 +16,67 @@ WIDE_COLON = "\N{FULLWIDTH COLON}"
 BLANKS = [None, "", " \t", "#N/A", f"{NBSP}null", "None "]
 SUBJECTS = [7, 7, 7, 8, -3, 2**62 + 63]
 # Both daylight saving changes of the test session's zone, a leap day, and month and year ends.
-DAYS = ["10/03/2024", "9/3/2024", "2024-11-03", "29-02-2024", "31/03/2024", "1/4/2024", "31/12/2023"]
+DAYS = [
+    "10/03/2024",
+    "9/3/2024",
+    "2024-11-03",
+    "29-02-2024",
+    "31/03/2024",
+    "1/4/2024",
+    "31/12/2023",
+]
 BAD_DAYS = ["30/02/2024", "1/1/1677", "1/1/2262", "1/2-2024", "2024/03/10", "10/03/24", "0/1/2024"]
 CLOCKS = ["2:30", "01:59:59", "3:0", "23:00", "23:45", "0:10", "7:00", "15:00:30", "15:30", "18:00"]
-AMOUNTS = ["12.50", "7", "0", "-0", "-3.5", ".5", "4.", "+1.2E+01", f"\t80.10{NBSP}", "149.99", "0.01"]
+AMOUNTS = [
+    "12.50",
+    "7",
+    "0",
+    "-0",
+    "-3.5",
+    ".5",
+    "4.",
+    "+1.2E+01",
+    f"\t80.10{NBSP}",
+    "149.99",
+    "0.01",
+]
 BAD_AMOUNTS = ["12,50", "1d", "inf", "1e999", "0x10", "\N{ARABIC-INDIC DIGIT THREE}", ".", "1 2"]
-RESTAURANTS = ["Blue Door", "blue  door", " Blue Door\n", "Blue Dor", "Unknown", "金", "金龍", "Café 🍜"]
-ADDRESSES = ['1 "Made-up" Row,\nFlat 2', '1 "MADE-UP" ROW,\nFLAT 2', "2 Sham St\r\n\\", '"', "x" * 9000]
+RESTAURANTS = [
+    "Blue Door",
+    "blue  door",
+    " Blue Door\n",
+    "Blue Dor",
+    "Unknown",
+    "金",
+    "金龍",
+    "Café 🍜",
+]
+ADDRESSES = [
+    '1 "Made-up" Row,\nFlat 2',
+    '1 "MADE-UP" ROW,\nFLAT 2',
+    "2 Sham St\r\n\\",
+    '"',
+    "x" * 9000,
+]
 SHIFT_CLOCKS = ["7am", "3 p.m.", "11PM", "12am", "12 pm", "02:30", "15:00:30", "23:45", "7:00 A.M."]
 BAD_CLOCKS = ["13pm", "0am", "24:00", "7", "7:5", "7:00:00am", "noon", None]
-SHIFT_TYPES = ["day off", " Day Off", "night shift", "Evenning Shift", "evening shift", "morning shift"]
-DISHES = ["Half Price Hotpot", "duck CHOW  mein", "Stir Fry", "tom", "Jalapeño 2x", "123", "eggplant"]
+SHIFT_TYPES = [
+    "day off",
+    " Day Off",
+    "night shift",
+    "Evenning Shift",
+    "evening shift",
+    "morning shift",
+]
+DISHES = [
+    "Half Price Hotpot",
+    "duck CHOW  mein",
+    "Stir Fry",
+    "tom",
+    "Jalapeño 2x",
+    "123",
+    "eggplant",
+]
 
 
 def write_awkward_inputs(folder: Path, sample: Path) -> str:
@@ -60,7 +110,13 @@ def write_awkward_inputs(folder: Path, sample: Path) -> str:
 
 
 def _arrival(pick) -> datetime:
-    return pick([datetime(2023, 12, 31, 23, 59, 59, 999999), datetime(2024, 3, 10, 2, 30), datetime(2025, 1, 1)])
+    return pick(
+        [
+            datetime(2023, 12, 31, 23, 59, 59, 999999),
+            datetime(2024, 3, 10, 2, 30),
+            datetime(2025, 1, 1),
+        ]
+    )
 
 
 def _orders(pick) -> list[dict]:
@@ -116,7 +172,9 @@ def _roster(pick) -> list[dict]:
         )
         for _ in range(120)
     ]
-    never_orders = [shift(f"{day}/3/2024", "7am", "7am", "day shift", subject_id=11) for day in (1, 2, 4)]
+    never_orders = [
+        shift(f"{day}/3/2024", "7am", "7am", "day shift", subject_id=11) for day in (1, 2, 4)
+    ]
     return [*rows, *rows[:10], *never_orders]
 
 

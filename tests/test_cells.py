@@ -37,7 +37,9 @@ def test_only_finite_ascii_numbers_count(spark):
         "4.": 4.0,
         "+1.2E+01": 12.0,
         "1" + "0" * 20: 1e20,
-        **dict.fromkeys(["12,50", "£4", "1d", "inf", "NaN", "1e999", "9" * 400, "0x1p3", "-", None]),
+        **dict.fromkeys(
+            ["12,50", "£4", "1d", "inf", "NaN", "1e999", "9" * 400, "0x1p3", "-", None]
+        ),
     }
     assert read_as(spark, cells.number, expected) == expected
 
@@ -57,7 +59,13 @@ def test_dates_are_day_first_and_real(spark):
 def test_typing_slips_in_order_times_are_mended(spark):
     slips = ["18;30", f"18{WIDE_COLON}30", "18..30", "18::30", " 18:30:00"]
     mended = ["05/03/202418:30", *(f"05/03/2024 {slip}" for slip in slips)]
-    lost = ["31/02/2024 10:00", "05/03/2024 6:30pm", "2024-03-05T18:30", "5/3/202418:30", "05/03/2024"]
+    lost = [
+        "31/02/2024 10:00",
+        "05/03/2024 6:30pm",
+        "2024-03-05T18:30",
+        "5/3/202418:30",
+        "05/03/2024",
+    ]
     expected = {**dict.fromkeys(mended, datetime(2024, 3, 5, 18, 30)), **dict.fromkeys(lost)}
     assert read_as(spark, times.repaired_time, expected) == expected
 
@@ -113,12 +121,16 @@ def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
         "start timestamp_ntz, end timestamp_ntz",
     )
     assert rows.select(
-        times.minutes_between("start", "end"), times.cut_to_minute("end"), times.day_first_text("end")
+        times.minutes_between("start", "end"),
+        times.cut_to_minute("end"),
+        times.day_first_text("end"),
     ).first() == (90.5, datetime(2024, 3, 10, 2, 30), "10/03/2024 02:30")
 
 
 def test_pay_and_rent_cycles_around_month_ends(spark):
-    days = spark.createDataFrame([(date(2024, m, d),) for m, d in [(2, 29), (3, 29), (3, 31)]], "day date")
+    days = spark.createDataFrame(
+        [(date(2024, m, d),) for m, d in [(2, 29), (3, 29), (3, 31)]], "day date"
+    )
     rent = calendar.rent_cycle("day")
     assert days.select(
         calendar.days_since_payday("day"),

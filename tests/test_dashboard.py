@@ -24,7 +24,9 @@ def test_delivery_quantiles_are_within_their_rank_error(spark, awkward_dir, orde
     delivered = orders.dropna(subset="delivery_minutes")
     groups = dict(iter(delivered.groupby(["platform", "month"]))) | {("All", "All"): delivered}
     rows = dashboard.approx_delivery_quantiles(spark, awkward_dir).collect()
-    assert {(row.platform, row.month): row.deliveries for row in rows} == {k: len(g) for k, g in groups.items()}
+    assert {(row.platform, row.month): row.deliveries for row in rows} == {
+        k: len(g) for k, g in groups.items()
+    }
     for row in rows:
         minutes = np.sort(groups[row.platform, row.month].delivery_minutes)
         for name, share in sketches.DELIVERY_QUANTILES.items():
@@ -40,7 +42,9 @@ def test_active_counts_are_close(spark, awkward_dir, orders):
         for grain, layout in {"day": "%Y-%m-%d", "month": "%Y-%m", "all": "all"}.items()
         for period, group in dated.groupby(dated.ordered_time.dt.strftime(layout))
     }
-    estimates = {row[:2]: row[2:] for row in dashboard.approx_active_counts(spark, awkward_dir).collect()}
+    estimates = {
+        row[:2]: row[2:] for row in dashboard.approx_active_counts(spark, awkward_dir).collect()
+    }
     assert estimates.keys() == exact.keys()
     for period, (placed, *distinct) in exact.items():
         assert estimates[period][0] == placed
@@ -51,33 +55,47 @@ def test_top_restaurants_are_counted_exactly_while_they_are_few(spark, awkward_d
     counts = orders.groupby(["platform", "restaurant"]).size()
     shares = counts / counts.groupby("platform").transform("sum")
     rows = dashboard.approx_top_restaurants(spark, awkward_dir).collect()
-    assert set(shares[shares >= 0.005].index) <= {row[:2] for row in rows} <= set(shares[shares >= 0.004].index)
+    assert set(shares[shares >= 0.005].index) <= {row[:2] for row in rows} <= set(
+        shares[shares >= 0.004].index
+    )
     assert all(row.estimated_orders == counts[row[:2]] for row in rows)
 
 
 def test_top_restaurants_stand_out_of_more_names_than_the_sketch_holds(spark):
-    name = "CASE WHEN id % 200 = 0 THEN 'just in' WHEN id % 256 = 1 THEN 'just out' ELSE string(id) END"
+    name = "if(id % 200 = 0, 'just in', if(id % 256 = 1, 'just out', string(id)))"
     orders = spark.range(400_000).selectExpr("'one' AS platform", f"{name} AS restaurant")
-    [(restaurant, estimate)] = values(sketches.heavy_restaurants(orders), "restaurant", "estimated_orders")
+    [(restaurant, estimate)] = values(
+        sketches.heavy_restaurants(orders), "restaurant", "estimated_orders"
+    )
     assert restaurant == "just in"
     assert estimate == pytest.approx(2000, abs=200)
 
 
 def test_reports_word_each_persons_figures(spark, tmp_path):
-    fridays = [order(f"{day}/3/2024 19:00", paid, restaurant_name="Blue Door") for day, paid in [(1, 30), (8, 31)]]
+    fridays = [
+        order(f"{day}/3/2024 19:00", paid, restaurant_name="Blue Door")
+        for day, paid in [(1, 30), (8, 31)]
+    ]
     mondays = [order(f"{day}/3/2024 23:00", paid) for day, paid in [(4, 10), (11, 11)]]
     folder = write_inputs(
         tmp_path,
         otter=[*fridays, *mondays, order(None, None, subject_id=2)],
         roster=[shift("4/3/2024", None, None, "day off")],
     )
-    texts = {(row.subject_id, row.report): row.markdown for row in dashboard.insight_reports(spark, folder).collect()}
+    texts = {
+        (row.subject_id, row.report): row.markdown
+        for row in dashboard.insight_reports(spark, folder).collect()
+    }
 
     assert texts[1, "baseline"].startswith("# Baseline spend\n\n- Orders: 4\n- Spend: 82.00\n")
     assert "- Most used restaurant: Blue Door (2 orders)" in texts[1, "baseline"]
     assert "- PeckishOtter: 4 orders, 82.00 spent" in texts[1, "baseline"]
     assert "- Placed at dinner time: 50.0%" in texts[1, "behavior"]
     assert "- Not placed on a rostered day off: 75.0%" in texts[1, "work_context"]
-    assert "2 orders averaged 30.50, against 10.50 on other days: clearly more" in texts[1, "cash_flow"]
+    assert (
+        "2 orders averaged 30.50, against 10.50 on other days: clearly more" in texts[
+            1, "cash_flow"
+        ]
+    )
     assert "- Average order value: n/a" in texts[2, "baseline"]
     assert not any("null" in text for text in texts.values())

@@ -54,10 +54,20 @@ def test_stops_and_late_loads_do_not_change_the_result(
 
     # One older load turns up, and the load that was interrupted grows.
     for arrival in (EARLY, LATE):
-        add_file(input_dir, "forkwing", [order("5/11/2023 18;00", 3, restaurant_name="Second", exported_at=arrival)])
-        add_file(input_dir, "roster", [shift("5/11/2023", "3pm", "11pm", "evening shift", saved_at=arrival)])
+        add_file(
+            input_dir,
+            "forkwing",
+            [order("5/11/2023 18;00", 3, restaurant_name="Second", exported_at=arrival)],
+        )
+        add_file(
+            input_dir,
+            "roster",
+            [shift("5/11/2023", "3pm", "11pm", "evening shift", saved_at=arrival)],
+        )
         add_file(input_dir, "menu", [item("First", "Soup", 5, listed_at=arrival)])
-    assert_same_rows(job(spark, input_dir, warehouse.root).toArrow(), expected_rows(name, input_dir))
+    assert_same_rows(
+        job(spark, input_dir, warehouse.root).toArrow(), expected_rows(name, input_dir)
+    )
     assert quarantine is None or warehouse.read(quarantine).count() == 1
 
     finished = warehouse.table(table).current()

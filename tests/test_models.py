@@ -27,30 +27,46 @@ def stated(name: str, input_dir: str) -> pd.DataFrame:
 
 def test_adjusted_effects_match_dense_least_squares(spark, awkward_dir):
     orders = stated("enriched_orders", awkward_dir).dropna(subset=["shift_type", "total_paid"])
-    types, *controls = (pd.get_dummies(orders[f], dtype=float) for f in ("shift_type", "subject_id", "restaurant"))
+    types, *controls = (
+        pd.get_dummies(orders[f], dtype=float) for f in ("shift_type", "subject_id", "restaurant")
+    )
     fit = np.linalg.lstsq(np.hstack([types, *controls]), orders.total_paid, rcond=None)[0]
     effects = fit[: types.shape[1]] - types.mean().to_numpy() @ fit[: types.shape[1]]
 
-    adjusted = models.adjusted_shift_effects(spark, awkward_dir).toPandas().sort_values("shift_type")
+    adjusted = (
+        models.adjusted_shift_effects(spark, awkward_dir).toPandas().sort_values("shift_type")
+    )
     assert list(adjusted.orders) == list(types.sum())
-    assert list(adjusted.raw_mean) == pytest.approx(list(orders.groupby("shift_type").total_paid.mean()))
-    assert list(adjusted.adjusted_mean) == pytest.approx(orders.total_paid.mean() + effects, rel=1e-3)
+    assert list(adjusted.raw_mean) == pytest.approx(
+        list(orders.groupby("shift_type").total_paid.mean())
+    )
+    assert list(adjusted.adjusted_mean) == pytest.approx(
+        orders.total_paid.mean() + effects, rel=1e-3
+    )
 
 
 def test_median_intervals_match_a_plain_bootstrap(spark, sample_dir):
     orders = stated("dated_orders", sample_dir).dropna(subset="total_paid")
     person, people = pd.factorize(orders.subject_id)
     paid, chance = orders.total_paid.to_numpy(), np.random.default_rng(0)
-    intervals = {row.effect: row for row in models.cashflow_median_intervals(spark, sample_dir).collect()}
+    intervals = {
+        row.effect: row for row in models.cashflow_median_intervals(spark, sample_dir).collect()
+    }
 
     for effect, flag in {"payday": orders.is_payday, "near_rent": orders.is_near_rent_due}.items():
         inside, gaps = flag.to_numpy() == 1, []
         for _ in range(2000):
-            times = np.bincount(chance.integers(len(people), size=len(people)), minlength=len(people))[person]
-            gaps.append(np.subtract(*(np.median(paid[s].repeat(times[s])) for s in (inside, ~inside))))
+            times = np.bincount(
+                chance.integers(len(people), size=len(people)), minlength=len(people)
+            )[person]
+            gaps.append(
+                np.subtract(*(np.median(paid[s].repeat(times[s])) for s in (inside, ~inside)))
+            )
         low, high = np.quantile(gaps, [0.025, 0.975])
         row = intervals[effect]
-        assert (row.median_in, row.median_out) == pytest.approx((np.median(paid[inside]), np.median(paid[~inside])))
+        assert (row.median_in, row.median_out) == pytest.approx(
+            (np.median(paid[inside]), np.median(paid[~inside]))
+        )
         assert (row.gap_low, row.gap_high) == pytest.approx((low, high), abs=(high - low) / 4)
 
 
@@ -63,7 +79,9 @@ def test_lumping_distant_amounts_does_not_change_the_intervals(spark, awkward_di
 
 
 def test_an_effect_without_orders_keeps_its_row(spark, tmp_path):
-    intervals = models.cashflow_median_intervals(spark, write_inputs(tmp_path, otter=[order("1/3/2024 9:00")]))
+    intervals = models.cashflow_median_intervals(
+        spark, write_inputs(tmp_path, otter=[order("1/3/2024 9:00")])
+    )
     assert values(intervals, *intervals.columns) == [
         ("near_rent", None, 10.0, None, None),
         ("payday", 10.0, None, None, None),
@@ -75,7 +93,9 @@ def test_an_effect_without_orders_keeps_its_row(spark, tmp_path):
     [({"block_size": 32}, 0.9), ({"search_words": 30}, 0.9), ({"block_size": 1}, 0.0)],
 )
 def test_similar_menus_are_exact_and_nearly_the_best(spark, sample_dir, limits, share_of_best):
-    weights = stated("menu_term_weights", sample_dir).pivot(index="restaurant", columns="term", values="weight")
+    weights = stated("menu_term_weights", sample_dir).pivot(
+        index="restaurant", columns="term", values="weight"
+    )
     unit = weights.fillna(0).div(np.sqrt((weights**2).sum(axis=1)), axis=0)
     cosines = unit @ unit.T - np.eye(len(unit))
 
@@ -103,13 +123,25 @@ def test_cuisines_are_learned_from_menus(spark, sample_dir, tmp_path):
 
 def test_cuisines_of_test_restaurants_are_not_learned(spark, tmp_path):
     known = {"One": "thai", "Two": "thai", "Three": "greek", "Four": "polish"}
-    menus = {"One": "larb", "Two": "larb", "Three": "gyros", "Four": "gyros", "No Words": None, None: "x"}
+    menus = {
+        "One": "larb",
+        "Two": "larb",
+        "Three": "gyros",
+        "Four": "gyros",
+        "No Words": None,
+        None: "x",
+    }
     folder = write_inputs(
         tmp_path,
-        otter=[order(None, restaurant_name=name, restaurant_category=kind) for name, kind in known.items()],
+        otter=[
+            order(None, restaurant_name=name, restaurant_category=kind)
+            for name, kind in known.items()
+        ],
         menu=[item(name, dish) for name, dish in menus.items()] * 3,
     )
-    assert values(models.cuisine_classifier(spark, folder), "restaurant", "split", "predicted_category") == [
+    assert values(
+        models.cuisine_classifier(spark, folder), "restaurant", "split", "predicted_category"
+    ) == [
         ("Four", "test", "greek"),
         ("No Words", "unlabelled", "thai"),
         ("One", "train", "thai"),
@@ -137,17 +169,25 @@ def test_segments_are_about_as_tight_as_the_best_of_many_runs(spark, sample_dir)
     to_centres = distances(rows.segment.to_numpy())
     assert set(rows.segment) == set(range(5))
     assert (to_centres.argmin(axis=1) == rows.segment).mean() >= 0.95
-    assert to_centres[range(len(rows)), rows.segment].sum() <= 1.2 * min(map(converged_cost, range(30)))
+    assert to_centres[range(len(rows)), rows.segment].sum() <= 1.2 * min(
+        map(converged_cost, range(30))
+    )
 
 
 def test_five_distinct_tastes_give_five_segments_on_every_run(spark, spark_at_scale, tmp_path):
     dishes = ["soup"] * 60 + ["rice", "udon", "tofu", "tea"]
     folder = write_inputs(
         tmp_path,
-        otter=[order("1/3/2024 9:00", restaurant_name=dish, subject_id=n) for n, dish in enumerate(dishes)],
+        otter=[
+            order("1/3/2024 9:00", restaurant_name=dish, subject_id=n)
+            for n, dish in enumerate(dishes)
+        ],
         menu=[item(dish, dish) for dish in dishes],
     )
-    first, second = (values(models.taste_segments(s, folder), "segment", by="subject_id") for s in (spark, spark_at_scale))
+    first, second = (
+        values(models.taste_segments(s, folder), "segment", by="subject_id")
+        for s in (spark, spark_at_scale)
+    )
     assert first == second
     assert set(first[-5:]) == set(range(5))
 
@@ -155,14 +195,19 @@ def test_five_distinct_tastes_give_five_segments_on_every_run(spark, spark_at_sc
 def test_propensities_rank_the_days_with_orders_higher(spark, sample_dir, tmp_path):
     days = stated("person_day_context", sample_dir)
     rows = models.order_propensity_model(spark, sample_dir, str(tmp_path)).toPandas()
-    ordered, skipped = (rows.probability[rows.did_order == outcome].to_numpy() for outcome in (1, 0))
+    ordered, skipped = (
+        rows.probability[rows.did_order == outcome].to_numpy() for outcome in (1, 0)
+    )
     area = (np.sign(ordered[:, None] - skipped).mean() + 1) / 2
     training_rate = (days[days.shift_date < HOLDOUT].orders > 0).mean()
 
     assert len(rows) == (days.shift_date >= HOLDOUT).sum()
     assert rows.probability.between(0, 1).all()
     assert area >= 0.65
-    assert ((rows.probability - rows.did_order) ** 2).mean() < ((training_rate - rows.did_order) ** 2).mean()
+    assert (
+        ((rows.probability - rows.did_order) ** 2).mean()
+        < ((training_rate - rows.did_order) ** 2).mean()
+    )
     reported = Warehouse(spark, tmp_path).read("order_propensities_quality").first()
     assert reported.area_under_roc == pytest.approx(area, abs=1e-3)
 
@@ -170,11 +215,16 @@ def test_propensities_rank_the_days_with_orders_higher(spark, sample_dir, tmp_pa
 def test_order_values_beat_the_median(spark, sample_dir, tmp_path):
     paid = stated("dated_orders", sample_dir).query("total_paid > 0")
     rows = models.order_value_model(spark, sample_dir, str(tmp_path)).toPandas()
-    baseline = (rows.total_paid - paid[paid.ordered_time < HOLDOUT].total_paid.median()).abs().mean()
+    baseline = (
+        (rows.total_paid - paid[paid.ordered_time < HOLDOUT].total_paid.median()).abs().mean()
+    )
     error = (rows.total_paid - rows.predicted_paid).abs().mean(skipna=False)
     assert len(rows) == (paid.ordered_time >= HOLDOUT).sum()
     assert error <= 0.85 * baseline
-    assert Warehouse(spark, tmp_path).read("order_values_quality").first() == pytest.approx((len(rows), error, baseline))
+    assert (
+        Warehouse(spark, tmp_path).read("order_values_quality").first()
+        == pytest.approx((len(rows), error, baseline))
+    )
 
 
 def test_delivery_estimates_beat_the_median(spark, sample_dir):
@@ -195,10 +245,17 @@ def test_delivery_estimates_beat_the_median(spark, sample_dir):
 )
 def test_held_out_orders_do_not_affect_predictions(spark, tmp_path, job, column, key):
     def predictions(name: str, later_total: float, later_orders: int) -> list[float]:
-        earlier = [order(f"{day}/10/2024 12:00", day, subject_id=day % 2) for day in range(1, 20, 3)]
-        later = [order(f"{day}/11/2024 12:00", later_total, subject_id=day) for day in range(1, later_orders + 1)]
+        earlier = [
+            order(f"{day}/10/2024 12:00", day, subject_id=day % 2) for day in range(1, 20, 3)
+        ]
+        later = [
+            order(f"{day}/11/2024 12:00", later_total, subject_id=day)
+            for day in range(1, later_orders + 1)
+        ]
         days = [f"{day}/{month}/2024" for month in (10, 11) for day in range(1, 20)]
-        roster = [shift(day, "9am", "5pm", "day shift", subject_id=n) for day in days for n in range(3)]
+        roster = [
+            shift(day, "9am", "5pm", "day shift", subject_id=n) for day in days for n in range(3)
+        ]
         folder = write_inputs(tmp_path / name, otter=earlier + later, roster=roster)
         return values(job(spark, folder), column, by=key)
 
@@ -221,20 +278,30 @@ def test_recommendations_beat_popularity(spark, data_dir, tmp_path):
     rows = models.restaurant_recommendations(spark, folder, str(tmp_path)).toPandas()
     suggested = rows.groupby("subject_id").restaurant.agg(set)
     assert list(suggested.index) == list(tried.index)
-    assert all(len(names & set(popular) - tried[person]) == 5 for person, names in suggested.items())
+    assert all(
+        len(names & set(popular) - tried[person]) == 5 for person, names in suggested.items()
+    )
 
     both = tried.index.intersection(later.index)
     hits = np.mean([bool(suggested[person] & later[person]) for person in both])
-    baseline = np.mean([bool(set([n for n in popular[:200] if n not in tried[p]][:5]) & later[p]) for p in both])
+    baseline = np.mean(
+        [bool(set([n for n in popular[:200] if n not in tried[p]][:5]) & later[p]) for p in both]
+    )
     assert hits >= baseline + 0.05
-    assert Warehouse(spark, tmp_path).read("recommendations_quality").first() == pytest.approx((len(both), hits))
+    assert (
+        Warehouse(spark, tmp_path).read("recommendations_quality").first()
+        == pytest.approx((len(both), hits))
+    )
 
 
 def test_recommendations_stop_when_candidates_run_out(spark, tmp_path):
     visits = [(1, "A"), (1, "B"), (1, "C"), (2, "B"), (3, "No Menu")]
     folder = write_inputs(
         tmp_path,
-        otter=[order("1/3/2024 9:00", subject_id=person, restaurant_name=name) for person, name in visits],
+        otter=[
+            order("1/3/2024 9:00", subject_id=person, restaurant_name=name)
+            for person, name in visits
+        ],
         forkwing=[order("1/12/2024 9:00", subject_id=2, restaurant_name="Only Later")],
         menu=[item(name, "soup") for name in ("A", "B", "C", "Only Later", None)],
     )
@@ -245,13 +312,26 @@ def test_recommendations_stop_when_candidates_run_out(spark, tmp_path):
 def test_dishes_gain_the_signals_of_dishes_that_mean_the_same(spark, tmp_path):
     chance = np.random.default_rng(0)
     cuisines = [
-        ["chow mein", "chow mein", "lo mein", "congee", "wonton", "buns", "crispy rolls", "crispy rolls", "summer rolls"],
+        [
+            "chow mein",
+            "chow mein",
+            "lo mein",
+            "congee",
+            "wonton",
+            "buns",
+            "crispy rolls",
+            "crispy rolls",
+            "summer rolls",
+        ],
         ["hot dog", "hot dog", "burger", "sliders", "fries", "nuggets", "chowder"],
         ["hot cocoa", "scone", "muffin", "crumpet", "brownie", "sorbet"],
     ]
     styles = ["Smoky", "golden", "little", "double", "tangy", "rustic"]
     menu = [
-        item(f"Shop {shop}", f"{chance.choice(styles)} {dish}{chance.choice(['', ', for two', ' 10 inch'])}")
+        item(
+            f"Shop {shop}",
+            f"{chance.choice(styles)} {dish}{chance.choice(['', ', for two', ' 10 inch'])}",
+        )
         for shop in range(150)
         for dish in chance.choice(cuisines[shop % 3], size=6)
     ]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shiftbite.catalog import jobs
-from shiftbite.plans.inputs import read_orders
+from shiftbite.plans.inputs import read_exports
 from shiftbite.sources.maintained import loads_by_period
 
 
@@ -41,10 +41,20 @@ def test_no_cross_join_python_step_or_single_task(spark_at_scale, awkward_dir, c
 
 def test_only_the_needed_cells_are_read_and_each_is_parsed_once(spark, awkward_dir, capsys):
     plan = plan_of(jobs()["rolling_spend"](spark, awkward_dir), capsys)
-    assert re.findall("ReadSchema: (.*)", plan) == ["struct<subject_id:bigint,ordered_time:string,total_paid:string>"] * 2
+    assert (
+        re.findall("ReadSchema: (.*)", plan)
+        == ["struct<subject_id:bigint,ordered_time:string,total_paid:string>"] * 2
+    )
     assert plan.count("regexp_replace(ordered_time") == 1
 
 
 def test_a_load_is_picked_out_by_the_scan(spark, awkward_dir, capsys):
-    load = next(loads_by_period(read_orders(spark, awkward_dir), "exported_at", "quarter"))
-    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(exported_at", plan_of(load.rows, capsys))) == 2
+    load = next(loads_by_period(read_exports(spark, awkward_dir), "exported_at", "quarter"))
+    assert (
+        len(
+            re.findall(
+                r"PushedFilters: .*GreaterThanOrEqual\(exported_at", plan_of(load.rows, capsys)
+            )
+        )
+        == 2
+    )

@@ -18,7 +18,9 @@ from tests.inputs import order, write_inputs
 @pytest.mark.parametrize("secret", ["made-up secret", "longer than one block " * 4])
 def test_person_keys_are_standard_hmacs(spark, secret):
     keys = spark.range(2).select("id", keyed_digest(spark, F.col("id"), secret).alias("key"))
-    assert values(keys, "key", by="id") == [hmac.new(secret.encode(), n, "sha256").hexdigest() for n in (b"0", b"1")]
+    assert values(keys, "key", by="id") == [
+        hmac.new(secret.encode(), n, "sha256").hexdigest() for n in (b"0", b"1")
+    ]
 
 
 def test_the_key_is_not_in_the_query_plan(spark, capsys):
@@ -28,7 +30,11 @@ def test_the_key_is_not_in_the_query_plan(spark, capsys):
 
 
 def test_nothing_personal_is_written(spark, tmp_path):
-    personal = {"subject_id": 987654321, "payment_type": "Card 4242", "deliver_address": "1 Made-up Row"}
+    personal = {
+        "subject_id": 987654321,
+        "payment_type": "Card 4242",
+        "deliver_address": "1 Made-up Row",
+    }
     folder = write_inputs(tmp_path / "in", otter=[order("1/3/2024 9:00", **personal)])
     publish_pseudonymous_orders(spark, folder, str(tmp_path / "out"), secret="made-up secret")
     [stored] = Warehouse(spark, tmp_path / "out").table("orders_shareable").folders()
@@ -39,5 +45,7 @@ def test_nothing_personal_is_written(spark, tmp_path):
 def test_without_a_secret_keys_hold_for_one_session_only(spark, tmp_path):
     folder = write_inputs(tmp_path, otter=[order(None)])
     one, other = spark.newSession(), spark.newSession()
-    first, again, elsewhere = (values(publish_pseudonymous_orders(s, folder), "person_key") for s in (one, one, other))
+    first, again, elsewhere = (
+        values(publish_pseudonymous_orders(s, folder), "person_key") for s in (one, one, other)
+    )
     assert first == again != elsewhere

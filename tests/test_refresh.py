@@ -8,24 +8,31 @@ import pytest
 
 from shiftbite.errors import MissingColumnError, MissingInputError
 from shiftbite.plans import refresh
+from shiftbite.sources.csv_files import RECORD_NO, read_csv
 from shiftbite.sources.raw import EXPORTS_SETTING
 from shiftbite.sources.tables import Warehouse
 from tests.comparison import values
 
 FILES = {
     "alpha eats.csv": (
-        "\N{BYTE ORDER MARK} Ordered Time,Delivered Time,Restaurant Name,Total Paid,Platform,Note\r\n"
+        "\N{BYTE ORDER MARK}"
+        " Ordered Time,Delivered Time,Restaurant Name,Total Paid,Platform,Note\r\n"
         '01/03/2024 18;30,01/03/2024 19:00,Café,20,,"two\r\nlines"\r\n'
         "not sure,,Blue Door,5,#N/A,\r\n"
     ).encode(),
-    "beta.csv": b"platform,order_time,restaurant,total_paid,discount\nForkwing,2/3/2024 9:05,Blue Door,10,1\n",
+    "beta.csv": (
+        b"platform,order_time,restaurant,total_paid,discount\n"
+        b"Forkwing,2/3/2024 9:05,Blue Door,10,1\n"
+    ),
     "roster_rows.csv": (
         b" Date, Shift Start, Shift End, Shift Type,,, Shift Start\n"
         b"01-03-2024,3pm,11pm,evenning shift,,,7am\n02-03-2024,,,day off,,,3pm\n,,,,,,\n"
     ),
-    "menu_items.csv": "restaurant,item_name,price\nCafé,Fried Rice,8\nCafé,Tea,2\n".encode("latin-1"),
+    "menu_items.csv": "restaurant,item_name,price\nCafé,Fried Rice,8\nCafé,Tea,2\n".encode(
+        "latin-1"
+    ),
 }
-ALL_TABLES = [name for layer in refresh.LAYERS for name in layer]
+ALL_TABLES = [stage.table for layer in refresh.LAYERS for stage in layer]
 
 
 @pytest.fixture
@@ -44,7 +51,9 @@ def input_dir(tmp_path) -> Path:
     return folder
 
 
-def test_a_refresh_resumes_and_then_rebuilds_only_what_changed(session, input_dir, tmp_path, stopping_before):
+def test_a_refresh_resumes_and_then_rebuilds_only_what_changed(
+    session, input_dir, tmp_path, stopping_before
+):
     warehouse = Warehouse(session, tmp_path / "out")
 
     def rebuilt() -> set[str]:
@@ -56,7 +65,14 @@ def test_a_refresh_resumes_and_then_rebuilds_only_what_changed(session, input_di
 
     summary = refresh.full_refresh(session, str(input_dir), warehouse.root)
     dated = ["roster_enrichment", "finance_context", "food_context", "template_shift_timing"]
-    two_rows = ["dim_platform", "dim_date", "dim_restaurant", "order_kpis", "kpi_monthly", "menu_features"]
+    two_rows = [
+        "dim_platform",
+        "dim_date",
+        "dim_restaurant",
+        "order_kpis",
+        "kpi_monthly",
+        "menu_features",
+    ]
     assert {row.stage: (row.row_count, row.spend) for row in summary.collect()} == {
         **dict.fromkeys(["clean_orders", "star_schema"], (3, 35.0)),
         **dict.fromkeys(dated, (2, 30.0)),
@@ -66,7 +82,9 @@ def test_a_refresh_resumes_and_then_rebuilds_only_what_changed(session, input_di
         "restaurant_profile": (1, None),
     }
     assert rebuilt() == set()
-    assert values(warehouse.read("orders_shift_timing"), "platform", "shift_type_norm", "rice_ratio") == [
+    assert values(
+        warehouse.read("orders_shift_timing"), "platform", "shift_type_norm", "rice_ratio"
+    ) == [
         ("Forkwing", "day off", None),
         ("alpha eats", "evening shift", 0.5),
     ]
@@ -99,3 +117,13 @@ def test_bad_input_stops_a_refresh_before_anything_is_written(session, input_dir
 def test_a_single_table_needs_the_stored_tables_that_it_reads(spark, tmp_path):
     with pytest.raises(MissingInputError, match="fact_orders"):
         refresh.refresh_tables(Warehouse(spark, tmp_path), "unused", only=["kpi_orders_daily"])
+
+
+def test_a_folder_of_csv_files_must_share_one_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,,b\n1,x,2\n")
+    (tmp_path / "2.csv").write_text("a,,b\n3,,N/A\n")
+    records = read_csv(spark, str(tmp_path), with_origin=True)
+    assert values(records, RECORD_NO, "a", "b") == [(1, "1", "2"), (2, "3", None)]
+    (tmp_path / "3.csv").write_text("b,a\n5,6\n")
+    with pytest.raises(MissingColumnError, match="lacks the header"):
+        read_csv(spark, str(tmp_path))

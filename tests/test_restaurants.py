@@ -36,10 +36,14 @@ def misspelled(tmp_path_factory):
     def with_typos(name: str) -> str:
         for _ in range(chance.randint(0, 2)):
             at = chance.randrange(len(name) + 1)
-            name = name[:at] + chance.choice(["", "a", "é", "🍜", "  "]) + name[at + chance.randint(0, 1) :]
+            name = name[:at] + chance.choice(["", "a", "é", "🍜", "  "]) + name[
+                at + chance.randint(0, 1) :
+            ]
         return chance.choice([str.lower, str.upper])(name).strip() or "x"
 
-    stems = ["".join(chance.choices("abc金", k=size)) for size in (1, 2, 3, 5, 9, 30, 63, 64, 65, 66, 90)]
+    stems = [
+        "".join(chance.choices("abc金", k=size)) for size in (1, 2, 3, 5, 9, 30, 63, 64, 65, 66, 90)
+    ]
     ordered = [with_typos(stem) for stem in stems for _ in range(9)] + ["Unknown", *stems[::2] * 3]
     listed = [with_typos(stem) for stem in stems for _ in range(3)]
     folder = write_inputs(
@@ -93,9 +97,13 @@ def test_switch_rank_matches_a_direct_solution(spark, awkward_dir, monkeypatch):
             switches[a, b] += a != b
     leaving = switches.sum(axis=1, keepdims=True)
     moves = np.where(leaving > 0, switches / np.maximum(leaving, 1), 1 / len(names))
-    scores = np.linalg.solve(np.eye(len(names)) - 0.85 * moves.T, np.full(len(names), 0.15 / len(names)))
+    scores = np.linalg.solve(
+        np.eye(len(names)) - 0.85 * moves.T, np.full(len(names), 0.15 / len(names))
+    )
 
-    ranked = restaurants.restaurant_switch_rank(spark, awkward_dir).toPandas().sort_values("restaurant")
+    ranked = (
+        restaurants.restaurant_switch_rank(spark, awkward_dir).toPandas().sort_values("restaurant")
+    )
     assert list(ranked.restaurant) == names
     assert list(ranked.switches_in) == list(switches.sum(axis=0))
     assert list(ranked.switches_out) == list(switches.sum(axis=1))

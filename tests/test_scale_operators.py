@@ -30,7 +30,9 @@ def skewed(spark_at_scale):
 
 def test_previous_value_crosses_blocks(skewed):
     split = sequences.with_previous(skewed, ["key"], ["time", "id"], "amount", "previous")
-    assert_same_rows(split.toArrow(), skewed.withColumn("previous", F.lag("amount").over(group())).toArrow())
+    assert_same_rows(
+        split.toArrow(), skewed.withColumn("previous", F.lag("amount").over(group())).toArrow()
+    )
 
 
 def test_running_and_group_totals_cross_blocks(skewed):
@@ -76,7 +78,9 @@ def test_summaries_are_exact(skewed, keys, split_groups):
 
 def test_frequencies_count_as_repeated_rows(skewed):
     times = F.col("id") % 3 + 1
-    summary = summaries.summarize(skewed, ["key"], {"m": summaries.median()}, "amount", frequency=times)
+    summary = summaries.summarize(
+        skewed, ["key"], {"m": summaries.median()}, "amount", frequency=times
+    )
     plain = skewed.groupBy("key").agg(F.percentile("amount", 0.5, times).alias("m"))
     assert_same_rows(summary.toArrow(), plain.toArrow())
 
@@ -84,14 +88,18 @@ def test_frequencies_count_as_repeated_rows(skewed):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_lookup_spreads_the_hot_key_and_changes_nothing(skewed, spark_at_scale, how):
     table = spark_at_scale.range(80).selectExpr("int(id) AS key", "id * 2 AS looked_up")
-    salted = joins.lookup(skewed, table, ["key"], ["id"], how).withColumn("task", F.spark_partition_id())
+    salted = joins.lookup(skewed, table, ["key"], ["id"], how).withColumn(
+        "task", F.spark_partition_id()
+    )
     rows = salted.toArrow()
     assert_same_rows(rows, skewed.join(table, "key", how).toArrow())
     assert rows.to_pandas().query("key == 50").task.nunique() > 3
 
 
 def test_key_filters_treat_nulls_as_equal(spark_at_scale):
-    rows = spark_at_scale.createDataFrame([(1, 1, None), (2, 1, "a"), (3, None, "a")], "id int, a int, b string")
+    rows = spark_at_scale.createDataFrame(
+        [(1, 1, None), (2, 1, "a"), (3, None, "a")], "id int, a int, b string"
+    )
     others = rows.where("id = 1").union(rows.where("id = 1"))
     assert values(joins.with_keys(rows, others, ["a", "b"], ["id"]), "id") == [1]
     assert values(joins.without_keys(rows, others, ["a", "b"]), "id") == [2, 3]

@@ -16,7 +16,11 @@ def input_dir(tmp_path) -> str:
     """Two batches. The second joins two meals across a quarter's end and repeats an order."""
     folder = write_inputs(
         tmp_path / "in",
-        forkwing=[order("31/03/2024 23:40", 100), order("01/04/2024 00:40", 60), order("5/5/2024 9:00")],
+        forkwing=[
+            order("31/03/2024 23:40", 100),
+            order("01/04/2024 00:40", 60),
+            order("5/5/2024 9:00"),
+        ],
         otter=[order("not sure"), order("01/01/2030 12:00")],
         roster=[shift("1/4/2024", "12am", "8am", "night shift")],
     )
@@ -31,7 +35,10 @@ def add_late_rows(input_dir: str) -> None:
     add_file(
         input_dir,
         "roster",
-        [shift("1/4/2024", "0:00", "8:00", "Night Shift"), shift("5/5/2024", "9am", "5pm", "day shift")],
+        [
+            shift("1/4/2024", "0:00", "8:00", "Night Shift"),
+            shift("5/5/2024", "9am", "5pm", "day shift"),
+        ],
     )
 
 
@@ -45,7 +52,9 @@ def add_late_rows(input_dir: str) -> None:
         ("stream_pay_week_alerts", "pay_week_alerts"),
     ],
 )
-def test_a_stream_resumes_and_takes_late_rows(spark, input_dir, tmp_path, stopping_before, name, table):
+def test_a_stream_resumes_and_takes_late_rows(
+    spark, input_dir, tmp_path, stopping_before, name, table
+):
     def run():
         return getattr(jobs, name)(spark, input_dir, str(tmp_path / "out"), files_per_batch=1)
 
@@ -73,7 +82,9 @@ def test_intake_takes_each_row_once_and_keeps_the_raw_cells_of_rejects(spark, in
 
 
 def test_an_older_order_brings_the_alert_forward(spark, tmp_path):
-    folder = write_inputs(tmp_path / "in", otter=[order("4/3/2024 12:00", 0.1), order("7/3/2024 12:00", 0.7)])
+    folder = write_inputs(
+        tmp_path / "in", otter=[order("4/3/2024 12:00", 0.1), order("7/3/2024 12:00", 0.7)]
+    )
 
     def alerts():
         stored = jobs.stream_pay_week_alerts(spark, folder, str(tmp_path / "out"), budget=0.8)

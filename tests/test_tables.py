@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftbite.errors import MissingInputError
-from shiftbite.sources.files import Location
-from shiftbite.sources.scratch import shared_folder, staged
+from shiftbite.files import Location
+from shiftbite.scratch import shared_folder, staged
 from shiftbite.sources.tables import Warehouse
 from tests.comparison import values
 
@@ -22,7 +22,9 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     table.replace(spark.range(2))
     first_version = table.folders()
     with pytest.raises(Exception, match="lost executor"):
-        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost executor')) AS id"))
+        table.replace(
+            spark.range(9).selectExpr("if(id < 8, id, raise_error('lost executor')) AS id")
+        )
     assert values(table.read(), "id") == [0, 1]
 
     assert values(table.replace(spark.range(5, 6)), "id") == [5]
@@ -43,7 +45,9 @@ def test_a_load_is_applied_once_even_after_compaction(spark, tmp_path):
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = Warehouse(spark, tmp_path).table("words", F.col("id") % 2)
     schema = "id int, word string"
-    table.upsert(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], schema), ["id"], "1")
+    table.upsert(
+        spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], schema), ["id"], "1"
+    )
     before = set(table.folders())
     table.upsert(spark.createDataFrame([(1, "new"), (None, None)], schema), ["id"], "2")
     assert values(table.read(), "id", "word") == [(None, None), (1, "new"), (2, "b"), (3, "c")]
@@ -59,7 +63,10 @@ def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
 
 
 def test_scratch_lies_in_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in file for file in staged(spark.range(3)).inputFiles())
+    assert all(
+        shared_folder(spark).removeprefix("file:") in file
+        for file in staged(spark.range(3)).inputFiles()
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():

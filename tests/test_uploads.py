@@ -30,10 +30,25 @@ def test_each_file_gets_the_first_status_that_applies(spark, tmp_path):
         (upload("menu", "\r\n\n"), "unreadable", None, None),
         (upload("menu", "restaurant,item_name\na,b,"), "unreadable", None, None),
         (upload("roster", "notes\n\n"), "empty", None, 0),
-        (upload("roster", "shift_start.1,notes\n,"), "missing_column", "date,shift_end,shift_type", 1),
+        (
+            upload("roster", "shift_start.1,notes\n,"),
+            "missing_column",
+            "date,shift_end,shift_type",
+            1,
+        ),
         (upload("orders", "ordered_time,total_paid\n#N/A,5"), "missing_column", "ordered_time", 1),
-        (upload("orders", 'Order Time\r\n\r\n"x\r\n\r\ny"\r\n \r\n""'.encode("utf-8-sig")), "accepted", None, 3),
-        (upload("menu", 'restaurant,item_name\n12" pizza,c\rd\n"never closed,b'), "accepted", None, 2),
+        (
+            upload("orders", 'Order Time\r\n\r\n"x\r\n\r\ny"\r\n \r\n""'.encode("utf-8-sig")),
+            "accepted",
+            None,
+            3,
+        ),
+        (
+            upload("menu", 'restaurant,item_name\n12" pizza,c\rd\n"never closed,b'),
+            "accepted",
+            None,
+            2,
+        ),
     ]
     folder = write_inputs(tmp_path / "in", uploads=[case[0] for case in cases])
     verdicts = uploads.upload_validation(spark, folder, str(tmp_path / "out"))
@@ -63,17 +78,23 @@ def test_sample_files_split_as_the_standard_csv_module_splits_them(spark, data_d
     expected = []
     for file in pq.read_table(data_dir / "sf0.01" / "uploads.parquet").to_pylist():
         try:
-            text = file["file_bytes"].decode("latin-1" if file["file_kind"] == "menu" else "utf-8-sig")
+            text = file["file_bytes"].decode(
+                "latin-1" if file["file_kind"] == "menu" else "utf-8-sig"
+            )
             header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
         except ValueError:
             continue
         if all(len(record) <= len(header) for record in records):
             for place, name in enumerate(header_names(header)):
-                cells = [record[place].strip(WHITE_SPACE) for record in records if place < len(record)]
+                cells = [
+                    record[place].strip(WHITE_SPACE) for record in records if place < len(record)
+                ]
                 filled = sum(cell not in MISSING_MARKERS for cell in cells)
                 expected.append((file["upload_id"], place + 1, name, filled))
     columns = uploads.upload_columns(spark, str(data_dir / "sf0.01"))
-    assert values(columns, "upload_id", "column_no", "column_name", "filled_cells") == sorted(expected)
+    assert (
+        values(columns, "upload_id", "column_no", "column_name", "filled_cells") == sorted(expected)
+    )
 
 
 def test_order_files_are_read_by_their_own_headers(spark, tmp_path):
@@ -87,7 +108,9 @@ def test_order_files_are_read_by_their_own_headers(spark, tmp_path):
             "junk,raw\n",
             name="Peckish Otter.csv",
         ),
-        upload("orders", "platform,ordered_time,restaurant\n,x,raw\n OTHER ,x,", name="forkwing.csv"),
+        upload(
+            "orders", "platform,ordered_time,restaurant\n,x,raw\n OTHER ,x,", name="forkwing.csv"
+        ),
     ]
     loaded = uploads.ingest_order_files(spark, write_inputs(tmp_path, uploads=files))
     columns = ["upload_id", "record_no", "platform", "restaurant", "ordered_time", "total_paid"]
@@ -107,7 +130,9 @@ def test_a_legend_serves_only_where_the_column_is_absent(spark, tmp_path):
         "2-3-2024,,3pm,,,7am\n"
         ",7am,3pm,morning shift,,\n"
     )
-    shifts = uploads.ingest_roster_files(spark, write_inputs(tmp_path, uploads=[upload("roster", sheet)]))
+    shifts = uploads.ingest_roster_files(
+        spark, write_inputs(tmp_path, uploads=[upload("roster", sheet)])
+    )
     assert values(shifts, "shift_date", "shift_type", "shift_end_dt", "work_hours") == [
         (date(2024, 3, 1), "night shift", datetime(2024, 3, 2, 7), 8.0),
         (date(2024, 3, 2), "unknown", None, None),
@@ -122,4 +147,6 @@ def test_menus_are_latin_1_and_load_once(spark, tmp_path, encoding, read_as):
     add_file(folder, "uploads", [menu])
     items = uploads.ingest_menu_files(spark, folder, str(tmp_path / "out"))
     assert values(items, *items.columns) == [(id_, 1, read_as, None, None, 4.5) for id_ in (1, 3)]
-    assert values(Warehouse(spark, tmp_path / "out").read("quarantine_menu_files"), "upload_id") == [2]
+    assert (
+        values(Warehouse(spark, tmp_path / "out").read("quarantine_menu_files"), "upload_id") == [2]
+    )

@@ -26,7 +26,13 @@ from tests.inputs import order, shift, write_inputs
 
 @pytest.fixture(scope="module")
 def working_week(spark, tmp_path_factory):
-    times = ["1/3/2024 15:00", "1/3/2024 23:00", "1/3/2024 23:01", "3/3/2024 1:00", "4/3/2024 12:00"]
+    times = [
+        "1/3/2024 15:00",
+        "1/3/2024 23:00",
+        "1/3/2024 23:01",
+        "3/3/2024 1:00",
+        "4/3/2024 12:00",
+    ]
     folder = write_inputs(
         tmp_path_factory.mktemp("week"),
         forkwing=[order(time) for time in [*times, None]],
@@ -50,7 +56,9 @@ def test_shifts_may_cross_midnight_and_last_a_whole_day(working_week):
 
 def test_an_order_gets_the_shift_that_started_last_or_else_the_day_off(working_week):
     enriched = shift_matching.enrich_orders(*working_week)
-    assert values(enriched, "shift_type", "work_hours", "is_workday", "is_after_shift", by="source_seq") == [
+    assert values(
+        enriched, "shift_type", "work_hours", "is_workday", "is_after_shift", by="source_seq"
+    ) == [
         ("evenning shift", 8.0, 1, 0),
         ("evenning shift", 8.0, 1, 1),
         (None, None, 1, None),
@@ -67,14 +75,23 @@ def test_hours_after_midnight_match_only_on_request(working_week):
 def test_one_person_needs_no_subject_column(working_week):
     orders, shifts = (table.drop("subject_id") for table in working_week)
     finished = shift_matching.with_last_finished_shift(orders, shifts, by=())
-    assert values(finished, "mins_since_shift_end", by="source_seq") == [None, 0, 1, 26 * 60, 29 * 60]
+    assert values(finished, "mins_since_shift_end", by="source_seq") == [
+        None,
+        0,
+        1,
+        26 * 60,
+        29 * 60,
+    ]
     assert shift_matching.enrich_orders(orders, shifts, by=()).where("is_workday = 0").count() == 1
 
 
 def test_undated_orders_count_overall_but_not_in_habits(working_week):
     orders, _ = working_week
     assert values(kpis.overall_kpis(orders, by=()), "late_night_share") == [3 / 6]
-    assert values(behavior.habits(orders, by=()), "late_night_share", "avg_orders_per_week") == [(3 / 5, 2.5)]
+    assert (
+        values(behavior.habits(orders, by=()), "late_night_share", "avg_orders_per_week")
+        == [(3 / 5, 2.5)]
+    )
     assert values(kpis.monthly_kpis(orders), "month", "orders_cnt") == [(None, 1), ("2024-03", 5)]
 
 
@@ -98,7 +115,9 @@ def test_an_outlier_loses_its_delivery_time_but_keeps_its_minutes(spark, tmp_pat
 def test_ids_follow_first_appearance_and_break_ties(spark, tmp_path):
     folder = write_inputs(
         tmp_path,
-        forkwing=[order(None, restaurant_name=name, source_seq=seq) for name, seq in [("A", 9), ("Z", 5)]],
+        forkwing=[
+            order(None, restaurant_name=name, source_seq=seq) for name, seq in [("A", 9), ("Z", 5)]
+        ],
         otter=[order(None, restaurant_name=name) for name in ["None", "A", "Z"]],
     )
     orders = read_orders(spark, folder)
@@ -120,9 +139,12 @@ def test_fingerprints_depend_on_values_and_on_their_columns(spark, tmp_path):
 
 def test_kpis_accept_a_fact_table_with_only_text_times(spark):
     fact = spark.createDataFrame(
-        [("2024-03-02 23:00:00", "maybe"), ("2024-03-04 12:00:00", "1.0")], "ordered_time string, is_weekend string"
+        [("2024-03-02 23:00:00", "maybe"), ("2024-03-04 12:00:00", "1.0")],
+        "ordered_time string, is_weekend string",
     )
-    assert values(kpis.daily_kpis(fact, by=()), "order_date", "total_spend", "aov", "weekend_share") == [
+    assert values(
+        kpis.daily_kpis(fact, by=()), "order_date", "total_spend", "aov", "weekend_share"
+    ) == [
         (date(2024, 3, 2), 0.0, None, 1.0),
         (date(2024, 3, 4), 0.0, None, 1.0),
     ]
@@ -130,7 +152,8 @@ def test_kpis_accept_a_fact_table_with_only_text_times(spark):
 
 def test_templates_accept_the_other_name_of_the_time_column(spark):
     orders = spark.createDataFrame(
-        [("2024-03-01 23:00", " Evenning Shift", "kept")], "order_time string, shift_type string, note string"
+        [("2024-03-01 23:00", " Evenning Shift", "kept")],
+        "order_time string, shift_type string, note string",
     )
     timed = shift_matching.template_timing(orders)
     assert values(timed, "note", "shift_start_dt", "is_after_shift_fixed") == [
@@ -144,7 +167,9 @@ def test_cycles_take_the_date_from_the_time_if_they_must(spark):
 
 
 def test_keywords_match_inside_words_and_tags_are_optional(spark):
-    menu = spark.createDataFrame([("A", "Half Price Hotpot"), ("A", "chow mein")], "restaurant string, item_name string")
+    menu = spark.createDataFrame(
+        [("A", "Half Price Hotpot"), ("A", "chow mein")], "restaurant string, item_name string"
+    )
     features = menus.menu_features(menus.type_items(menu))
     assert values(features, "spicy", "rice", "noodles", by="item_name") == [(1, 1, 0), (0, 0, 0)]
     custom = menus.menu_features(menus.type_items(menu), {"noodles": ["Chow Mein"]})
@@ -155,8 +180,12 @@ def test_profiles_need_the_exact_name_but_not_tidy_headers(spark):
     enriched = spark.createDataFrame(
         [(1, 1, 1, 1), (1, 2, 2, 1)], ["source_no", "source_seq", " restaurant_id", "is_workday "]
     )
-    names = spark.createDataFrame([(1, "Blue Door"), (2, "blue door")], ["restaurant_id ", "restaurant"])
-    profile = spark.createDataFrame([("Blue Door", 0.5), (None, 1.0)], [" restaurant", "rice_ratio"])
+    names = spark.createDataFrame(
+        [(1, "Blue Door"), (2, "blue door")], ["restaurant_id ", "restaurant"]
+    )
+    profile = spark.createDataFrame(
+        [("Blue Door", 0.5), (None, 1.0)], [" restaurant", "rice_ratio"]
+    )
     profiled = food_context.profile_orders(enriched, names, profile)
     assert values(profiled, "restaurant", "rice_ratio") == [("Blue Door", 0.5), ("blue door", None)]
 
