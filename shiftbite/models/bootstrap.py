@@ -15,7 +15,9 @@ from shiftbite.scratch import checkpointed, staged
 
 _SIDE = ["effect", "inside"]
 _OBSERVED = 0
-_MOST_DRAWS = 12
+_MOST_DRAWS = 7
+# Summing several resamples side by side saves most of the hash table lookups.
+_RESAMPLES_PER_ROW = 16
 
 
 def median_gap_intervals(
@@ -82,24 +84,26 @@ def _lumped(amounts: DataFrame, margin: float) -> DataFrame:
 
 
 def _resampled_medians(counts: DataFrame, resamples: int, seed: int, tasks: int) -> DataFrame:
+    """The median of each side in each resample. Resample 0 draws everyone once."""
+    draws = [_draws(seed, place) for place in range(_RESAMPLES_PER_ROW)]
+    draws[0] = F.when(F.col("first") == _OBSERVED, 1).otherwise(draws[0])
     # Equal amounts in one task merge before the shuffle. The two lumps are spread by person.
     in_lump = F.when(F.abs("amount") == math.inf, F.col("subject_id"))
-    draws = _poisson(F.xxhash64(F.lit(seed), "subject_id", "resample"))
     drawn = (
         counts.repartition(tasks, F.col("amount"), in_lump)
-        .withColumn("resample", F.explode(F.sequence(F.lit(_OBSERVED), F.lit(resamples))))
-        .withColumn("draws", F.when(F.col("resample") == _OBSERVED, 1).otherwise(draws))
-        .where(F.col("draws") > 0)
+        .selectExpr("*", f"explode(sequence(0, {resamples:d}, {_RESAMPLES_PER_ROW})) AS first")
+        .groupBy(*_SIDE, "amount", "first")
+        .agg(F.array(*(F.sum(F.col("count") * times) for times in draws)).alias("all_times"))
+        .selectExpr(*_SIDE, "amount", "first", "posexplode(all_times) AS (place, times)")
+        .withColumn("resample", F.expr("first + place"))
+        .where(f"times > 0 AND resample <= {resamples:d}")
     )
-    times = F.col("count") * F.col("draws")
-    return summarize(drawn, [*_SIDE, "resample"], {"median": median()}, "amount", frequency=times)
+    return summarize(drawn, [*_SIDE, "resample"], {"median": median()}, "amount", frequency="times")
 
 
-def _poisson(random_bits: Column) -> Column:
-    """A Poisson variable with mean 1, from a uniform 64-bit integer."""
+def _draws(seed: int, place: int) -> Column:
+    """How often a person is drawn into resample ``first + place``: Poisson with mean 1."""
     chances = (math.exp(-1) / math.factorial(draws) for draws in range(_MOST_DRAWS))
-    limits = [int((chance - 0.5) * 2**64) for chance in itertools.accumulate(chances)]
-    result = F.when(random_bits < limits[0], 0)
-    for draws, limit in enumerate(limits[1:], start=1):
-        result = result.when(random_bits < limit, draws)
-    return result.otherwise(_MOST_DRAWS)
+    limits = (int((chance - 0.5) * 2**64) for chance in itertools.accumulate(chances))
+    uniform = f"xxhash64({seed:d}, subject_id, first + {place})"
+    return F.expr(" + ".join(f"int({uniform} >= {limit})" for limit in limits))

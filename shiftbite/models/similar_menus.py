@@ -110,7 +110,7 @@ def _block_search(how_many: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
             cosines += part @ part.T
         np.fill_diagonal(cosines, 0.0)
 
-        others = np.argsort(-cosines.round(12), axis=1, kind="stable")[:, :how_many]
+        others = np.argpartition(-cosines.round(12), min(how_many, size) - 1)[:, :how_many]
         own, others = np.repeat(np.arange(size), others.shape[1]), others.ravel()
         pairs = pd.DataFrame({"restaurant": names[own], "other_restaurant": names[others]})
         pairs = pairs.assign(similarity=cosines[own, others], exact=whole[own] & whole[others])

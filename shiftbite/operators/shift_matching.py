@@ -123,19 +123,13 @@ def recent_shift(horizon_minutes: int) -> Column:
 
     The order's ``day_plan`` must reach that far. Ties go to the latest start, then the type.
     """
-
-    def since(shift: Column) -> Column:
-        minutes = minutes_between(shift.shift_end_dt, "ordered_time").alias("minutes")
-        return F.struct(
-            minutes,
-            seconds_between(shift.shift_start_dt, "ordered_time"),
-            shift.shift_type.alias("shift_type"),
-        )
-
-    ended = F.filter(
-        F.transform("day_plan", since), lambda s: s.minutes.between(0, horizon_minutes)
-    )
-    return F.array_min(ended)
+    ended = f"""filter(day_plan, shift -> shift.shift_end_dt <= ordered_time
+        AND shift.shift_end_dt >= ordered_time - INTERVAL {horizon_minutes:d} MINUTES)"""
+    since = """struct(
+        bigint(ordered_time - shift.shift_end_dt) / 60 AS minutes,
+        ordered_time - shift.shift_start_dt AS since_start,
+        shift.shift_type AS shift_type)"""
+    return F.expr(f"array_min(transform({ended}, shift -> {since}))")
 
 
 def enrich_orders(

@@ -9,7 +9,6 @@ from shiftbite.operators import menus
 from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.plans.inputs import read_enriched, read_items, read_orders, read_profile, read_shifts
 from shiftbite.plans.work import enriched_fact
-from shiftbite.scratch import staged
 from shiftbite.sources import raw
 from shiftbite.sources.tables import Warehouse
 
@@ -55,7 +54,7 @@ def workday_food_prefs(spark: SparkSession, input_dir: str) -> DataFrame:
 def comfort_food_score(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score how much rice, fried food and soup each person orders in each work context."""
     orders, profile = read_orders(spark, input_dir), read_profile(spark, input_dir)
-    return food.comfort_scores(orders, staged(read_shifts(spark, input_dir)), profile)
+    return food.comfort_scores(orders, read_shifts(spark, input_dir), profile)
 
 
 def synonym_menu_labels(spark: SparkSession, input_dir: str) -> DataFrame:

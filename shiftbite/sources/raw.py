@@ -69,11 +69,7 @@ class RawTable:
             return staged(self._from_csv(spark, path))
         stored = self._checked(spark.read.parquet(path))
         rows = spark.read.schema(self._schema).parquet(path)
-        size, cores = estimated_bytes(rows), spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-        if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
-            rows = rows.repartition(tasks, "_metadata.file_size", "_metadata.row_index")
-        return self._with_defaults(rows, stored)
+        return self._with_defaults(_spread_if_small(rows, estimated_bytes(stored)), stored)
 
     def stream(
         self, spark: SparkSession, input_dir: str, files_per_batch: int | None = None
@@ -90,7 +86,8 @@ class RawTable:
             **(limit or {"maxBytesPerTrigger": _BYTES_PER_TRIGGER})
         )
         # A stream cannot start from one file, but a pattern matches a file as well as a folder.
-        return self._with_defaults(reader.parquet(f"{input_dir}/{{{self.name}}}.parquet"), stored)
+        rows = reader.parquet(f"{input_dir}/{{{self.name}}}.parquet")
+        return self._with_defaults(_spread_if_small(rows, estimated_bytes(stored)), stored)
 
     def fingerprint(self, spark: SparkSession, input_dir: str) -> str:
         """Text that changes when a file is added, removed or rewritten. No content is read."""
@@ -135,6 +132,16 @@ class RawTable:
         return complete.select(*self.typed_columns, *self.cells)
 
 
+def _spread_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal out a table that has too few splits to keep the cores busy while it is parsed."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // _WORTH_A_TASK_BYTES)
+    splits = stored_bytes // _SMALLEST_SPLIT_BYTES + 1
+    if tasks <= 2 * splits:
+        return rows
+    return rows.repartition(tasks, "_metadata.file_size", "_metadata.row_index")
+
+
 def order_export(name: str, platform: str, lacking: Sequence[str] = ()) -> RawTable:
     """A platform's order export. Its rows are of that platform unless a column says otherwise."""
     return RawTable(
