@@ -17,6 +17,7 @@ DINNER_HOURS = (18, 21)
 LATE_NIGHT_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
 
 SATURDAY = 5
+PERIODS = ("year", "quarter", "month", "week")
 
 
 def month_label(day: Column | str) -> Column:
@@ -29,9 +30,11 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(as_column(day).cast("date"), "week")
 
 
-def quarter_start(day: Column | str) -> Column:
-    """The first day of the calendar quarter of a date or time."""
-    return F.trunc(as_column(day).cast("date"), "quarter")
+def checked_period(period: str) -> str:
+    """The name of a calendar period. Spark would truncate to null for any other."""
+    if period not in PERIODS:
+        raise ValueError(f"The period must be one of {PERIODS}, not {period!r}")
+    return period
 
 
 def is_weekend(day: Column | str) -> Column:

@@ -8,9 +8,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shiftbite.functions.calendar import month_label, quarter_start
+from shiftbite.functions.calendar import month_label
 from shiftbite.functions.times import calendar_date, repaired_time
 from shiftbite.operators import cleaning, kpis, menus, revisions, roster, star
 from shiftbite.operators.schema import ORDER_KEY, PERSON
@@ -34,13 +33,12 @@ def incremental_star_load(
     order, members = [*ORDER_KEY, *PERSON], ["platform", "restaurant", "order_date"]
     ids = ["platform_id", "restaurant_id", "date_id"]
     columns = [*order, "load_start", *members, *ids, "total_paid"]
-    fact = warehouse.table("fact_orders", partition=F.col("load_start"))
+    fact = warehouse.table("fact_orders", partition="load_start")
 
     for load in loads_by_period(read_exports(spark, input_dir), "exported_at", period):
         if fact.has_load(load.name):
             continue
-        load_start = F.lit(load.start).cast("date").alias("load_start")
-        orders = star.as_orders(load.rows).select(*order, load_start, *members, "total_paid")
+        orders = star.as_orders(load.rows).select(*order, "load_start", *members, "total_paid")
         with briefly_staged(spark, orders) as rows:
             # Dimensions are stored first, so that no stored fact row ever lacks its member.
             dimensions = _extend_dimensions(warehouse, rows, load.name)
@@ -57,14 +55,14 @@ def incremental_monthly_kpis(
     Maintains ``kpi_monthly_current``, and ``kpi_monthly_orders`` from which medians are restated.
     """
     warehouse = Warehouse(spark, output_dir)
-    by_quarter = quarter_start("month")
+    partition = warehouse.period_of("month")
     load_measures = {
         "loads": distinct_values("load_start"),
         "last_load_start": largest("load_start"),
     }
     table = MaintainedTable(
-        history=warehouse.table("kpi_monthly_orders", by_quarter),
-        result=warehouse.table("kpi_monthly_current", by_quarter),
+        history=warehouse.table("kpi_monthly_orders", partition),
+        result=warehouse.table("kpi_monthly_current", partition),
         identity=ORDER_KEY,
         group=[*PERSON, "month"],
         compute=lambda orders: kpis.monthly_kpis(orders, extra_measures=load_measures),
@@ -75,7 +73,7 @@ def incremental_monthly_kpis(
             *ORDER_KEY,
             *PERSON,
             month_label("ordered_time").alias("month"),
-            F.lit(load.start).cast("date").alias("load_start"),
+            "load_start",
             "ordered_time",
             *kpis.FACT_MEASURES,
         )
@@ -93,10 +91,10 @@ def upsert_order_corrections(
     another and go to ``quarantine_undated_orders`` as they were exported.
     """
     warehouse = Warehouse(spark, output_dir)
-    by_quarter = quarter_start("ordered_time")
+    partition = warehouse.period_of("ordered_time")
     table = MaintainedTable(
-        history=warehouse.table("order_versions", by_quarter),
-        result=warehouse.table("orders_current", by_quarter),
+        history=warehouse.table("order_versions", partition),
+        result=warehouse.table("orders_current", partition),
         identity=ORDER_KEY,
         group=revisions.ORDER_IDENTITY,
         compute=revisions.current_versions,
@@ -123,11 +121,11 @@ def roster_amendment_merge(
     ``quarantine_roster_rows``.
     """
     warehouse = Warehouse(spark, output_dir)
-    by_quarter = quarter_start("shift_date")
+    partition = warehouse.period_of("shift_date")
     saved = [*PERSON, "saved_at"]
     table = MaintainedTable(
-        history=warehouse.table("roster_saves", by_quarter),
-        result=warehouse.table("roster_current", by_quarter),
+        history=warehouse.table("roster_saves", partition),
+        result=warehouse.table("roster_current", partition),
         identity=[*saved, *roster.SHIFT_COLUMNS],
         group=revisions.ROSTER_DAY,
         compute=revisions.latest_saves,
@@ -151,10 +149,9 @@ def menu_price_history(
     """Merge repeated menu listings into each dish's price periods.
 
     Maintains ``menu_price_history`` and ``menu_listings``, split into ``buckets`` by restaurant.
-    Keep that number the same for one ``output_dir``.
     """
     warehouse = Warehouse(spark, output_dir)
-    by_restaurant = F.pmod(F.xxhash64("restaurant"), F.lit(buckets))
+    by_restaurant = f"pmod(xxhash64(restaurant), {buckets:d})"
     listing = [*menus.DISH, "listed_at", "item_price"]
     table = MaintainedTable(
         history=warehouse.table("menu_listings", by_restaurant),
@@ -188,8 +185,7 @@ def _merge(
 
 
 def _quarantine(warehouse: Warehouse, name: str, rows: DataFrame, load: Load) -> None:
-    table = warehouse.table(name, partition=F.lit(str(load.start)))
-    table.restate([str(load.start)], rows, load.name)
+    warehouse.table(name, partition="load_start").restate([str(load.start)], rows, load.name)
 
 
 def _extend_dimensions(warehouse: Warehouse, orders: DataFrame, load: str) -> dict[str, DataFrame]:

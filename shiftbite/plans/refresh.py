@@ -143,15 +143,23 @@ PUBLISHED = {
 }
 
 
-def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, only: str | None = None
+) -> DataFrame:
     """Rebuild every clean and derived table, report and CSV export that is not up to date.
 
-    Returns the rows of each published table, and the spend of those that hold orders.
+    Returns the rows of each published table, and the spend of those that hold orders. ``only``
+    names single tables, joined by commas, to rebuild from the stored tables that they read.
     """
     warehouse = Warehouse(spark, output_dir)
-    refresh_tables(warehouse, input_dir)
-    concurrently(spark, partial(_export_csv, warehouse), PUBLISHED.values())
-    return union_all(_measured(stage, warehouse.read(name)) for stage, name in PUBLISHED.items())
+    if only:
+        measured = {name: name for name in only.split(",")}
+        refresh_tables(warehouse, input_dir, only=measured)
+    else:
+        measured = PUBLISHED
+        refresh_tables(warehouse, input_dir)
+        concurrently(spark, partial(_export_csv, warehouse), PUBLISHED.values())
+    return union_all(_measured(stage, warehouse.read(name)) for stage, name in measured.items())
 
 
 def refresh_tables(

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbite.operators.joins import lookup
+from shiftbite.operators.schema import union_all
 from shiftbite.parallel import together
 from shiftbite.scratch import staged
 from shiftbite.sources import raw, uploads
@@ -67,13 +69,13 @@ def _ingest(
     spark = warehouse.spark
     loaded = warehouse.table(f"uploaded_{kind}")
     quarantine = warehouse.table(f"quarantine_{kind}_files")
-    unseen = raw.UPLOADS.read(spark, input_dir).where(F.col("file_kind") == kind)
-    for table in (loaded, quarantine):
-        if table.exists():
-            unseen = unseen.join(
-                table.read().select("upload_id").distinct(), "upload_id", "left_anti"
-            )
-    files = _inspected(unseen)
+    dropped = raw.UPLOADS.read(spark, input_dir).where(F.col("file_kind") == kind)
+    seen = [table.read().select("upload_id") for table in (loaded, quarantine) if table.exists()]
+    if seen:
+        # The ids are settled first, so that the bytes of old files need not be shuffled.
+        new_ids = staged(dropped.select("upload_id").subtract(union_all(seen).distinct()))
+        dropped = lookup(dropped, new_ids, ["upload_id"], spread_by=["upload_id"], how="inner")
+    files = _inspected(dropped)
     together(
         spark,
         lambda: loaded.append(to_records(files)),

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Room for a sketch per day, where the default would make each task sort its whole input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Loads and iterations repeat the same stages, so their generated classes are worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

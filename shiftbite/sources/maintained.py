@@ -9,15 +9,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbite.functions.calendar import checked_period
 from shiftbite.operators.joins import with_keys, without_keys
 from shiftbite.sources.tables import Table
 
-_PERIODS = ("year", "quarter", "month", "week")
-
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that arrived in one period. The name changes if the period gains more rows."""
+    """The rows that arrived in one period, each with its ``load_start``.
+
+    The name changes if the period gains more rows, so that it is then loaded again.
+    """
 
     name: str
     start: date | None
@@ -29,19 +31,21 @@ def loads_by_period(rows: DataFrame, arrival: str, period: str) -> Iterator[Load
 
     Without any rows there is one empty load, so that a job still creates its tables.
     """
-    if period not in _PERIODS:
-        raise ValueError(f"The period must be one of {_PERIODS}, not {period!r}")
     arrived = F.col(arrival)
-    periods = rows.groupBy(F.trunc(arrived.cast("date"), period).alias("start")).agg(
+    periods = rows.groupBy(F.trunc(arrived.cast("date"), checked_period(period))).agg(
         F.count("*"), F.min(arrived).cast("string"), F.max(arrived).cast("string")
     )
     oldest_first = sorted(periods.collect())
     if not oldest_first:
-        yield Load("no rows", None, rows)
+        yield _load("no rows", None, rows)
     for start, size, first, last in oldest_first:
         # A plain range reaches the scan, which then skips the other periods' files.
         during = arrived.between(*(F.lit(time).cast("timestamp_ntz") for time in (first, last)))
-        yield Load(f"{period} {start}, {size} rows", start, rows.where(during))
+        yield _load(f"{period} {start}, {size} rows", start, rows.where(during))
+
+
+def _load(name: str, start: date | None, rows: DataFrame) -> Load:
+    return Load(name, start, rows.withColumn("load_start", F.lit(start).cast("date")))
 
 
 @dataclass(frozen=True)

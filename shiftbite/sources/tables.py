@@ -19,10 +19,14 @@ from pyspark.sql.types import StructType
 
 from shiftbite.errors import MissingInputError
 from shiftbite.files import Location
+from shiftbite.functions.calendar import checked_period
 from shiftbite.operators.joins import without_keys
 from shiftbite.parallel import concurrently
 from shiftbite.scratch import new_folder
 
+# The span of one partition in the tables that incremental and streaming jobs keep.
+PARTITION_PERIOD_SETTING = "spark.shiftbite.partition.period"
+
 _PART = "part"
 _UNPARTITIONED = "all"
 
@@ -33,6 +37,7 @@ class Commit:
 
     version: int = 0
     schema: dict | None = None
+    partition: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: list[str] = field(default_factory=list)
 
@@ -40,17 +45,15 @@ class Commit:
 class Table:
     """A stored table with one writer at a time.
 
-    ``partition`` is an expression over the table's columns with a few short values, such as a
+    ``partition`` is a SQL expression over the table's columns with a few short values, such as a
     month. Incremental writes then read and rewrite only the partitions that they touch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
         self.spark = spark
         self.path = path
         self._commits = Location(spark, f"{path}/_commits")
-        self._partition = (
-            None if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
-        )
+        self._partition = partition
 
     def current(self) -> Commit:
         """The latest commit, with version 0 if the table has never been written."""
@@ -87,7 +90,7 @@ class Table:
         """The partitions that ``rows`` belong to."""
         if self._partition is None:
             return [_UNPARTITIONED]
-        return [row[0] for row in rows.select(self._partition).distinct().collect()]
+        return [row[0] for row in rows.select(_label(self._partition)).distinct().collect()]
 
     def read(
         self, partitions: Collection[str] | None = None, or_empty: StructType | None = None
@@ -122,6 +125,10 @@ class Table:
         before = self.current()
         if load in before.loads:
             return
+        if before.version and before.partition != self._partition:
+            raise ValueError(
+                f"{self.path} is partitioned by {before.partition}, not {self._partition}"
+            )
         folders = {part: names for part, names in before.folders.items() if part not in partitions}
         for part, names in self._write(rows, before).items():
             folders[part] = folders.get(part, []) + names
@@ -139,8 +146,7 @@ class Table:
     def compact(self) -> None:
         """Rewrite a table that many small loads have left in many folders."""
         before, rows = self.current(), self.read()
-        if self._partition is None and set(before.folders) - {_UNPARTITIONED}:
-            raise ValueError(f"{self.path} is partitioned: open it with its partition expression")
+        self._partition = before.partition
         self._commit(before, rows, self._write(rows, before), before.loads)
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
@@ -156,7 +162,8 @@ class Table:
             self._save(rows, path, [])
             return {_UNPARTITIONED: [name]}
         # Rebalancing gives each partition few files, and still splits one that is very large.
-        self._save(rows.withColumn(_PART, self._partition).hint("rebalance", _PART), path, [_PART])
+        labelled = rows.withColumn(_PART, _label(self._partition))
+        self._save(labelled.hint("rebalance", _PART), path, [_PART])
         return {
             child.removeprefix(f"{_PART}="): [f"{name}/{child}"]
             for child in Location(self.spark, path).children()
@@ -166,7 +173,9 @@ class Table:
     def _commit(
         self, before: Commit, rows: DataFrame, folders: dict[str, list[str]], loads: list[str]
     ) -> None:
-        commit = Commit(before.version + 1, rows.schema.jsonValue(), folders, loads)
+        commit = Commit(
+            before.version + 1, rows.schema.jsonValue(), self._partition, folders, loads
+        )
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
 
     def _commit_file(self, version: int) -> Location:
@@ -214,7 +223,12 @@ class Warehouse:
         """A sub-folder for tables that belong together."""
         return Warehouse(self.spark, f"{self.root}/{name}")
 
-    def table(self, name: str, partition: Column | None = None) -> Table:
+    def period_of(self, time: str) -> str:
+        """The expression that partitions a table by a date or time, per quarter by default."""
+        period = checked_period(self.spark.conf.get(PARTITION_PERIOD_SETTING, "quarter"))
+        return f"trunc(date({time}), '{period}')"
+
+    def table(self, name: str, partition: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", partition)
 
     def csv(self, name: str) -> CsvTable:
@@ -237,3 +251,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it disappear."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(1).limit(0).select(columns)
+
+
+def _label(partition: str) -> Column:
+    return F.expr(f"coalesce(string({partition}), 'none')")

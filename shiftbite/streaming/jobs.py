@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbite.functions.calendar import is_late_night, pay_week_start, quarter_start
+from shiftbite.functions.calendar import is_late_night, pay_week_start
 from shiftbite.operators import revisions, roster, shift_matching
 from shiftbite.operators.cleaning import CELL_READERS, dated
 from shiftbite.operators.schema import ORDER_KEY, PERSON, union_all
@@ -84,7 +84,7 @@ def stream_daily_kpis(
     Upserts the changed days into ``kpi_platform_daily``. The state is one row per platform and day.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("kpi_platform_daily", F.year("order_date"))
+    table = warehouse.table("kpi_platform_daily", "year(order_date)")
     day = ["platform", "order_date"]
     is_late = F.datediff(F.col("exported_at").cast("date"), "order_date") > LATE_AFTER_DAYS
     days = (
@@ -117,7 +117,7 @@ def stream_dedup_orders(
     Appends to ``orders_distinct``, which is also the memory of what has been seen.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("orders_distinct", quarter_start("ordered_time"))
+    table = warehouse.table("orders_distinct", warehouse.period_of("ordered_time"))
     orders = dated(as_orders(stream_exports(spark, input_dir, files_per_batch))).select(
         "source_no", *PERSON, "order_number", "restaurant", "ordered_time", "total_paid"
     )
@@ -140,10 +140,10 @@ def stream_shift_context(
     with the load that brought each row.
     """
     warehouse = Warehouse(spark, output_dir)
-    by_quarter = quarter_start("order_date")
+    partition = warehouse.period_of("order_date")
     pairs = warehouse.table("order_shift_pairs")
-    seen_orders = warehouse.table("paired_orders", by_quarter)
-    seen_shifts = warehouse.table("paired_shifts", by_quarter)
+    seen_orders = warehouse.table("paired_orders", partition)
+    seen_shifts = warehouse.table("paired_shifts", partition)
 
     orders = dated(as_orders(stream_exports(spark, input_dir, files_per_batch))).select(
         *ORDER_KEY, *PERSON, "ordered_time", "total_paid", "order_date"
@@ -154,17 +154,17 @@ def stream_shift_context(
     )
 
     def append_pairs(batch: DataFrame, load: str) -> None:
-        quarters = seen_orders.partitions_of(batch)
+        periods = seen_orders.partitions_of(batch)
         new_orders = batch.dropna(subset="source_no").select(orders.columns)
         new_shifts = batch.dropna(subset="shift_type").select(shifts.columns).distinct()
         together(
             spark,
             lambda: seen_orders.append(new_orders.withColumn("load", F.lit(load)), load),
             lambda: seen_shifts.append_unseen(
-                new_shifts.withColumn("load", F.lit(load)), shifts.columns, quarters, load
+                new_shifts.withColumn("load", F.lit(load)), shifts.columns, periods, load
             ),
         )
-        all_orders, all_shifts = seen_orders.read(quarters), seen_shifts.read(quarters)
+        all_orders, all_shifts = seen_orders.read(periods), seen_shifts.read(periods)
         is_new = F.col("load") == load
         # Every pair has a last arriving side, and is made in the batch that brought that side.
         sides = [
@@ -192,17 +192,15 @@ def stream_meal_sessions(
     Maintains ``meals``. A late order may join two stored meals, which are then replaced by one.
     """
     warehouse = Warehouse(spark, output_dir)
-    gap = F.lit(gap_minutes).cast("interval minute")
-    opens, closes = quarter_start(F.col("meal_start") - gap), quarter_start(F.col("meal_end") + gap)
-    # Meals within reach of two quarters are stored apart, so a batch never needs a third quarter.
-    table = warehouse.table(
-        "meals", F.when(opens == closes, opens.cast("string")).otherwise(_NEAR_BOUNDARY)
-    )
+    opens = warehouse.period_of(f"meal_start - INTERVAL {gap_minutes:d} MINUTES")
+    closes = warehouse.period_of(f"meal_end + INTERVAL {gap_minutes:d} MINUTES")
+    # Meals within reach of two periods are stored apart, so a batch needs no period but its own.
+    table = warehouse.table("meals", f"if({opens} = {closes}, string({opens}), '{_NEAR_BOUNDARY}')")
     orders = dated(as_orders(stream_exports(spark, input_dir, files_per_batch)))
 
     def merge(batch: DataFrame, load: str) -> None:
-        quarters = batch.agg(F.collect_set(quarter_start("ordered_time").cast("string"))).first()[0]
-        partitions = [*quarters, _NEAR_BOUNDARY]
+        periods = batch.selectExpr(warehouse.period_of("ordered_time")).distinct().collect()
+        partitions = [*(str(row[0]) for row in periods), _NEAR_BOUNDARY]
         fragments = revisions.meal_fragments(batch, gap_minutes)
         stored = table.read(partitions, or_empty=fragments.schema)
         table.restate(partitions, revisions.merge_meals(stored.union(fragments), gap_minutes), load)
@@ -222,10 +220,10 @@ def stream_pay_week_alerts(
     Maintains ``pay_week_alerts``, and ``pay_week_payments`` from which touched weeks are restated.
     """
     warehouse = Warehouse(spark, output_dir)
-    by_quarter = quarter_start("pay_week_start")
+    partition = warehouse.period_of("pay_week_start")
     alerts = MaintainedTable(
-        history=warehouse.table("pay_week_payments", by_quarter),
-        result=warehouse.table("pay_week_alerts", by_quarter),
+        history=warehouse.table("pay_week_payments", partition),
+        result=warehouse.table("pay_week_alerts", partition),
         identity=ORDER_KEY,
         group=revisions.PAY_WEEK,
         compute=lambda payments: revisions.budget_alerts(payments, budget),

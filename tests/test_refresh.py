@@ -116,7 +116,7 @@ def test_bad_input_stops_a_refresh_before_anything_is_written(session, input_dir
 
 def test_a_single_table_needs_the_stored_tables_that_it_reads(spark, tmp_path):
     with pytest.raises(MissingInputError, match="fact_orders"):
-        refresh.refresh_tables(Warehouse(spark, tmp_path), "unused", only=["kpi_orders_daily"])
+        refresh.full_refresh(spark, "unused", str(tmp_path), only="kpi_orders_daily")
 
 
 def test_a_folder_of_csv_files_must_share_one_header(spark, tmp_path):

@@ -6,7 +6,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from shiftbite.errors import MissingInputError
 from shiftbite.files import Location
@@ -43,7 +42,7 @@ def test_a_load_is_applied_once_even_after_compaction(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = Warehouse(spark, tmp_path).table("words", F.col("id") % 2)
+    table = Warehouse(spark, tmp_path).table("words", "id % 2")
     schema = "id int, word string"
     table.upsert(
         spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], schema), ["id"], "1"
@@ -53,6 +52,9 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert values(table.read(), "id", "word") == [(None, None), (1, "new"), (2, "b"), (3, "c")]
     assert [Path(folder).name for folder in before & set(table.folders())] == ["part=0"]
 
+    with pytest.raises(ValueError, match="partitioned by id % 2"):
+        Warehouse(spark, tmp_path).table("words", "id % 3").append(table.read())
+
 
 def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
     commit = Location(spark, str(tmp_path)) / "commit.json"
