@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from shiftbite.catalog import jobs
-from shiftbite.errors import MissingColumnError, MissingInputError
+from shiftbite.errors import MissingInputError
 from shiftbite.session import build_session
 from shiftbite.sources.tables import Warehouse
 
+logger = logging.getLogger("shiftbite")
+
 _OPTION_TYPES = {"str": str, "int": int, "float": float, "date": date.fromisoformat}
 
 
@@ -44,20 +46,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(argv))
     name, output_dir, show = (options.pop(key) for key in ("job", "output_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("shiftbite").setLevel(logging.INFO)
+    logger.setLevel(logging.INFO)
 
     spark, job = build_session(), jobs()[name]
     try:
         if "output_dir" in inspect.signature(job).parameters:
-            result = job(spark, output_dir=output_dir, **options)
+            root = Warehouse(spark, output_dir).root
+            logger.info("Storing tables under %s", root)
+            result = job(spark, output_dir=root, **options)
         elif output_dir:
             result = Warehouse(spark, output_dir).replace(name, job(spark, **options))
         else:
             result = job(spark, **options)
-    except (MissingInputError, MissingColumnError) as error:
+    except (MissingInputError, ValueError) as error:
         parser.exit(1, f"{name}: {error}\n")
     if show:
-        result.show(show)
+        result.show(show, truncate=False)
 
 
 if __name__ == "__main__":

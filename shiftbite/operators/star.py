@@ -9,10 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.functions.calendar import is_weekend
-from shiftbite.functions.names import PLATFORM_NAMES, platform_name, restaurant_name
-from shiftbite.operators.cleaning import type_orders
+from shiftbite.functions.names import (
+    PLATFORM_NAMES,
+    RESTAURANT_COLUMNS,
+    platform_name,
+    restaurant_name,
+)
+from shiftbite.operators.cleaning import TIME_COLUMNS, type_orders, with_delivery_minutes
 from shiftbite.operators.joins import lookup
-from shiftbite.operators.schema import ORDER_KEY, PERSON, require_columns
+from shiftbite.operators.schema import (
+    ORDER_KEY,
+    PERSON,
+    require_columns,
+    with_absent_as_null,
+    with_standard_names,
+    with_times,
+)
 from shiftbite.operators.sequences import with_row_number
 
 # Addresses and payment details are left out on purpose: the fact table is read widely.
@@ -41,22 +53,42 @@ FACT_COLUMNS = (
     "delivery_minutes_outlier",
     "is_weekend",
 )
+_OPTIONAL_COLUMNS = {
+    "platform": "string",
+    "restaurant_name": "string",
+    "delivered_time": "timestamp_ntz",
+    "delivery_fee": "double",
+    "service_fee": "double",
+    "total_paid": "double",
+}
 
 
 def with_fact_columns(
     orders: DataFrame, platforms: Mapping[str, str] = PLATFORM_NAMES
 ) -> DataFrame:
-    """Give clean orders the fact table's names and measures: all but the dimension ids."""
-    needed = ["platform", "restaurant_name", "ordered_time", "delivery_fee", "service_fee"]
-    require_columns(orders, [*ORDER_KEY, *needed, "total_paid"], "The clean orders table")
-    fees = F.coalesce("delivery_fee", F.lit(0.0)) + F.coalesce("service_fee", F.lit(0.0))
+    """Give clean orders the fact table's names and measures: all but the dimension ids.
+
+    Only the order key and time are required. An absent platform or restaurant is ``Unknown``, and
+    the fees are null if the total or both fee columns are absent.
+    """
+    require_columns(orders, [*ORDER_KEY, "ordered_time"], "The clean orders table")
+    given = set(orders.columns)
+    orders = with_standard_names(
+        with_times(orders, TIME_COLUMNS), {"restaurant_name": RESTAURANT_COLUMNS}
+    )
+    orders = with_absent_as_null(orders, _OPTIONAL_COLUMNS)
+    if "delivery_minutes" not in given:
+        orders = with_delivery_minutes(orders)
+
+    has_fees = "total_paid" in given and not given.isdisjoint(["delivery_fee", "service_fee"])
+    fees = "(coalesce(delivery_fee, 0) + coalesce(service_fee, 0))" if has_fees else "double(NULL)"
     return orders.withColumns(
         {
-            "order_id": F.concat_ws("-", *ORDER_KEY),
+            "order_id": F.col("order_id") if "order_id" in given else F.concat_ws("-", *ORDER_KEY),
             "platform": platform_name("platform", platforms),
             "restaurant": restaurant_name("restaurant_name"),
-            "total_fees": fees,
-            "fees_ratio": F.when(F.col("total_paid") > 0, fees / F.col("total_paid")),
+            "total_fees": F.expr(fees),
+            "fees_ratio": F.expr(f"CASE WHEN total_paid > 0 THEN {fees} / total_paid END"),
             "is_weekend": is_weekend("ordered_time"),
         }
     )

@@ -150,6 +150,16 @@ def test_kpis_accept_a_fact_table_with_only_text_times(spark):
     ]
 
 
+def test_facts_can_be_made_from_a_sparse_clean_table(spark):
+    clean = spark.createDataFrame(
+        [(1, 1, "02/03/2024 10:00", "02/03/2024 10:30", None, "ignored", 8.0)],
+        "source_no int, source_seq long, ordered_time string, delivered_time string,"
+        " restaurant_name_std string, restaurant_name string, total_paid double",
+    )
+    columns = ["platform", "restaurant", "delivery_minutes", "total_fees", "is_weekend"]
+    assert values(star.with_fact_columns(clean), *columns) == [("Unknown", "Unknown", 30, None, 1)]
+
+
 def test_templates_accept_the_other_name_of_the_time_column(spark):
     orders = spark.createDataFrame(
         [("2024-03-01 23:00", " Evenning Shift", "kept")],
