@@ -72,7 +72,10 @@ def cycle_summaries(
     )
     statistics = value_statistics("orders", "mean_amount", "median_amount", "sum_amount")
     cycle, measure = (F.lit(list(names))[F.col("part")] for names in zip(*parts))
-    return summarize(amounts, [*by, "part", "bucket"], statistics, "amount").select(
+    summaries = summarize(
+        amounts, [*by, "part", "bucket"], statistics, "amount", split_groups=not by
+    )
+    return summaries.select(
         *by, cycle.alias("cycle"), "bucket", measure.alias("measure"), *statistics
     )
 

@@ -22,14 +22,17 @@ def upload_validation(
 
     Writes the files that cannot be loaded, with the reason, to ``quarantine_uploads``.
     """
-    files = _inspected(raw.UPLOADS.read(spark, input_dir), "columns", "records")
-    Warehouse(spark, output_dir).replace("quarantine_uploads", uploads.rejected_files(files))
+    dropped = raw.UPLOADS.read(spark, input_dir)
+    files = staged(uploads.inspect_files(dropped, uploads.record_chunks(dropped)).drop("columns"))
+    rejected = uploads.rejected_files(dropped, files)
+    Warehouse(spark, output_dir).replace("quarantine_uploads", rejected)
     return files.select("upload_id", "file_kind", "status", "missing_names", "record_count")
 
 
 def upload_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Normalise every dropped file's headers, and show which columns are repeated or empty."""
-    return uploads.header_columns(uploads.inspect_files(raw.UPLOADS.read(spark, input_dir)))
+    dropped = raw.UPLOADS.read(spark, input_dir)
+    return uploads.header_columns(uploads.inspect_files(dropped, uploads.record_chunks(dropped)))
 
 
 def ingest_order_files(
@@ -63,7 +66,7 @@ def ingest_menu_files(
 
 
 def _ingest(
-    warehouse: Warehouse, input_dir: str, kind: str, to_records: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse, input_dir: str, kind: str, to_records: Callable[..., DataFrame]
 ) -> DataFrame:
     """Append the files that neither the table nor its quarantine has seen, and return the table."""
     spark = warehouse.spark
@@ -75,18 +78,11 @@ def _ingest(
         # The ids are settled first, so that the bytes of old files need not be shuffled.
         new_ids = staged(dropped.select("upload_id").subtract(union_all(seen).distinct()))
         dropped = lookup(dropped, new_ids, ["upload_id"], spread_by=["upload_id"], how="inner")
-    files = _inspected(dropped)
+    chunks = staged(uploads.record_chunks(dropped))
+    files = staged(uploads.inspect_files(dropped, chunks))
     together(
         spark,
-        lambda: loaded.append(to_records(files)),
-        lambda: quarantine.append(uploads.rejected_files(files)),
+        lambda: loaded.append(to_records(files, chunks)),
+        lambda: quarantine.append(uploads.rejected_files(dropped, files)),
     )
     return loaded.read()
-
-
-def _inspected(files: DataFrame, *unneeded: str) -> DataFrame:
-    """Parse the files once. Only a rejected file needs its bytes from here on."""
-    rejected_bytes = F.when(F.col("status") != uploads.ACCEPTED, F.col("file_bytes"))
-    return staged(
-        uploads.inspect_files(files).withColumn("file_bytes", rejected_bytes).drop(*unneeded)
-    )

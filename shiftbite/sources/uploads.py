@@ -1,7 +1,8 @@
 """Dropped CSV files, held one per row: checking them, and loading each by its own header.
 
-Files are the unit of parallelism. Each is decoded, split and judged inside its row, so nothing is
-shuffled and no file, however broken, can stop the job.
+One file may hold a large share of all records. So a task only decodes a file and finds its line
+ends; the lines are then dealt out in chunks, and split into cells all over the cluster. No file,
+however broken, can stop the job.
 """
 
 from __future__ import annotations
@@ -12,15 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.functions import csv_text
-from shiftbite.functions.cells import evaluated_once, number, text_value, text_values
+from shiftbite.functions.cells import number, text_value, text_values
 from shiftbite.functions.names import RESTAURANT_COLUMNS, platform_name, restaurant_name
 from shiftbite.functions.times import repaired_time
+from shiftbite.operators.joins import lookup
 from shiftbite.operators.roster import shift_intervals
 from shiftbite.operators.schema import ORDER_TIME_COLUMNS
+from shiftbite.operators.sizes import task_count
 
 ACCEPTED = "accepted"
 UNREADABLE = "unreadable"
 
+_LINES_PER_CHUNK = 256
+
 ORDER_AMOUNTS = ("food_cost", "delivery_fee", "service_fee", "discount", "total_paid")
 
 # The columns that each kind of file must have, with the headers that will do for each, best first.
@@ -36,45 +41,76 @@ REQUIRED_COLUMNS = {
 }
 
 
-def inspect_files(uploads: DataFrame) -> DataFrame:
-    """Each upload with its ``columns``, its data ``records`` as cell values, and its verdict."""
-    kind, data, lines = F.col("file_kind"), F.col("file_bytes"), F.col("lines")
+def record_chunks(uploads: DataFrame) -> DataFrame:
+    """The files that can be decoded, in numbered chunks.
+
+    Chunk 0 has a file's header as plain ``names``. The others have ``records`` of cell values.
+    """
+    kind, data = F.col("file_kind"), F.col("file_bytes")
     text = F.when(kind == "menu", F.decode(data, "ISO-8859-1")).when(
         kind.isin(*REQUIRED_COLUMNS), csv_text.utf8_text(data)
     )
-    split = uploads.withColumn("lines", csv_text.records(text)).withColumns(
-        {
-            "names": F.transform(csv_text.cells(F.get(lines, 0)), csv_text.plain_name),
-            "records": F.transform(F.slice(lines, 2, F.array_size(lines)), csv_text.cells),
-        }
+    size = _LINES_PER_CHUNK
+    chunks = f"""transform(
+        sequence(0, int(ceil((array_size(lines) - 1) / {size}))),
+        no -> if(no = 0, slice(lines, 1, 1), slice(lines, (no - 1) * {size} + 2, {size})))"""
+    is_header = F.col("chunk_no") == 0
+    header = F.transform(csv_text.cells(F.get("chunk", 0)), csv_text.plain_name)
+    return (
+        uploads.select("upload_id", csv_text.records(text).alias("lines"))
+        .selectExpr("upload_id", f"posexplode({chunks}) AS (chunk_no, chunk)")
+        .repartition(task_count(uploads), "upload_id", "chunk_no")
+        .select(
+            "upload_id",
+            "chunk_no",
+            F.when(is_header, header).alias("names"),
+            F.when(~is_header, F.transform("chunk", csv_text.cells)).alias("records"),
+        )
+        .withColumn("records", text_values("records"))
+    )
+
+
+def inspect_files(uploads: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Each upload, without its bytes, with its ``columns`` and its verdict."""
+    tallies = (
+        chunks.withColumn("width", F.array_max(F.transform("records", F.size)))
+        .withColumn("filled", F.transform(F.expr("sequence(0, width - 1)"), _filled_cells))
+        .groupBy("upload_id")
+        .agg(
+            F.first("names", ignorenulls=True).alias("names"),
+            F.coalesce(F.sum(F.array_size("records")), F.lit(0)).alias("record_count"),
+            F.max("width").alias("width"),
+            F.collect_list("filled").alias("filled"),
+        )
     )
     described = (
-        split.withColumn("names", csv_text.numbered_repeats("names"))
-        .withColumn("records", text_values("records"))
-        .withColumn("filled", F.transform("names", lambda _, place: _filled_cells(place)))
+        uploads.drop("file_bytes")
+        .join(tallies, "upload_id", "left")
+        .withColumn("names", csv_text.numbered_repeats("names"))
         .withColumn("columns", F.transform("names", _column))
         .withColumn("unmet", _unmet_columns())
     )
-    overlong = F.exists("records", lambda record: F.size(record) > F.size("names"))
     status = (
-        F.when(F.col("names").isNull() | overlong, UNREADABLE)
-        .when(F.size("records") == 0, "empty")
+        F.when(F.col("names").isNull() | (F.col("width") > F.size("names")), UNREADABLE)
+        .when(F.col("record_count") == 0, "empty")
         .when(F.col("unmet") != "", "missing_column")
         .otherwise(ACCEPTED)
     )
-    return described.withColumn("status", evaluated_once(status)).select(
-        *uploads.columns,
+    return described.withColumn("status", status).select(
+        *uploads.drop("file_bytes").columns,
         "columns",
-        "records",
         "status",
         F.when(F.col("status") == "missing_column", F.col("unmet")).alias("missing_names"),
-        F.when(F.col("status") != UNREADABLE, F.size("records").cast("long")).alias("record_count"),
+        F.when(F.col("status") != UNREADABLE, F.col("record_count")).alias("record_count"),
     )
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The inspected files that cannot be loaded, as they were sent and with the reason."""
-    return files.where(F.col("status") != ACCEPTED).drop("columns", "records")
+def rejected_files(uploads: DataFrame, files: DataFrame) -> DataFrame:
+    """The uploads that cannot be loaded, as they were sent and with the reason."""
+    reasons = files.where(F.col("status") != ACCEPTED).select(
+        "upload_id", "status", "missing_names"
+    )
+    return lookup(uploads, reasons, ["upload_id"], spread_by=["upload_id"], how="inner")
 
 
 def header_columns(files: DataFrame) -> DataFrame:
@@ -83,7 +119,7 @@ def header_columns(files: DataFrame) -> DataFrame:
     return files.select("upload_id", F.inline(readable))
 
 
-def order_records(files: DataFrame) -> DataFrame:
+def order_records(files: DataFrame, chunks: DataFrame) -> DataFrame:
     """The typed records of the accepted order files. The file's name may stand for the platform."""
     per_file = {
         "has_platform": _position(["platform"]).isNotNull(),
@@ -92,6 +128,7 @@ def order_records(files: DataFrame) -> DataFrame:
     plain = ("platform", "delivered_time", "deliver_address", *ORDER_AMOUNTS)
     rows = _accepted_records(
         files.withColumns(per_file),
+        chunks,
         "orders",
         {"restaurant": RESTAURANT_COLUMNS, **{name: (name,) for name in plain}},
         keep=["subject_id", *per_file],
@@ -110,15 +147,15 @@ def order_records(files: DataFrame) -> DataFrame:
     )
 
 
-def roster_records(files: DataFrame) -> DataFrame:
+def roster_records(files: DataFrame, chunks: DataFrame) -> DataFrame:
     """The distinct shifts of each accepted roster file."""
-    lines = _accepted_records(files, "roster", {"hours": ("hours",)}, keep=["subject_id"])
+    lines = _accepted_records(files, chunks, "roster", {"hours": ("hours",)}, keep=["subject_id"])
     return shift_intervals(lines, by=["upload_id", "subject_id"])
 
 
-def menu_records(files: DataFrame) -> DataFrame:
+def menu_records(files: DataFrame, chunks: DataFrame) -> DataFrame:
     """The typed records of the accepted menu files."""
-    items = _accepted_records(files, "menu", {"tags": ("tags",), "price": ("price",)})
+    items = _accepted_records(files, chunks, "menu", {"tags": ("tags",), "price": ("price",)})
     return items.withColumn("item_price", number("price")).drop("price")
 
 
@@ -127,7 +164,11 @@ def _filled_cells(place: Column) -> Column:
 
 
 def _column(name: Column, place: Column) -> Column:
-    filled = F.get("filled", place).cast("long")
+    filled = F.aggregate(
+        "filled",
+        F.lit(0).cast("long"),
+        lambda so_far, chunk: so_far + F.coalesce(F.get(chunk, place), F.lit(0)),
+    )
     kept = (
         ~name.startswith(csv_text.BLANK_HEADER)
         & (F.array_position("names", name) == place + 1)
@@ -163,17 +204,22 @@ def _unmet_columns() -> Column:
 
 
 def _accepted_records(
-    files: DataFrame, kind: str, optional: Mapping[str, Sequence[str]], keep: Sequence[str] = ()
+    files: DataFrame,
+    chunks: DataFrame,
+    kind: str,
+    optional: Mapping[str, Sequence[str]],
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per record of the accepted files of a kind, with its required and optional cells."""
     wanted = {**REQUIRED_COLUMNS[kind], **optional}
     accepted = files.where((F.col("file_kind") == kind) & (F.col("status") == ACCEPTED))
-    located = accepted.select(
-        "upload_id", *keep, "records", *(_position(wanted[name]).alias(name) for name in wanted)
+    positions = accepted.select(
+        "upload_id", *keep, *(_position(headers).alias(name) for name, headers in wanted.items())
     )
-    return located.select("*", F.posexplode_outer("records").alias("place", "record")).select(
+    located = lookup(chunks, positions, ["upload_id"], spread_by=["chunk_no"], how="inner")
+    return located.select("*", F.posexplode("records").alias("place", "record")).select(
         "upload_id",
-        (F.col("place") + 1).cast("long").alias("record_no"),
+        F.expr(f"(chunk_no - 1L) * {_LINES_PER_CHUNK} + place + 1").alias("record_no"),
         *keep,
         *(F.try_element_at("record", F.col(name)).alias(name) for name in wanted),
     )

@@ -122,6 +122,15 @@ def test_order_files_are_read_by_their_own_headers(spark, tmp_path):
     ]
 
 
+def test_a_long_file_is_judged_and_numbered_as_a_whole(spark_at_scale, tmp_path):
+    lines = ["ordered_time,total_paid", *(f",{number}" for number in range(1, 1025))]
+    files = [upload("orders", "\n".join([*lines, last])) for last in ("x,1025", "x,1025,extra", "")]
+    loaded = uploads.ingest_order_files(spark_at_scale, write_inputs(tmp_path, uploads=files))
+    assert values(loaded, "upload_id", "record_no", "total_paid") == [
+        (1, number, number) for number in range(1, 1026)
+    ]
+
+
 def test_a_legend_serves_only_where_the_column_is_absent(spark, tmp_path):
     sheet = (
         "Date,Shift Start,shift_end.1,shift_type,,shift_start\n"
