@@ -18,14 +18,7 @@ from shiftbite.functions.calendar import (
 )
 from shiftbite.operators.cleaning import dated_with_total
 from shiftbite.operators.joins import lookup
-from shiftbite.operators.schema import (
-    ORDER_KEY,
-    PERSON,
-    first_present,
-    variants,
-    with_numbers,
-    with_times,
-)
+from shiftbite.operators.schema import PERSON, first_present, variants, with_numbers, with_times
 from shiftbite.operators.summaries import summarize, value_statistics
 
 MEASURES = ("total_paid", "food_cost")
@@ -169,7 +162,7 @@ def personal_cycles(orders: DataFrame, settings: DataFrame) -> DataFrame:
         "pay": {"day_offset": days_since_payday("order_date", payday)},
         "rent": {"day_offset": days_until_rent("order_date", due_day)},
     }
-    placed = lookup(dated_with_total(orders), settings, PERSON, ORDER_KEY).select(
+    placed = lookup(dated_with_total(orders), settings, PERSON).select(
         "total_paid", variants("cycle", offsets)
     )
     measures = value_statistics("orders", "mean_paid", "median_paid", "sum_paid")

@@ -158,5 +158,5 @@ def nearby_pairs(
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """``rows`` with each node in ``column`` replaced by its component, if it has one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = lookup(rows, renamed, [column], spread_by=rows.columns)
+    joined = lookup(rows, renamed, [column])
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)

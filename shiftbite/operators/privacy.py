@@ -43,7 +43,7 @@ def pseudonymize(orders: DataFrame, secret: str) -> DataFrame:
     addresses = first_appearances(orders.dropna(subset="deliver_address"), address_key)
     numbered = with_row_number(addresses, ["subject_id"], ORDER_KEY, "address_no").drop(*ORDER_KEY)
     without_digits = trimmed(F.translate(F.lower("payment_type"), "0123456789", ""))
-    return lookup(orders, staged(numbered), address_key, ORDER_KEY).select(
+    return lookup(orders, staged(numbered), address_key).select(
         *ORDER_KEY,
         keyed_digest(orders.sparkSession, F.col("subject_id"), secret).alias("person_key"),
         "platform",

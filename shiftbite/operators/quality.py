@@ -110,7 +110,7 @@ def duplicates(fingerprinted: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min("source_seq").alias("first_seq"))
         .where(F.col("copies") > 1)
     )
-    copies = checkpointed(lookup(fingerprinted, groups, ["fingerprint"], ORDER_KEY, "inner"))
+    copies = checkpointed(lookup(fingerprinted, groups, ["fingerprint"], how="inner"))
     return with_row_number(copies, ["fingerprint"], ["source_seq"], "occurrence").select(
         *ORDER_KEY, *PERSON, "copies", "occurrence", "first_seq", "fingerprint"
     )

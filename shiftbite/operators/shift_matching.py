@@ -76,16 +76,20 @@ def day_plans(
         last_day = F.expr(f"date(shift_end_dt + INTERVAL {reach_minutes:d} MINUTES)")
         day = F.explode(F.sequence(day, F.coalesce(last_day, day)))
     latest_first = seconds_between("shift_start_dt", F.col("order_date").cast("timestamp_ntz"))
-    timing = F.struct(~is_work(), latest_first, "shift_end_dt").alias("timing")
-    entry = F.struct(
-        timing, "shift_type", F.isnull("work_hours"), "work_hours", "shift_date", *BOUNDS
+    timing = [(~is_work()).alias("is_off"), latest_first, "shift_end_dt"]
+    tie_breaks = ["shift_type", F.isnull("work_hours"), "work_hours"]
+    entry = F.struct(*timing, *tie_breaks, "shift_date", "shift_start_dt")
+    timing_is_new = " OR ".join(
+        f"shift.{name} IS DISTINCT FROM get(listed, place - 1).{name}"
+        for name in ("is_off", *BOUNDS)
     )
-    first_of_timing = "(shift, place) -> NOT shift.timing <=> get(listed, place - 1).timing"
     return (
         shifts.withColumn("order_date", day)
         .groupBy(*by, "order_date")
         .agg(F.sort_array(F.collect_set(entry)).alias("listed"))
-        .selectExpr(*by, "order_date", f"filter(listed, {first_of_timing}) AS day_plan")
+        .selectExpr(
+            *by, "order_date", f"filter(listed, (shift, place) -> {timing_is_new}) AS day_plan"
+        )
     )
 
 
@@ -102,7 +106,7 @@ def with_day_plan(
     require_columns(orders, ["ordered_time", *by], "The fact table")
     timed = dated(with_times(orders, ["ordered_time"]))
     placed = timed.withColumn("order_date", F.expr("date(ordered_time)"))
-    planned = lookup(placed, day_plans(shifts, by, reach_minutes), [*by, "order_date"], ORDER_KEY)
+    planned = lookup(placed, day_plans(shifts, by, reach_minutes), [*by, "order_date"])
     return planned.select(*placed.columns, "day_plan")
 
 
@@ -160,7 +164,7 @@ def orders_in_shifts(orders: DataFrame, shifts: DataFrame, by: Sequence[str] = P
     starting = shifts.select(
         *by, F.col("shift_start_dt").cast("date").alias("order_date"), "shift_type", *BOUNDS
     )
-    same_day = lookup(orders, starting, [*by, "order_date"], ORDER_KEY, "inner")
+    same_day = lookup(orders, starting, [*by, "order_date"], how="inner")
     inside = F.col("ordered_time").between(*map(F.col, BOUNDS))
     return same_day.where(inside).select(*orders.columns, "shift_type", *BOUNDS)
 

@@ -133,7 +133,7 @@ class Dimension:
 
     def attach(self, orders: DataFrame, members: DataFrame) -> DataFrame:
         """Add each order's id in this dimension."""
-        return lookup(orders, members.select(self.member, self.id), [self.member], ORDER_KEY)
+        return lookup(orders, members.select(self.member, self.id), [self.member])
 
 
 def _date_attributes() -> dict[str, Column]:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbite.operators import food_context as food
-from shiftbite.operators import menus
+from shiftbite.operators import menus, restaurants
 from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.plans.inputs import read_enriched, read_items, read_orders, read_profile, read_shifts
 from shiftbite.plans.work import enriched_fact
+from shiftbite.scratch import staged
 from shiftbite.sources import raw
 from shiftbite.sources.tables import Warehouse
 
@@ -45,6 +46,14 @@ def food_context(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return profiled.select(*ORDER_KEY, *PERSON, "shift_type", "is_workday", *profile.columns)
 
 
+def respelled_food_context(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every order a food profile, also where a typo keeps its name from matching a menu."""
+    orders = read_orders(spark, input_dir)
+    likely_menus = restaurants.likely_menus(orders, read_items(spark, input_dir))
+    profiles = food.with_respelled_profiles(staged(read_profile(spark, input_dir)), likely_menus)
+    return food.with_profile(orders.select(*ORDER_KEY, *PERSON, "restaurant"), staged(profiles))
+
+
 def workday_food_prefs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the food signals of each person's orders on workdays and on days off."""
     enriched, profile = read_enriched(spark, input_dir), read_profile(spark, input_dir)

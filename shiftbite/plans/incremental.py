@@ -19,7 +19,7 @@ from shiftbite.plans.inputs import read_exports
 from shiftbite.scratch import briefly_staged
 from shiftbite.sources import raw
 from shiftbite.sources.maintained import Load, MaintainedTable, loads_by_period
-from shiftbite.sources.tables import Warehouse
+from shiftbite.sources.tables import Table, Warehouse
 
 
 def incremental_star_load(
@@ -33,7 +33,7 @@ def incremental_star_load(
     order, members = [*ORDER_KEY, *PERSON], ["platform", "restaurant", "order_date"]
     ids = ["platform_id", "restaurant_id", "date_id"]
     columns = [*order, "load_start", *members, *ids, "total_paid"]
-    fact = warehouse.table("fact_orders", partition="load_start")
+    fact = warehouse.table("fact_orders", _by_load(period))
 
     for load in loads_by_period(read_exports(spark, input_dir), "exported_at", period):
         if fact.has_load(load.name):
@@ -42,8 +42,7 @@ def incremental_star_load(
         with briefly_staged(spark, orders) as rows:
             # Dimensions are stored first, so that no stored fact row ever lacks its member.
             dimensions = _extend_dimensions(warehouse, rows, load.name)
-            facts = star.with_dimension_ids(rows, dimensions).select(columns)
-            fact.restate([str(load.start)], facts, load.name)
+            _store_load(fact, star.with_dimension_ids(rows, dimensions).select(columns), load)
     return fact.read()
 
 
@@ -106,7 +105,7 @@ def upsert_order_corrections(
 
     def set_aside(load: Load) -> None:
         undated = load.rows.where(repaired_time("ordered_time").isNull())
-        _quarantine(warehouse, "quarantine_undated_orders", undated, load)
+        _store_load(warehouse.table("quarantine_undated_orders", _by_load(period)), undated, load)
 
     loads = loads_by_period(read_exports(spark, input_dir), "exported_at", period)
     return _merge(table, loads, versions, set_aside)
@@ -133,7 +132,7 @@ def roster_amendment_merge(
 
     def set_aside(load: Load) -> None:
         undated = load.rows.where(calendar_date("shift_date").isNull())
-        _quarantine(warehouse, "quarantine_roster_rows", undated, load)
+        _store_load(warehouse.table("quarantine_roster_rows", _by_load(period)), undated, load)
 
     loads = loads_by_period(raw.ROSTER_ROWS.read(spark, input_dir), "saved_at", period)
     return _merge(table, loads, lambda load: roster.shift_intervals(load.rows, saved), set_aside)
@@ -184,8 +183,13 @@ def _merge(
     return table.result.read()
 
 
-def _quarantine(warehouse: Warehouse, name: str, rows: DataFrame, load: Load) -> None:
-    warehouse.table(name, partition="load_start").restate([str(load.start)], rows, load.name)
+def _by_load(period: str) -> str:
+    """One partition per load. It names the period, so that a table refuses loads of another."""
+    return f"trunc(load_start, '{period}')"
+
+
+def _store_load(table: Table, rows: DataFrame, load: Load) -> None:
+    table.restate([str(load.start)], rows, load.name)
 
 
 def _extend_dimensions(warehouse: Warehouse, orders: DataFrame, load: str) -> dict[str, DataFrame]:

@@ -90,6 +90,8 @@ def test_dimension_ids_never_change_once_given(spark, input_dir, tmp_path, stopp
         (3, "Second"),
         (4, "Latecomer"),
     ]
+    with pytest.raises(ValueError, match="is partitioned by"):
+        incremental.incremental_star_load(spark, input_dir, warehouse.root, period="year")
 
 
 def test_a_load_leaves_the_quarters_that_it_does_not_touch(spark, input_dir, tmp_path):

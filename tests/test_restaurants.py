@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from shiftbite.operators import graphs
-from shiftbite.plans import restaurants
+from shiftbite.plans import food, restaurants
 from tests.comparison import expected_rows, values
 from tests.inputs import item, order, write_inputs
 
@@ -80,6 +80,20 @@ def test_name_clusters_match_brute_force(spark, misspelled):
     assert values(clusters, *clusters.columns) == expected
 
 
+def test_orders_with_a_misspelled_name_borrow_the_profile(spark, tmp_path):
+    names = ["Blue Door", "blue dor", "Blue Door", "Red Gate", None]
+    folder = write_inputs(
+        tmp_path,
+        otter=[order(None, restaurant_name=name) for name in names],
+        menu=[item("Blue Door", "soup"), item("Blue Door", "tea"), item(None, "soup")],
+    )
+    profiled = food.respelled_food_context(spark, folder)
+    assert values(profiled, "menu_restaurant", "soup_ratio", by="source_seq") == [
+        *[("Blue Door", 0.5)] * 3,
+        *[(None, None)] * 2,
+    ]
+
+
 def test_long_chains_form_one_component_each(spark):
     links = spark.range(999).where("id <> 600").selectExpr("id AS source", "id + 1 AS target")
     components = graphs.connected_components(links).groupBy("component").count()
