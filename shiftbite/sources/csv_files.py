@@ -29,8 +29,7 @@ def read_csv(
         raise MissingInputError(f"CSV input is missing: expected {path}")
     options = {"encoding": encoding, "multiLine": True, "escape": '"'}
     names = _header(spark.read.options(**options).csv(path), path)
-    schema = ", ".join(f"_c{place} string" for place in range(len(names)))
-    records = spark.read.options(**options).csv(path, schema, header=True)
+    records = spark.read.options(**options).csv(path, header=True)
     origin = [FILE_TIME, RECORD_NO] if with_origin else []
     if with_origin:
         located = records.select(

@@ -139,6 +139,9 @@ def _spread_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
     splits = stored_bytes // _SMALLEST_SPLIT_BYTES + 1
     if tasks <= 2 * splits:
         return rows
+    if "source_seq" in rows.columns:
+        # Exports dealt out by the same column share their tasks once they are united.
+        return rows.repartition(tasks, "source_seq")
     return rows.repartition(tasks, "_metadata.file_size", "_metadata.row_index")
 
 
