@@ -1,0 +1,113 @@
+"""The tokens of the language model: common words as themselves, and all others by their shape."""
+
+from __future__ import annotations
+
+import operator
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shiftbite.llm.corpus import whole_text
+from shiftbite.scratch import staged
+
+_TOKEN = re.compile(r"\w+|[^\w\s]+|\n")
+_BLANK_LINES = re.compile(r"\n\s+")
+_COUNTS_PER_FLUSH = 500_000
+
+# Ids start with the line marks, followed by the repeats, the shapes and the words.
+LINE_START, LINE_END = 1, 2
+_REPEATS, _KINDS, _LENGTHS = 16, 6, 6
+_FIRST_SHAPE = LINE_END + 1 + _REPEATS
+_FIRST_WORD = _FIRST_SHAPE + _KINDS * _LENGTHS
+
+
+class Vocabulary(dict):
+    """Token ids by word. Any other word stands for its kind of characters and rough length.
+
+    A word that repeats the one before it becomes a token for the n-th repeat. Stuttering would
+    otherwise look like ordinary text wherever the word is rare.
+    """
+
+    def __init__(self, words: Sequence[str] = ()):
+        super().__init__((word, _FIRST_WORD + place) for place, word in enumerate(words))
+        self["\n"] = LINE_END
+        self._last_id = _FIRST_WORD + len(words) - 1
+
+    def __missing__(self, word: str) -> int:
+        if word.isalpha():
+            kind = 0 if word.islower() else 1 if word.istitle() else 2 if word.isupper() else 3
+        else:
+            kind = 4 if word.isalnum() else 5
+        return _FIRST_SHAPE + kind * _LENGTHS + min(len(word).bit_length(), _LENGTHS) - 1
+
+    @property
+    def outcomes(self) -> int:
+        """How many different tokens can be predicted: all but the start of a line."""
+        return self._last_id - LINE_START
+
+    @property
+    def id_bits(self) -> int:
+        """The bits that a token takes in a packed n-gram."""
+        return self._last_id.bit_length()
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of the whole text, each non-blank line closed by ``LINE_END``."""
+        tokens = split_tokens(text)
+        ids = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        repeats = np.fromiter(map(operator.eq, tokens, [None, *tokens]), bool, len(tokens))
+        places = np.arange(len(tokens))
+        run = places - np.maximum.accumulate(np.where(repeats, 0, places))
+        return np.where(repeats, LINE_END + np.minimum(run, _REPEATS), ids)
+
+    def ngrams(self, text: str, order: int) -> list[np.ndarray]:
+        """For n from 1 to ``order``, the packed n-gram that ends at each token, oldest id highest.
+
+        Histories do not cross lines: they are filled up with ``LINE_START``.
+        """
+        ids, bits = self.encode(text), self.id_bits
+        previous = np.arange(-1, len(ids) - 1)
+        opens_line = ids[previous] == LINE_END
+        grams, blank = [ids], 0
+        for _ in range(1, order):
+            blank = blank << bits | LINE_START
+            grams.append(np.where(opens_line, blank, grams[-1][previous]) << bits | ids)
+        return grams
+
+
+def split_tokens(text: str) -> list[str]:
+    """Runs of word characters, runs of other signs, and a line break after each non-blank line."""
+    text = text.strip()
+    return _TOKEN.findall(_BLANK_LINES.sub("\n", text) + "\n") if text else []
+
+
+def learn_vocabulary(docs: DataFrame, min_share: float, min_count: int = 3) -> Vocabulary:
+    """The tokens that make up at least ``min_share`` of all texts, the most frequent first.
+
+    However large the corpus, there are at most ``1 / min_share`` of them.
+    """
+    counted = docs.select(whole_text().alias("text")).mapInArrow(_counts, "word string, times long")
+    totals = staged(counted.groupBy("word").agg(F.sum("times").alias("times")))
+    needed = max((totals.agg(F.sum("times")).first()[0] or 0) * min_share, min_count)
+    common = totals.where((F.col("times") >= needed) & (F.col("word") != "\n")).collect()
+    return Vocabulary([row.word for row in sorted(common, key=lambda row: (-row.times, row.word))])
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = Counter()
+
+    def flushed() -> pa.RecordBatch:
+        words, times = pa.array([*counts], pa.string()), pa.array([*counts.values()], pa.int64())
+        counts.clear()
+        return pa.record_batch({"word": words, "times": times})
+
+    for batch in batches:
+        for text in batch["text"]:
+            counts.update(split_tokens(text.as_py()))
+            if len(counts) >= _COUNTS_PER_FLUSH:
+                yield flushed()
+    yield flushed()
