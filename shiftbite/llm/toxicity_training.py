@@ -1,12 +1,13 @@
 """Fitting the toxicity model to a bounded sample of labelled sentences or longer texts.
 
-Every sentence of a clean text is a clean sentence. In a toxic text only some are toxic, so training
-alternates: label the text's worst sentences toxic, fit the SVM to their worst words and to the
-hardest words of clean sentences, and look again.
+Every sentence of a clean text is a clean sentence. In a toxic text, those are labelled toxic whose
+words, or parts of words, keep to toxic texts. The SVM is fitted to the worst word of each toxic
+sentence, and pass by pass to the words of clean sentences that it finds hardest.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,12 +26,18 @@ from shiftbite.llm.toxicity import (
     ToxicityModel,
     evidence,
     sentence_words,
-    worst_count,
 )
 
-# The first guess at the toxic words compares substrings, as if each had been seen this often more.
+# A substring's share in toxic texts is damped as if it had this many more, ordinary uses.
 _SUBSTRINGS = SubsequenceKernel(lengths=(3, 4, 5, 6), max_gaps=0)
 _PRIOR_SIGHTINGS = 10
+# The log odds that a word is toxic start low. They rise with its substrings' share in toxic texts
+# and with each use of its own there, supposing that this share of a toxic word's uses are there.
+_PRIOR_ODDS, _ODDS_PER_SHARE, _TOXIC_USES = -7.0, 10.0, 0.9
+# At most this share of a toxic text's sentences is labelled toxic.
+_TOXIC_SENTENCES = 0.2
+# Each toxic word is also taught with a stray letter: so many times, each at this share of its cost.
+_DISGUISES, _DISGUISE_COST = 3, 1 / 12
 _RIDGE = 0.05
 
 
@@ -125,27 +132,29 @@ def _fit_sentences(
     if not in_toxic.any() or not in_clean.any():
         return machine, np.full(len(words), CLEAN_MARGIN)
 
-    # A word that is not at least twice as common in toxic texts cannot be what makes them toxic.
-    suspect = in_toxic / in_toxic.sum() > 2 * in_clean / in_clean.sum()
+    # Until there is a machine, the hardest clean words are those with the most toxic substrings.
+    margins = _enrichment(words, in_toxic, in_clean)
+    votes = _witness_votes(toxic_texts, _toxic_odds(margins, in_toxic, in_clean))
+    positives = _highest(np.flatnonzero(votes), votes, training.examples // (1 + _DISGUISES))
+    plain, random = [words[word] for word in positives], np.random.default_rng(training.seed)
+    toxic_words = [*plain, *(_with_insertion(word, random) for word in plain * _DISGUISES)]
+    support = np.log1p(votes[positives])
+    toxic_costs = np.concatenate([support, np.tile(support * _DISGUISE_COST, _DISGUISES)])
+
     innocent = np.flatnonzero(in_clean)
-    random = np.random.default_rng(training.seed)
-    margins, negatives = _enrichment(words, in_toxic, in_clean), innocent[:0]
+    negatives = innocent[:0]
     for _ in range(training.passes):
-        votes = _witness_votes(toxic_texts, np.where(suspect, margins, -np.inf))
-        positives = _highest(np.flatnonzero(votes), votes, training.examples // 4)
         hardest = _highest(innocent, margins, training.examples // training.passes)
         negatives = np.union1d(negatives, hardest)
         marks = positives[: training.landmarks // 2]
         marks = np.union1d(marks, _highest(negatives, margins, training.landmarks - len(marks)))
-
-        toxic_words = [words[word] for word in positives]
-        disguised = [_with_insertion(word, random) for _ in range(3) for word in toxic_words]
-        examples = [*toxic_words, *disguised, *(words[word] for word in negatives)]
-        signs = np.repeat([1.0, -1.0], [4 * len(positives), len(negatives)])
-        support = np.log1p(votes[positives])
-        costs = np.concatenate([support, np.tile(support / 12, 3), np.log1p(in_clean[negatives])])
-        landmarks = [words[word] for word in marks]
-        machine = fit_machine(training.kernel, landmarks, examples, signs, training.cost * costs)
+        machine = fit_machine(
+            training.kernel,
+            landmarks=[words[word] for word in marks],
+            words=[*toxic_words, *(words[word] for word in negatives)],
+            signs=np.repeat([1.0, -1.0], [len(toxic_words), len(negatives)]),
+            costs=training.cost * np.concatenate([toxic_costs, np.log1p(in_clean[negatives])]),
+        )
         margins = machine.margins(words, machine.weights())
         margins[0] = -np.inf
     return machine, margins
@@ -173,15 +182,28 @@ def _enrichment(words: Sequence[str], in_toxic: np.ndarray, in_clean: np.ndarray
     return shares
 
 
-def _witness_votes(toxic_texts: Sequence[_Text], margins: np.ndarray) -> np.ndarray:
-    """In how many toxic texts each word is the worst word of one of the worst sentences."""
-    by_margin = np.argsort(margins, kind="stable")
-    ranks = np.argsort(by_margin)
-    votes = np.zeros(len(margins))
+def _toxic_odds(enrichment: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """The log odds that each word is toxic; minus infinity if its own uses speak against that."""
+    base = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
+    typical = max(_TOXIC_USES, (1 + base) / 2)
+    uses = in_toxic * math.log(typical / base) + in_clean * math.log((1 - typical) / (1 - base))
+    likeness = _ODDS_PER_SHARE * (enrichment - base) / (1 - base)
+    return np.where(uses > 0, _PRIOR_ODDS + likeness + uses, -np.inf)
+
+
+def _witness_votes(toxic_texts: Sequence[_Text], odds: np.ndarray) -> np.ndarray:
+    """In how many toxic texts each word is the worst word of a sentence that is labelled toxic.
+
+    Those are a text's worst sentence, and the next worst as long as the odds are against them.
+    """
+    by_odds = np.argsort(odds, kind="stable")
+    ranks = np.argsort(by_odds)
+    votes = np.zeros(len(odds))
     for text in toxic_texts:
-        sentences = np.sort(text.sentence_maxima(ranks))
-        votes[by_margin[sentences[-worst_count(len(sentences)) :]]] += 1
-    return np.where(margins > -np.inf, votes, 0)
+        sentences = text.sentence_maxima(ranks)
+        worst = by_odds[np.unique(sentences)[-math.ceil(_TOXIC_SENTENCES * len(sentences)) :]]
+        votes[worst[(odds[worst] > 0) | (worst == worst[-1])]] += 1
+    return np.where(odds > -np.inf, votes, 0)
 
 
 def _highest(words: np.ndarray, values: np.ndarray, most: int) -> np.ndarray:
