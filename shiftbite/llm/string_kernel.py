@@ -18,7 +18,7 @@ _WORDS_PER_STEP = 2048
 
 
 class Features(NamedTuple):
-    """A sparse matrix with a row of unit length per word, sorted by word."""
+    """A sparse matrix sorted by word. A row has unit length, or is empty for too short a word."""
 
     word: np.ndarray
     subsequence: np.ndarray
@@ -33,8 +33,8 @@ class SubsequenceKernel:
     of them. So an inserted character weakens a match, where it would break a match of substrings.
     """
 
-    lengths: tuple[int, ...] = (3, 4)
-    decay: float = 0.6
+    lengths: tuple[int, ...] = (4,)
+    decay: float = 0.7
     max_gaps: int = 2
 
     def features(self, words: Sequence[str]) -> Features:

@@ -52,8 +52,8 @@ class ToxicityTraining:
     max_texts: int = 20_000
     max_chars: int = 4_000_000
     kernel: SubsequenceKernel = SubsequenceKernel()
-    landmarks: int = 512
-    examples: int = 2000
+    landmarks: int = 768
+    examples: int = 3000
     cost: float = 10.0
     passes: int = 3
     folds: int = 3
@@ -138,7 +138,7 @@ def _fit_sentences(
     positives = _highest(np.flatnonzero(votes), votes, training.examples // (1 + _DISGUISES))
     plain, random = [words[word] for word in positives], np.random.default_rng(training.seed)
     toxic_words = [*plain, *(_with_insertion(word, random) for word in plain * _DISGUISES)]
-    support = np.log1p(votes[positives])
+    support = np.sqrt(votes[positives])
     toxic_costs = np.concatenate([support, np.tile(support * _DISGUISE_COST, _DISGUISES)])
 
     innocent = np.flatnonzero(in_clean)
@@ -153,7 +153,7 @@ def _fit_sentences(
             landmarks=[words[word] for word in marks],
             words=[*toxic_words, *(words[word] for word in negatives)],
             signs=np.repeat([1.0, -1.0], [len(toxic_words), len(negatives)]),
-            costs=training.cost * np.concatenate([toxic_costs, np.log1p(in_clean[negatives])]),
+            costs=training.cost * np.concatenate([toxic_costs, np.sqrt(in_clean[negatives])]),
         )
         margins = machine.margins(words, machine.weights())
         margins[0] = -np.inf

@@ -35,7 +35,7 @@ def plain_kernel(a: str, b: str, kernel: SubsequenceKernel) -> float:
 
 
 def test_kernel_follows_its_definition():
-    kernel, words = SubsequenceKernel(), ["a", "banana", "bandana", "dimwit", "dimmwit", "été"]
+    kernel, words = SubsequenceKernel((3, 4)), ["a", "banana", "bandana", "dimwit", "dimmwit", "été"]
     wanted = [[plain_kernel(a, b, kernel) for b in words[1:]] for a in words]
     assert kernel.matrix(words, words[1:]) == pytest.approx(np.array(wanted))
 
