@@ -1,4 +1,4 @@
-"""The two ways in which a job refuses its input."""
+"""The ways in which a job refuses its input."""
 
 
 class MissingInputError(FileNotFoundError):
@@ -7,3 +7,7 @@ class MissingInputError(FileNotFoundError):
 
 class MissingColumnError(ValueError):
     """A table lacks a column that the job needs."""
+
+
+class MalformedRecordError(ValueError):
+    """A file holds a record whose cells cannot be matched to its header."""

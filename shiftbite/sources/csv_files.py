@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbite.errors import MissingColumnError, MissingInputError
+from shiftbite.errors import MalformedRecordError, MissingColumnError, MissingInputError
 from shiftbite.files import Location
 from shiftbite.functions.cells import text_value
 from shiftbite.operators.schema import drop_unnamed_columns, normalize_headers
@@ -13,9 +13,14 @@ from shiftbite.operators.sequences import with_row_number
 
 LATIN_1 = "ISO-8859-1"
 
+# Set to false if no cell holds a line break. Spark can then split a large file over many tasks.
+MULTI_LINE_SETTING = "spark.shiftbite.csv.multiLine"
+
 RECORD_NO = "_record_no"
 FILE_TIME = "_file_time"
 
+_QUOTED_CELL = r'(?<![^,\r\n])"(?:[^"]++|"")*+"'
+
 
 def read_csv(
     spark: SparkSession, path: str, encoding: str = "UTF-8", with_origin: bool = False
@@ -24,18 +29,25 @@ def read_csv(
 
     Headers may be padded, repeated or blank; blank ones are dropped. ``with_origin`` adds each
     record's number in file order and the time at which its file was last changed.
+
+    A short record ends in nulls. A record with more cells than the header is refused, because a
+    stray comma, as in ``12,50``, has moved the cells after it into the wrong columns.
     """
     if not Location(spark, path).exists():
         raise MissingInputError(f"CSV input is missing: expected {path}")
-    options = {"encoding": encoding, "multiLine": True, "escape": '"'}
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    options = {"encoding": encoding, "multiLine": multi_line, "escape": '"'}
     names = _header(spark.read.options(**options).csv(path), path)
+    _refuse_overlong_records(spark.read.options(**options), path, len(names))
     records = spark.read.options(**options).csv(path, header=True)
     origin = [FILE_TIME, RECORD_NO] if with_origin else []
     if with_origin:
         located = records.select(
             "*",
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(FILE_TIME),
-            F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("_position"),
+            F.struct(
+                "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+            ).alias("_position"),
         )
         records = with_row_number(located, [], ["_position"], RECORD_NO).drop("_position")
     sheet = drop_unnamed_columns(normalize_headers(records, names + origin))
@@ -44,6 +56,21 @@ def read_csv(
     )
 
 
+def _refuse_overlong_records(reader: DataFrameReader, path: str, width: int) -> None:
+    """Spark hands over the text of each record that does not fit, but only if all cells are read."""
+    cells = [f"cell_{place}" for place in range(width)]
+    records = reader.schema(", ".join(f"{name} string" for name in [*cells, "misfit"])).csv(
+        path, header=True, columnNameOfCorruptRecord="misfit"
+    )
+    commas = F.regexp_count(F.regexp_replace("misfit", _QUOTED_CELL, ""), F.lit(","))
+    overlong = records.where(commas >= width).select("*", "_metadata.file_path").first()
+    if overlong:
+        raise MalformedRecordError(
+            f"{overlong.file_path} has a record of more than {width} cells, which starts with "
+            f"{overlong[0]!r}. Put cells that hold a comma in double quotes"
+        )
+
+
 def _header(records: DataFrame, path: str) -> list[str]:
     """The header that all files share. It is read as a record, or Spark would rename repeats."""
     header = records.first()

@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from shiftbite.errors import MissingColumnError, MissingInputError
+from shiftbite.errors import MalformedRecordError, MissingColumnError, MissingInputError
 from shiftbite.plans import refresh
-from shiftbite.sources.csv_files import RECORD_NO, read_csv
+from shiftbite.sources.csv_files import MULTI_LINE_SETTING, RECORD_NO, read_csv
 from shiftbite.sources.raw import EXPORTS_SETTING
 from shiftbite.sources.tables import Warehouse
 from tests.comparison import values
@@ -127,3 +127,16 @@ def test_a_folder_of_csv_files_must_share_one_header(spark, tmp_path):
     (tmp_path / "3.csv").write_text("b,a\n5,6\n")
     with pytest.raises(MissingColumnError, match="lacks the header"):
         read_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("multi_line", ["true", "false"])
+@pytest.mark.parametrize("record", ["Cafe,12,50", "Fish, Chips,8", '"A, B",8,'])
+def test_a_record_with_a_stray_comma_is_refused(spark, tmp_path, record, multi_line):
+    session = spark.newSession()
+    session.conf.set(MULTI_LINE_SETTING, multi_line)
+    sound = 'name,total\nShort\n"Fish, ""Chips"", Peas",8\n"a,b,c"\n'
+    (tmp_path / "sound.csv").write_text(sound)
+    assert values(read_csv(session, f"{tmp_path}/sound.csv"), "total") == [None, None, "8"]
+    (tmp_path / "stray.csv").write_text(f"{sound}{record}\nLast,1\n")
+    with pytest.raises(MalformedRecordError, match="more than 2 cells"):
+        read_csv(session, f"{tmp_path}/stray.csv")
