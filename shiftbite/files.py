@@ -33,20 +33,40 @@ class Location:
         """Delete this folder. Only for scratch space that the caller has just made itself."""
         self._file_system.delete(self._hadoop_path, True)
 
-    def read_text(self) -> str:
+    def remove_at_exit(self) -> None:
+        """Like :meth:`remove`, but when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all. It must not exist yet."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft._hadoop_path, False)
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_bytes(self, content: bytes) -> None:
+        stream = self._file_system.create(self._hadoop_path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def move_over(self, target: Location) -> None:
+        """Give this file the name of ``target``, in one step where the file system can."""
+        jvm, settings = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        modes = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = self.spark.sparkContext._gateway.new_array(modes, 1)
+        overwrite[0] = modes.OVERWRITE
+        contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._file_system.getUri(), settings)
+        context.rename(self._hadoop_path, target._hadoop_path, overwrite)
+
+    def create_text(self, text: str) -> None:
+        """Create this file so that it appears whole or not at all. It must not exist yet."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft.write_bytes(text.encode())
         if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(f"{self.path} was created by another writer")

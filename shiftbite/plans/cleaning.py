@@ -85,7 +85,8 @@ def publish_pseudonymous_orders(
 ) -> DataFrame:
     """Publish the orders for sharing, without subject ids, addresses or card digits.
 
-    Writes ``orders_shareable``. Person keys are stable for as long as the secret is. It defaults
+    Writes ``orders_shareable`` as a plain Parquet folder in place of the last run's, so that no key
+    of an earlier secret stays. Person keys are stable for as long as the secret is. It defaults
     to the setting ``spark.shiftbite.pseudonym.secret``. If that is unset too, a random secret is
     drawn for this session, so that its keys cannot be linked to any other publication.
     """
@@ -94,4 +95,4 @@ def publish_pseudonymous_orders(
     shareable = privacy.pseudonymize(
         read_orders(spark, input_dir), spark.conf.get(SECRET_SETTING) if secret is None else secret
     )
-    return Warehouse(spark, output_dir).replace("orders_shareable", shareable)
+    return Warehouse(spark, output_dir).publication("orders_shareable", "parquet").replace(shareable)

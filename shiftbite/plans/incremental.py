@@ -1,11 +1,13 @@
 """Jobs that merge arriving rows into stored tables, one load per ``period`` of arrival.
 
-Run again with the same ``output_dir``, they skip finished loads and pick up the rest.
+Run again with the same ``output_dir``, they skip finished loads and pick up the rest. The input
+folder may hold all rows so far or only the new ones: loads add to what is stored, and an export row
+is known by its source and ``source_seq``, which must therefore count on between deliveries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +44,8 @@ def incremental_star_load(
         with briefly_staged(spark, orders) as rows:
             # Dimensions are stored first, so that no stored fact row ever lacks its member.
             dimensions = _extend_dimensions(warehouse, rows, load.name)
-            _store_load(fact, star.with_dimension_ids(rows, dimensions).select(columns), load)
+            with_ids = star.with_dimension_ids(rows, dimensions).select(columns)
+            _store_load(fact, with_ids, ORDER_KEY, load)
     return fact.read()
 
 
@@ -54,7 +57,7 @@ def incremental_monthly_kpis(
     Maintains ``kpi_monthly_current``, and ``kpi_monthly_orders`` from which medians are restated.
     """
     warehouse = Warehouse(spark, output_dir)
-    partition = warehouse.period_of("month")
+    partition = warehouse.in_buckets(warehouse.period_of("month"), *PERSON)
     load_measures = {
         "loads": distinct_values("load_start"),
         "last_load_start": largest("load_start"),
@@ -90,7 +93,7 @@ def upsert_order_corrections(
     another and go to ``quarantine_undated_orders`` as they were exported.
     """
     warehouse = Warehouse(spark, output_dir)
-    partition = warehouse.period_of("ordered_time")
+    partition = warehouse.in_buckets(warehouse.period_of("ordered_time"), *PERSON, "ordered_time")
     table = MaintainedTable(
         history=warehouse.table("order_versions", partition),
         result=warehouse.table("orders_current", partition),
@@ -105,7 +108,8 @@ def upsert_order_corrections(
 
     def set_aside(load: Load) -> None:
         undated = load.rows.where(repaired_time("ordered_time").isNull())
-        _store_load(warehouse.table("quarantine_undated_orders", _by_load(period)), undated, load)
+        quarantine = warehouse.table("quarantine_undated_orders", _by_load(period))
+        _store_load(quarantine, undated, ORDER_KEY, load)
 
     loads = loads_by_period(read_exports(spark, input_dir), "exported_at", period)
     return _merge(table, loads, versions, set_aside)
@@ -120,7 +124,7 @@ def roster_amendment_merge(
     ``quarantine_roster_rows``.
     """
     warehouse = Warehouse(spark, output_dir)
-    partition = warehouse.period_of("shift_date")
+    partition = warehouse.in_buckets(warehouse.period_of("shift_date"), *revisions.ROSTER_DAY)
     saved = [*PERSON, "saved_at"]
     table = MaintainedTable(
         history=warehouse.table("roster_saves", partition),
@@ -132,7 +136,8 @@ def roster_amendment_merge(
 
     def set_aside(load: Load) -> None:
         undated = load.rows.where(calendar_date("shift_date").isNull())
-        _store_load(warehouse.table("quarantine_roster_rows", _by_load(period)), undated, load)
+        quarantine = warehouse.table("quarantine_roster_rows", _by_load(period))
+        _store_load(quarantine, undated, undated.columns, load)
 
     loads = loads_by_period(raw.ROSTER_ROWS.read(spark, input_dir), "saved_at", period)
     return _merge(table, loads, lambda load: roster.shift_intervals(load.rows, saved), set_aside)
@@ -143,18 +148,19 @@ def menu_price_history(
     input_dir: str,
     output_dir: str | None = None,
     period: str = "year",
-    buckets: int = 8,
+    buckets: int = 64,
 ) -> DataFrame:
     """Merge repeated menu listings into each dish's price periods.
 
-    Maintains ``menu_price_history`` and ``menu_listings``, split into ``buckets`` by restaurant.
+    Maintains ``menu_price_history`` and ``menu_listings``, split into ``buckets`` by dish. A load
+    reads and rewrites only the buckets of its dishes, so a large history needs many.
     """
     warehouse = Warehouse(spark, output_dir)
-    by_restaurant = f"pmod(xxhash64(restaurant), {buckets:d})"
+    by_dish = f"pmod(xxhash64(restaurant, item_name), {buckets:d})"
     listing = [*menus.DISH, "listed_at", "item_price"]
     table = MaintainedTable(
-        history=warehouse.table("menu_listings", by_restaurant),
-        result=warehouse.table("menu_price_history", by_restaurant),
+        history=warehouse.table("menu_listings", by_dish),
+        result=warehouse.table("menu_price_history", by_dish),
         identity=listing,
         group=menus.DISH,
         compute=revisions.price_periods,
@@ -188,8 +194,8 @@ def _by_load(period: str) -> str:
     return f"trunc(load_start, '{period}')"
 
 
-def _store_load(table: Table, rows: DataFrame, load: Load) -> None:
-    table.restate([str(load.start)], rows, load.name)
+def _store_load(table: Table, rows: DataFrame, identity: Sequence[str], load: Load) -> None:
+    table.append_unseen(rows, identity, [str(load.start)], load.name)
 
 
 def _extend_dimensions(warehouse: Warehouse, orders: DataFrame, load: str) -> dict[str, DataFrame]:

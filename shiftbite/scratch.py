@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shiftbite/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path under the shared folder, whose files go when the application ends."""
+    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for a result that is read more than once."""
     shared_folder(rows.sparkSession)
@@ -36,19 +42,28 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet: readers prune columns and know its real size."""
-    return _through_parquet(rows, rows.sparkSession, new_folder(rows.sparkSession, "staged"))
+    return _through_parquet(rows, rows.sparkSession, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def briefly_staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`staged` rows, read by ``spark``, in a new folder that is removed after the block."""
-    folder = new_folder(spark, "staged")
+    folder = scratch_folder(spark)
     try:
         yield _through_parquet(rows, spark, folder)
     finally:
         Location(spark, folder).remove()
 
 
+@cache
+def _scratch_root(spark: SparkSession, shared: str) -> str:
+    """A folder made here and now under a random name, so that it holds nobody else's files."""
+    root = Location(spark, f"{shared}/shiftbite/scratch-{uuid.uuid4().hex}")
+    (root / "_APPLICATION").create_text(spark.sparkContext.applicationId)
+    root.remove_at_exit()
+    return root.path
+
+
 def _through_parquet(rows: DataFrame, reader: SparkSession, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return reader.read.schema(rows.schema).parquet(folder)

@@ -18,7 +18,7 @@ from shiftbite.sources.tables import Table
 class Load:
     """The rows that arrived in one period, each with its ``load_start``.
 
-    The name changes if the period gains more rows, so that it is then loaded again.
+    The name holds a digest of their content, so that only the very same rows are ever skipped.
     """
 
     name: str
@@ -32,16 +32,17 @@ def loads_by_period(rows: DataFrame, arrival: str, period: str) -> Iterator[Load
     Without any rows there is one empty load, so that a job still creates its tables.
     """
     arrived = F.col(arrival)
+    content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
     periods = rows.groupBy(F.trunc(arrived.cast("date"), checked_period(period))).agg(
-        F.count("*"), F.min(arrived).cast("string"), F.max(arrived).cast("string")
+        content, F.min(arrived).cast("string"), F.max(arrived).cast("string")
     )
     oldest_first = sorted(periods.collect())
     if not oldest_first:
         yield _load("no rows", None, rows)
-    for start, size, first, last in oldest_first:
+    for start, digest, first, last in oldest_first:
         # A plain range reaches the scan, which then skips the other periods' files.
         during = arrived.between(*(F.lit(time).cast("timestamp_ntz") for time in (first, last)))
-        yield _load(f"{period} {start}, {size} rows", start, rows.where(during))
+        yield _load(f"{period} {start}, content {digest}", start, rows.where(during))
 
 
 def _load(name: str, start: date | None, rows: DataFrame) -> Load:

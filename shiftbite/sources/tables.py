@@ -22,10 +22,16 @@ from shiftbite.files import Location
 from shiftbite.functions.calendar import checked_period
 from shiftbite.operators.joins import without_keys
 from shiftbite.parallel import concurrently
-from shiftbite.scratch import new_folder
+from shiftbite.scratch import new_folder, scratch_folder
+from shiftbite.sources.published import Publication
 
-# The span of one partition in the tables that incremental and streaming jobs keep.
+# The tables that incremental and streaming jobs keep are split by period, and each period by key.
 PARTITION_PERIOD_SETTING = "spark.shiftbite.partition.period"
+PARTITION_BUCKETS_SETTING = "spark.shiftbite.partition.buckets"
+
+# A stream repeats only its last batch, and an older load that comes again adds no row.
+_LOADS_REMEMBERED = 1000
+_FOLDERS_PER_MERGE = 8
 
 _PART = "part"
 _UNPARTITIONED = "all"
@@ -40,6 +46,7 @@ class Commit:
     partition: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: list[str] = field(default_factory=list)
+    appends: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -130,9 +137,18 @@ class Table:
                 f"{self.path} is partitioned by {before.partition}, not {self._partition}"
             )
         folders = {part: names for part, names in before.folders.items() if part not in partitions}
+        appends = {part: before.appends.get(part, 0) for part in folders}
+        small = []
         for part, names in self._write(rows, before).items():
-            folders[part] = folders.get(part, []) + names
-        self._commit(before, rows, folders, [*before.loads, load] if load else before.loads)
+            names, appends[part] = folders.get(part, []) + names, appends.get(part, 0) + 1
+            kept = len(names) - _folders_to_merge(appends[part])
+            folders[part] = names[:kept]
+            small += [f"{self.path}/{name}" for name in names[kept:]]
+        if small:
+            for part, names in self._write(self._scan(rows.schema, small), before).items():
+                folders[part] += names
+        loads = [*before.loads, load] if load else before.loads
+        self._commit(before, rows, folders, loads[-_LOADS_REMEMBERED:], appends)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: str) -> None:
         """Put ``rows`` in place of the stored rows with their keys, which must fix the partition.
@@ -152,18 +168,15 @@ class Table:
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _save(self, rows: DataFrame, path: str, partition_by: list[str]) -> None:
-        rows.write.partitionBy(partition_by).parquet(path)
-
     def _write(self, rows: DataFrame, before: Commit) -> dict[str, list[str]]:
         name = f"v{before.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{name}"
         if self._partition is None:
-            self._save(rows, path, [])
+            rows.write.parquet(path)
             return {_UNPARTITIONED: [name]}
         # Rebalancing gives each partition few files, and still splits one that is very large.
         labelled = rows.withColumn(_PART, _label(self._partition))
-        self._save(labelled.hint("rebalance", _PART), path, [_PART])
+        labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
         return {
             child.removeprefix(f"{_PART}="): [f"{name}/{child}"]
             for child in Location(self.spark, path).children()
@@ -171,11 +184,15 @@ class Table:
         }
 
     def _commit(
-        self, before: Commit, rows: DataFrame, folders: dict[str, list[str]], loads: list[str]
+        self,
+        before: Commit,
+        rows: DataFrame,
+        folders: dict[str, list[str]],
+        loads: list[str],
+        appends: dict[str, int] | None = None,
     ) -> None:
-        commit = Commit(
-            before.version + 1, rows.schema.jsonValue(), self._partition, folders, loads
-        )
+        schema = rows.schema.jsonValue()
+        commit = Commit(before.version + 1, schema, self._partition, folders, loads, appends or {})
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
 
     def _commit_file(self, version: int) -> Location:
@@ -190,28 +207,6 @@ class Table:
         ]
 
 
-class CsvTable(Table):
-    """A table published as headered UTF-8 CSV, with nulls as empty cells."""
-
-    _options = {
-        "header": True,
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    }
-
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema).options(**self._options)
-        return reader.csv(paths, multiLine=True, mode="FAILFAST")
-
-    def _save(self, rows: DataFrame, path: str, partition_by: list[str]) -> None:
-        # A file with line breaks inside cells cannot be split for reading, so none may be huge.
-        writer = rows.write.options(**self._options, maxRecordsPerFile=1_000_000)
-        writer.partitionBy(partition_by).csv(path)
-
-
 class Warehouse:
     """An output folder with one sub-folder per table."""
 
@@ -219,20 +214,34 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> Warehouse:
+        """For tables that are needed only until the application ends."""
+        return cls(spark, scratch_folder(spark))
+
     def section(self, name: str) -> Warehouse:
         """A sub-folder for tables that belong together."""
         return Warehouse(self.spark, f"{self.root}/{name}")
 
     def period_of(self, time: str) -> str:
-        """The expression that partitions a table by a date or time, per quarter by default."""
-        period = checked_period(self.spark.conf.get(PARTITION_PERIOD_SETTING, "quarter"))
+        """The expression that partitions a table by a date or time, per month by default."""
+        period = checked_period(self.spark.conf.get(PARTITION_PERIOD_SETTING, "month"))
         return f"trunc(date({time}), '{period}')"
 
+    def in_buckets(self, period: str, *keys: str) -> str:
+        """The expression that splits each ``period`` further, by a hash of ``keys``."""
+        buckets = int(self.spark.conf.get(PARTITION_BUCKETS_SETTING, "4"))
+        bucket = f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+        return f"coalesce(string({period}), 'none') || '_' || {bucket}"
+
     def table(self, name: str, partition: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", partition)
 
-    def csv(self, name: str) -> CsvTable:
-        return CsvTable(self.spark, f"{self.root}/csv/{name}")
+    def publication(self, name: str, kind: str) -> Publication:
+        return Publication(self.spark, f"{self.root}/{name}", kind)
+
+    def csv(self, name: str) -> Publication:
+        return self.publication(f"csv/{name}", "csv")
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -253,5 +262,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).limit(0).select(columns)
 
 
+def _folders_to_merge(appends: int) -> int:
+    """How many of a partition's latest folders become one after so many appends.
+
+    They carry like the digits of a counter, so a row is rewritten, and a partition has folders,
+    only in the logarithm of the appends.
+    """
+    carries = 0
+    while appends % _FOLDERS_PER_MERGE ** (carries + 1) == 0:
+        carries += 1
+    return carries and carries * (_FOLDERS_PER_MERGE - 1) + 1
+
+
 def _label(partition: str) -> Column:
     return F.expr(f"coalesce(string({partition}), 'none')")

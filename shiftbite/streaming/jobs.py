@@ -25,7 +25,7 @@ LATE_AFTER_DAYS = 30
 MEAL_GAP_MINUTES = 30
 WEEKLY_BUDGET = 150.0
 
-_NEAR_BOUNDARY = "boundary"
+_NEAR_BOUNDARY = "'boundary'"
 
 
 def stream_order_intake(
@@ -117,7 +117,8 @@ def stream_dedup_orders(
     Appends to ``orders_distinct``, which is also the memory of what has been seen.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("orders_distinct", warehouse.period_of("ordered_time"))
+    partition = warehouse.in_buckets(warehouse.period_of("ordered_time"), *PERSON, "ordered_time")
+    table = warehouse.table("orders_distinct", partition)
     orders = dated(as_orders(stream_exports(spark, input_dir, files_per_batch))).select(
         "source_no", *PERSON, "order_number", "restaurant", "ordered_time", "total_paid"
     )
@@ -140,7 +141,7 @@ def stream_shift_context(
     with the load that brought each row.
     """
     warehouse = Warehouse(spark, output_dir)
-    partition = warehouse.period_of("order_date")
+    partition = warehouse.in_buckets(warehouse.period_of("order_date"), *PERSON, "order_date")
     pairs = warehouse.table("order_shift_pairs")
     seen_orders = warehouse.table("paired_orders", partition)
     seen_shifts = warehouse.table("paired_shifts", partition)
@@ -195,12 +196,17 @@ def stream_meal_sessions(
     opens = warehouse.period_of(f"meal_start - INTERVAL {gap_minutes:d} MINUTES")
     closes = warehouse.period_of(f"meal_end + INTERVAL {gap_minutes:d} MINUTES")
     # Meals within reach of two periods are stored apart, so a batch needs no period but its own.
-    table = warehouse.table("meals", f"if({opens} = {closes}, string({opens}), '{_NEAR_BOUNDARY}')")
+    span = f"if({opens} = {closes}, string({opens}), {_NEAR_BOUNDARY})"
+    table = warehouse.table("meals", warehouse.in_buckets(span, *PERSON))
+    in_reach = [
+        F.expr(warehouse.in_buckets(period, *PERSON))
+        for period in (warehouse.period_of("ordered_time"), _NEAR_BOUNDARY)
+    ]
     orders = dated(as_orders(stream_exports(spark, input_dir, files_per_batch)))
 
     def merge(batch: DataFrame, load: str) -> None:
-        periods = batch.selectExpr(warehouse.period_of("ordered_time")).distinct().collect()
-        partitions = [*(str(row[0]) for row in periods), _NEAR_BOUNDARY]
+        touched = batch.select(F.explode(F.array(in_reach))).distinct()
+        partitions = [row[0] for row in touched.collect()]
         fragments = revisions.meal_fragments(batch, gap_minutes)
         stored = table.read(partitions, or_empty=fragments.schema)
         table.restate(partitions, revisions.merge_meals(stored.union(fragments), gap_minutes), load)
@@ -220,7 +226,7 @@ def stream_pay_week_alerts(
     Maintains ``pay_week_alerts``, and ``pay_week_payments`` from which touched weeks are restated.
     """
     warehouse = Warehouse(spark, output_dir)
-    partition = warehouse.period_of("pay_week_start")
+    partition = warehouse.in_buckets(warehouse.period_of("pay_week_start"), *revisions.PAY_WEEK)
     alerts = MaintainedTable(
         history=warehouse.table("pay_week_payments", partition),
         result=warehouse.table("pay_week_alerts", partition),

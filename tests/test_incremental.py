@@ -6,8 +6,10 @@ from datetime import datetime
 
 import pytest
 
+from shiftbite.parallel import concurrently
 from shiftbite.plans import incremental
-from shiftbite.sources.tables import Warehouse
+from shiftbite.sources.tables import Table, Warehouse
+from shiftbite.streaming import jobs as streaming
 from tests.comparison import assert_same_rows, expected_rows, values
 from tests.inputs import add_file, item, order, shift, write_inputs
 
@@ -94,9 +96,67 @@ def test_dimension_ids_never_change_once_given(spark, input_dir, tmp_path, stopp
         incremental.incremental_star_load(spark, input_dir, warehouse.root, period="year")
 
 
-def test_a_load_leaves_the_quarters_that_it_does_not_touch(spark, input_dir, tmp_path):
+def test_a_load_leaves_the_months_that_it_does_not_touch(spark, input_dir, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "out")
     incremental.incremental_monthly_kpis(spark, input_dir, warehouse.root)
     folders = warehouse.table("kpi_monthly_current").current().folders
-    written_by = {part: names[0].split("-")[0] for part, names in folders.items()}
-    assert written_by == {"2023-10-01": "v000002", "2024-04-01": "v000001", "none": "v000001"}
+    written_by = {part.split("_")[0]: names[0].split("-")[0] for part, names in folders.items()}
+    assert written_by == {"2023-11-01": "v000002", "2024-05-01": "v000001", "none": "v000001"}
+
+
+def test_equally_large_deliveries_of_one_period_are_all_kept(spark, tmp_path):
+    deliveries = [
+        write_inputs(
+            tmp_path / f"in{numbers[0]}",
+            otter=[order("1/3/2024 9:00", source_seq=n, subject_id=n) for n in numbers],
+            forkwing=[order("never", source_seq=n, subject_id=n) for n in numbers],
+            roster=[
+                shift(day, None, None, "day off", subject_id=n)
+                for n in numbers
+                for day in ("1/3/2024", "someday")
+            ],
+            menu=[item("Wok", f"dish {n}") for n in numbers],
+        )
+        for numbers in ([1, 2], [3, 4], [5])
+    ]
+    warehouse = Warehouse(spark, tmp_path / "out")
+    wanted = {
+        "incremental_star_load": 10,
+        "incremental_monthly_kpis": 10,
+        "upsert_order_corrections": 5,
+        "roster_amendment_merge": 5,
+        "menu_price_history": 5,
+    }
+
+    def rows_kept(name: str) -> int:
+        job = getattr(incremental, name)
+        return [job(spark, folder, warehouse.root) for folder in deliveries][-1].count()
+
+    assert dict(zip(wanted, concurrently(spark, rows_kept, wanted))) == wanted
+    for quarantine in ("quarantine_undated_orders", "quarantine_roster_rows"):
+        assert warehouse.read(quarantine).count() == 5
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (incremental.upsert_order_corrections, "orders_current"),
+        (streaming.stream_meal_sessions, "meals"),
+    ],
+)
+def test_one_more_order_touches_only_its_own_bucket(spark, tmp_path, monkeypatch, job, name):
+    history = [order(f"15/{month}/2024 12:00", subject_id=n) for n in range(40) for month in (1, 2)]
+    folder, warehouse = write_inputs(tmp_path / "in", otter=history), Warehouse(spark, tmp_path)
+    job(spark, folder, warehouse.root)
+    before, scan, scanned = set(warehouse.table(name).folders()), Table._scan, []
+
+    def recorded_scan(table, schema, paths):
+        scanned.append({path.rsplit("/", 1)[1] for path in paths})
+        return scan(table, schema, paths)
+
+    monkeypatch.setattr(Table, "_scan", recorded_scan)
+    add_file(folder, "otter", [order("16/2/2024 12:00", exported_at=LATE)])
+    assert job(spark, folder, warehouse.root).count() == 81
+    *while_loading, result = scanned
+    assert (len(set.union(*while_loading)), len(result)) == (1, 8)
+    assert len(before - set(warehouse.table(name).folders())) == 1

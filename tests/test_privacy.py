@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shiftbite.operators.privacy import keyed_digest
 from shiftbite.plans.cleaning import publish_pseudonymous_orders
-from shiftbite.sources.tables import Warehouse
 from tests.comparison import values
 from tests.inputs import order, write_inputs
 
@@ -37,10 +36,14 @@ def test_nothing_personal_is_written(spark, tmp_path):
     }
     folder = write_inputs(tmp_path / "in", otter=[order("1/3/2024 9:00", **personal)])
     publish_pseudonymous_orders(spark, folder, str(tmp_path / "out"), secret="made-up secret")
-    [stored] = Warehouse(spark, tmp_path / "out").table("orders_shareable").folders()
-    written = str(pq.read_table(stored).to_pylist()).lower()
+    [first] = pq.read_table(tmp_path / "out" / "orders_shareable").to_pylist()
+    written = str(first).lower()
     assert not any(text in written for text in ("987654321", "4242", "made-up", "subject_id"))
 
+    publish_pseudonymous_orders(spark, folder, str(tmp_path / "out"), secret="another one")
+    [second] = pq.read_table(tmp_path / "out").to_pylist()
+    assert second["person_key"] != first["person_key"]
+
 
 def test_without_a_secret_keys_hold_for_one_session_only(spark, tmp_path):
     folder = write_inputs(tmp_path, otter=[order(None)])

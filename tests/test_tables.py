@@ -41,6 +41,16 @@ def test_a_load_is_applied_once_even_after_compaction(spark, tmp_path):
     assert (table.current().version, len(table.folders())) == (6, 1)
 
 
+def test_the_commit_stays_small_over_many_loads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shiftbite.sources.tables._FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr("shiftbite.sources.tables._LOADS_REMEMBERED", 2)
+    table = Warehouse(spark, tmp_path).table("numbers", "id >= 0")
+    for load in range(10):
+        table.append(spark.range(load, load + 1, numPartitions=1), str(load))
+    assert values(table.read(), "id") == list(range(10))
+    assert (len(table.folders()), table.current().loads) == (2, ["8", "9"])
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = Warehouse(spark, tmp_path).table("words", "id % 2")
     schema = "id int, word string"
