@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,19 +56,34 @@ def cycle_summaries(
 
     Takes dated orders after :func:`with_cycles`. ``orders`` counts amounts, not rows.
     """
-    parts = list(itertools.product(cycles, MEASURES))
-    # Every order is repeated once per part, so a part travels as a number and is named at the end.
-    copies = ", ".join(f"{no}, {cycle}, {measure}" for no, (cycle, measure) in enumerate(parts))
-    amounts = with_numbers(orders, MEASURES).selectExpr(
-        *by, f"stack({len(parts)}, {copies}) AS (part, bucket, amount)"
+
+    # Until the end, measures and cycles travel as their numbers.
+    def numbered(names: Sequence[str], number: str, value: str) -> str:
+        pairs = ", ".join(f"{no}, {name}" for no, name in enumerate(names))
+        return f"stack({len(names)}, {pairs}) AS ({number}, {value})"
+
+    histogram = (
+        with_numbers(orders, MEASURES)
+        .selectExpr(*by, *cycles, numbered(MEASURES, "measure", "amount"))
+        .groupBy(*by, "measure", *cycles, "amount")
+        .count()
     )
-    statistics = value_statistics("orders", "mean_amount", "median_amount", "sum_amount")
-    cycle, measure = (F.lit(list(names))[F.col("part")] for names in zip(*parts))
-    summaries = summarize(
-        amounts, [*by, "part", "bucket"], statistics, "amount", split_groups=not by
+    # The histogram is repeated per cycle only after its last shuffle. The calendar and the range
+    # of amounts bound a person's part of it.
+    if by:
+        histogram = histogram.repartition(*by, "measure")
+    amounts = histogram.selectExpr(
+        *by, "measure", "amount", "count", numbered(cycles, "cycle", "bucket")
     )
+    statistics = value_statistics("orders", "mean_amount", "median_amount", "sum_amount")
+    keys = [*by, "measure", "cycle", "bucket"]
+    summaries = summarize(amounts, keys, statistics, "amount", not by, frequency="count")
     return summaries.select(
-        *by, cycle.alias("cycle"), "bucket", measure.alias("measure"), *statistics
+        *by,
+        F.lit(list(cycles))[F.col("cycle")].alias("cycle"),
+        "bucket",
+        F.lit(list(MEASURES))[F.col("measure")].alias("measure"),
+        *statistics,
     )
 
 

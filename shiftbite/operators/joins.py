@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftbite.operators.schema import ORDER_KEY
 from shiftbite.operators.sizes import fits_broadcast, shuffle_partitions
 from shiftbite.scratch import checkpointed
 
@@ -24,17 +23,22 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table that has one or a few rows per key; ``how`` is left or inner.
 
-    A small table is broadcast. Otherwise one pass counts the keys, each hot key is salted in
-    proportion to its rows, and only the hot keys' table rows are copied. ``spread_by`` names
-    columns that vary among the rows of a key; by default the order key, or else all columns. Salts
-    come from their hash and not from chance, so a retried task sends rows where the lost one did.
+    A small table is broadcast. Otherwise Spark splits the oversized partitions once it has
+    shuffled them, and ``rows`` are computed only once.
+
+    For rows that are cheap to read twice, or that the join multiplies, name in ``spread_by`` some
+    columns that vary among the rows of a key. One more pass then counts the keys, and each hot key
+    is salted in proportion to its rows. Salts come from the hash of those columns and not from
+    chance, so a retried task sends rows where the lost one did.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-
     if spread_by is None:
-        spread_by = ORDER_KEY if set(ORDER_KEY) <= set(rows.columns) else rows.columns
+        # Spark splits only where it shuffles both sides for the join, so the table may not
+        # bring along the partitioning of an aggregate.
+        return rows.join(table.hint("rebalance"), keys, how)
+
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot = F.broadcast(_hot_keys(rows.select(key_hash.alias("_hash"))))
     salts = F.coalesce("_salts", F.lit(1))

@@ -17,6 +17,7 @@ from shiftbite.functions.times import (
     compact_clock,
     minutes_between,
 )
+from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import (
     PERSON,
     require_columns,
@@ -110,7 +111,7 @@ def overlapping_shifts(shifts: DataFrame, by: Sequence[str] = PERSON) -> DataFra
     """The pairs of a person's distinct intervals that share some time.
 
     The later of two such intervals starts inside the earlier, so only those that start on a date
-    which the earlier one touches are compared.
+    which the earlier one touches are compared. A crowded day is spread over several tasks.
     """
     intervals = checkpointed(with_bounds(shifts).select(*by, *BOUNDS).distinct())
     first = intervals.toDF(*by, "first_start", "first_end").withColumn(
@@ -122,7 +123,7 @@ def overlapping_shifts(shifts: DataFrame, by: Sequence[str] = PERSON) -> DataFra
     in_order = F.array("first_start", "first_end") < F.array("second_start", "second_end")
     shared = minutes_between("second_start", F.least("first_end", "second_end"))
     return (
-        first.join(second, [*by, "day"])
+        lookup(first, second, [*by, "day"], spread_by=["first_start", "first_end"], how="inner")
         .withColumn("overlap_minutes", shared)
         .where(in_order & (F.col("overlap_minutes") > 0))
         .drop("day")

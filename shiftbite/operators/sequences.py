@@ -11,11 +11,13 @@ bounds a group, as with one row per person and day, a plain window is cheaper an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shiftbite.scratch import staged
+
 Order = Sequence[Column | str]
 
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -27,16 +29,9 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str
 ) -> DataFrame:
     """Add the ``value`` of the group's preceding row, null in its first row."""
-    block = _within_block(keys, order)
-    is_first = F.row_number().over(block) == 1
-    is_last = F.lead("_block").over(block).isNull()
-    local = _in_blocks(rows, keys, order).withColumns(
-        {name: F.lag(value).over(block), "_first": is_first, "_edge": is_first | is_last}
-    )
-    from_block_before = F.lag(value).over(_among_edges(keys, order))
-    return local.withColumn(
-        name, F.when(F.col("_first"), from_block_before).otherwise(F.col(name))
-    ).drop("_block", "_first", "_edge")
+    boxed = F.struct(value)
+    previous = F.coalesce(F.lag(boxed).over(_within_block(keys, order)), "_handed")[value]
+    return _handed_on(rows, keys, order, boxed).withColumn(name, previous).drop("_block", "_handed")
 
 
 def with_running_total(
@@ -51,7 +46,7 @@ def with_running_total(
     added = {name: F.coalesce("_others.before", F.lit(0)) + F.col("_local")}
     if group_total:
         added[group_total] = F.col("_others.overall")
-    return _scanned(rows, keys, order, value, F.sum).withColumns(added).drop("_local", "_others")
+    return _summed(rows, keys, order, value).withColumns(added).drop("_local", "_others")
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -63,32 +58,44 @@ def with_latest(
     rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str
 ) -> DataFrame:
     """Add the last non-null ``value`` among the group's rows up to and including each row."""
-    scanned = _scanned(rows, keys, order, value, lambda column: F.last(column, ignorenulls=True))
-    return scanned.withColumn(name, F.coalesce("_local", "_others.before")).drop(
-        "_local", "_others"
-    )
-
-
-def _scanned(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    value: Column | str,
-    aggregate: Callable[[Column | str], Column],
-) -> DataFrame:
-    """Add the aggregate of the block so far, and that of the blocks before it and of all blocks."""
+    so_far = _within_block(keys, order).rowsBetween(*_ROWS_SO_FAR)
+    latest = F.coalesce(F.last(value, ignorenulls=True).over(so_far), "_handed")
+    handed = _handed_on(rows, keys, order, F.col(value))
+    return handed.withColumn(name, latest).drop("_block", "_handed")
+
+
+def _handed_on(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
+    """Rows in blocks, each with its group's last non-null value in the blocks before its own.
+
+    Only the group that ends a block can go on in a later one. So what is handed on is one row per
+    block, which is broadcast, and the rows are shuffled just into the blocks and for the window.
+    """
+    in_order = _in_blocks(staged(rows), keys, order).sortWithinPartitions(*keys, *order)
+    blocks = staged(in_order.withColumn("_place", F.monotonically_increasing_id()))
+    group = F.struct(F.lit(0).alias("_any"), *keys)
+    entry = F.struct(group.alias("group"), value.alias("value"))
+    last = F.max_by(entry, F.when(value.isNotNull(), F.col("_place")))
+    earlier = Window.partitionBy(F.col("_block") >= 0).orderBy("_block").rowsBetween(*_ROWS_BEFORE)
+    edges = blocks.groupBy("_block").agg(F.last(last, ignorenulls=True).over(earlier).alias("_last"))
+    handed = F.when(F.col("_last.group") == group, F.col("_last.value"))
+    joined = blocks.join(F.broadcast(edges), "_block")
+    return joined.withColumn("_handed", handed).drop("_place", "_last")
+
+
+def _summed(rows: DataFrame, keys: Sequence[str], order: Order, value: Column | str) -> DataFrame:
+    """Add the sum of the block so far, and that of the blocks before it and of all blocks."""
     block, edges = _within_block(keys, order), _among_edges(keys, order)
     is_first = F.row_number().over(block) == 1
     local = _in_blocks(rows, keys, order).withColumns(
         {
-            "_local": aggregate(value).over(block.rowsBetween(*_ROWS_SO_FAR)),
-            "_whole": F.when(is_first, aggregate(value).over(block.rowsBetween(*_ALL_ROWS))),
+            "_local": F.sum(value).over(block.rowsBetween(*_ROWS_SO_FAR)),
+            "_whole": F.when(is_first, F.sum(value).over(block.rowsBetween(*_ALL_ROWS))),
             "_edge": is_first,
         }
     )
     others = F.struct(
-        aggregate("_whole").over(edges.rowsBetween(*_ROWS_BEFORE)).alias("before"),
-        aggregate("_whole").over(edges.rowsBetween(*_ALL_ROWS)).alias("overall"),
+        F.sum("_whole").over(edges.rowsBetween(*_ROWS_BEFORE)).alias("before"),
+        F.sum("_whole").over(edges.rowsBetween(*_ALL_ROWS)).alias("overall"),
     )
     # Each block's first row learns about the other blocks, and then tells the rest of its own.
     told = F.first("_others", ignorenulls=True).over(block.rowsBetween(*_ALL_ROWS))

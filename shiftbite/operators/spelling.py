@@ -17,8 +17,10 @@ from shiftbite.operators.sequences import with_row_number
 from shiftbite.operators.sizes import task_count
 from shiftbite.scratch import staged
 
-# Up to this length a text gets keys per character. Longer ones get a fixed number, by pieces.
+# Up to this length a text gets keys per character. A longer one is first shortened piece by piece.
 _SHORT = 64
+# A text is compared directly with the targets that share a piece only if they are this few.
+_FEW = 8
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -36,10 +38,9 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     )
     around_gap = Window.partitionBy(F.left(text, "before"), F.substr(text, F.col("resume") + 1))
     short = gaps.select(text.alias("source"), F.min(text).over(around_gap).alias("target"))
-    long = _sharing_a_piece(texts, texts.select(text.alias("target")), 1).where(
-        F.levenshtein("text", "target", 1) == 1
-    )
-    links = short.union(long.select("text", "target"))
+    long_targets = texts.where(length > _SHORT).select(text.alias("rank"), text.alias("target"))
+    long = candidates(texts.where(length >= _SHORT), long_targets, 1)
+    links = short.union(long.where(F.levenshtein("text", "rank", 1) == 1))
     return links.where(F.col("source") != F.col("target")).distinct()
 
 
@@ -53,11 +54,9 @@ def nearest_targets(texts: DataFrame, targets: DataFrame, max_distance: int) ->
     targets = staged(with_row_number(targets, [], ["name"], "rank"))
     found = []
     for reach in range(min(1, max_distance), max_distance + 1):
-        candidates = _sharing_a_remainder(texts, targets, reach).unionByName(
-            _sharing_a_piece(texts, targets, reach)
-        )
         closest = (
-            candidates.withColumn("distance", F.levenshtein("text", "target", reach))
+            lookup(candidates(texts, targets, reach), targets, ["rank"], how="inner")
+            .withColumn("distance", F.levenshtein("text", "target", reach))
             .where(F.col("distance") >= 0)
             .groupBy("text")
             .agg(F.min(F.struct("distance", "name")).alias("closest"))
@@ -67,28 +66,51 @@ def nearest_targets(texts: DataFrame, targets: DataFrame, max_distance: int) ->
     return union_all(found)
 
 
-def _sharing_a_remainder(texts: DataFrame, targets: DataFrame, reach: int) -> DataFrame:
-    """Texts with the short targets that equal them after up to ``reach`` deletions from each.
+def candidates(texts: DataFrame, targets: DataFrame, reach: int) -> DataFrame:
+    """Each ``text`` with the ``rank`` of a bounded number of targets, its best in reach among them.
+
+    Close long texts share a piece, and are as close without it. Where many targets share one, they
+    form a ``scope`` in which the search starts again on the ``rest``, until that is short.
+    """
+    whole = F.lit(0).cast("long").alias("scope")
+    sought = texts.select("text", whole, F.col("text").alias("rest"))
+    offered = targets.select("rank", whole, F.col("target").alias("rest"))
+    met = []
+    while True:
+        met.append(_sharing_a_remainder(sought, offered, reach))
+        offered = staged(_without_a_piece(offered, reach, slack=0))
+        if offered.isEmpty():
+            return union_all(met).distinct()
+        sought = staged(_without_a_piece(sought, reach, slack=reach))
+        crowded = staged(offered.groupBy("scope").count().where(F.col("count") > _FEW))
+        few = staged(offered.join(crowded, "scope", "left_anti"))
+        met.append(sought.join(few, "scope").select("text", "rank"))
+        sought, offered = (
+            staged(side.join(crowded, "scope", "left_semi")) for side in (sought, offered)
+        )
+
+
+def _sharing_a_remainder(sought: DataFrame, offered: DataFrame, reach: int) -> DataFrame:
+    """Texts with the targets whose short rest equals theirs after up to ``reach`` deletions each.
 
     Targets that leave the same remainder by deleting the same places align equally well with any
     text that meets them there, so only the first-ranked of them can be the answer.
     """
     offered = (
-        _remainders(targets.where(F.length("target") <= _SHORT), "target", reach)
+        _remainders(offered.where(F.length("rest") <= _SHORT), reach)
         .groupBy("remainder", "places")
         .agg(F.min("rank").alias("rank"))
     )
-    sought = _remainders(texts.where(F.length("text") <= _SHORT + reach), "text", reach)
+    sought = _remainders(sought.where(F.length("rest") <= _SHORT + reach), reach)
     # Both sides are far larger than the optimizer thinks, so neither may be broadcast.
-    met = sought.join(offered.hint("merge"), "remainder").select("text", "rank").distinct()
-    return lookup(met, targets, ["rank"], spread_by=["text"], how="inner")
+    return sought.join(offered.hint("merge"), "remainder").select("text", "rank")
 
 
-def _remainders(rows: DataFrame, column: str, deletions: int) -> DataFrame:
+def _remainders(rows: DataFrame, deletions: int) -> DataFrame:
     """Each row once per way of deleting up to so many characters, with a hash of what is left."""
     tasks = task_count(rows, growth=math.comb(_SHORT // 2, deletions))
-    rows = rows.repartition(tasks, column).withColumns(
-        {"remainder": F.col(column), "place": F.lit(1), "places": F.lit(0).cast("long")}
+    rows = rows.repartition(tasks, "rest").withColumns(
+        {"remainder": F.col("rest"), "place": F.lit(1), "places": F.lit(0).cast("long")}
     )
     for _ in range(deletions):
         # Places never go back, and the place past the end stands for deleting nothing more.
@@ -100,34 +122,31 @@ def _remainders(rows: DataFrame, column: str, deletions: int) -> DataFrame:
                 "places": F.col("places") * (2 * _SHORT) + deleted,
             }
         )
-    return rows.withColumn("remainder", F.xxhash64("remainder"))
+    return rows.withColumn("remainder", F.xxhash64("scope", "remainder"))
 
 
-def _sharing_a_piece(texts: DataFrame, targets: DataFrame, reach: int) -> DataFrame:
-    """Texts with the long targets of which they contain a piece, at about the same place.
+def _without_a_piece(rows: DataFrame, reach: int, slack: int) -> DataFrame:
+    """Each long rest once per piece, which moves out of it and into its scope.
 
-    Of ``reach + 1`` pieces, ``reach`` edits must leave one whole and cannot move it far.
+    Of a target's ``reach + 1`` pieces, ``reach`` edits must leave one whole and cannot move it far.
+    A text therefore tries the target lengths and the shifts within ``slack``.
     """
-
-    def piece(column: str, shift: Column) -> Column:
-        size = F.floor(F.col("length") / (reach + 1)).cast("int")
-        return F.xxhash64(F.substr(F.col(column), F.col("piece_no") * size + shift + 1, size))
-
-    piece_no = F.explode(F.sequence(F.lit(0), F.lit(reach)))
-    offered = (
-        targets.withColumn("length", F.length("target"))
-        .where(F.col("length") > _SHORT)
-        .withColumn("piece_no", piece_no)
-        .withColumn("piece", piece("target", F.lit(0)))
-    )
-    sought = (
-        texts.where(F.length("text") > _SHORT - reach)
-        .withColumn(
-            "length", F.explode(F.sequence(F.length("text") - reach, F.length("text") + reach))
+    leeway = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
+    length = F.length("rest") + F.col("growth")
+    size = F.floor(length / (reach + 1)).cast("int")
+    start = F.col("piece_no") * size + F.col("shift") + 1
+    return (
+        rows.where(F.length("rest") > _SHORT - slack)
+        .withColumn("growth", leeway)
+        .withColumn("shift", leeway)
+        .withColumn("piece_no", F.explode(F.sequence(F.lit(0), F.lit(reach))))
+        .where((length > _SHORT) & (start > 0))
+        .withColumns(
+            {
+                "scope": F.xxhash64("scope", length, "piece_no", F.substr("rest", start, size)),
+                "rest": F.overlay("rest", F.lit(""), start, size),
+            }
         )
-        .withColumn("piece_no", piece_no)
-        .withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-        .withColumn("piece", piece("text", F.col("shift")))
+        .select(rows.columns)
+        .distinct()
     )
-    met = sought.join(offered, ["length", "piece_no", "piece"])
-    return met.select("text", *targets.columns).distinct()

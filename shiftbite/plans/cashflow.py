@@ -21,7 +21,7 @@ def finance_context(
 
     Writes ``orders_finance_context`` with all enriched columns.
     """
-    in_cycles = cashflow.with_cycles(enriched_fact(Warehouse(spark), input_dir))
+    in_cycles = cashflow.with_cycles(enriched_fact(Warehouse.in_scratch(spark), input_dir))
     stored = Warehouse(spark, output_dir).replace("orders_finance_context", in_cycles)
     cycle_columns = [*pay_cycle("order_date"), *rent_cycle("order_date")]
     return stored.select(

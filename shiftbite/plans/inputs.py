@@ -5,24 +5,25 @@ They are lazy, so a job reads and parses only the columns that it uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shiftbite.operators import cleaning, menus, roster, shift_matching, star
 from shiftbite.parallel import concurrently
-from shiftbite.session import limit_generated_methods
 from shiftbite.sources import raw
 
 
 def read_exports(spark: SparkSession, input_dir: str) -> DataFrame:
     """All order exports as one table of text cells."""
-    limit_generated_methods(spark)
     exports = concurrently(spark, lambda table: table.read(spark, input_dir), raw.exports(spark))
     return cleaning.union_exports(exports)
 
 
-def read_orders(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The orders with all clean and fact columns but the outlier flag and the dimension ids."""
-    return star.as_orders(read_exports(spark, input_dir))
+def read_orders(spark: SparkSession, input_dir: str, where: Column | str = "true") -> DataFrame:
+    """The orders with all clean and fact columns but the outlier flag and the dimension ids.
+
+    ``where`` is a condition on raw columns, such as ``subject_id = 7``, which reaches the scan.
+    """
+    return star.as_orders(read_exports(spark, input_dir).where(where))
 
 
 def read_shifts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftbite.operators import behavior, kpis, star
 from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.plans.inputs import read_orders
-from shiftbite.scratch import staged
+from shiftbite.scratch import briefly_staged, staged
 from shiftbite.sources.tables import Warehouse
 
 
@@ -17,14 +17,14 @@ def order_kpis(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     Writes ``kpi_orders_daily``, ``kpi_orders_monthly``, ``kpi_overall`` and ``platform_split``.
     """
     columns = [*ORDER_KEY, *PERSON, "platform", "restaurant", "ordered_time", *kpis.FACT_MEASURES]
-    fact = staged(read_orders(spark, input_dir).select(columns))
-    tables = {
-        "kpi_orders_daily": kpis.daily_kpis(fact),
-        "kpi_orders_monthly": kpis.monthly_kpis(fact),
-        "kpi_overall": kpis.headline_figures(fact, star.RESTAURANTS.build(fact)),
-        "platform_split": kpis.platform_split(fact),
-    }
-    return Warehouse(spark, output_dir).replace_all(tables)["kpi_orders_daily"]
+    with briefly_staged(spark, read_orders(spark, input_dir).select(columns)) as fact:
+        tables = {
+            "kpi_orders_daily": kpis.daily_kpis(fact),
+            "kpi_orders_monthly": kpis.monthly_kpis(fact),
+            "kpi_overall": kpis.headline_figures(fact, star.RESTAURANTS.build(fact)),
+            "platform_split": kpis.platform_split(fact),
+        }
+        return Warehouse(spark, output_dir).replace_all(tables)["kpi_orders_daily"]
 
 
 def kpi_daily(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def roster_enrichment(
     ``shift_type_summary``.
     """
     warehouse = Warehouse(spark, output_dir)
-    enriched = warehouse.replace("orders_enriched", enriched_fact(Warehouse(spark), input_dir))
+    enriched = warehouse.replace("orders_enriched", enriched_fact(Warehouse.in_scratch(spark), input_dir))
     warehouse.replace_all(
         {
             "roster_insights": work_context.workday_insights(enriched),
@@ -73,7 +73,7 @@ def template_shift_timing(
     Writes ``orders_shift_timing`` with all enriched columns, and ``template_coverage``.
     """
     warehouse = Warehouse(spark, output_dir)
-    timing = shift_matching.template_timing(enriched_fact(Warehouse(spark), input_dir))
+    timing = shift_matching.template_timing(enriched_fact(Warehouse.in_scratch(spark), input_dir))
     timed = warehouse.replace("orders_shift_timing", timing)
     warehouse.replace("template_coverage", work_context.template_coverage(timed))
     return timed.select(*_TIMED_ORDER, *shift_matching.TEMPLATE_COLUMNS)

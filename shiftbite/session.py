@@ -6,9 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-_JIT_LIMIT_BYTES = "8000"
-
 # Results depend on none of these, so any session will do; they only make the jobs cheaper.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +16,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Loads and iterations repeat the same stages, so their generated classes are worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Parsing a dozen cells in one stage exceeds what the JVM compiles, and would run half as fast.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,12 +29,3 @@ def build_session(
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("shiftbite").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def limit_generated_methods(spark: SparkSession) -> None:
-    """Have Spark split generated code that the JVM would not compile, unless a limit is set.
-
-    Parsing a dozen cells in one stage already exceeds the JVM's limit, and runs half as fast.
-    """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, _JIT_LIMIT_BYTES)

@@ -13,14 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shiftbite.operators import cleaning
 from shiftbite.scratch import briefly_staged
-from shiftbite.session import limit_generated_methods
 from shiftbite.sources import raw
 from shiftbite.sources.tables import Table, Warehouse, no_rows
 
 
 def stream_exports(spark: SparkSession, input_dir: str, files_per_batch: int | None) -> DataFrame:
     """The arriving rows of all order exports, as text cells."""
-    limit_generated_methods(spark)
     return cleaning.union_exports(
         table.stream(spark, input_dir, files_per_batch) for table in raw.exports(spark)
     )

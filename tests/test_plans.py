@@ -5,10 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from shiftbite.catalog import jobs
-from shiftbite.plans.inputs import read_exports
+from shiftbite.plans.inputs import read_exports, read_orders
 from shiftbite.sources.maintained import loads_by_period
 
 
@@ -58,3 +58,36 @@ def test_a_load_is_picked_out_by_the_scan(spark, awkward_dir, capsys):
         )
         == 2
     )
+
+
+def test_one_persons_orders_are_picked_out_by_the_scan(spark, awkward_dir, capsys):
+    plan = plan_of(read_orders(spark, awkward_dir, where="subject_id = 7"), capsys)
+    assert len(re.findall(r"PushedFilters: .*EqualTo\(subject_id,7\)", plan)) == 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["star_schema", "roster_enrichment", "finance_context", "food_context", "template_shift_timing"],
+)
+def test_without_broadcasts_an_export_is_read_at_most_twice(
+    spark_at_scale, awkward_dir, monkeypatch, name
+):
+    plans = []
+
+    def record(owner: type, action: str, rows_of) -> None:
+        run = getattr(owner, action)
+
+        def recorded(self, *args, **options):
+            plans.append(rows_of(self)._jdf.queryExecution().executedPlan().toString())
+            return run(self, *args, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    for action in ("collect", "count", "checkpoint", "isEmpty"):
+        record(type(spark_at_scale.range(0)), action, lambda rows: rows)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    jobs()[name](spark_at_scale, awkward_dir)
+    plans = "\n".join(plans)
+    raw_scans = re.findall(r"FileScan parquet \[[^\]]*restaurant_name#", plans)
+    assert 2 <= len(raw_scans) <= 4
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython", plans)

@@ -10,7 +10,7 @@ from itertools import combinations, groupby, pairwise
 import numpy as np
 import pytest
 
-from shiftbite.operators import graphs
+from shiftbite.operators import graphs, spelling
 from shiftbite.plans import food, restaurants
 from tests.comparison import expected_rows, values
 from tests.inputs import item, order, write_inputs
@@ -80,6 +80,19 @@ def test_name_clusters_match_brute_force(spark, misspelled):
     assert values(clusters, *clusters.columns) == expected
 
 
+def test_long_names_with_one_prefix_meet_few_candidates_and_lose_no_match(spark):
+    prefix = "The Original And Only Family Run Harbourside Noodle And Dumpling Kitchen "
+    chance = random.Random(1)
+    endings = sorted({"".join(chance.choices("abcdef", k=chance.randint(4, 7))) for _ in range(1000)})
+    targets = spark.createDataFrame(enumerate(prefix + end for end in endings[::2]), ["rank", "target"])
+    texts = spark.createDataFrame([(prefix + end,) for end in endings[1::2]], ["text"])
+    met = set(map(tuple, spelling.candidates(texts, targets, reach=1).collect()))
+    assert len(met) < 3 * len(endings)
+    for end in endings[1::2]:
+        close = [rank for rank, other in enumerate(endings[::2]) if distance(end, other) == 1]
+        assert not close or (prefix + end, close[0]) in met
+
+
 def test_orders_with_a_misspelled_name_borrow_the_profile(spark, tmp_path):
     names = ["Blue Door", "blue dor", "Blue Door", "Red Gate", None]
     folder = write_inputs(

@@ -96,6 +96,18 @@ def test_salted_lookup_spreads_the_hot_key_and_changes_nothing(skewed, spark_at_
     assert rows.to_pandas().query("key == 50").task.nunique() > 3
 
 
+def test_unsalted_lookup_lets_spark_split_the_hot_key(spark_at_scale, capsys):
+    session = spark_at_scale.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "4k")
+    rows = session.range(0, 40_000, numPartitions=8).selectExpr("id", "id % 2 * id % 999 AS key")
+    joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 40_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_key_filters_treat_nulls_as_equal(spark_at_scale):
     rows = spark_at_scale.createDataFrame(
         [(1, 1, None), (2, 1, "a"), (3, None, "a")], "id int, a int, b string"
