@@ -15,7 +15,6 @@ from shiftbite.scratch import checkpointed, staged
 
 _SIDE = ["effect", "inside"]
 _OBSERVED = 0
-_MOST_DRAWS = 7
 # Summing several resamples side by side saves most of the hash table lookups.
 _RESAMPLES_PER_ROW = 16
 
@@ -85,13 +84,18 @@ def _lumped(amounts: DataFrame, margin: float) -> DataFrame:
 
 def _resampled_medians(counts: DataFrame, resamples: int, seed: int, tasks: int) -> DataFrame:
     """The median of each side in each resample. Resample 0 draws everyone once."""
-    draws = [_draws(seed, place) for place in range(_RESAMPLES_PER_ROW)]
+    lots = {
+        f"lot_{place}": F.expr(f"xxhash64({seed:d}, subject_id, first + {place})")
+        for place in range(_RESAMPLES_PER_ROW)
+    }
+    draws = list(map(_draws, lots))
     draws[0] = F.when(F.col("first") == _OBSERVED, 1).otherwise(draws[0])
     # Equal amounts in one task merge before the shuffle. The two lumps are spread by person.
     in_lump = F.when(F.abs("amount") == math.inf, F.col("subject_id"))
     drawn = (
         counts.repartition(tasks, F.col("amount"), in_lump)
         .selectExpr("*", f"explode(sequence(0, {resamples:d}, {_RESAMPLES_PER_ROW})) AS first")
+        .withColumns(lots)
         .groupBy(*_SIDE, "amount", "first")
         .agg(F.array(*(F.sum(F.col("count") * times) for times in draws)).alias("all_times"))
         .selectExpr(*_SIDE, "amount", "first", "posexplode(all_times) AS (place, times)")
@@ -101,9 +105,11 @@ def _resampled_medians(counts: DataFrame, resamples: int, seed: int, tasks: int)
     return summarize(drawn, [*_SIDE, "resample"], {"median": median()}, "amount", frequency="times")
 
 
-def _draws(seed: int, place: int) -> Column:
-    """How often a person is drawn into resample ``first + place``: Poisson with mean 1."""
-    chances = (math.exp(-1) / math.factorial(draws) for draws in range(_MOST_DRAWS))
-    limits = (int((chance - 0.5) * 2**64) for chance in itertools.accumulate(chances))
-    uniform = f"xxhash64({seed:d}, subject_id, first + {place})"
-    return F.expr(" + ".join(f"int({uniform} >= {limit})" for limit in limits))
+def _draws(lot: str) -> Column:
+    """A uniform 64-bit hash as a Poisson count with mean 1, as far out as the hash can resolve."""
+    branches = []
+    for draws in itertools.count():
+        more = sum(math.exp(-1) / math.factorial(count) for count in range(draws + 1, draws + 20))
+        if more * 2**64 < 1:
+            return F.expr(f"CASE {' '.join(branches)} ELSE {draws} END")
+        branches.append(f"WHEN {lot} < {2**63 - int(more * 2**64)} THEN {draws}")

@@ -1,181 +1,181 @@
 """Learning which menu wordings name the same dish, and what that says about their food signals.
 
-Menus dress a dish up: "Smoky Duck Chow Mein" and "chow mein, for two" are one dish. What remains
-when the dressing is taken off is learned from how all menus end their item names. Dishes are then
-related by a shared word and by being listed among the same other dishes, as "lo mein" and "chow
-mein" are and "hot dog" and "hot cocoa" are not.
+Whole names and tags are cut into phrases, words that stick together. Each phrase gets a vector of
+the company that it keeps on all menus. A dish keeps particular company and dressing such as "smoky"
+or "for two" keeps any, so a name's most particular phrase is its dish. Labels pass between dishes
+with similar vectors: surely where they also share a word, as "lo mein" and "chow mein" do, and
+otherwise as a likely label whose precision is measured.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbite.functions.cells import words
-from shiftbite.operators.graphs import nearby_pairs
 from shiftbite.operators.joins import lookup
-from shiftbite.operators.menus import DISH, keyword_flags, named_items, synonym_matches
+from shiftbite.operators.menus import DISH, keyword_flags, named_items, search_text, synonym_matches
+from shiftbite.operators.schema import union_all
 from shiftbite.scratch import staged
 
-# A word belongs to the phrase after it if it precedes that phrase in at least this many listings,
-# in this share of the phrase's listings, and by this factor and this many standard deviations more
-# often than chance would have it.
+# A word sticks to the next if it precedes it in at least this many listings, in this share of the
+# next word's listings, and by this factor and this many standard deviations more often than chance.
 MIN_LISTINGS = 3
 MIN_SHARE = 0.1
 MIN_LIFT = 4.0
 MIN_SURPRISE = 6.0
-# The longest phrase that can name a dish, in words.
-LONGEST_DISH = 5
 # Dishes are related if the cosine of the company that they keep on menus is at least this.
 MIN_SIMILARITY = 0.5
+# Company is hashed into this many dimensions, so that a menu costs time linear in its length.
+DIMENSIONS = 1024
 
-# Notes on portions and sides start at the first comma, bracket, plus or figure after a letter.
-_NAME_PROPER = r"\p{L}[^,(+\p{N}]*+"
-_MENU_REACH = 8
+_LISTING = (*DISH, "tags")
 
 
 def match_meanings(items: DataFrame, food_terms: DataFrame) -> DataFrame:
-    """Each distinct item name with its ``dish``, its ``related_dish`` and its food signals.
+    """Each restaurant's item names with their ``dish``, its ``related_dish`` and food signals.
 
-    ``keyword_labels`` are what the six keyword rules find in the name. ``inferred_labels`` are
-    those it gains from its dish: by the synonym list, or passed on from the related dish.
+    ``keyword_labels`` are what the keyword rules find in the name and tags. ``inferred_labels`` are
+    the further ones from the synonym list or from a related dish with a word in common.
+    ``likely_label`` is what most related dishes are, with its ``likely_share`` of their votes. It
+    never draws on the terms in the dish itself, so ``listed_labels``, which do, can check it.
     """
-    listings = staged(named_items(items).select(*DISH).distinct())
-    names = staged(_with_dishes(listings.groupBy("item_name").agg(F.count("*").alias("listings"))))
-    dishes = staged(
-        names.dropna(subset="dish")
-        .groupBy("dish")
-        .agg(F.count("*").alias("wordings"), F.sum("listings").alias("listings"))
-    )
-    menus = lookup(listings, names.dropna(subset="dish"), ["item_name"], ["restaurant"], "inner")
-    related = staged(_related_dishes(dishes, menus.select("restaurant", "dish").distinct()))
-
-    described = (
-        dishes.drop("listings")
-        .join(related, "dish", "left")
-        .join(_dish_labels(dishes, related, food_terms), "dish", "left")
-    )
-    flags = keyword_flags(F.lower("item_name"))
-    keyword_labels = F.array_compact(F.array(*(F.when(flags[s] == 1, s) for s in sorted(flags))))
-    inferred_labels = F.array_except(F.coalesce("labels", keyword_labels), keyword_labels)
-    return lookup(names, staged(described), ["dish"], spread_by=["item_name"]).select(
-        "item_name",
-        "listings",
+    listings = staged(named_items(items).select(*_LISTING).distinct())
+    phrases = staged(_phrases(listings))
+    company = staged(_company(phrases.select("restaurant", "phrase").distinct()))
+    known = staged(company.select("phrase", "length").distinct())
+
+    best = F.max(F.struct("length", "place", "phrase"))["phrase"]
+    named = lookup(phrases.where("in_name"), known, ["phrase"], spread_by=DISH)
+    names = staged(named.groupBy(*DISH).agg(best.alias("dish")))
+    dishes = staged(names.groupBy("dish").agg(F.count_distinct("item_name").alias("wordings")))
+    described = lookup(names, staged(_with_labels(dishes, company, food_terms)), ["dish"], DISH)
+
+    flags = keyword_flags(search_text())
+    raised = F.array(*(F.when(flags[signal] == 1, signal) for signal in flags))
+    keywords = listings.select(*DISH, F.explode(raised).alias("keyword"))
+    own = (
+        union_all([keywords, synonym_matches(listings, DISH, search_text(), food_terms)])
+        .groupBy(*DISH)
+        .agg(F.collect_set("keyword").alias("keywords"), F.collect_set("food_label").alias("listed"))
+    )
+    gained = F.array_except(F.array_union("listed", F.coalesce("passed_on", "listed")), "keywords")
+    return own.join(described, list(DISH), "left").select(
+        *DISH,
         "dish",
         "wordings",
         "related_dish",
         "similarity",
-        F.array_join(keyword_labels, ",").alias("keyword_labels"),
-        F.array_join(inferred_labels, ",").alias("inferred_labels"),
-    )
-
-
-def _with_dishes(names: DataFrame) -> DataFrame:
-    """Add each name's ``dish``: its last word, with the words before it that belong to it."""
-    worded = staged(
-        names.withColumn("words", words(F.regexp_extract("item_name", _NAME_PROPER, 0)))
-    )
-    endings = (
-        worded.where("size(words) > 0")
-        .selectExpr("*", f"explode(sequence(1, least(size(words), {LONGEST_DISH}))) AS length")
-        .selectExpr(
-            "item_name",
-            "listings",
-            "length",
-            "element_at(words, -length) AS word",
-            "array_join(slice(words, -length, length), ' ') AS phrase",
-        )
-    )
-    phrases = staged(endings.groupBy("phrase", "word").agg(F.sum("listings").alias("uses")))
-    at_large = (
-        worded.select("listings", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg((F.sum("listings") / (worded.agg(F.sum("listings")).first()[0] or 1)).alias("rate"))
-    )
-    extended = phrases.withColumn("rest", F.expr("substr(phrase, length(word) + 2)"))
-    with_rest = lookup(
-        extended, phrases.selectExpr("phrase AS rest", "uses AS rest_uses"), ["rest"], ["word"]
-    )
-    uses, by_chance = F.col("uses"), F.col("rest_uses") * F.col("rate")
+        F.array_join(F.sort_array("keywords"), ",").alias("keyword_labels"),
+        F.array_join(F.sort_array(gained), ",").alias("inferred_labels"),
+        F.array_join(F.sort_array("listed_labels"), ",").alias("listed_labels"),
+        "likely_label",
+        "likely_share",
+    )
+
+
+def likely_label_precision(matched: DataFrame) -> DataFrame:
+    """How often the likely label is right for the dishes that the synonym list does label."""
+    checked = matched.select("dish", "listed_labels", "likely_label").dropna().distinct()
+    is_right = F.array_contains(F.split("listed_labels", ","), F.col("likely_label"))
+    return checked.agg(F.count("*").alias("dishes"), F.avg(is_right.cast("int")).alias("precision"))
+
+
+def _phrases(listings: DataFrame) -> DataFrame:
+    """Every ``phrase`` of each listing's name and tags, with its ``place`` there."""
+    texts = listings.select(*_LISTING, F.posexplode(F.array("item_name", "tags")).alias("no", "text"))
+    placed = (
+        texts.withColumn("words", words("text"))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .select(*DISH, "no", F.xxhash64("tags").alias("text"), "place", "word", "words")
+        .withColumn("before", F.get("words", F.col("place") - 1))
+    )
+    placed = staged(placed.drop("words"))
+    uses = staged(placed.groupBy("word").agg(F.count("*").alias("word_uses")))
+    pairs = staged(placed.dropna(subset="before").groupBy("before", "word").count())
+    pairs = lookup(pairs.where(F.col("count") >= MIN_LISTINGS), uses, ["word"])
+    by_chance = F.col("word_uses") * (F.col("before_uses") / max(listings.count(), 1))
     enough = F.greatest(
-        F.lit(MIN_LISTINGS),
-        MIN_SHARE * F.col("rest_uses"),
+        MIN_SHARE * F.col("word_uses"),
         MIN_LIFT * by_chance,
         by_chance + MIN_SURPRISE * F.sqrt(by_chance),
     )
-    belongs = (F.col("rest") == "") | (uses >= enough)
-    bonds = staged(lookup(with_rest, at_large, ["word"], ["rest"]).where(belongs).select("phrase"))
-    # A name has at most LONGEST_DISH bonded endings. Its dish is the last of them before a gap.
-    bonded = (
-        lookup(endings, bonds, ["phrase"], spread_by=["item_name"], how="inner")
-        .groupBy("item_name")
-        .agg(F.sort_array(F.collect_list(F.struct("length", "phrase"))).alias("chain"))
-        .selectExpr(
-            "item_name", "element_at(filter(chain, (e, i) -> e.length = i + 1), -1).phrase AS dish"
-        )
+    bonds = (
+        lookup(pairs, uses.toDF("before", "before_uses"), ["before"])
+        .where(F.col("count") >= enough)
+        .select("before", "word", F.lit(True).alias("bonded"))
     )
-    return worded.drop("words").join(bonded, "item_name", "left")
-
-
-def _related_dishes(dishes: DataFrame, menus: DataFrame) -> DataFrame:
-    """Each dish's best match among the most listed dishes of each of its words, if close enough."""
-    by_word = dishes.withColumn("word", F.explode(F.split("dish", " ")))
-    leaders = by_word.groupBy("word").agg(
-        F.min(F.struct(-F.col("listings"), "dish"))["dish"].alias("related_dish")
+    text = [*DISH, "no", "text"]
+    breaks = F.count_if(F.isnull("bonded")).over(Window.partitionBy(text).orderBy("place"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        lookup(placed, staged(bonds), ["before", "word"], spread_by=DISH)
+        .withColumn("phrase_no", breaks)
+        .groupBy(*text, "phrase_no")
+        .agg(F.array_join(in_order, " ").alias("phrase"))
+        .selectExpr(*DISH, "no = 0 AS in_name", "phrase_no AS place", "phrase")
     )
-    candidates = staged(
-        lookup(by_word, leaders, ["word"], spread_by=["dish"])
-        .where(F.col("dish") != F.col("related_dish"))
-        .select("dish", "related_dish")
-        .distinct()
-    )
-    company = staged(_company(menus))
-    own = lookup(company, candidates, ["dish"], spread_by=["beside"], how="inner")
-    others = company.toDF("related_dish", "beside", "other_weight")
-    cosines = (
-        lookup(own, others, ["related_dish", "beside"], spread_by=["dish"], how="inner")
-        .groupBy("dish", "related_dish")
-        .agg(F.round(F.sum(F.col("weight") * F.col("other_weight")), 6).alias("similarity"))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-    )
-    best = cosines.groupBy("dish").agg(F.max(F.struct("similarity", "related_dish")).alias("best"))
-    return best.select("dish", "best.*")
 
 
 def _company(menus: DataFrame) -> DataFrame:
-    """Each dish as a unit vector of how much more often than by chance it is ``beside`` another."""
-    shuffled = [F.xxhash64("restaurant", "dish"), "dish"]
-    pairs = staged(nearby_pairs(menus, ["restaurant"], shuffled, "dish", _MENU_REACH))
-    totals = pairs.groupBy("source").agg(F.sum("weight").cast("double").alias("total"))
-    with_totals = lookup(
-        lookup(pairs, totals, ["source"], spread_by=["target"]),
-        totals.toDF("target", "target_total"),
-        ["target"],
-        spread_by=["source"],
-    )
-    all_pairs = pairs.agg(F.sum("weight")).first()[0] or 1
-    by_chance = F.col("total") * F.col("target_total") / all_pairs
-    excess = ((F.col("weight") - by_chance) / F.sqrt(by_chance)).alias("excess")
-    surplus = staged(with_totals.select("source", "target", excess).where(F.col("excess") > 0))
-    lengths = surplus.groupBy("source").agg(F.sqrt(F.sum(F.col("excess") ** 2)).alias("length"))
-    return lookup(surplus, lengths, ["source"], spread_by=["target"]).selectExpr(
-        "source AS dish", "target AS beside", "excess / length AS weight"
-    )
-
+    """Each phrase as a unit vector of what shares a menu with it more often than by chance.
 
-def _dish_labels(dishes: DataFrame, related: DataFrame, food_terms: DataFrame) -> DataFrame:
-    """Each dish's own synonym labels, and those of its related dish that rest on common words.
-
-    "Lo mein" thus takes noodles from "chow mein", but "summer rolls" not fried from "crispy rolls".
+    The vector's original ``length`` says how particular that company is.
     """
-    own = synonym_matches(dishes, ["dish"], F.col("dish"), food_terms)
-    offered = own.withColumnRenamed("dish", "related_dish")
-    dish_words, related_words, term_words = (
-        F.split(c, " ") for c in ("dish", "related_dish", "term")
+    menus = staged(menus.withColumn("own", F.pmod(F.xxhash64("phrase"), F.lit(DIMENSIONS))))
+    contents = menus.groupBy("restaurant", F.col("own").alias("dimension")).count()
+    beside = staged(
+        lookup(menus, contents, ["restaurant"], spread_by=["phrase"], how="inner")
+        .where(F.col("dimension") != F.col("own"))
+        .groupBy("phrase", "dimension")
+        .agg(F.sum("count").alias("together"))
+    )
+    overall = beside.agg(F.sum("together")).first()[0] or 1
+    rates = beside.groupBy("dimension").agg((F.sum("together") / overall).alias("rate"))
+    # A phrase has at most one row per dimension, and so has the table of rates.
+    vector = Window.partitionBy("phrase")
+    by_chance = F.sum("together").over(vector) * F.col("rate")
+    return (
+        beside.join(F.broadcast(rates), "dimension")
+        .withColumn("excess", (F.col("together") - by_chance) / F.sqrt(by_chance + 1))
+        .where(F.col("excess") > 1e-6)
+        .withColumn("length", F.round(F.sqrt(F.sum(F.col("excess") ** 2).over(vector)), 9))
+        .selectExpr("phrase", "length", "dimension", "excess / length AS weight")
+    )
+
+
+def _with_labels(dishes: DataFrame, company: DataFrame, food_terms: DataFrame) -> DataFrame:
+    """Compare every dish with the commonest dish of each listed term, and let the close ones vote."""
+    listed = staged(synonym_matches(dishes, ["dish", "wordings"], F.col("dish"), food_terms))
+    examples = listed.groupBy("term", "food_label").agg(
+        F.max(F.struct("wordings", "dish"))["dish"].alias("related_dish")
+    )
+    vectors = company.selectExpr("phrase AS dish", "dimension", "weight")
+    others = examples.join(vectors.toDF("related_dish", "dimension", "other"), "related_dish")
+    holds_term = F.expr("contains(' ' || dish || ' ', ' ' || term || ' ')")
+    related = staged(
+        lookup(staged(vectors.join(dishes, "dish", "left_semi")), others, ["dimension"], ["dish"])
+        .where(~holds_term)
+        .groupBy("dish", "related_dish", "term", "food_label")
+        .agg(F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("similarity"))
+        .where(F.col("similarity") >= MIN_SIMILARITY)
+        .withColumn("shares_word", F.arrays_overlap(F.split("dish", " "), F.split("term", " ")))
+    )
+    closest = related.groupBy("dish").agg(
+        F.max(F.struct("shares_word", "similarity", "related_dish")).alias("closest"),
+        F.collect_set(F.when(F.col("shares_word"), F.col("food_label"))).alias("passed_on"),
+    )
+    votes = related.groupBy("dish", "food_label").agg(
+        F.max("shares_word").alias("sure"), F.count("*").alias("votes"), F.max("similarity")
+    )
+    winner = F.max(F.struct(*votes.columns[2:], "food_label"))
+    likely = votes.groupBy("dish").agg(
+        winner["food_label"].alias("likely_label"),
+        (winner["votes"] / F.sum("votes")).alias("likely_share"),
     )
-    is_short_form = F.size(F.array_except(dish_words, related_words)) == 0
-    passed_on = lookup(related, offered, ["related_dish"], spread_by=["dish"], how="inner").where(
-        is_short_form | F.arrays_overlap(dish_words, term_words)
+    own = listed.groupBy("dish").agg(F.collect_set("food_label").alias("listed_labels"))
+    return (
+        dishes.join(closest.select("dish", "closest.*", "passed_on"), "dish", "left")
+        .join(likely, "dish", "left")
+        .join(own, "dish", "left")
     )
-    labels = own.select("dish", "food_label").union(passed_on.select("dish", "food_label"))
-    return labels.groupBy("dish").agg(F.sort_array(F.collect_set("food_label")).alias("labels"))

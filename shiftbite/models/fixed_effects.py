@@ -14,12 +14,13 @@ _MAX_ITERATIONS = 1000
 
 
 def adjusted_means(
-    rows: DataFrame, value: str, factor: str, controls: Sequence[str], tolerance: float = 1e-4
+    rows: DataFrame, value: str, factor: str, controls: Sequence[str], tolerance: float = 1e-10
 ) -> DataFrame:
     """Each level of ``factor`` with its raw mean, and its mean once ``controls`` are held equal.
 
-    No column may be null. The fit stops when no level of any factor has a mean residual above
-    ``tolerance`` times the mean absolute value.
+    No column may be null. The fit stops when the levels' mean residuals, weighted by their rows,
+    are within ``tolerance`` of the mean absolute value. That must be tiny: where people nearly
+    always keep to one level, a few rows decide the effects and hardly show in any mean.
     """
     cells = staged(
         rows.groupBy(factor, *controls).agg(
@@ -59,7 +60,7 @@ def _normal_equations(cells: DataFrame, factors: Sequence[str]) -> Graph:
     return Graph(ends.select(F.col("source").alias("node"), "orders", "residual"), links)
 
 
-def _solve(equations: Graph, largest_residual: float) -> DataFrame:
+def _solve(equations: Graph, typical_residual: float) -> DataFrame:
     """Conjugate gradients, preconditioned by each level's orders. All vectors stay distributed."""
     fixed = ["id", "parts", "orders"]
     state = equations.nodes.selectExpr(
@@ -71,14 +72,14 @@ def _solve(equations: Graph, largest_residual: float) -> DataFrame:
                 *state.columns, "orders * direction + inflow AS response"
             )
         )
-        worst, curvature, error, cross, response = state.selectExpr(
-            "coalesce(max(abs(residual) / orders), 0)",
+        orders, curvature, error, cross, response = state.selectExpr(
+            "sum(orders)",
             "sum(direction * response)",
             "sum(residual * residual / orders)",
             "sum(residual * response / orders)",
             "sum(response * response / orders)",
         ).collect()[0]
-        if worst <= largest_residual:
+        if not orders or error / orders <= typical_residual**2:
             return equations.nodes.join(state, "id").select("node", "effect")
         step = error / curvature
         momentum = (error - 2 * step * cross + step**2 * response) / error

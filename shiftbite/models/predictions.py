@@ -126,7 +126,7 @@ def propensity_quality(predicted: DataFrame) -> DataFrame:
     ordered, skipped = F.col("ordered"), F.col("skipped")
     scores = (
         predicted.where("held_out")
-        .groupBy(F.round("probability", 4).alias("probability"))
+        .groupBy("probability")
         .agg(F.sum("did_order").alias("ordered"), F.sum(1.0 - F.col("did_order")).alias("skipped"))
     )
 

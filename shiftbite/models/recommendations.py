@@ -1,22 +1,20 @@
-"""Suggesting untried restaurants from what people with the same restaurants went on to try."""
+"""Suggesting untried restaurants from what people with much the same restaurants have tried."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbite.operators.cleaning import dated
-from shiftbite.operators.graphs import nearby_pairs
+from shiftbite.operators.graphs import communities
 from shiftbite.operators.joins import lookup
-from shiftbite.operators.schema import PERSON
+from shiftbite.operators.schema import PERSON, union_all
 from shiftbite.operators.sequences import with_row_number
 from shiftbite.scratch import staged
 
-# Scores are whole millionths, so that their sums do not depend on the order of adding.
-_SCORE_UNIT = 1_000_000
-
 
 def visit_history(orders: DataFrame, profile: DataFrame, holdout_start: date) -> DataFrame:
     """Per person and restaurant with a menu: the training orders, and whether any came later."""
@@ -33,47 +31,33 @@ def visit_history(orders: DataFrame, profile: DataFrame, holdout_start: date) ->
     return lookup(visits, profile.select("restaurant"), ["restaurant"], PERSON, "inner")
 
 
-def recommend(
-    history: DataFrame, how_many: int = 5, reach: int = 10, min_confidence: float = 0.005
-) -> DataFrame:
+def recommend(history: DataFrame, how_many: int = 5) -> DataFrame:
     """The best untried restaurants for each person with a training order.
 
-    Two restaurants go together when people discover them within ``reach`` discoveries of each
-    other. That gives rules "who tried this also tried that", of which those with ``min_confidence``
-    vote. Popularity breaks ties and ranks all restaurants without a vote, so lists are always full.
+    They are those that most people in the person's community have tried. Overall popularity breaks
+    ties and ranks all other restaurants, so lists are always full. Every visit counts, and no two
+    visits are ever paired.
     """
-    tried = history.where(F.col("orders") > 0)
+    tried = history.where(F.col("orders") > 0).select(*PERSON, "restaurant")
     customers = tried.groupBy("restaurant").count()
     ranked = staged(
         with_row_number(customers, [], [F.desc("count"), "restaurant"], "rank").drop("count")
     )
     tried = staged(lookup(tried, ranked, ["restaurant"], spread_by=PERSON).drop("restaurant"))
+    tried = staged(lookup(tried, communities(tried, *PERSON, "rank"), PERSON, spread_by=["rank"]))
 
-    together = staged(nearby_pairs(tried, PERSON, ["first_time", "rank"], "rank", reach))
-    totals = together.groupBy("source").agg(F.sum("weight").alias("total"))
-    rules = (
-        lookup(together, totals, ["source"], spread_by=["target"])
-        .selectExpr("source AS rank", "target", "weight / total AS confidence")
-        .where(F.col("confidence") >= min_confidence)
-    )
-    vote = F.floor(F.col("confidence") * F.log1p("orders") * _SCORE_UNIT)
-    votes = lookup(tried, rules, ["rank"], spread_by=PERSON, how="inner").select(
-        *PERSON, F.col("target").alias("rank"), vote.alias("score")
-    )
-    # The most popular untried restaurants are at the very top or closely follow a tried one.
-    close_behind = F.sequence(F.col("rank") + 1, F.col("rank") + how_many)
-    popular = (
-        tried.select(*PERSON, "rank")
-        .union(tried.select(*PERSON, F.lit(0)).distinct())
-        .select(*PERSON, F.explode(close_behind).alias("rank"), F.lit(0).alias("score"))
-        .where(F.col("rank") <= ranked.count())
-    )
+    fans = tried.groupBy("community", "rank").count()
+    local = staged(with_row_number(fans, ["community"], [F.desc("count"), "rank"], "local_rank"))
+    tried_locally = lookup(tried, local, ["community", "rank"], spread_by=PERSON)
+    untried = _first_untried(tried_locally, [*PERSON, "community"], "local_rank", how_many)
+    favourites = lookup(untried, local, ["community", "local_rank"], how="inner")
+    popular = _first_untried(tried, PERSON, "rank", how_many).where(F.col("rank") <= ranked.count())
 
-    best_first = Window.partitionBy(*PERSON).orderBy(F.desc("score"), "rank")
+    best_first = Window.partitionBy(*PERSON).orderBy(F.desc("fans"), "rank")
     suggestions = (
-        votes.union(popular)
+        union_all([favourites, popular])
         .groupBy(*PERSON, "rank")
-        .agg(F.sum("score").alias("score"))
+        .agg(F.max("count").alias("fans"))
         .join(tried, [*PERSON, "rank"], "left_anti")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= how_many)
@@ -94,3 +78,9 @@ def hit_rate(suggestions: DataFrame, history: DataFrame) -> DataFrame:
         .where("in_both")
         .selectExpr("count(*) AS subjects", "avg(int(hit)) AS hit_share")
     )
+
+
+def _first_untried(tried: DataFrame, keys: Sequence[str], rank: str, how_many: int) -> DataFrame:
+    """Ranks that include each key's best untried ones: the very top, and close behind a tried one."""
+    passed = tried.select(*keys, rank).union(tried.select(*keys, F.lit(0)).distinct())
+    return passed.withColumn(rank, F.explode(F.sequence(F.col(rank) + 1, F.col(rank) + how_many)))

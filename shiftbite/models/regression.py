@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from shiftbite.operators.joins import lookup
 from shiftbite.scratch import checkpointed, staged
 
-_HASHED_LEVELS = 512
 _PENALTY = 1e-3
 
 
@@ -50,7 +50,7 @@ class EffectsModel:
             model = LogisticRegression(regParam=_PENALTY, tol=1e-5).fit(training)
             prediction = vector_to_array("probability")[1]
         else:
-            model = LinearRegression(regParam=_PENALTY, solver="normal").fit(training)
+            model = LinearRegression(regParam=_PENALTY).fit(training)
             prediction = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
         return model.transform(featured).select(*rows.columns, prediction.alias("prediction"))
 
@@ -58,18 +58,24 @@ class EffectsModel:
         effects = [f"_effect_{place}" for place in range(len(self.entities))]
         for entity, name in zip(self.entities, effects):
             rows = self._with_effect(rows, entity, name, row_key)
-        levels = {f"_level_{name}": F.col(name).cast("string") for name in self.categories}
+        levels = {f"_level_{name}": F.concat_ws("=", F.lit(name), name) for name in self.categories}
         values = {f"_value_{name}": F.coalesce(name, F.lit(0.0)) for name in self.numbers}
         absences = {f"_absent_{name}": F.isnull(name).cast("double") for name in self.numbers}
-        hasher = FeatureHasher(
-            numFeatures=_HASHED_LEVELS, inputCols=list(levels), outputCol="_levels"
-        )
-        assembler = VectorAssembler(
-            inputCols=[*effects, *values, *absences, "_levels"], outputCol="features"
-        )
+        indices, dummies = ([f"{name}_{form}" for name in levels] for form in ("index", "dummies"))
+        # Every level of the training rows gets a coefficient of its own, and any other none.
+        steps = [
+            StringIndexer(
+                inputCols=list(levels),
+                outputCols=indices,
+                handleInvalid="keep",
+                stringOrderType="alphabetAsc",
+            ),
+            OneHotEncoder(inputCols=indices, outputCols=dummies),
+            VectorAssembler(inputCols=[*effects, *values, *absences, *dummies], outputCol="features"),
+        ]
         # Fitting and predicting take several passes, which should not repeat the joins.
         prepared = checkpointed(rows).withColumns(levels | values | absences)
-        return assembler.transform(hasher.transform(prepared))
+        return Pipeline(stages=steps).fit(prepared.dropna(subset="label")).transform(prepared)
 
     def _with_effect(
         self, rows: DataFrame, entity: Sequence[str], name: str, row_key: Sequence[str]

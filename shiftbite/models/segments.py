@@ -15,6 +15,8 @@ from shiftbite.parallel import concurrently
 from shiftbite.scratch import checkpointed
 
 _POINTS_PER_TASK = 250_000
+# Every step of k-means lowers its cost, so it stops by itself once the centres stand still.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def taste_points(orders: DataFrame, profile: DataFrame) -> DataFrame:
@@ -45,10 +47,8 @@ def with_segments(points: DataFrame, segments: int = 5, starts: int = 4) -> Data
     )
 
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(
-            k=segments, seed=seed, initSteps=segments, maxIter=100, predictionCol="segment"
-        )
-        return kmeans.fit(laid_out)
+        kmeans = KMeans(k=segments, seed=seed, initSteps=segments, predictionCol="segment")
+        return kmeans.setMaxIter(_UNTIL_CONVERGED).fit(laid_out)
 
     def quality(model: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in model.summary.clusterSizes)

@@ -20,44 +20,36 @@ from shiftbite.operators.sizes import task_count
 from shiftbite.scratch import staged
 
 _PAIR = ["restaurant", "other_restaurant"]
-_PAIR_SCHEMA = "restaurant string, other_restaurant string, similarity double, exact boolean"
+_PAIR_SCHEMA = "restaurant string, other_restaurant string, similarity double"
 _TERMS_PER_PRODUCT = 4096
 
 
 def most_similar(
-    weights: DataFrame,
-    how_many: int = 5,
-    filings: int = 8,
-    block_size: int = 1024,
-    search_words: int = 512,
+    weights: DataFrame, how_many: int = 5, filings: int = 8, block_size: int = 1024
 ) -> DataFrame:
     """Up to ``how_many`` neighbours per restaurant. Any that shares a word with another gets one.
 
-    More ``filings`` per restaurant or larger blocks find better neighbours, at a linear cost. A
-    task sees a menu's ``search_words`` heaviest words. Pairs that it finds for a longer menu are
-    measured again, over all words, by a join.
+    More ``filings`` per restaurant or larger blocks find better neighbours, at a linear cost. Menus
+    are compared by all their words; the vocabulary, not its number of lines, bounds a menu's size.
     """
     units = staged(_unit_weights(weights))
-    vectors = staged(_heaviest_words(units, search_words))
+    heaviest_first = F.sort_array(F.collect_list(F.struct("weight", "term")), asc=False)
+    vectors = staged(units.groupBy("restaurant").agg(heaviest_first.alias("vector")))
     filed = vectors.select("restaurant", F.inline(F.slice("vector", 1, filings)))
     in_order = with_row_number(filed, [], ["term", F.desc("weight"), "restaurant"], "position")
     members = in_order.select("restaurant", F.floor(F.col("position") / block_size).alias("block"))
-    found = staged(
+    measured = staged(
         members.distinct()
         .join(vectors, "restaurant")
-        .select("block", "restaurant", "whole", "vector.term", "vector.weight")
+        .select("block", "restaurant", "vector.term", "vector.weight")
         .repartition(task_count(vectors, growth=filings), "block")
         .groupBy("block")
         .applyInPandas(_block_search(how_many), _PAIR_SCHEMA)
     )
 
-    measured = found.where("exact").drop("exact")
-    unmeasured = found.where("NOT exact").select(_PAIR)
-    unmatched = vectors.join(found.select("restaurant").distinct(), "restaurant", "left_anti")
+    unmatched = vectors.join(measured.select("restaurant").distinct(), "restaurant", "left_anti")
     if not unmatched.isEmpty():
-        unmeasured = unmeasured.union(_any_partners(unmatched, units))
-    if not unmeasured.isEmpty():
-        measured = measured.union(_cosines(staged(unmeasured.distinct()), units))
+        measured = measured.union(_cosines(staged(_any_partners(unmatched, units).distinct()), units))
 
     best_first = Window.partitionBy("restaurant").orderBy(F.desc("similarity"), "other_restaurant")
     return (
@@ -78,26 +70,13 @@ def _unit_weights(weights: DataFrame) -> DataFrame:
     )
 
 
-def _heaviest_words(units: DataFrame, how_many: int) -> DataFrame:
-    heaviest_first = Window.partitionBy("restaurant").orderBy(F.desc("weight"), "term")
-    return (
-        units.withColumn("place", F.row_number().over(heaviest_first))
-        .where(F.col("place") <= how_many)
-        .groupBy("restaurant")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("weight", "term")), asc=False).alias("vector"),
-            (F.count("*") < how_many).alias("whole"),
-        )
-    )
-
-
 def _block_search(how_many: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The task that searches one block. As a closure it runs on executors without this package."""
     terms_per_product = _TERMS_PER_PRODUCT
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("restaurant")
-        names, whole, size = block["restaurant"].to_numpy(), block["whole"].to_numpy(), len(block)
+        names, size = block["restaurant"].to_numpy(), len(block)
         rows = np.repeat(np.arange(size), block["term"].map(len))
         terms, columns = np.unique(np.concatenate(block["term"].to_list()), return_inverse=True)
         values = np.concatenate(block["weight"].to_list())
@@ -113,7 +92,7 @@ def _block_search(how_many: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         others = np.argpartition(-cosines.round(12), min(how_many, size) - 1)[:, :how_many]
         own, others = np.repeat(np.arange(size), others.shape[1]), others.ravel()
         pairs = pd.DataFrame({"restaurant": names[own], "other_restaurant": names[others]})
-        pairs = pairs.assign(similarity=cosines[own, others], exact=whole[own] & whole[others])
+        pairs = pairs.assign(similarity=cosines[own, others])
         return pairs[pairs["similarity"] > 0]
 
     return search

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import union_all
-from shiftbite.operators.sequences import Order, with_row_number
 from shiftbite.operators.sizes import task_count
 from shiftbite.operators.summaries import sum_or_zero
 from shiftbite.scratch import checkpointed, staged
@@ -133,26 +131,31 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 5e-4) -> D
     return graph.nodes.join(scores, "id").select("node", "weight_in", "weight_out", "score")
 
 
-def nearby_pairs(
-    rows: DataFrame, keys: Sequence[str], order: Order, item: str, reach: int
-) -> DataFrame:
-    """Links, both ways, between items at most ``reach`` places apart in a group, by how often.
+def communities(links: DataFrame, left: str, right: str, settled_share: float = 0.02) -> DataFrame:
+    """Each ``left`` node of distinct, stored links between two kinds of node, with its ``community``.
 
-    This measures which items go together at a cost linear in the rows, however long a group is.
+    The two sides take turns: each node joins the community that has most of its links beyond what
+    the community's size explains. No turn lowers the bipartite modularity (Barber and Clark, 2009),
+    and hubs cannot merge everything. It stops when at most ``settled_share`` of the nodes move.
     """
-    placed = checkpointed(with_row_number(rows, keys, order, "place").select(*keys, "place", item))
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + reach))
-    earlier = placed.withColumn("place", following).withColumnRenamed(item, "earlier")
-    both_ways = F.array(
-        F.struct(F.col("earlier").alias("source"), F.col("later").alias("target")),
-        F.struct(F.col("later").alias("source"), F.col("earlier").alias("target")),
-    )
-    return (
-        earlier.join(placed.withColumnRenamed(item, "later"), [*keys, "place"])
-        .select(F.inline(both_ways))
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
-    )
+    total = links.count()
+
+    def chosen(labels: DataFrame, voters: str, choosers: str) -> DataFrame:
+        labelled = lookup(links, labels.select(voters, "community"), [voters])
+        votes = staged(labelled.groupBy(choosers, "community").count())
+        volumes = votes.groupBy("community").agg(F.sum("count").alias("volume"))
+        degrees = votes.groupBy(choosers).agg(F.sum("count").alias("degree"))
+        excess = F.col("count") - F.col("degree") * (F.col("volume") / total)
+        best = F.max(F.struct(excess, "community"))["community"]
+        weighed = lookup(lookup(votes, volumes, ["community"]), degrees, [choosers])
+        return staged(weighed.groupBy(choosers).agg(best.alias("community")))
+
+    labels = staged(links.select(left, F.xxhash64(left).alias("community")).distinct())
+    moved, settled = math.inf, settled_share * labels.count()
+    while moved > settled:
+        before, labels = labels, chosen(chosen(labels, left, right), right, left)
+        moved = labels.join(before, [left, "community"], "left_anti").count()
+    return labels
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -46,11 +46,18 @@ def similar_restaurants(spark: SparkSession, input_dir: str) -> DataFrame:
     return similar_menus.most_similar(menus.term_weights(read_items(spark, input_dir)))
 
 
-def dish_meaning_match(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Learn which item names mean the same dish, and give them the signals that keywords miss."""
-    return dishes.match_meanings(
-        read_items(spark, input_dir), raw.FOOD_TERMS.read(spark, input_dir)
-    )
+def dish_meaning_match(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn which item names mean the same dish, and give them the signals that keywords miss.
+
+    Writes ``dish_meanings`` and ``dish_meanings_quality``.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    items, terms = read_items(spark, input_dir), raw.FOOD_TERMS.read(spark, input_dir)
+    matched = warehouse.replace("dish_meanings", dishes.match_meanings(items, terms))
+    warehouse.replace("dish_meanings_quality", dishes.likely_label_precision(matched))
+    return matched
 
 
 def cuisine_classifier(

@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shiftbite.models import bootstrap, similar_menus
+from shiftbite.models import bootstrap, dishes, fixed_effects, similar_menus
 from shiftbite.operators.menus import RATIOS
 from shiftbite.plans import food, models
+from shiftbite.plans.inputs import read_items
+from shiftbite.sources import raw
 from shiftbite.sources.tables import Warehouse
 from tests.comparison import assert_same_rows, expected_rows, values
 from tests.inputs import item, order, shift, write_inputs
@@ -45,6 +47,16 @@ def test_adjusted_effects_match_dense_least_squares(spark, awkward_dir):
     )
 
 
+def test_effects_converge_where_two_orders_decide_them(spark):
+    orders = spark.range(40_002).selectExpr(
+        "id % 2 AS subject",
+        "10d + 20 * (id % 2) AS paid",
+        "if((id % 2 = 0) = (id >= 2), 'morning', 'evening') AS shift",
+    )
+    adjusted = fixed_effects.adjusted_means(orders, "paid", "shift", ["subject"])
+    assert values(adjusted, "adjusted_mean") == pytest.approx([20, 20], rel=1e-3)
+
+
 def test_median_intervals_match_a_plain_bootstrap(spark, sample_dir):
     orders = stated("dated_orders", sample_dir).dropna(subset="total_paid")
     person, people = pd.factorize(orders.subject_id)
@@ -90,7 +102,7 @@ def test_an_effect_without_orders_keeps_its_row(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("limits", "share_of_best"),
-    [({"block_size": 32}, 0.9), ({"search_words": 30}, 0.9), ({"block_size": 1}, 0.0)],
+    [({"block_size": 32}, 0.9), ({}, 0.999), ({"block_size": 1}, 0.0)],
 )
 def test_similar_menus_are_exact_and_nearly_the_best(spark, sample_dir, limits, share_of_best):
     weights = stated("menu_term_weights", sample_dir).pivot(
@@ -175,14 +187,14 @@ def test_segments_are_about_as_tight_as_the_best_of_many_runs(spark, sample_dir)
 
 
 def test_five_distinct_tastes_give_five_segments_on_every_run(spark, spark_at_scale, tmp_path):
-    dishes = ["soup"] * 60 + ["rice", "udon", "tofu", "tea"]
+    meals = ["soup"] * 60 + ["rice", "udon", "tofu", "tea"]
     folder = write_inputs(
         tmp_path,
         otter=[
             order("1/3/2024 9:00", restaurant_name=dish, subject_id=n)
-            for n, dish in enumerate(dishes)
+            for n, dish in enumerate(meals)
         ],
-        menu=[item(dish, dish) for dish in dishes],
+        menu=[item(dish, dish) for dish in meals],
     )
     first, second = (
         values(models.taste_segments(s, folder), "segment", by="subject_id")
@@ -335,16 +347,30 @@ def test_dishes_gain_the_signals_of_dishes_that_mean_the_same(spark, tmp_path):
         for shop in range(150)
         for dish in chance.choice(cuisines[shop % 3], size=6)
     ]
+    interrupted = ["Salt, Pepper Chow Mein", "Large (12 inch) Chow Mein", "Chicken 65 Lo Mein"]
     terms = {"chow mein": "noodles", "crispy": "fried", "hot dog": "sausage"}
     folder = write_inputs(
         tmp_path,
-        menu=[*menu, item("Shop 1", "123"), item("Shop 1", None)],
+        menu=[*menu, *(item("Shop 0", name) for name in interrupted), item("Shop 1", "123"), item("Shop 1", None)],
         food_terms=[{"term": term, "food_label": label} for term, label in terms.items()],
     )
-    dishes = models.dish_meaning_match(spark, folder).toPandas()
-    assert set(dishes.dish.dropna()) == {dish for cuisine in cuisines for dish in cuisine}
-    assert dict(dishes[dishes.inferred_labels != ""][["dish", "inferred_labels"]].to_numpy()) == {
+    found = models.dish_meaning_match(spark, folder).toPandas()
+    assert set(found.dish.dropna()) == {dish for cuisine in cuisines for dish in cuisine}
+    assert dict(found[found.inferred_labels != ""][["dish", "inferred_labels"]].to_numpy()) == {
         "chow mein": "noodles",
         "lo mein": "noodles",
         "hot dog": "sausage",
     }
+    assert list(found[found.item_name.isin(interrupted)].inferred_labels) == ["noodles"] * 3
+
+
+def test_a_term_held_out_of_the_synonym_list_is_recovered(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    terms = raw.FOOD_TERMS.read(spark, folder).where("lower(term) NOT LIKE 'lo %'")
+    matched = dishes.match_meanings(read_items(spark, folder), terms).toPandas()
+    held_out = matched[matched.item_name.str.lower().str.contains("lo mein")]
+    assert held_out.inferred_labels.str.contains("noodles").mean() >= 0.9
+
+    checked = matched.dropna(subset=["listed_labels", "likely_label"]).drop_duplicates("dish")
+    right = [likely in listed for likely, listed in zip(checked.likely_label, checked.listed_labels)]
+    assert len(checked) >= 30 and np.mean(right) >= 0.2
