@@ -18,10 +18,12 @@ from shiftbite.plans import (
     incremental,
     kpis,
     models,
+    publishing,
     refresh,
     restaurants,
     star,
     steps,
+    stored,
     uploads,
     work,
 )
@@ -29,6 +31,8 @@ from shiftbite.streaming import jobs as streaming
 
 JOB_MODULES = (
     refresh,
+    publishing,
+    stored,
     uploads,
     cleaning,
     star,

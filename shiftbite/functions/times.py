@@ -44,6 +44,13 @@ def strict_time(column: str) -> Column:
     return _timestamp(column, gap=f"{SPACE}++", colon=":")
 
 
+def stored_time(column: str) -> Column:
+    """Like :func:`strict_time`, but also reads what programs write: an ISO ``T``, and fractions."""
+    iso = rf"\A{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?\z"
+    written = F.regexp_substr(F.trim(quoted(column)), F.lit(iso))
+    return F.coalesce(written.try_cast("timestamp_ntz"), strict_time(column))
+
+
 def repaired_time(column: str) -> Column:
     """Like :func:`strict_time`, but also reads ``18;30``, ``18..30`` and ``05/03/202418:30``."""
     return _timestamp(column, gap=_GAP_OR_GLUED, colon=_MISTYPED_COLON)

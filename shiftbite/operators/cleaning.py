@@ -112,13 +112,14 @@ def with_calendar_parts(orders: DataFrame) -> DataFrame:
 
 
 def type_orders(exports: DataFrame) -> DataFrame:
-    """All cleaning that looks at one row at a time. It needs no shuffle and works on streams.
+    """All cleaning that looks at one row at a time. It needs no shuffle and works on streams."""
+    return with_checked_times(parse_cells(exports))
 
-    Delivery minutes are measured before the times lose their seconds.
-    """
+
+def with_checked_times(orders: DataFrame) -> DataFrame:
+    """Flag, mask and measure parsed times. Minutes are taken before the times lose their seconds."""
     return (
-        exports.transform(parse_cells)
-        .transform(flag_delivery_times)
+        orders.transform(flag_delivery_times)
         .transform(mask_flagged, "delivery_time_bad", "delivered_time")
         .transform(with_delivery_minutes)
         .withColumns({name: cut_to_minute(name) for name in TIME_COLUMNS})

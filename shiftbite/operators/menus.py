@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftbite.functions.cells import evaluated_once, flag, number, text_value, words
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import require_columns, with_absent_as_null
+from shiftbite.operators.summaries import sum_or_zero
 from shiftbite.scratch import staged
 
 # The six food signals and the keywords that raise each, also inside other words.
@@ -97,14 +98,7 @@ def synonym_matches(
     """
     terms = synonym_terms(food_terms)
     term_lengths = terms.agg(F.collect_set(F.size(F.split("term", " ")))).first()[0]
-    text_words = F.col("_words")
-
-    def phrases(length: int) -> Column:
-        return F.transform(
-            text_words, lambda _, place: F.array_join(F.slice(text_words, place + 1, length), " ")
-        )
-
-    candidates = F.concat(text_words, *(phrases(length) for length in term_lengths if length > 1))
+    candidates = F.concat("_words", *(_runs_of(length) for length in term_lengths if length > 1))
     worded = rows.select(*keys, words(text).alias("_words"))
     occurrences = worded.select(*keys, F.explode(candidates).alias("term"))
     return lookup(occurrences, terms, ["term"], spread_by=keys, how="inner")
@@ -117,6 +111,45 @@ def synonym_labels(items: DataFrame, food_terms: DataFrame) -> DataFrame:
     return matches.groupBy(*DISH, "food_label").agg(matched_terms.alias("matched_terms"))
 
 
+def vocabulary_gaps(
+    items: DataFrame, food_terms: DataFrame, orders: DataFrame, longest_phrase: int = 3
+) -> DataFrame:
+    """The phrases in the names of dishes without any label, and how much each bears on.
+
+    ``dishes`` counts all dishes with the phrase and ``uncovered_dishes`` the unlabelled ones.
+    ``restaurants`` are those that list the latter, and ``orders`` all orders placed there.
+    """
+    listings = staged(named_items(items).select(*DISH, "tags").distinct())
+    has_keyword = F.greatest(*keyword_flags(search_text()).values()) == 1
+    synonyms = synonym_matches(listings, DISH, search_text(), food_terms)
+    dishes = (
+        listings.select(*DISH, has_keyword.alias("covered"))
+        .union(synonyms.select(*DISH, F.lit(True)))
+        .groupBy(*DISH)
+        .agg(F.max("covered").alias("covered"))
+        .withColumn("_words", words("item_name"))
+    )
+    runs = F.concat(*(_runs_of(length) for length in range(1, longest_phrase + 1)))
+    menus = (
+        dishes.withColumn("phrase", F.explode(F.array_distinct(runs)))
+        .groupBy("phrase", "restaurant")
+        .agg(F.count("*").alias("dishes"), F.count_if(~F.col("covered")).alias("uncovered"))
+    )
+    has_gap = F.col("uncovered") > 0
+    return (
+        lookup(menus, orders.groupBy("restaurant").count(), ["restaurant"])
+        .groupBy("phrase")
+        .agg(
+            F.sum("dishes").alias("dishes"),
+            F.sum("uncovered").alias("uncovered_dishes"),
+            (F.sum("uncovered") / F.sum("dishes")).alias("uncovered_share"),
+            F.count_if(has_gap).alias("restaurants"),
+            sum_or_zero(F.when(has_gap, F.col("count"))).alias("orders"),
+        )
+        .where(F.col("uncovered_dishes") > 0)
+    )
+
+
 def term_counts(items: DataFrame) -> DataFrame:
     """How often each word occurs in the item names and tags of each restaurant."""
     on_a_menu = items.dropna(subset="restaurant")
@@ -138,3 +171,10 @@ def term_weights(items: DataFrame) -> DataFrame:
         "restaurants_with_term",
         (F.col("term_count") / F.col("menu_words") * rarity).alias("weight"),
     )
+
+
+def _runs_of(length: int) -> Column:
+    """The phrase of up to ``length`` words that starts at each of a row's ``_words``."""
+    return F.transform(
+        "_words", lambda _, place: F.array_join(F.slice("_words", place + 1, length), " ")
+    )

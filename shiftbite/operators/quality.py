@@ -45,6 +45,16 @@ def missing_rates(rows: DataFrame, columns: Sequence[str] = CONTENT_COLUMNS) ->
     )
 
 
+def as_report(rates: DataFrame) -> DataFrame:
+    """:func:`missing_rates` as one readable text, in a column named ``value``."""
+    percentage = F.coalesce(F.col("missing_rate") * 100, F.lit(0.0))
+    line = F.format_string("- %s: %.1f%%", "column_name", percentage).alias("line")
+    # The list holds one line per column of the table.
+    lines = F.array_join(F.sort_array(F.collect_list(F.struct("missing_rank", line)))["line"], "\n")
+    layout = "Data quality of the clean orders\n\nRows: %d\n\nMissing values, worst first:\n%s"
+    return rates.agg(F.format_string(layout, F.max("total_rows"), lines).alias("value"))
+
+
 def time_repairs(exports: DataFrame) -> DataFrame:
     """Every time cell that is not valid as typed, and whether repair could save it."""
     cells = exports.unpivot(list(ORDER_KEY), list(TIME_COLUMNS), "field", "cell")
@@ -103,6 +113,15 @@ def fingerprints(orders: DataFrame, columns: Sequence[str] = IDENTITY_COLUMNS) -
     return orders.select(*ORDER_KEY, *PERSON, digest.alias("fingerprint"))
 
 
+def with_content_ids(fingerprinted: DataFrame) -> DataFrame:
+    """Add an ``order_id`` made of the fingerprint and the row's number among its copies.
+
+    It is unique per row, and stays the same when other orders are added, removed or reordered.
+    """
+    numbered = with_row_number(fingerprinted, ["fingerprint"], ["source_seq"], "order_id")
+    return numbered.withColumn("order_id", F.concat_ws("-", "fingerprint", "order_id"))
+
+
 def duplicates(fingerprinted: DataFrame) -> DataFrame:
     """The orders that share their fingerprint with another, numbered within each such group."""
     groups = staged(
@@ -110,7 +129,7 @@ def duplicates(fingerprinted: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min("source_seq").alias("first_seq"))
         .where(F.col("copies") > 1)
     )
-    copies = checkpointed(lookup(fingerprinted, groups, ["fingerprint"], how="inner"))
+    copies = checkpointed(lookup(fingerprinted, groups, ["fingerprint"], ORDER_KEY, "inner"))
     return with_row_number(copies, ["fingerprint"], ["source_seq"], "occurrence").select(
         *ORDER_KEY, *PERSON, "copies", "occurrence", "first_seq", "fingerprint"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shiftbite.errors import MissingColumnError
 from shiftbite.functions.cells import WHITE_SPACE, number, quoted, text_value
 from shiftbite.functions.csv_text import BLANK_HEADER
-from shiftbite.functions.times import strict_time
+from shiftbite.functions.times import stored_time
 
 # Whose data a row is. Operators group by these columns; pass ``by=()`` for one person's data.
 PERSON = ("subject_id",)
@@ -78,7 +78,7 @@ def with_numbers(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 def with_times(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Parse those of these columns that are text, without repair. Unreadable text becomes null."""
     types = dict(rows.dtypes)
-    parsed = {name: strict_time(name) for name in columns if types.get(name) == "string"}
+    parsed = {name: stored_time(name) for name in columns if types.get(name) == "string"}
     return rows.withColumns(parsed) if parsed else rows
 
 

@@ -5,28 +5,48 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbite.functions.calendar import is_weekend
 from shiftbite.functions.names import (
     PLATFORM_NAMES,
     RESTAURANT_COLUMNS,
+    UNKNOWN,
     platform_name,
     restaurant_name,
 )
-from shiftbite.operators.cleaning import TIME_COLUMNS, type_orders, with_delivery_minutes
+from shiftbite.operators.cleaning import (
+    TIME_COLUMNS,
+    type_orders,
+    with_calendar_parts,
+    with_checked_times,
+    with_delivery_minutes,
+)
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import (
     ORDER_KEY,
     PERSON,
     require_columns,
     with_absent_as_null,
+    with_numbers,
     with_standard_names,
     with_times,
 )
 from shiftbite.operators.sequences import with_row_number
 
+# Further spellings of platforms, as "spelling=Name" pairs joined by commas.
+ALIASES_SETTING = "spark.shiftbite.platform.aliases"
+
+_MEASURES = (
+    "food_cost",
+    "delivery_fee",
+    "service_fee",
+    "total_paid",
+    "delivery_minutes",
+    "total_fees",
+    "fees_ratio",
+)
 # Addresses and payment details are left out on purpose: the fact table is read widely.
 FACT_COLUMNS = (
     *ORDER_KEY,
@@ -42,13 +62,7 @@ FACT_COLUMNS = (
     "order_date",
     "order_hour",
     "order_weekday",
-    "food_cost",
-    "delivery_fee",
-    "service_fee",
-    "total_paid",
-    "delivery_minutes",
-    "total_fees",
-    "fees_ratio",
+    *_MEASURES,
     "delivery_time_bad",
     "delivery_minutes_outlier",
     "is_weekend",
@@ -63,16 +77,25 @@ _OPTIONAL_COLUMNS = {
 }
 
 
-def with_fact_columns(
-    orders: DataFrame, platforms: Mapping[str, str] = PLATFORM_NAMES
-) -> DataFrame:
+def platform_aliases(spark: SparkSession, if_unset: str = "") -> dict[str, str]:
+    """The standard platform names by lowercased spelling, with those that the session adds."""
+    aliases = dict(PLATFORM_NAMES)
+    for entry in filter(str.strip, spark.conf.get(ALIASES_SETTING, if_unset).split(",")):
+        spelling, _, name = map(str.strip, entry.partition("="))
+        if not spelling or not name:
+            raise ValueError(f'{ALIASES_SETTING} needs "spelling=Name" pairs, not "{entry}"')
+        aliases[spelling.lower()] = name
+    return aliases
+
+
+def with_fact_columns(orders: DataFrame, platforms: Mapping[str, str] | None = None) -> DataFrame:
     """Give clean orders the fact table's names and measures: all but the dimension ids.
 
     Only the order key and time are required. An absent platform or restaurant is ``Unknown``, and
     the fees are null if the total or both fee columns are absent.
     """
     require_columns(orders, [*ORDER_KEY, "ordered_time"], "The clean orders table")
-    given = set(orders.columns)
+    given, platforms = set(orders.columns), platforms or platform_aliases(orders.sparkSession)
     orders = with_standard_names(
         with_times(orders, TIME_COLUMNS), {"restaurant_name": RESTAURANT_COLUMNS}
     )
@@ -99,6 +122,33 @@ def as_orders(exports: DataFrame) -> DataFrame:
     return with_fact_columns(type_orders(exports))
 
 
+def uploaded_orders(records: DataFrame, source_no: int, platforms: Mapping[str, str]) -> DataFrame:
+    """The records of dropped order files as orders of one more source, keyed by upload and record."""
+    keyed = records.withColumnsRenamed({"upload_id": "source_seq"}).withColumns(
+        {
+            "source_no": F.lit(source_no),
+            "order_id": F.concat_ws("-", F.lit(source_no), "source_seq", "record_no"),
+            "platform": F.nullif("platform", F.lit(UNKNOWN)),
+        }
+    )
+    return with_fact_columns(with_checked_times(keyed), platforms)
+
+
+def fact_from_text(cells: DataFrame) -> DataFrame:
+    """A fact table that was stored as text, typed again. An unreadable time leaves its order undated."""
+    require_columns(cells, [*PERSON, "ordered_time"], "The fact table")
+    types = {
+        "source_no": "int",
+        **dict.fromkeys(["source_seq", *PERSON, *(each.id for each in DIMENSIONS)], "long"),
+        **dict.fromkeys(["delivery_time_bad", "delivery_minutes_outlier"], "boolean"),
+    }
+    keyed = with_absent_as_null(cells, types).withColumns(
+        {name: F.col(name).try_cast(kind) for name, kind in types.items()}
+    )
+    typed = with_calendar_parts(with_times(with_numbers(keyed, _MEASURES), TIME_COLUMNS))
+    return typed.withColumn("is_weekend", is_weekend("ordered_time"))
+
+
 def first_appearances(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct key, with the ``source_no`` and ``source_seq`` of its first row."""
     # Two numeric minimums stay hash aggregates, where the minimum of a struct would sort all rows.

@@ -35,7 +35,7 @@ def food_context(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
     Writes ``orders_food_context`` with all enriched columns, and ``kpi_workday_food_prefs``.
     """
-    warehouse, dimensions = Warehouse(spark, output_dir), Warehouse(spark)
+    warehouse, dimensions = Warehouse(spark, output_dir), Warehouse.in_scratch(spark)
     profile = read_profile(spark, input_dir)
     enriched = enriched_fact(dimensions, input_dir)
     profiled = warehouse.replace(
@@ -74,3 +74,9 @@ def synonym_menu_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 def menu_term_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Weigh the words of each menu by how well they set it apart from other menus."""
     return menus.term_weights(read_items(spark, input_dir))
+
+
+def vocabulary_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the wording of dishes that nothing labels, to show which terms the synonym list lacks."""
+    items, terms = read_items(spark, input_dir), raw.FOOD_TERMS.read(spark, input_dir)
+    return menus.vocabulary_gaps(items, terms, read_orders(spark, input_dir))

@@ -31,6 +31,7 @@ from shiftbite.operators.summaries import sum_or_zero
 from shiftbite.parallel import concurrently
 from shiftbite.plans.inputs import read_exports
 from shiftbite.sources import raw
+from shiftbite.sources.published import Publication
 from shiftbite.sources.tables import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -122,6 +123,8 @@ LAYERS = [
     [Stage("extreme_spend_days", cashflow.extreme_days, ["kpi_day_of_month_total_paid"])],
 ]
 
+STAGES = {stage.table: stage for layer in LAYERS for stage in layer}
+
 # The tables that are exported as CSV and measured, by the job that builds each on its own.
 PUBLISHED = {
     "clean_orders": "orders_clean",
@@ -158,7 +161,10 @@ def full_refresh(
     else:
         measured = PUBLISHED
         refresh_tables(warehouse, input_dir)
-        concurrently(spark, partial(_export_csv, warehouse), PUBLISHED.values())
+        exported = [*PUBLISHED.values(), *cashflow.SUMMARY_TABLES]
+        concurrently(spark, partial(_export_csv, warehouse), exported)
+        report = quality.as_report(warehouse.read("data_quality_report"))
+        warehouse.publication("reports/data_quality_report", "text").replace(report)
     return union_all(_measured(stage, warehouse.read(name)) for stage, name in measured.items())
 
 
@@ -192,6 +198,12 @@ def refresh_tables(
         concurrently(warehouse.spark, refresh, layer)
 
 
+def with_predecessors(tables: Collection[str]) -> set[str]:
+    """These tables and all that they are built from."""
+    read = {name for table in tables for name in STAGES[table].reads if name in STAGES}
+    return {*tables, *(with_predecessors(read) if read else ())}
+
+
 def _open_inputs(
     spark: SparkSession, input_dir: str, needed: Collection[str]
 ) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
@@ -220,7 +232,9 @@ def _export_csv(warehouse: Warehouse, name: str) -> None:
     _rebuild_if_stale(warehouse.csv(name), [table.current().folders], rows)
 
 
-def _rebuild_if_stale(table: Table, input_versions: list, build: Callable[[], DataFrame]) -> None:
+def _rebuild_if_stale(
+    table: Table | Publication, input_versions: list, build: Callable[[], DataFrame]
+) -> None:
     """The versions of its inputs are committed with a table, so no separate marker can go stale."""
     signature = hashlib.sha256(repr([__version__, input_versions]).encode()).hexdigest()
     if table.has_load(signature):

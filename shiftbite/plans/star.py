@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftbite.operators import cleaning, quality, star
-from shiftbite.parallel import together
-from shiftbite.plans.inputs import read_orders
-from shiftbite.scratch import staged
+from shiftbite.operators.schema import ORDER_KEY, union_all
+from shiftbite.parallel import concurrently, together
+from shiftbite.plans import uploads
+from shiftbite.plans.inputs import read_exports, read_orders
+from shiftbite.scratch import briefly_staged, staged
+from shiftbite.sources import raw
 from shiftbite.sources.tables import Warehouse
 
+# A platform without an export of its own, named in the unified history unless aliases are set.
+UPLOAD_ALIASES = "nibble cart=NibbleCart"
+
 
 def star_schema(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Model the clean orders as a fact table with platform, date and restaurant dimensions.
@@ -20,6 +27,39 @@ def star_schema(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return warehouse.replace("fact_orders", build_fact(read_orders(spark, input_dir), warehouse))
 
 
+def unified_order_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the orders of dropped files with those of the exports into one star schema.
+
+    Loads new order files as ``ingest_order_files`` does, and then writes ``fact_orders`` and the
+    dimensions. Members that only uploads bring are numbered after those of the exports, whose ids
+    are thus the same as in ``star_schema``. An export row has ``record_no`` 0.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    platforms = star.platform_aliases(spark, if_unset=UPLOAD_ALIASES)
+    exports = star.with_fact_columns(cleaning.type_orders(read_exports(spark, input_dir)), platforms)
+    upload_source = len(raw.exports(spark)) + 1
+    records = uploads.ingest_order_files(spark, input_dir, warehouse.root)
+    uploaded = star.uploaded_orders(records, upload_source, platforms)
+    united = union_all([exports.withColumn("record_no", F.lit(0).cast("long")), uploaded])
+
+    with briefly_staged(spark, star.project_fact(united, ["record_no"])) as orders:
+        is_upload = F.col("source_no") == upload_source
+        # Among themselves, uploads are ordered as sources are, and their records as rows.
+        in_turn = {"source_no": F.col("source_seq"), "source_seq": F.col("record_no")}
+
+        def store(dimension: star.Dimension) -> tuple[str, DataFrame]:
+            known = staged(dimension.build(orders.where(~is_upload)))
+            further = dimension.build(orders.where(is_upload).withColumns(in_turn), known)
+            return dimension.table, warehouse.replace(dimension.table, known.union(further))
+
+        dimensions = dict(concurrently(spark, store, star.DIMENSIONS))
+        fact = star.fact_table(cleaning.flag_outliers(orders), dimensions, ["record_no"])
+        key_first = dict.fromkeys([*ORDER_KEY, "record_no", *fact.columns])
+        return warehouse.replace("fact_orders", fact.select(*key_first))
+
+
 def dim_platform(spark: SparkSession, input_dir: str) -> DataFrame:
     """Number the platforms, under their standard names, in order of first appearance."""
     return star.PLATFORMS.build(read_orders(spark, input_dir))

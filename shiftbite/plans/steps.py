@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftbite.functions import calendar
 from shiftbite.functions.cells import number
-from shiftbite.functions.times import minutes_between
+from shiftbite.functions.times import minutes_between, strict_time
 from shiftbite.operators import (
     behavior,
     cashflow,
@@ -50,8 +50,8 @@ def union_sources(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def coerce_timestamps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Parse both times without any repair, to show what would be lost without it."""
-    parsed = schema.with_times(read_exports(spark, input_dir), TIME_COLUMNS)
-    return parsed.select(*ORDER_KEY, *TIME_COLUMNS)
+    parsed = (strict_time(name).alias(name) for name in TIME_COLUMNS)
+    return read_exports(spark, input_dir).select(*ORDER_KEY, *parsed)
 
 
 def coerce_numeric(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -115,8 +115,9 @@ def unit_value_ratios(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def row_fingerprint(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each order a digest of its content, which only its copies share."""
-    return quality.fingerprints(cleaning.clean_orders(read_exports(spark, input_dir)))
+    """Give each order a digest of its content, which only its copies share, and a unique id."""
+    orders = cleaning.clean_orders(read_exports(spark, input_dir))
+    return quality.with_content_ids(staged(quality.fingerprints(orders)))
 
 
 def project_fact(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -183,7 +184,7 @@ def csv_sink(spark: SparkSession, input_dir: str, output_dir: str | None = None)
 def star_key_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each order's platform, restaurant and date beside their dimension ids."""
     members = staged(_order_columns(spark, input_dir, *(dim.member for dim in star.DIMENSIONS)))
-    dimensions = Warehouse(spark).replace_all(star.dimension_tables(members))
+    dimensions = Warehouse.in_scratch(spark).replace_all(star.dimension_tables(members))
     return star.fact_table(members, dimensions)
 
 

@@ -39,6 +39,8 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
