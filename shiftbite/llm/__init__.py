@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 Document operators take a DataFrame with an integer ``doc_id`` and a ``text``, and where they say
-so ``lang`` or ``source``. Vector operators take ``vec_id`` and ``embedding``. Other columns may have
-any name: an operator either ignores them or hands them on unchanged.
+so ``lang`` or ``source``. Vector operators take ``vec_id`` and ``embedding``. Other columns may
+have any name: an operator either ignores them or hands them on unchanged.
 """
 
 import sys

@@ -28,6 +28,13 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def equal_pairs(wanted: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions ``i`` and ``j`` at which ``wanted[i] == ascending[j]``."""
+    first = np.searchsorted(ascending, wanted)
+    hits = np.searchsorted(ascending, wanted, side="right") - first
+    return np.repeat(np.arange(len(wanted)), hits), np.repeat(first, hits) + places_in_runs(hits)
+
+
 def summed_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the sum of the values of each."""
     order = np.argsort(keys)

@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from shiftbite.llm.corpus import row_key, whole_text
 from shiftbite.llm.count_join import weighted_sums
 from shiftbite.llm.word_classes import LINE_END, LINE_START, Vocabulary, learn_vocabulary
+from shiftbite.operators.schema import union_all
 from shiftbite.scratch import staged
 
 # Weights are whole numbers of these parts of a nat, so that their sums are exact.
@@ -75,7 +75,7 @@ def train_language_model(docs: DataFrame, order: int = 3, min_share: float = 1e-
 
     *shorter, weights = (term.toDF("gram", "weight") for term in terms)
     if shorter:
-        summed = reduce(DataFrame.union, shorter).groupBy("gram").agg(F.sum("weight").alias("weight"))
+        summed = union_all(shorter).groupBy("gram").agg(F.sum("weight").alias("weight"))
         weights = weights.union(staged(summed))
     return LanguageModel(vocabulary, order, floor, weights)
 

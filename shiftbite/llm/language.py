@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftbite.llm.arrays import summed_by_key
+from shiftbite.llm.arrays import equal_pairs, summed_by_key
 from shiftbite.llm.corpus import from_each_text, whole_text
 
 UNDETERMINED = "und"
@@ -72,16 +72,16 @@ class LanguageProfiles:
     ranks: np.ndarray
 
     def distances(self, ranked: np.ndarray) -> np.ndarray:
-        """Per language, the sum of how far each ranked n-gram is out of place; ``size`` if absent."""
-        first = np.searchsorted(self.grams, ranked)
-        hits = np.searchsorted(self.grams, ranked, side="right") - first
-        entries = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
-        saved = self.size - np.abs(self.ranks[entries] - np.repeat(np.arange(len(ranked)), hits))
+        """Per language, how far the ranked n-grams are out of place; ``size`` for an absent one."""
+        own_ranks, entries = equal_pairs(ranked, self.grams)
+        saved = self.size - np.abs(self.ranks[entries] - own_ranks)
         savings = np.bincount(self.language_of[entries], saved, len(self.languages))
         return self.size * len(ranked) - savings
 
 
-def learn_profiles(docs: DataFrame, size: int = 1000, max_languages: int = 1000) -> LanguageProfiles:
+def learn_profiles(
+    docs: DataFrame, size: int = 1000, max_languages: int = 1000
+) -> LanguageProfiles:
     """Rank each ``lang`` value's n-grams over all of its whole texts, ties by n-gram.
 
     Rows with a null ``lang`` or without letters teach nothing, and repeated rows count each time.
@@ -110,7 +110,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     The language at the least out-of-place distance wins, ties going to the first by name. The score
     is 1 minus that distance's share of the largest possible. A text that is null or has no letter
-    is ``und`` with score 0, and so is every text if no language was learned. Ids are only handed on.
+    is ``und`` with score 0, and so is every text if no language was learned. Ids are only handed
+    on, so they may be null or repeated, and an empty table gives an empty result.
     """
     count = NgramCounter()
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Rule:
-    """Consecutive sentence identifiers that declare a licence; ``a|b`` is either, ``a?`` optional."""
+    """Consecutive sentence identifiers that declare a licence: ``a|b`` either, ``a?`` optional."""
 
     license: str
     category: str
@@ -110,7 +110,8 @@ _NAMED = {
 SENTENCES = {
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"above copyright notice and this permission notice shall be included",
-    "isc_grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc_grant": r"permission to use copy modify and(?: or)? distribute this software for any"
+    r" purpose",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",

@@ -78,8 +78,8 @@ def _identifiers(sentence: Column, sentences: Mapping[str, str], cues: Sequence[
 
     def known_in(normalised: Column) -> Column:
         places = (
-            F.struct(F.regexp_instr(normalised, F.lit(pattern)).alias("at"), F.lit(name).alias("id"))
-            for name, pattern in sentences.items()
+            F.struct(F.regexp_instr(normalised, F.lit(regex)).alias("at"), F.lit(name).alias("id"))
+            for name, regex in sentences.items()
         )
         known = F.array_sort(F.filter(F.array(*places), lambda place: place["at"] > 0))["id"]
         other = F.when(normalised.rlike(_LICENSING), _UNKNOWN).otherwise(_PROSE)
@@ -114,7 +114,7 @@ def _matching_rules(ids: Column, rules: Sequence[Rule]) -> Column:
         used_up = state(F.regexp_replace(rest, rule["pattern"], "-"), F.array_append(matched, rule))
         return F.when(allowed & F.rlike(rest, rule["pattern"]), used_up).otherwise(so_far)
 
-    sequence = F.array_join(F.transform(ids, lambda name: F.concat(F.lit("<"), name, F.lit(">"))), "")
+    sequence = F.array_join(F.transform(ids, lambda name: F.format_string("<%s>", name)), "")
     return F.aggregate(table, state(sequence, F.slice(table, 1, 0)), apply)["matched"]
 
 

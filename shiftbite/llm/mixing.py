@@ -145,7 +145,7 @@ def _with_targets(sources: DataFrame, curriculum: Curriculum) -> DataFrame:
     order = [F.col("most") / F.col("weight"), "key"]
     # Decimal sums are exact, so the level does not depend on how the sources are partitioned.
     exact_weight = F.col("weight").cast("decimal(27, 15)")
-    wanted = weighed.where("weight > 0").select("key", "most", "weight", exact_weight.alias("share"))
+    wanted = weighed.where("weight > 0").withColumn("share", exact_weight)
     filled = with_running_total(wanted, [], order, "most", "most_so_far")
     filled = with_running_total(staged(filled), [], order, "share", "share_so_far", "shares")
 

@@ -69,7 +69,8 @@ def build_index(vectors: DataFrame, sample_rows: int = 4096, seed: int = 0) -> O
             names = [*batch.schema.names, "code", "scale", "deviation"]
             yield pa.record_batch([*batch.columns, code, scale, deviation], names)
 
-    schema = "vec_id long, embedding array<double>, code array<long>, scale double, deviation double"
+    added = "code array<long>, scale double, deviation double"
+    schema = f"vec_id long, embedding array<double>, {added}"
     return OneBitIndex(quantizer, staged(usable.mapInArrow(encoded, schema)))
 
 
@@ -80,7 +81,7 @@ def nearest_neighbours(
     deviations: float = 2.5,
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
-    """Each query's ``k`` largest inner products found: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """The ``k`` largest inner products found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Scores are exact doubles. A true neighbour is missed only if its estimate is more than
     ``deviations`` standard deviations too low. Ties go to the smaller id, a query never matches its
@@ -105,7 +106,7 @@ class CodeShard:
         self._quantizer, self._k = quantizer, k
 
     def __call__(self, query: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rerank in growing batches, highest bound first, while any bound reaches the k-th score."""
+        """Rerank in growing batches, highest bound first, while any reaches the k-th score."""
         bounds = (self.estimates(query) + self._margin * np.linalg.norm(query))[rows]
         scored, scores, batch = rows[:0], np.zeros(0), 8 * self._k
         while len(rows):

@@ -23,7 +23,7 @@ _CONTEXT_CHARS = 48
 _SUPPORT, _DOUBT = 0.3, 0.2
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 # Words after which a number is usually a technical or commercial code, and nobody's own.
-_DOUBTING_WORDS = frozenset("build checksum commit hash invoice isbn order serial sku version".split())
+_DOUBTING_WORDS = "build checksum commit hash invoice isbn order serial sku version".split()
 
 
 class Span(NamedTuple):
@@ -128,7 +128,7 @@ def _is_social_security_number(value: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
-# A kind that starts at 0.7 or more is reported in any context; one below 0.5 needs a supporting word.
+# A kind that starts at 0.7 or more is reported in any context; one below 0.5 needs support.
 RECOGNIZERS = (
     Recognizer("email", _addresses, bool, 0.85, "contact courriel correo email mail"),
     Recognizer(

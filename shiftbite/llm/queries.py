@@ -8,8 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbite.llm import exact_search, language, licenses, mixing, one_bit_search, packing, pii
-from shiftbite.llm import quality, simhash, toxicity
+from shiftbite.llm import (
+    exact_search,
+    language,
+    licenses,
+    mixing,
+    one_bit_search,
+    packing,
+    pii,
+    quality,
+    simhash,
+    toxicity,
+)
 from shiftbite.llm.corpus import IdSet
 from shiftbite.llm.tokenizing import tokenizer_file
 from shiftbite.llm.toxicity_training import train_toxicity_model
@@ -22,6 +32,24 @@ CURRICULUM = mixing.Curriculum(mixing.in_rotation((6, 5, 4), (2,), (0.5, 1, 1.5)
 # The kinds of personal data that are counted and digested, in the order of the digest.
 CORE_KINDS = ("email", "ip", "card", "phone")
 
+# What exact_neighbours returns for vectors of one length, stated in DuckDB by scoring every pair.
+EXACT_NEIGHBOURS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS integers
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.integers, c.integers)::BIGINT AS score
+    FROM vectors q
+    JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One of the input tables, from any store that Spark can read."""
@@ -141,4 +169,5 @@ def exact_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
     """The licences that each document declares, and the sentences that show it."""
     found = licenses.scan_licenses(read_table(spark, input_dir, "documents"))
-    return found.withColumns({name: F.array_join(name, ",") for name in ("licenses", "sentence_ids")})
+    lists = ("licenses", "sentence_ids")
+    return found.withColumns({name: F.array_join(name, ",") for name in lists})

@@ -8,7 +8,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from shiftbite.llm.arrays import run_starts
 from shiftbite.llm.bit_slices import bits_of, spanning_links
 from shiftbite.llm.components import smallest_reachable
 from shiftbite.llm.corpus import from_each_text, row_key, whole_row
+from shiftbite.operators.schema import union_all
 from shiftbite.operators.sizes import shuffle_partitions
 from shiftbite.scratch import staged
 
@@ -32,7 +33,7 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
     """The text's SimHash as a signed 64-bit number.
 
     Words are split at ASCII white space and A-Z is lower-cased. A bit is set if it is set in the
-    XXH64 of over half of the shingles. A text shorter than a shingle is one; one without words is 0.
+    XXH64 of over half of the shingles. A shorter text is one shingle, and one without words is 0.
     """
     words = text.encode().lower().split()
     width = min(shingle_words, len(words))
@@ -105,7 +106,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int)
         found.append(_links_in_buckets(fitting, searched or 0, max_distance))
         if masks:
             crowd = staged(rows.join(sizes.where(~fits), bucket, "left_semi").drop("masked"))
-    return reduce(DataFrame.union, found)
+    return union_all(found)
 
 
 def _classified(

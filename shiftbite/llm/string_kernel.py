@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shiftbite.llm.arrays import run_starts, scrambled
+from shiftbite.llm.arrays import equal_pairs, run_starts, scrambled
 
 # Subsequences are hashed into this many bits, so that their weights are one table lookup away.
 _FEATURE_BITS = 22
@@ -72,11 +72,9 @@ class SubsequenceKernel:
         blocks = []
         for step in _steps(words, _WORDS_PER_STEP // 8):
             own = self.features(step)
-            first = np.searchsorted(subsequence, own.subsequence)
-            hits = np.searchsorted(subsequence, own.subsequence, side="right") - first
-            shared = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
-            cell = np.repeat(own.word, hits) * len(landmarks) + mark[shared]
-            products = np.repeat(own.value, hits) * value[shared]
+            entry, shared = equal_pairs(own.subsequence, subsequence)
+            cell = own.word[entry] * len(landmarks) + mark[shared]
+            products = own.value[entry] * value[shared]
             blocks.append(np.bincount(cell, products, len(step) * len(landmarks)))
         return np.concatenate(blocks).reshape(len(words), len(landmarks))
 
@@ -91,7 +89,7 @@ class KernelMachine:
     bias: float
 
     def weights(self) -> np.ndarray:
-        """The landmarks folded into a weight per subsequence, so that their number costs nothing."""
+        """The landmarks folded into a weight per subsequence, so their number costs nothing."""
         mark, subsequence, value = self.kernel.features(self.landmarks)
         table = np.zeros(2**_FEATURE_BITS, np.float32)
         np.add.at(table, subsequence, value * self.coefficients[mark])

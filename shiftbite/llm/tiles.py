@@ -94,7 +94,8 @@ def top_matches(
         search_tile, f"query_id long, vec_id long, score {score_type}"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def one_per_id(vectors: DataFrame, component_type: str) -> DataFrame:

@@ -169,7 +169,7 @@ def _texts_per_word(texts: Sequence[_Text], words: int) -> np.ndarray:
 
 
 def _enrichment(words: Sequence[str], in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """For each word, the largest share that toxic texts have in the uses of one of its substrings."""
+    """For each word, the largest share of toxic texts in the uses of one of its substrings."""
     steps = range(0, len(words), 8192)
     parts = (_SUBSTRINGS.features(words[start : start + steps.step]) for start in steps)
     cells = [np.int32([part.word + start, part.subsequence]) for start, part in zip(steps, parts)]

@@ -40,7 +40,7 @@ def embeddings(spark: SparkSession, vectors: dict | list) -> DataFrame:
     pairs = vectors.items() if isinstance(vectors, dict) else vectors
     rows = [(key, v.tolist() if isinstance(v, np.ndarray) else v) for key, v in pairs]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(3)
-    return frame.select("*", *(F.lit(7).alias(name) for name in ("score", "block", "shard", "code")))
+    return frame.withColumns(dict.fromkeys(["score", "block", "shard", "code"], F.lit(7)))
 
 
 def random_vectors(count: int, width: int, seed: int = 0) -> dict[int, np.ndarray]:

@@ -21,7 +21,7 @@ TAUGHT = {
 
 def plain_profile(text: str, size: int) -> dict[str, int]:
     words = [f" {word} " for word in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
-    grams = Counter(w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    grams = Counter(w[i : i + n] for w in words for n in (1, 2, 3) for i in range(len(w) - n + 1))
     del grams[" "]
     ranked = sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))
     return {gram: rank for rank, gram in enumerate(ranked[:size])}
@@ -53,7 +53,8 @@ def test_guesses_equal_the_plain_out_of_place_distance(spark):
 
 def test_nothing_learned_and_nothing_to_identify(spark):
     profiles = language.learn_profiles(documents(spark, []))
-    assert values(language.identify_languages(documents(spark, ["a"]), profiles), "lang_pred") == ["und"]
+    guesses = language.identify_languages(documents(spark, ["a"]), profiles)
+    assert values(guesses, "lang_pred") == ["und"]
     assert language.identify_languages(documents(spark, []), profiles).isEmpty()
 
 

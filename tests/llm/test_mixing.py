@@ -16,7 +16,8 @@ def reshared(sizes: dict, weights: dict, epochs: int) -> dict:
     while True:
         left = sum(sizes.values()) - sum(epochs * sizes[source] for source in full)
         sharing = sum(weight for source, weight in weights.items() if source not in full)
-        targets = {s: epochs * sizes[s] if s in full else left * weights[s] / sharing for s in sizes}
+        targets = {s: left * weights[s] / sharing for s in sizes}
+        targets |= {s: epochs * sizes[s] for s in full}
         over = {source for source in sizes if targets[source] > epochs * sizes[source]}
         if not over:
             return targets
@@ -38,7 +39,8 @@ def test_targets_are_reshared_and_met_with_whole_documents(spark):
         sizes[source] += len((text or "").encode().split())
     targets = reshared(sizes, dict(zip(documents_of, [5, 2, 1] * 3)), epochs=3)
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert len(row.positions) <= 3 and all(0 < time < 1 for time in row.positions)
         taken[row.source] += row.size * len(row.positions)
         longest[row.source] = max(longest[row.source], row.size)

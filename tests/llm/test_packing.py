@@ -47,15 +47,17 @@ def test_every_token_comes_back_from_the_sequences(spark):
     path = tokenizer_file(queries.TOKENIZER)
     rows = [(n, prose(n, n % 9)) for n in range(60)]
     rows += [(70, None), (None, prose(71)), (72, prose(72, 3000)), *[(73, prose(73))] * 3]
-    pieces = packing.pack_documents(documents(spark, rows), path, 2, capacity=96, group_bytes=30_000)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(pieces, 9, 96).collect()}
+    pieces = packing.pack_documents(documents(spark, rows), path, 2, 96, group_bytes=30_000)
+    assembled = packing.assemble_sequences(pieces, pad_id=9, capacity=96)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
 
     found, filled = Counter(), defaultdict(int)
     for piece in pieces.orderBy("offset").collect():
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length]
-        found.update((piece.doc_id, piece.doc_tokens, *pair) for pair in enumerate(ids, piece.start))
+        placed = enumerate(ids, piece.start)
+        found.update((piece.doc_id, piece.doc_tokens, *pair) for pair in placed)
     tokenizer, wanted = Tokenizer.from_file(path), Counter()
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
@@ -82,4 +84,5 @@ def test_job_wastes_little_and_checksums_its_pieces(spark, data_dir):
 
 
 def test_empty_table(spark):
-    assert packing.pack_documents(documents(spark, []), tokenizer_file(queries.TOKENIZER), 2).isEmpty()
+    path = tokenizer_file(queries.TOKENIZER)
+    assert packing.pack_documents(documents(spark, []), path, 2).isEmpty()

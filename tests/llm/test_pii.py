@@ -43,7 +43,7 @@ def found(text: str) -> list[tuple[str, str]]:
     return [(span.kind, text[span.start : span.end]) for span in pii.find_spans(text)]
 
 
-FRAGMENTS = [*"@.+- (\n0a😀٣", "b.c", "x@y.z", "1.2.", "255", "256", "0001", "+1 555", CARD, " order "]
+FRAGMENTS = [*"@.+- (\n0a😀٣", *"b.c x@y.z 1.2. 255 256 0001".split(), "+1 555", CARD, " order "]
 
 
 @settings(max_examples=1500, deadline=None, database=None)

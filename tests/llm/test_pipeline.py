@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from shiftbite.llm import pii, queries, simhash
+from shiftbite.llm.__main__ import main
 from shiftbite.scratch import staged
 from tests.comparison import values
 from tests.llm.corpora import documents
@@ -18,7 +19,7 @@ def test_stages_on_sample_documents_with_odd_rows(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     sample = queries.read_table(spark, folder, "documents")
     rows = values(sample, "doc_id", "text", "lang", "source")
-    rows += [(900, None), (901, ""), rows[0], (902, rows[1][1]), (903, rows[2][1][:200], None, None)]
+    rows += [(900, None), (901, ""), rows[0], (902, rows[1][1]), (903, rows[2][1], None, None)]
     docs, results = documents(spark, rows), []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == documents(spark, []).columns
@@ -46,7 +47,8 @@ def test_stages_on_sample_documents_with_odd_rows(spark, data_dir):
 
 def test_run_on_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
@@ -54,3 +56,10 @@ def test_run_on_an_empty_corpus(spark, tmp_path):
 def test_mixing_and_licence_scans_run_no_python(spark, data_dir, capsys, job):
     job(spark, f"{data_dir}/sf0.001").explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_command_line_writes_a_row_per_document(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    main(["document_licenses", folder, f"{tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert written.count() == queries.read_table(spark, folder, "documents").count()

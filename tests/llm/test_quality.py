@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftbite.llm import kneser_ney, quality, queries
 from shiftbite.llm.corpus import IdSet, row_key
@@ -92,10 +93,11 @@ def test_without_trusted_text_all_that_has_words_is_kept(spark):
 
 
 def test_verdicts_agree_with_labels_that_were_not_given(spark, data_dir):
-    docs, labels = (queries.read_table(spark, f"{data_dir}/sf0.01", t) for t in ("documents", "labels"))
+    folder = f"{data_dir}/sf0.01"
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     verdicts = quality.judge_quality(docs, labels.where("quality = 1 AND doc_id % 3 > 0"))
     unseen = verdicts.join(labels.where("quality = 0 OR doc_id % 3 = 0"), "doc_id")
-    kept = dict(unseen.selectExpr("quality", "int(keep) AS k").groupBy("quality").avg("k").collect())
+    kept = dict(unseen.groupBy("quality").agg(F.expr("avg(int(keep))")).collect())
     assert kept[1] >= 0.98 and kept[0] <= 0.1
 
 

@@ -35,7 +35,7 @@ def plain_kernel(a: str, b: str, kernel: SubsequenceKernel) -> float:
 
 
 def test_kernel_follows_its_definition():
-    kernel, words = SubsequenceKernel((3, 4)), ["a", "banana", "bandana", "dimwit", "dimmwit", "été"]
+    kernel, words = SubsequenceKernel((3, 4)), "a banana bandana dimwit dimmwit été".split()
     wanted = [[plain_kernel(a, b, kernel) for b in words[1:]] for a in words]
     assert kernel.matrix(words, words[1:]) == pytest.approx(np.array(wanted))
 
@@ -70,7 +70,8 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
 def test_without_both_classes_nothing_is_flagged(spark, rows):
     labelled = spark.createDataFrame(rows, "text string, label int")
     model = train_toxicity_model(labelled, ToxicityTraining(max_texts=5))
-    (score,) = set(values(toxicity.score_toxicity(documents(spark, ["dimwit", ""]), model), "score"))
+    scored = toxicity.score_toxicity(documents(spark, ["dimwit", ""]), model)
+    (score,) = set(values(scored, "score"))
     assert score <= 0.5
 
 

@@ -10,12 +10,18 @@ import pytest
 
 from shiftbite.llm import exact_search, one_bit_search, queries
 from shiftbite.llm.tiles import Tiling, recall
-from tests.comparison import values
+from tests.comparison import assert_same_rows, run_sql, values
 from tests.llm.corpora import brute_force_top_k, embeddings, random_vectors
 
 COLUMNS = ("query_id", "rank", "vec_id", "score")
 SMALL_TILES = Tiling(queries=20, candidates=250)
-UNUSABLE = [(2000, None), (2010, [1.0, None]), (2020, [math.nan]), (2030, [-math.inf]), (None, [1.0])]
+UNUSABLE = [
+    (2000, None),
+    (2010, [1.0, None]),
+    (2020, [math.nan]),
+    (2030, [-math.inf]),
+    (None, [1.0]),
+]
 
 
 def with_copies(count: int, width: int) -> dict[int, np.ndarray]:
@@ -35,6 +41,12 @@ def test_exact_search_equals_brute_force_with_ties_and_odd_rows(spark):
     assert values(found, *COLUMNS) == brute_force_top_k(floors, 10, 7)
 
 
+def test_exact_job_matches_its_sql(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    stated = run_sql(queries.EXACT_NEIGHBOURS_SQL, folder)
+    assert_same_rows(queries.exact_neighbours(spark, folder).toArrow(), stated)
+
+
 def test_bounds_prune_most_candidates():
     vectors = [v.astype(float) for v in random_vectors(5000, 64).values()]
     shard = exact_search.ColumnShard(pa.table({"embedding": vectors}), 64, 10, 8)
