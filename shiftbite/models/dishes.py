@@ -57,7 +57,9 @@ def match_meanings(items: DataFrame, food_terms: DataFrame) -> DataFrame:
     own = (
         union_all([keywords, synonym_matches(listings, DISH, search_text(), food_terms)])
         .groupBy(*DISH)
-        .agg(F.collect_set("keyword").alias("keywords"), F.collect_set("food_label").alias("listed"))
+        .agg(
+            F.collect_set("keyword").alias("keywords"), F.collect_set("food_label").alias("listed")
+        )
     )
     gained = F.array_except(F.array_union("listed", F.coalesce("passed_on", "listed")), "keywords")
     return own.join(described, list(DISH), "left").select(
@@ -83,7 +85,7 @@ def likely_label_precision(matched: DataFrame) -> DataFrame:
 
 def _phrases(listings: DataFrame) -> DataFrame:
     """Every ``phrase`` of each listing's name and tags, with its ``place`` there."""
-    texts = listings.select(*_LISTING, F.posexplode(F.array("item_name", "tags")).alias("no", "text"))
+    texts = listings.select("*", F.posexplode(F.array("item_name", "tags")).alias("no", "text"))
     placed = (
         texts.withColumn("words", words("text"))
         .select("*", F.posexplode("words").alias("place", "word"))
@@ -145,7 +147,7 @@ def _company(menus: DataFrame) -> DataFrame:
 
 
 def _with_labels(dishes: DataFrame, company: DataFrame, food_terms: DataFrame) -> DataFrame:
-    """Compare every dish with the commonest dish of each listed term, and let the close ones vote."""
+    """Compare every dish with the commonest dish of each listed term, and let close ones vote."""
     listed = staged(synonym_matches(dishes, ["dish", "wordings"], F.col("dish"), food_terms))
     examples = listed.groupBy("term", "food_label").agg(
         F.max(F.struct("wordings", "dish"))["dish"].alias("related_dish")

@@ -81,6 +81,6 @@ def hit_rate(suggestions: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _first_untried(tried: DataFrame, keys: Sequence[str], rank: str, how_many: int) -> DataFrame:
-    """Ranks that include each key's best untried ones: the very top, and close behind a tried one."""
+    """Ranks that include the best untried ones: the very top, and close behind a tried one."""
     passed = tried.select(*keys, rank).union(tried.select(*keys, F.lit(0)).distinct())
     return passed.withColumn(rank, F.explode(F.sequence(F.col(rank) + 1, F.col(rank) + how_many)))

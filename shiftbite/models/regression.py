@@ -71,7 +71,9 @@ class EffectsModel:
                 stringOrderType="alphabetAsc",
             ),
             OneHotEncoder(inputCols=indices, outputCols=dummies),
-            VectorAssembler(inputCols=[*effects, *values, *absences, *dummies], outputCol="features"),
+            VectorAssembler(
+                inputCols=[*effects, *values, *absences, *dummies], outputCol="features"
+            ),
         ]
         # Fitting and predicting take several passes, which should not repeat the joins.
         prepared = checkpointed(rows).withColumns(levels | values | absences)

@@ -49,7 +49,8 @@ def most_similar(
 
     unmatched = vectors.join(measured.select("restaurant").distinct(), "restaurant", "left_anti")
     if not unmatched.isEmpty():
-        measured = measured.union(_cosines(staged(_any_partners(unmatched, units).distinct()), units))
+        partners = staged(_any_partners(unmatched, units).distinct())
+        measured = measured.union(_cosines(partners, units))
 
     best_first = Window.partitionBy("restaurant").orderBy(F.desc("similarity"), "other_restaurant")
     return (

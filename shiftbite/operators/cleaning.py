@@ -117,7 +117,7 @@ def type_orders(exports: DataFrame) -> DataFrame:
 
 
 def with_checked_times(orders: DataFrame) -> DataFrame:
-    """Flag, mask and measure parsed times. Minutes are taken before the times lose their seconds."""
+    """Flag, mask and measure parsed times. Minutes are taken before the seconds are cut off."""
     return (
         orders.transform(flag_delivery_times)
         .transform(mask_flagged, "delivery_time_bad", "delivered_time")

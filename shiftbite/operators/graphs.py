@@ -132,7 +132,7 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 5e-4) -> D
 
 
 def communities(links: DataFrame, left: str, right: str, settled_share: float = 0.02) -> DataFrame:
-    """Each ``left`` node of distinct, stored links between two kinds of node, with its ``community``.
+    """The ``community`` of each ``left`` node, given distinct stored links to ``right`` nodes.
 
     The two sides take turns: each node joins the community that has most of its links beyond what
     the community's size explains. No turn lowers the bipartite modularity (Barber and Clark, 2009),

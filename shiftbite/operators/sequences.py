@@ -76,7 +76,8 @@ def _handed_on(rows: DataFrame, keys: Sequence[str], order: Order, value: Column
     entry = F.struct(group.alias("group"), value.alias("value"))
     last = F.max_by(entry, F.when(value.isNotNull(), F.col("_place")))
     earlier = Window.partitionBy(F.col("_block") >= 0).orderBy("_block").rowsBetween(*_ROWS_BEFORE)
-    edges = blocks.groupBy("_block").agg(F.last(last, ignorenulls=True).over(earlier).alias("_last"))
+    carried = F.last(last, ignorenulls=True).over(earlier)
+    edges = blocks.groupBy("_block").agg(carried.alias("_last"))
     handed = F.when(F.col("_last.group") == group, F.col("_last.value"))
     joined = blocks.join(F.broadcast(edges), "_block")
     return joined.withColumn("_handed", handed).drop("_place", "_last")

@@ -123,7 +123,7 @@ def as_orders(exports: DataFrame) -> DataFrame:
 
 
 def uploaded_orders(records: DataFrame, source_no: int, platforms: Mapping[str, str]) -> DataFrame:
-    """The records of dropped order files as orders of one more source, keyed by upload and record."""
+    """The records of dropped files as orders of one more source, keyed by upload and record."""
     keyed = records.withColumnsRenamed({"upload_id": "source_seq"}).withColumns(
         {
             "source_no": F.lit(source_no),
@@ -135,7 +135,7 @@ def uploaded_orders(records: DataFrame, source_no: int, platforms: Mapping[str,
 
 
 def fact_from_text(cells: DataFrame) -> DataFrame:
-    """A fact table that was stored as text, typed again. An unreadable time leaves its order undated."""
+    """A fact table stored as text, typed again. An unreadable time leaves its order undated."""
     require_columns(cells, [*PERSON, "ordered_time"], "The fact table")
     types = {
         "source_no": "int",

@@ -95,4 +95,5 @@ def publish_pseudonymous_orders(
     shareable = privacy.pseudonymize(
         read_orders(spark, input_dir), spark.conf.get(SECRET_SETTING) if secret is None else secret
     )
-    return Warehouse(spark, output_dir).publication("orders_shareable", "parquet").replace(shareable)
+    files = Warehouse(spark, output_dir).publication("orders_shareable", "parquet")
+    return files.replace(shareable)

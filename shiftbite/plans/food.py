@@ -77,6 +77,6 @@ def menu_term_weights(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def vocabulary_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the wording of dishes that nothing labels, to show which terms the synonym list lacks."""
+    """Find the wording of dishes that nothing labels, to show what the synonym list lacks."""
     items, terms = read_items(spark, input_dir), raw.FOOD_TERMS.read(spark, input_dir)
     return menus.vocabulary_gaps(items, terms, read_orders(spark, input_dir))

@@ -38,7 +38,8 @@ def unified_order_history(
     """
     warehouse = Warehouse(spark, output_dir)
     platforms = star.platform_aliases(spark, if_unset=UPLOAD_ALIASES)
-    exports = star.with_fact_columns(cleaning.type_orders(read_exports(spark, input_dir)), platforms)
+    typed = cleaning.type_orders(read_exports(spark, input_dir))
+    exports = star.with_fact_columns(typed, platforms)
     upload_source = len(raw.exports(spark)) + 1
     records = uploads.ingest_order_files(spark, input_dir, warehouse.root)
     uploaded = star.uploaded_orders(records, upload_source, platforms)

@@ -36,7 +36,8 @@ def roster_enrichment(
     ``shift_type_summary``.
     """
     warehouse = Warehouse(spark, output_dir)
-    enriched = warehouse.replace("orders_enriched", enriched_fact(Warehouse.in_scratch(spark), input_dir))
+    fact = enriched_fact(Warehouse.in_scratch(spark), input_dir)
+    enriched = warehouse.replace("orders_enriched", fact)
     warehouse.replace_all(
         {
             "roster_insights": work_context.workday_insights(enriched),

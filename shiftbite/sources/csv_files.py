@@ -57,7 +57,7 @@ def read_csv(
 
 
 def _refuse_overlong_records(reader: DataFrameReader, path: str, width: int) -> None:
-    """Spark hands over the text of each record that does not fit, but only if all cells are read."""
+    """Spark hands over the text of a record that does not fit, but only if all cells are read."""
     cells = [f"cell_{place}" for place in range(width)]
     records = reader.schema(", ".join(f"{name} string" for name in [*cells, "misfit"])).csv(
         path, header=True, columnNameOfCorruptRecord="misfit"

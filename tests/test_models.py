@@ -351,7 +351,7 @@ def test_dishes_gain_the_signals_of_dishes_that_mean_the_same(spark, tmp_path):
     terms = {"chow mein": "noodles", "crispy": "fried", "hot dog": "sausage"}
     folder = write_inputs(
         tmp_path,
-        menu=[*menu, *(item("Shop 0", name) for name in interrupted), item("Shop 1", "123"), item("Shop 1", None)],
+        menu=[*menu, *(item("Shop 0", name) for name in [*interrupted, "123", None])],
         food_terms=[{"term": term, "food_label": label} for term, label in terms.items()],
     )
     found = models.dish_meaning_match(spark, folder).toPandas()
@@ -372,5 +372,5 @@ def test_a_term_held_out_of_the_synonym_list_is_recovered(spark, data_dir):
     assert held_out.inferred_labels.str.contains("noodles").mean() >= 0.9
 
     checked = matched.dropna(subset=["listed_labels", "likely_label"]).drop_duplicates("dish")
-    right = [likely in listed for likely, listed in zip(checked.likely_label, checked.listed_labels)]
+    right = [row.likely_label in row.listed_labels for row in checked.itertuples()]
     assert len(checked) >= 30 and np.mean(right) >= 0.2

@@ -66,13 +66,30 @@ def test_one_persons_orders_are_picked_out_by_the_scan(spark, awkward_dir, capsy
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["star_schema", "roster_enrichment", "finance_context", "food_context", "template_shift_timing"],
+    ("name", "passes"),
+    [
+        ("clean_orders", 2),
+        ("star_schema", 2),
+        ("order_kpis", 1),
+        ("behavior_metrics", 1),
+        ("roster_enrichment", 2),
+        ("finance_context", 2),
+        ("cashflow_kpis", 1),
+        ("menu_features", 0),
+        ("food_context", 2),
+        ("template_shift_timing", 2),
+        ("fact_audit", 2),
+        ("executive_overview", 1),
+        ("post_shift_ordering", 1),
+        ("comfort_food_score", 1),
+    ],
 )
 def test_without_broadcasts_an_export_is_read_at_most_twice(
-    spark_at_scale, awkward_dir, monkeypatch, name
+    spark, awkward_dir, monkeypatch, name, passes
 ):
-    plans = []
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
 
     def record(owner: type, action: str, rows_of) -> None:
         run = getattr(owner, action)
@@ -84,10 +101,8 @@ def test_without_broadcasts_an_export_is_read_at_most_twice(
         monkeypatch.setattr(owner, action, recorded)
 
     for action in ("collect", "count", "checkpoint", "isEmpty"):
-        record(type(spark_at_scale.range(0)), action, lambda rows: rows)
+        record(type(session.range(0)), action, lambda rows: rows)
     record(DataFrameWriter, "parquet", lambda writer: writer._df)
-    jobs()[name](spark_at_scale, awkward_dir)
-    plans = "\n".join(plans)
-    raw_scans = re.findall(r"FileScan parquet \[[^\]]*restaurant_name#", plans)
-    assert 2 <= len(raw_scans) <= 4
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython", plans)
+    jobs()[name](session, awkward_dir).collect()
+    assert sum("otter_export.parquet" in plan for plan in plans) == passes
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython", "".join(plans))

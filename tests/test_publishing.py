@@ -33,14 +33,17 @@ def test_a_new_version_leaves_no_old_row_and_spares_other_files(spark, tmp_path)
     assert len(records(folder)) == 9
 
     awkward = 'a,"b"\r\nç'
-    assert values(files.replace(spark.createDataFrame([(awkward,)], ["word"]).coalesce(1)), "word") == [awkward]
+    one_file = spark.createDataFrame([(awkward,)], ["word"]).coalesce(1)
+    assert values(files.replace(one_file), "word") == [awkward]
     assert records(folder) == [{"word": awkward}]
-    assert (folder / "_notes.txt").exists() and [path.name for path in tmp_path.iterdir()] == ["numbers"]
+    assert (folder / "_notes.txt").exists()
+    assert list(tmp_path.iterdir()) == [folder]
 
 
 def test_dashboard_files_hold_the_rows_of_their_jobs(spark, awkward_dir, tmp_path):
     inventory = publishing.publish_dashboard_files(spark, awkward_dir, str(tmp_path)).collect()
-    assert {path.name for path in tmp_path.iterdir()} == {*publishing.DATASETS, "data_quality_report"}
+    folders = {path.name for path in tmp_path.iterdir()}
+    assert folders == {*publishing.DATASETS, "data_quality_report"}
     assert len({row.dataset for row in inventory}) == 22
 
     jobs = {
@@ -77,7 +80,8 @@ def test_single_jobs_start_from_a_stored_fact_in_any_time_format(spark, tmp_path
     fact = tmp_path / "star" / "fact_orders" / "orders.csv"
 
     def run(job: str):
-        return stored.stored_star_findings(spark, inputs, f"{tmp_path}/out", f"{tmp_path}/star", job)
+        folders = {"output_dir": f"{tmp_path}/out", "star_dir": f"{tmp_path}/star"}
+        return stored.stored_star_findings(spark, inputs, only=job, **folders)
 
     with pytest.raises(MissingInputError, match="fact_orders"):
         run("order_kpis")
@@ -88,7 +92,8 @@ def test_single_jobs_start_from_a_stored_fact_in_any_time_format(spark, tmp_path
 
     times = ["2024-03-02 23:00:00", "2024-03-02T23:00:00", "2024-03-02 23:00:00.000", "soon"]
     fact.write_text("subject_id,ordered_time,total_paid\n" + "".join(f"1,{t},5\n" for t in times))
-    assert values(run("order_kpis"), "orders_cnt", "total_spend", "late_night_share") == [(3, 15, 1)]
+    daily = run("order_kpis")
+    assert values(daily, "orders_cnt", "total_spend", "late_night_share") == [(3, 15, 1)]
     with pytest.raises(MissingInputError, match="orders_enriched"):
         run("finance_context")
     run("roster_enrichment")

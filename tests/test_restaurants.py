@@ -83,8 +83,10 @@ def test_name_clusters_match_brute_force(spark, misspelled):
 def test_long_names_with_one_prefix_meet_few_candidates_and_lose_no_match(spark):
     prefix = "The Original And Only Family Run Harbourside Noodle And Dumpling Kitchen "
     chance = random.Random(1)
-    endings = sorted({"".join(chance.choices("abcdef", k=chance.randint(4, 7))) for _ in range(1000)})
-    targets = spark.createDataFrame(enumerate(prefix + end for end in endings[::2]), ["rank", "target"])
+    drawn = (chance.choices("abcdef", k=chance.randint(4, 7)) for _ in range(1000))
+    endings = sorted(set(map("".join, drawn)))
+    names = enumerate(prefix + end for end in endings[::2])
+    targets = spark.createDataFrame(names, ["rank", "target"])
     texts = spark.createDataFrame([(prefix + end,) for end in endings[1::2]], ["text"])
     met = set(map(tuple, spelling.candidates(texts, targets, reach=1).collect()))
     assert len(met) < 3 * len(endings)

@@ -1,7 +1,8 @@
 """Reports on one small made-up history, with every expected figure worked out by hand.
 
-Person 1 works mornings on Thursday 29 February and Friday 1 March 2024, covers a second shift on the
-Friday, and has the Saturday off. Person 2 has no roster, is paid on Mondays and owes rent on the 31st.
+Person 1 works mornings on Thursday 29 February and Friday 1 March 2024, covers a second shift on
+the Friday, and has the Saturday off. Person 2 has no roster, is paid on Mondays and owes rent on
+the 31st.
 """
 
 from __future__ import annotations
@@ -76,7 +77,11 @@ EXPECTED = {
     "work_streak_spend": ("true", [(0, 1, 1, 1, 60), (1, 1, 1, 1, 10), (2, 1, 1, 1, 20)]),
     "context_versus_calendar": (
         "true",
-        [(1, "day_type", 3, 2, 50 / 1400), (1, "weekday", 3, 3, 0), (1, "weekend", 3, 2, 50 / 1400)],
+        [
+            (1, "day_type", 3, 2, 50 / 1400),
+            (1, "weekday", 3, 3, 0),
+            (1, "weekend", 3, 2, 50 / 1400),
+        ],
     ),
     "post_shift_ordering": ("true", [("cover shift", 1, 1, 20, 30, 30)]),
     "comfort_food_score": (

@@ -17,7 +17,10 @@ KEY = ("source_no", "source_seq", "record_no")
 
 
 def test_uploads_follow_the_exports_and_a_rerun_changes_nothing(spark, tmp_path):
-    slow = "order_time,delivered_time,restaurant\n2/3/2024 9:00:30,2/3/2024 11:00,Zed\n1/3/2024 8:00,,Old"
+    slow = (
+        "order_time,delivered_time,restaurant\n"
+        "2/3/2024 9:00:30,2/3/2024 11:00,Zed\n1/3/2024 8:00,,Old"
+    )
     folder = write_inputs(
         tmp_path / "in",
         otter=[order("1/3/2024 9:00", delivered_time="1/3/2024 9:30", restaurant_name="Old")],
@@ -41,11 +44,13 @@ def test_uploads_follow_the_exports_and_a_rerun_changes_nothing(spark, tmp_path)
         (datetime(2024, 3, 2, 9), None, 119.5)
     ]
     assert len(set(values(again, "order_id"))) == 5
-    assert values(Warehouse(spark, tmp_path / "out").read("quarantine_orders_files"), "upload_id") == [3]
+    quarantine = Warehouse(spark, tmp_path / "out").read("quarantine_orders_files")
+    assert values(quarantine, "upload_id") == [3]
 
 
 def test_platform_aliases_are_a_setting(spark, tmp_path):
-    folder, session = write_inputs(tmp_path, forkwing=[order(None, platform="FW")]), spark.newSession()
+    folder = write_inputs(tmp_path, forkwing=[order(None, platform="FW")])
+    session = spark.newSession()
     session.conf.set(ALIASES_SETTING, "fw = Forkwing, other=Other")
     assert values(star.dim_platform(session, folder), "platform") == ["Forkwing"]
     session.conf.set(ALIASES_SETTING, "fw")
