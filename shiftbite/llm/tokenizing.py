@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -11,8 +12,9 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 _MOST_CACHED_WORDS = 900_000
 _LONGEST_CACHED_WORD = 32
+_CLOSING_MARKS = ".,:;!?"
 # Made up to cover case, digits, a contraction, an accent, punctuation and each kind of space.
-_PROBE = " It's  42 Cafés,\tsaid\n\n(one) of\x0b\x0c\rthem. "
+_PROBE = " It's  42 Cafés,\tSAID\n\n(one) of\x0b\x0c\rthem?! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,25 +33,41 @@ def packed_ids(ids: list[int]) -> bytes:
 class TextEncoder:
     """Gives a text's packed ids, without added special tokens.
 
-    Where the tokenizer drops white space and so treats each word on its own, a word is encoded once
-    and remembered in ``known``, which saves most of the time. Other tokenizers get whole texts.
+    Where the tokenizer drops white space and treats each run of letters on its own, a word is
+    encoded once and remembered in ``known``, and a plain word goes straight to the tokenizer's
+    model. That saves most of the time. A tokenizer that fails a probe of this gets whole texts.
     """
 
     def __init__(self, definition: str, known: dict[bytes, bytes]):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model, self._letters = self._tokenizer.model, _Letters(self._tokenizer)
         self._known = known
-        self._by_word = self._encode(_PROBE) == b"".join(map(self._encode, _PROBE.split()))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._by_word = self._join_words(_PROBE) == self._encode(_PROBE) and all(
+            token.startswith(("<", "[")) and len(token.split()) == 1 for token in added
+        )
 
     def __call__(self, text: str) -> bytes:
-        if not self._by_word:
-            return self._encode(text)
+        return self._join_words(text) if self._by_word else self._encode(text)
+
+    def _join_words(self, text: str) -> bytes:
         recall, learn = self._known.get, self._learn
         return b"".join([recall(word) or learn(word) for word in text.encode().split()])
 
     def _learn(self, word: bytes) -> bytes:
-        ids = self._encode(word.decode())
+        text = word.decode()
+        stem = text.rstrip(_CLOSING_MARKS)
+        is_plain = stem.isalpha() and unicodedata.is_normalized("NFC", stem)
+        spelled = stem.translate(self._letters) if is_plain else _Letters.APART
+        if _Letters.APART in spelled:
+            ids = self._encode(text)
+        elif stem == text:
+            ids = packed_ids([token.id for token in self._model.tokenize(spelled)])
+        else:
+            ids = self._join_words(f"{stem} {text[len(stem) :]}")
+
         if len(word) <= _LONGEST_CACHED_WORD:
             if len(self._known) >= _MOST_CACHED_WORDS:
                 # Frequent words are met early, so the latest entries are the ones to forget.
@@ -60,3 +78,20 @@ class TextEncoder:
 
     def _encode(self, text: str) -> bytes:
         return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+class _Letters(dict):
+    """How the tokenizer spells a letter for its model, or ``APART`` if it splits a word there."""
+
+    APART = " "
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        inside = f"q{chr(code)}q"
+        if self._normalizer is not None:
+            inside = self._normalizer.normalize_str(inside)
+        pieces = [] if self._splitter is None else self._splitter.pre_tokenize_str(inside)
+        self[code] = pieces[0][0][1:-1] if len(pieces) == 1 else self.APART
+        return self[code]
