@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from shiftbite.llm.arrays import run_starts, scrambled
 from shiftbite.operators.sizes import shuffle_partitions
 
-_FEWEST_SHARDS = 16
+_FEWEST_SHARDS = 8
 _WEIGHTS_PER_SHARD = 2_000_000
-_COUNTS_PER_BLOCK = 1_000_000
+_COUNTS_PER_BLOCK = 1_500_000
 _WEIGHTS, _COUNTS = 0, 1
-_BLOCKS = "shard long, lane long, side long, arrays array<binary>"
+_BLOCKS = "shard long, lane long, side long, arrays array<array<binary>>"
 
 
 def weighted_sums(
@@ -67,7 +67,7 @@ def weighted_sums(
         weights.mapInArrow(weight_blocks, _BLOCKS)
         .withColumn("lane", every_lane)
         .unionByName(texts.mapInArrow(count_blocks, _BLOCKS))
-        .repartition(shards * lanes, "shard", "lane")
+        .repartitionById(shards * lanes, (F.col("shard") * lanes + F.col("lane")).cast("int"))
         .sortWithinPartitions("shard", "lane", "side")
         .mapInArrow(join, "key long, total long, units long")
         .groupBy("key")
@@ -137,16 +137,20 @@ def _block(shard: int, lane: int, side: int, *arrays: np.ndarray) -> pa.RecordBa
     return pa.record_batch({"shard": [shard], "lane": [lane], "side": [side], "arrays": [packed]})
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """The width of the integers, and their bytes compressed in order of significance."""
+def _packed(numbers: np.ndarray) -> list[bytes]:
+    """The integers' lowest bytes, then their next bytes and so on, each compressed on its own."""
     unsigned = numbers.astype("<u8")
     width = max((int(unsigned.max()).bit_length() + 7) // 8, 1)
+    # The gain is in how often each byte occurs. Chance repeats cost more to name than to spell out.
+    compressor = zstandard.ZstdCompressor(
+        compression_params=zstandard.ZstdCompressionParameters.from_level(
+            1, min_match=7, hash_log=6
+        )
+    )
     planes = unsigned.view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    return [compressor.compress(plane.tobytes()) for plane in planes]
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    octets = np.zeros((planes.shape[1], 8), np.uint8)
-    octets[:, : packed[0]] = planes.T
-    return octets.view("<i8")[:, 0]
+def _unpacked(packed: list[bytes]) -> np.ndarray:
+    planes = (np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in packed)
+    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
