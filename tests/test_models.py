@@ -101,17 +101,21 @@ def test_an_effect_without_orders_keeps_its_row(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("limits", "share_of_best"),
-    [({"block_size": 32}, 0.9), ({}, 0.999), ({"block_size": 1}, 0.0)],
+    ("sample", "block_size", "share_of_best"),
+    [("sf0.01", 32, 0.9), ("sf0.01", 1024, 0.999), ("sf0.01", 1, 0.0), ("sf0.1", 16, 0.9)],
 )
-def test_similar_menus_are_exact_and_nearly_the_best(spark, sample_dir, limits, share_of_best):
+def test_similar_menus_are_exact_and_nearly_the_best(
+    spark, data_dir, sample, block_size, share_of_best
+):
+    sample_dir = str(data_dir / sample)
     weights = stated("menu_term_weights", sample_dir).pivot(
         index="restaurant", columns="term", values="weight"
     )
     unit = weights.fillna(0).div(np.sqrt((weights**2).sum(axis=1)), axis=0)
     cosines = unit @ unit.T - np.eye(len(unit))
 
-    found = similar_menus.most_similar(food.menu_term_weights(spark, sample_dir), **limits)
+    menus = food.menu_term_weights(spark, sample_dir)
+    found = similar_menus.most_similar(menus, block_size=block_size)
     found = found.toPandas().sort_values(["restaurant", "place"])
     true = [cosines.at[pair] for pair in zip(found.restaurant, found.other_restaurant)]
     assert list(found.similarity) == pytest.approx(true)
