@@ -108,7 +108,7 @@ def _inverted(documents: list[tuple], shards: int, lane: int) -> Iterator[pa.Rec
 def _joined(batches: Iterator[pa.RecordBatch], unit_below: int) -> Iterator[pa.RecordBatch]:
     """Stream each lane's count blocks past its shard of the weights, which is sorted first."""
     tile, parts, known = None, [], None
-    for block in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+    for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
         if tile != (block["shard"], block["lane"]):
             beyond_all = (np.array([np.iinfo(np.int64).max]), np.array([0]))
             tile, parts, known = (block["shard"], block["lane"]), [beyond_all], None
@@ -124,7 +124,7 @@ def _joined(batches: Iterator[pa.RecordBatch], unit_below: int) -> Iterator[pa.R
         keys, gram_steps, lengths, place_steps, counts = arrays
         grams, place = np.cumsum(gram_steps), np.cumsum(place_steps) % len(keys)
         at = np.searchsorted(known, grams)
-        per_gram = {"total": np.where(known[at] == grams, weights[at], 0), "units": grams < unit_below}
+        per_gram = {"total": (known[at] == grams) * weights[at], "units": grams < unit_below}
         sums = {
             name: np.bincount(place, np.repeat(value, lengths) * counts).astype(np.int64)
             for name, value in per_gram.items()
