@@ -27,7 +27,7 @@ class QualityRules:
     min_word_share: float = 1e-4
     held_out_every: int = 4
     quantile: float = 0.95
-    tolerance: float = 1.5
+    tolerance: float = 2.5
     min_documents: int = 30
 
 
