@@ -51,7 +51,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, handing each result on as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, handing each result on as Parquet in the shared folder.
+
+    Those files go when the application ends, so write the result to keep it.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))

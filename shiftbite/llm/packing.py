@@ -9,20 +9,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbite.llm.arrays import places_in_runs, run_starts
 from shiftbite.llm.corpus import row_key, whole_text
 from shiftbite.llm.tokenizing import ID_BYTES, TextEncoder, packed_ids
 
 # What a row costs a group besides its text, so that groups of tiny documents stay bounded too.
 _ROW_BYTES = 16
+# Up to this many copies of a document never share a sequence.
+_LOTS = 4
 _BATCH_BYTES = 4 * 1024**2
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
         "key": pa.int64(),
-        "repeat": pa.int64(),
+        "salt": pa.int64(),
         "start": pa.int64(),
         "length": pa.int64(),
         "doc_tokens": pa.int64(),
@@ -64,13 +68,13 @@ def pack_documents(
 
     A document's tokens, followed by ``end_id``, are cut only where they exceed a sequence. Pieces
     are dealt by a seeded hash to groups of about ``group_bytes`` of text, and each group is packed
-    on its own, longest piece first. Ties go by id, content and start.
+    on its own, longest piece first. Ties go by a hash of id and text, and then by start.
 
     One row per piece: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``, ``ids``
     (little-endian 32-bit numbers), ``sequence_id`` (unique, not dense) and ``offset`` there.
 
     A null or empty text is the end id alone. Each repeat of a row is packed as a document of its
-    own, and so is a row with a null id. An empty table gives an empty result.
+    own, away from the others, and so is a row with a null id. An empty table gives an empty result.
     """
     if capacity < 1 or group_bytes < 1:
         raise ValueError("capacity and group_bytes must be positive")
@@ -81,15 +85,7 @@ def pack_documents(
         return _in_batches(_pieces(batches, TextEncoder(*shared.value), end_id, capacity))
 
     def pack(pieces: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "key", "repeat", "start")]
-        pieces = pieces.sort_by([("length", "descending"), *ties])
-        bins, offsets = first_fit(pieces["length"].to_pylist(), capacity)
-        sequences = (pieces["group"].to_numpy() << 32) + np.array(bins)
-        return (
-            pieces.drop_columns(["key", "repeat", "group"])
-            .append_column("sequence_id", pa.array(sequences))
-            .append_column("offset", pa.array(offsets, pa.int64()))
-        )
+        return _packed_group(pieces, capacity)
 
     volume = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
     groups = math.ceil((volume or 1) / group_bytes)
@@ -98,8 +94,8 @@ def pack_documents(
     )
     described = "start long, length long, doc_tokens long, ids binary"
     return (
-        texts.mapInArrow(cut, f"doc_id long, key long, repeat long, {described}")
-        .withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "key", "repeat", "start"), groups))
+        texts.mapInArrow(cut, f"doc_id long, key long, salt long, {described}")
+        .withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "key", "salt", "start"), groups))
         .groupBy("group")
         .applyInArrow(pack, f"doc_id long, {described}, sequence_id long, offset long")
     )
@@ -123,20 +119,39 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     )
 
 
+def _packed_group(pieces: pa.Table, capacity: int) -> pa.Table:
+    """First-fit decreasing. Copies of a piece would land side by side, so they take turns in lots."""
+    identity = ["key", "start"]
+    pieces = pieces.sort_by([("length", "descending"), *((name, "ascending") for name in identity)])
+    starts = run_starts(*(pieces[name].to_numpy() for name in identity))
+    lots = places_in_runs(np.diff(starts, append=len(pieces))) % _LOTS
+    lengths = pieces["length"].to_numpy()
+    sequences, offsets = (pieces["group"].to_numpy() * _LOTS + lots) << 32, np.zeros_like(lengths)
+    for lot in range(_LOTS):
+        bins, offsets[lots == lot] = first_fit(lengths[lots == lot].tolist(), capacity)
+        sequences[lots == lot] += np.array(bins, np.int64)
+    return (
+        pieces.drop_columns(["key", "salt", "group"])
+        .append_column("sequence_id", pa.array(sequences))
+        .append_column("offset", pa.array(offsets))
+    )
+
+
 def _pieces(
     batches: Iterator[pa.RecordBatch], encode: TextEncoder, end_id: int, capacity: int
 ) -> Iterator[tuple]:
-    """Rows of ``_PIECES``. Numbering a task's identical rows lets them go to different groups."""
-    end, seen = packed_ids([end_id]), Counter()
+    """Rows of ``_PIECES``. A row that keeps repeating is salted, so that no group gets it all."""
+    end, seen, task = packed_ids([end_id]), Counter(), TaskContext.get().partitionId()
     for batch in batches:
         names = zip(batch["doc_id"].to_pylist(), batch["key"].to_pylist())
         for (doc_id, key), text in zip(names, batch["text"]):
             ids = encode(text.as_py()) + end
             tokens = len(ids) // ID_BYTES
             seen[key] += 1
+            salt = (task << 32) + seen[key] if seen[key] > _LOTS else 0
             for start in range(0, tokens, capacity):
                 piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                yield doc_id, key, seen[key], start, len(piece) // ID_BYTES, tokens, piece
+                yield doc_id, key, salt, start, len(piece) // ID_BYTES, tokens, piece
 
 
 def _in_batches(pieces: Iterator[tuple]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from shiftbite.llm import packing, queries
 from shiftbite.llm.tokenizing import TextEncoder, packed_ids, tokenizer_file
+from tests.comparison import values
 from tests.llm.corpora import documents, prose
 
 # Pieces of made-up text on which splitting into words could go wrong.
@@ -86,3 +87,11 @@ def test_job_wastes_little_and_checksums_its_pieces(spark, data_dir):
 def test_empty_table(spark):
     path = tokenizer_file(queries.TOKENIZER)
     assert packing.pack_documents(documents(spark, []), path, 2).isEmpty()
+
+
+def test_a_few_copies_stay_apart_and_very_many_are_spread_over_groups(spark):
+    docs = documents(spark, [(1, "thrice")] * 3 + [(2, "very often")] * 3000)
+    pieces = packing.pack_documents(docs, tokenizer_file(queries.TOKENIZER), 2, group_bytes=8000)
+    thrice, often = (values(pieces.where(pieces.doc_id == n), "sequence_id") for n in (1, 2))
+    assert len(set(thrice)) == 3
+    assert len(often) == 3000 and max(Counter(often).values()) < 150
