@@ -73,13 +73,13 @@ def drop_near_duplicates(
     by a hash of the text, and then by their other columns.
     """
     _, classes = _classified(docs, shingle_words, max_distance, bucket_rows)
-    kept = classes.where(F.col("first.fingerprint") == F.col("fingerprint")).select(
-        F.struct("first.doc_id", "first.key").alias("identity")
-    )
-    keyed = docs.select(F.struct("doc_id", row_key().alias("key")).alias("identity"), whole_row())
-    repeats = Window.partitionBy("identity").orderBy(F.col("row").dropFields("text").cast("string"))
+    # Plain keys let the join reuse the window's shuffle. The hash tells a null id from id 0.
+    identity, number = ["number", "key"], F.coalesce("doc_id", F.lit(0)).alias("number")
+    firsts = classes.where(F.col("first.fingerprint") == F.col("fingerprint")).select("first.*")
+    keyed = docs.select(number, row_key().alias("key"), whole_row())
+    repeats = Window.partitionBy(identity).orderBy(F.col("row").dropFields("text").cast("string"))
     single = keyed.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return single.join(kept, "identity", "left_semi").select("row.*")
+    return single.join(firsts.select(number, "key"), identity, "left_semi").select("row.*")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:

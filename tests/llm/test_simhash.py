@@ -102,5 +102,10 @@ def test_groups_match_brute_force_and_one_row_of_each_stays(spark):
     assert values(kept, "doc_id") == [None, 0, 2, 5, 5, 7]
 
 
+def test_dropping_shuffles_the_texts_and_the_kept_ids_once_each(spark_at_scale, capsys):
+    simhash.drop_near_duplicates(documents(spark_at_scale, ["one", "two"])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
