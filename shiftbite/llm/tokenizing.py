@@ -10,7 +10,8 @@ from pathlib import Path
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-_MOST_CACHED_WORDS = 900_000
+# Just under the size at which a dictionary doubles its table.
+_MOST_CACHED_WORDS = 690_000
 _LONGEST_CACHED_WORD = 32
 _CLOSING_MARKS = ".,:;!?"
 # Made up to cover case, digits, a contraction, an accent, punctuation and each kind of space.
@@ -44,6 +45,11 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._model, self._letters = self._tokenizer.model, _Letters(self._tokenizer)
         self._known = known
+        if len(known) >= _MOST_CACHED_WORDS:
+            # Make room for this task's words. Frequent words were met early, so those stay.
+            earliest = zip(list(known)[: _MOST_CACHED_WORDS * 3 // 4], list(known.values()))
+            known.clear()
+            known.update(earliest)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._by_word = self._join_words(_PROBE) == self._encode(_PROBE) and all(
             token.startswith(("<", "[")) and len(token.split()) == 1 for token in added
@@ -68,11 +74,7 @@ class TextEncoder:
         else:
             ids = self._join_words(f"{stem} {text[len(stem) :]}")
 
-        if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self._known) >= _MOST_CACHED_WORDS:
-                # Frequent words are met early, so the latest entries are the ones to forget.
-                for _ in range(_MOST_CACHED_WORDS // 4):
-                    self._known.popitem()
+        if len(word) <= _LONGEST_CACHED_WORD and len(self._known) < _MOST_CACHED_WORDS:
             self._known[word] = ids
         return ids
 

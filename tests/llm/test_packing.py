@@ -34,6 +34,15 @@ def test_remembered_words_give_the_tokenizers_own_ids(encoders, text):
     assert encode(text) == packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_a_full_memory_of_words_stays_bounded_and_right(monkeypatch):
+    monkeypatch.setattr("shiftbite.llm.tokenizing._MOST_CACHED_WORDS", 24)
+    tokenizer, known = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER)), {}
+    for text in map(prose, range(3)):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert TextEncoder(tokenizer.to_str(), known)(text) == packed_ids(ids)
+        assert len(known) == 24
+
+
 def test_tournament_tree_finds_the_first_bin_with_room():
     lengths = sorted((random.Random(n).randint(1, 100) for n in range(333)), reverse=True)
     used, wanted = [0] * len(lengths), []
