@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from shiftbite.llm.arrays import places_in_runs, run_starts
 from shiftbite.llm.corpus import row_key, whole_text
 from shiftbite.llm.tokenizing import ID_BYTES, TextEncoder, packed_ids
+from shiftbite.scratch import staged
 
 # What a row costs a group besides its text, so that groups of tiny documents stay bounded too.
 _ROW_BYTES = 16
 # Up to this many copies of a document never share a sequence.
 _LOTS = 4
+# Copies of one row are spread over the groups once they would fill this share of a group.
+_CROWDED_SHARE = 1 / 8
+_MOST_BROADCAST_KEYS = 1_000_000
 _BATCH_BYTES = 4 * 1024**2
 _PIECES = pa.schema(
     {
@@ -87,14 +91,14 @@ def pack_documents(
     def pack(pieces: pa.Table) -> pa.Table:
         return _packed_group(pieces, capacity)
 
-    volume = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
-    groups = math.ceil((volume or 1) / group_bytes)
+    groups, crowded = _groups_and_crowded_keys(docs, group_bytes)
     texts = docs.select(
         F.col("doc_id").cast("long"), row_key().alias("key"), whole_text().alias("text")
     )
     described = "start long, length long, doc_tokens long, ids binary"
     return (
-        texts.mapInArrow(cut, f"doc_id long, key long, salt long, {described}")
+        texts.join(crowded, "key", "left")
+        .mapInArrow(cut, f"doc_id long, key long, salt long, {described}")
         .withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "key", "salt", "start"), groups))
         .groupBy("group")
         .applyInArrow(pack, f"doc_id long, {described}, sequence_id long, offset long")
@@ -119,6 +123,22 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     )
 
 
+def _groups_and_crowded_keys(docs: DataFrame, group_bytes: int) -> tuple[int, DataFrame]:
+    """How many groups the texts fill, and the ``key`` of each row that repeats too often for one.
+
+    Copies are counted over the whole table, since a few in each of very many tasks add up. The keys
+    are broadcast while their counted number allows, and else joined by shuffle.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    by_key = docs.groupBy(row_key().alias("key"))
+    volumes = staged(by_key.agg(F.count("*").alias("copies"), F.sum(size).alias("bytes")))
+    is_crowded = (F.col("copies") > _LOTS) & (F.col("bytes") > group_bytes * _CROWDED_SHARE)
+    volume, keys = volumes.agg(F.sum("bytes"), F.count_if(is_crowded)).first()
+    crowded = volumes.where(is_crowded).select("key", F.lit(True).alias("crowded"))
+    groups = math.ceil((volume or 1) / group_bytes)
+    return groups, F.broadcast(crowded) if keys <= _MOST_BROADCAST_KEYS else crowded
+
+
 def _packed_group(pieces: pa.Table, capacity: int) -> pa.Table:
     """First-fit decreasing. Copies of a piece would land side by side, so they take turns in lots."""
     identity = ["key", "start"]
@@ -140,15 +160,16 @@ def _packed_group(pieces: pa.Table, capacity: int) -> pa.Table:
 def _pieces(
     batches: Iterator[pa.RecordBatch], encode: TextEncoder, end_id: int, capacity: int
 ) -> Iterator[tuple]:
-    """Rows of ``_PIECES``. A row that keeps repeating is salted, so that no group gets it all."""
+    """Rows of ``_PIECES``. The copies of a crowded row are salted, so that no group gets all."""
     end, seen, task = packed_ids([end_id]), Counter(), TaskContext.get().partitionId()
     for batch in batches:
-        names = zip(batch["doc_id"].to_pylist(), batch["key"].to_pylist())
-        for (doc_id, key), text in zip(names, batch["text"]):
+        names = zip(*(batch[name].to_pylist() for name in ("doc_id", "key", "crowded")))
+        for (doc_id, key, crowded), text in zip(names, batch["text"]):
             ids = encode(text.as_py()) + end
-            tokens = len(ids) // ID_BYTES
-            seen[key] += 1
-            salt = (task << 32) + seen[key] if seen[key] > _LOTS else 0
+            tokens, salt = len(ids) // ID_BYTES, 0
+            if crowded:
+                seen[key] += 1
+                salt = (task << 32) + seen[key]
             for start in range(0, tokens, capacity):
                 piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
                 yield doc_id, key, salt, start, len(piece) // ID_BYTES, tokens, piece

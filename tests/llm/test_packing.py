@@ -104,3 +104,23 @@ def test_a_few_copies_stay_apart_and_very_many_are_spread_over_groups(spark):
     thrice, often = (values(pieces.where(pieces.doc_id == n), "sequence_id") for n in (1, 2))
     assert len(set(thrice)) == 3
     assert len(often) == 3000 and max(Counter(often).values()) < 150
+
+
+@pytest.mark.parametrize("most_keys", [0, 1000])
+def test_a_few_copies_in_each_of_many_tasks_are_spread_too(spark_at_scale, monkeypatch, most_keys):
+    monkeypatch.setattr(packing, "_MOST_BROADCAST_KEYS", most_keys)
+    rows = spark_at_scale.range(64, numPartitions=16)
+    docs = rows.selectExpr("1L AS doc_id", "'four times in every task' AS text", "id AS crowded")
+    pieces = packing.pack_documents(docs, tokenizer_file(queries.TOKENIZER), 2, group_bytes=160)
+    sequences = Counter(values(pieces, "sequence_id"))
+    assert sequences.total() == 64 and max(sequences.values()) <= 4
+
+
+def test_sequences_do_not_depend_on_the_partitioning(spark):
+    docs = documents(spark, [prose(n, 3) for n in range(40)] + [(50, "twice")] * 2)
+    path = tokenizer_file(queries.TOKENIZER)
+    one, other = (
+        sorted(packing.pack_documents(docs.repartition(n), path, 2, 96, 1000).collect())
+        for n in (1, 5)
+    )
+    assert one == other
