@@ -22,10 +22,18 @@ Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many queries and candidates one task holds."""
+    """About how many queries and candidates one task holds, and ``components`` of either side."""
 
     queries: int = 16_384
     candidates: int = 16_384
+    components: int = 4 * 1024**2
+
+    def grid(self, queries: int, candidates: int, width: int) -> tuple[int, int]:
+        """Into how many blocks and shards to cut so many vectors. Wider ones need more."""
+        fitting = max(self.components // width, 1)
+        blocks = math.ceil(queries / min(self.queries, fitting))
+        shards = math.ceil(candidates / min(self.candidates, fitting))
+        return max(blocks, 1), max(shards, 1)
 
 
 def is_usable(vector: str = "embedding") -> Column:
@@ -80,8 +88,7 @@ def top_matches(
                 found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-    blocks = max(math.ceil(queries.count() / tiling.queries), 1)
-    shards = max(math.ceil(candidates.count() / tiling.candidates), 1)
+    blocks, shards = tiling.grid(queries.count(), candidates.count(), width)
     asked = queries.withColumns({"block": _one_of(blocks, "block"), "shard": _each_of(shards)})
     offered = candidates.withColumns({"block": _each_of(blocks), "shard": _one_of(shards, "shard")})
     # Tiles cost far more than their bytes suggest, so Spark must not merge their partitions.

@@ -103,3 +103,10 @@ def test_recall_of_the_job(spark, data_dir):
     truth = brute_force_top_k({row.vec_id: np.array(row.embedding) for row in rows}, 20, 20)
     found = queries.approximate_neighbours(spark, folder)
     assert recall(found, spark.createDataFrame(truth, COLUMNS)) >= 0.98
+
+
+def test_wide_vectors_get_smaller_tiles():
+    tiling = Tiling(queries=100, candidates=1000, components=64_000)
+    assert tiling.grid(200, 10_000, width=64) == (2, 10)
+    assert tiling.grid(200, 10_000, width=6400) == (20, 1000)
+    assert tiling.grid(0, 3, width=100_000) == (1, 3)
