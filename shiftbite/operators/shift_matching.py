@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbite.functions.cells import flag, trimmed
@@ -68,28 +68,19 @@ def day_plans(
     That is the latest start first, then the earliest end, and a day off last. A shift is listed on
     the date it starts, or with ``reach_minutes`` on every date up to that long after its end.
 
-    Repeated lines merge before the shuffle, and of shifts with equal bounds only the first stays.
-    So a list grows with the different clock times worked on that one day, not with the roster.
+    Repeated lines merge before the shuffle, and only :func:`_contenders` are gathered. So the clock
+    bounds a list, however many lines a shared account has for that day.
     """
     day = F.col("shift_date")
     if reach_minutes is not None:
         last_day = F.expr(f"date(shift_end_dt + INTERVAL {reach_minutes:d} MINUTES)")
         day = F.explode(F.sequence(day, F.coalesce(last_day, day)))
-    latest_first = seconds_between("shift_start_dt", F.col("order_date").cast("timestamp_ntz"))
-    timing = [(~is_work()).alias("is_off"), latest_first, "shift_end_dt"]
-    tie_breaks = ["shift_type", F.isnull("work_hours"), "work_hours"]
-    entry = F.struct(*timing, *tie_breaks, "shift_date", "shift_start_dt")
-    timing_is_new = " OR ".join(
-        f"shift.{name} IS DISTINCT FROM get(listed, place - 1).{name}"
-        for name in ("is_off", *BOUNDS)
-    )
+    lines = shifts.select(*by, *SHIFT_COLUMNS).distinct().withColumn("order_date", day)
+    entry = F.struct(*_precedence(), "shift_date", "shift_start_dt")
     return (
-        shifts.withColumn("order_date", day)
+        _contenders(lines.withColumn("is_off", ~is_work()), [*by, "order_date"])
         .groupBy(*by, "order_date")
-        .agg(F.sort_array(F.collect_set(entry)).alias("listed"))
-        .selectExpr(
-            *by, "order_date", f"filter(listed, (shift, place) -> {timing_is_new}) AS day_plan"
-        )
+        .agg(F.sort_array(F.collect_list(entry)).alias("day_plan"))
     )
 
 
@@ -236,3 +227,29 @@ def template_timing(
             "is_after_shift_fixed": flag(minutes_after >= 0),
         }
     )
+
+
+def _precedence() -> list[Column | str]:
+    latest_first = seconds_between("shift_start_dt", F.col("order_date").cast("timestamp_ntz"))
+    tie_breaks = ["shift_type", F.isnull("work_hours"), "work_hours"]
+    return ["is_off", latest_first, "shift_end_dt", *tie_breaks]
+
+
+def _contenders(lines: DataFrame, day: Sequence[str]) -> DataFrame:
+    """A day's lines without those that no order can match, during the shift or after it.
+
+    Of equal bounds only the first can. Neither can a shift that is covered by the next shorter one
+    with its start and the next shorter one with its end, since both are tried before it. Any other
+    is the shortest at its start or end, or over twice as long as the next shorter one there. That
+    leaves at most 18 shifts per clock time, as a day has fewer than 2 ** 17 seconds.
+    """
+    timing = F.struct("is_off", *BOUNDS)
+    in_turn = Window.partitionBy(*day).orderBy(*_precedence())
+    ending_together = Window.partitionBy(*day, "shift_end_dt").orderBy("shift_start_dt")
+    covered = "previous.shift_start_dt = shift_start_dt AND later_start <= previous.shift_end_dt"
+    return (
+        lines.withColumn("previous", F.lag(timing).over(in_turn))
+        .where(~timing.eqNullSafe(F.col("previous")))
+        .withColumn("later_start", F.lead("shift_start_dt").over(ending_together))
+        .where(f"({covered}) IS NOT TRUE")
+    )
