@@ -9,19 +9,31 @@ from shiftbite.operators import cashflow
 from shiftbite.operators.cleaning import dated
 from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.plans.inputs import read_orders
-from shiftbite.plans.work import enriched_fact
+from shiftbite.plans.upstream import Upstream
 from shiftbite.sources import raw
 from shiftbite.sources.tables import Warehouse
 
+# The name of the summary to which a row of ``cashflow_kpis`` belongs.
+_SUMMARY_NAME = "CASE {} END".format(
+    " ".join(
+        f"WHEN cycle = '{cycle}' AND measure = '{measure}' THEN '{name}'"
+        for name, (cycle, measure) in cashflow.SUMMARY_TABLES.items()
+    )
+)
+
 
 def finance_context(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """Place every enriched order in the weekly pay cycle and the monthly rent cycle.
 
-    Writes ``orders_finance_context`` with all enriched columns.
+    Writes ``orders_finance_context`` with all enriched columns. Starts from ``orders_enriched`` in
+    ``stored_dir``, if that is given.
     """
-    in_cycles = cashflow.with_cycles(enriched_fact(Warehouse.in_scratch(spark), input_dir))
+    in_cycles = cashflow.with_cycles(Upstream(spark, input_dir, stored_dir).enriched())
     stored = Warehouse(spark, output_dir).replace("orders_finance_context", in_cycles)
     cycle_columns = [*pay_cycle("order_date"), *rent_cycle("order_date")]
     return stored.select(
@@ -29,21 +41,25 @@ def finance_context(
     )
 
 
-def cashflow_kpis(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def cashflow_kpis(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    stored_dir: str | None = None,
+) -> DataFrame:
     """Compare each person's spending by payday, pay cycle, rent window and day of the month.
 
-    Writes ``cashflow_kpis``, its eight parts such as ``kpi_payday_total_paid``, and
-    ``extreme_spend_days``.
+    Writes ``cashflow_kpis``, with each of the eight summaries in a partition of its own such as
+    ``kpi_payday_total_paid``, and ``extreme_spend_days``. Starts from ``fact_orders`` in
+    ``stored_dir``, if that is given.
     """
     warehouse = Warehouse(spark, output_dir)
-    orders = cashflow.with_cycles(dated(read_orders(spark, input_dir)))
-    summaries = warehouse.replace("cashflow_kpis", cashflow.cycle_summaries(orders))
-    parts = {
-        name: cashflow.one_summary(summaries, *part)
-        for name, part in cashflow.SUMMARY_TABLES.items()
-    }
-    extremes = cashflow.extreme_days(parts["kpi_day_of_month_total_paid"])
-    warehouse.replace_all({**parts, "extreme_spend_days": extremes})
+    orders = cashflow.with_cycles(dated(Upstream(spark, input_dir, stored_dir).orders()))
+    table = warehouse.table("cashflow_kpis", partition=_SUMMARY_NAME)
+    summaries = table.replace(cashflow.cycle_summaries(orders))
+    by_day = table.read(["kpi_day_of_month_total_paid"])
+    days = cashflow.one_summary(by_day, "day_of_month", "total_paid")
+    warehouse.replace("extreme_spend_days", cashflow.extreme_days(days))
     return summaries
 
 

@@ -8,7 +8,7 @@ from shiftbite.operators import food_context as food
 from shiftbite.operators import menus, restaurants
 from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.plans.inputs import read_enriched, read_items, read_orders, read_profile, read_shifts
-from shiftbite.plans.work import enriched_fact
+from shiftbite.plans.upstream import Upstream
 from shiftbite.scratch import staged
 from shiftbite.sources import raw
 from shiftbite.sources.tables import Warehouse
@@ -30,17 +30,21 @@ def restaurant_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_profile(spark, input_dir)
 
 
-def food_context(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def food_context(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    stored_dir: str | None = None,
+) -> DataFrame:
     """Attach each restaurant's food profile to the enriched orders.
 
     Writes ``orders_food_context`` with all enriched columns, and ``kpi_workday_food_prefs``.
+    Starts from ``orders_enriched`` and ``dim_restaurant`` in ``stored_dir``, if that is given.
     """
-    warehouse, dimensions = Warehouse(spark, output_dir), Warehouse.in_scratch(spark)
-    profile = read_profile(spark, input_dir)
-    enriched = enriched_fact(dimensions, input_dir)
+    warehouse, profile = Warehouse(spark, output_dir), read_profile(spark, input_dir)
+    enriched, names = Upstream(spark, input_dir, stored_dir).enriched_with_restaurants()
     profiled = warehouse.replace(
-        "orders_food_context",
-        food.profile_orders(enriched, dimensions.read("dim_restaurant"), profile),
+        "orders_food_context", food.profile_orders(enriched, names, profile)
     )
     warehouse.replace("kpi_workday_food_prefs", food.workday_preferences(profiled))
     return profiled.select(*ORDER_KEY, *PERSON, "shift_type", "is_workday", *profile.columns)

@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbite.operators import behavior, kpis, star
 from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.plans.inputs import read_orders
+from shiftbite.plans.upstream import Upstream
 from shiftbite.scratch import briefly_staged, staged
 from shiftbite.sources.tables import Warehouse
 
 
-def order_kpis(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_kpis(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    stored_dir: str | None = None,
+) -> DataFrame:
     """Build each person's order and spend KPIs, and return the daily ones.
 
     Writes ``kpi_orders_daily``, ``kpi_orders_monthly``, ``kpi_overall`` and ``platform_split``.
+    Starts from ``fact_orders`` in ``stored_dir``, if that is given.
     """
     columns = [*ORDER_KEY, *PERSON, "platform", "restaurant", "ordered_time", *kpis.FACT_MEASURES]
-    with briefly_staged(spark, read_orders(spark, input_dir).select(columns)) as fact:
+    orders = Upstream(spark, input_dir, stored_dir).orders().select(columns)
+    with nullcontext(orders) if stored_dir else briefly_staged(spark, orders) as fact:
         tables = {
             "kpi_orders_daily": kpis.daily_kpis(fact),
             "kpi_orders_monthly": kpis.monthly_kpis(fact),
@@ -65,13 +75,16 @@ def weekly_order_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def behavior_metrics(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """Summarise each person's frequency, time of day, repurchase rhythm and value for money.
 
-    Writes ``behavior_metrics``.
+    Writes ``behavior_metrics``. Starts from ``orders_clean`` in ``stored_dir``, if that is given.
     """
-    metrics = behavior.behavior_metrics(read_orders(spark, input_dir))
+    metrics = behavior.behavior_metrics(Upstream(spark, input_dir, stored_dir).itemised_orders())
     return Warehouse(spark, output_dir).replace("behavior_metrics", metrics)
 
 

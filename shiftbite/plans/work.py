@@ -10,7 +10,7 @@ from shiftbite.operators import roster, shift_matching, work_context
 from shiftbite.operators.roster import BOUNDS
 from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.plans.inputs import read_enriched, read_orders, read_shifts
-from shiftbite.plans.star import build_fact
+from shiftbite.plans.upstream import Upstream
 from shiftbite.sources import raw
 from shiftbite.sources.tables import Warehouse
 
@@ -28,16 +28,19 @@ def roster_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def roster_enrichment(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """Attach to every dated order the shift or day off in which it was placed.
 
     Writes ``orders_enriched`` with all fact columns, ``roster_insights`` and
-    ``shift_type_summary``.
+    ``shift_type_summary``. Starts from ``fact_orders`` in ``stored_dir``, if that is given.
     """
     warehouse = Warehouse(spark, output_dir)
-    fact = enriched_fact(Warehouse.in_scratch(spark), input_dir)
-    enriched = warehouse.replace("orders_enriched", fact)
+    fact, shifts = Upstream(spark, input_dir, stored_dir).fact(), read_shifts(spark, input_dir)
+    enriched = warehouse.replace("orders_enriched", shift_matching.enrich_orders(fact, shifts))
     warehouse.replace_all(
         {
             "roster_insights": work_context.workday_insights(enriched),
@@ -67,14 +70,18 @@ def last_finished_shift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def template_shift_timing(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """Measure each order against the standard hours of its shift type.
 
-    Writes ``orders_shift_timing`` with all enriched columns, and ``template_coverage``.
+    Writes ``orders_shift_timing`` with all enriched columns, and ``template_coverage``. Starts
+    from ``orders_enriched`` in ``stored_dir``, if that is given.
     """
     warehouse = Warehouse(spark, output_dir)
-    timing = shift_matching.template_timing(enriched_fact(Warehouse.in_scratch(spark), input_dir))
+    timing = shift_matching.template_timing(Upstream(spark, input_dir, stored_dir).enriched())
     timed = warehouse.replace("orders_shift_timing", timing)
     warehouse.replace("template_coverage", work_context.template_coverage(timed))
     return timed.select(*_TIMED_ORDER, *shift_matching.TEMPLATE_COLUMNS)
@@ -128,10 +135,3 @@ def work_streak_spend(spark: SparkSession, input_dir: str) -> DataFrame:
 def context_versus_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test for each person whether the roster explains daily spend better than the calendar."""
     return work_context.unexplained_spend(person_day_context(spark, input_dir))
-
-
-def enriched_fact(dimensions: Warehouse, input_dir: str) -> DataFrame:
-    """The full fact table with its work context. Its dimensions are stored in ``dimensions``."""
-    spark = dimensions.spark
-    orders, shifts = read_orders(spark, input_dir), read_shifts(spark, input_dir)
-    return shift_matching.enrich_orders(build_fact(orders, dimensions), shifts)
