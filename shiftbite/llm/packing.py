@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.llm.arrays import places_in_runs, run_starts
@@ -25,12 +26,14 @@ _LOTS = 4
 # Copies of one row are spread over the groups once they would fill this share of a group.
 _CROWDED_SHARE = 1 / 8
 _MOST_BROADCAST_KEYS = 1_000_000
+_MOST_STRETCHES = 1000
 _BATCH_BYTES = 4 * 1024**2
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
         "key": pa.int64(),
         "salt": pa.int64(),
+        "stretch": pa.int32(),
         "start": pa.int64(),
         "length": pa.int64(),
         "doc_tokens": pa.int64(),
@@ -67,6 +70,8 @@ def pack_documents(
     capacity: int = 4096,
     group_bytes: int = 4 * 1024**2,
     seed: int = 0,
+    position: str | None = None,
+    stretches: int = 100,
 ) -> DataFrame:
     """Place every token of every document in a sequence of at most ``capacity`` tokens.
 
@@ -74,6 +79,10 @@ def pack_documents(
     are dealt by a seeded hash to groups of about ``group_bytes`` of text, and each group is packed
     on its own, longest piece first. Ties go by a hash of id and text, and then by start.
 
+    To keep a curriculum, name the column with each row's training time from 0 to 1 as ``position``.
+    Time is then cut into equal ``stretches`` with groups of their own, and sequence ids rise from
+    one to the next. A null or NaN time counts as 0, and one out of range as the nearer end.
+
     One row per piece: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``, ``ids``
     (little-endian 32-bit numbers), ``sequence_id`` (unique, not dense) and ``offset`` there.
 
@@ -82,6 +91,8 @@ def pack_documents(
     """
     if capacity < 1 or group_bytes < 1:
         raise ValueError("capacity and group_bytes must be positive")
+    if not 1 <= stretches <= _MOST_STRETCHES:
+        raise ValueError(f"stretches must be from 1 to {_MOST_STRETCHES}")
     # A reused Python worker keeps its copy of a broadcast, and with it the words that it has met.
     shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_path).read_text("utf-8"), {}))
 
@@ -91,15 +102,14 @@ def pack_documents(
     def pack(pieces: pa.Table) -> pa.Table:
         return _packed_group(pieces, capacity)
 
-    groups, crowded = _groups_and_crowded_keys(docs, group_bytes)
-    texts = docs.select(
-        F.col("doc_id").cast("long"), row_key().alias("key"), whole_text().alias("text")
-    )
+    identity = (row_key().alias("key"), _stretch(position, stretches).alias("stretch"))
+    groups, crowded = _groups_and_crowded_keys(docs.select(*identity, "text"), group_bytes)
+    texts = docs.select(F.col("doc_id").cast("long"), *identity, whole_text().alias("text"))
     described = "start long, length long, doc_tokens long, ids binary"
     return (
-        texts.join(crowded, "key", "left")
-        .mapInArrow(cut, f"doc_id long, key long, salt long, {described}")
-        .withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "key", "salt", "start"), groups))
+        texts.join(crowded, ["key", "stretch"], "left")
+        .mapInArrow(cut, f"doc_id long, key long, salt long, stretch int, {described}")
+        .withColumn("group", _group(groups, seed))
         .groupBy("group")
         .applyInArrow(pack, f"doc_id long, {described}, sequence_id long, offset long")
     )
@@ -123,19 +133,34 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     )
 
 
-def _groups_and_crowded_keys(docs: DataFrame, group_bytes: int) -> tuple[int, DataFrame]:
-    """How many groups the texts fill, and the ``key`` of each row that repeats too often for one.
+def _stretch(position: str | None, stretches: int) -> Column:
+    if position is None:
+        return F.lit(0)
+    time = F.nanvl(F.col(position).cast("double"), F.lit(0.0))
+    return F.least(F.greatest(time * stretches, F.lit(0)), F.lit(stretches - 1)).cast("int")
+
+
+def _group(groups: Sequence[int], seed: int) -> Column:
+    """A random one of the groups of a piece's stretch, numbered after those of earlier ones."""
+    first, count = (F.lit(each)[F.col("stretch")] for each in ([0, *accumulate(groups)], groups))
+    return first + F.pmod(F.xxhash64(F.lit(seed), "key", "salt", "start"), count)
+
+
+def _groups_and_crowded_keys(texts: DataFrame, group_bytes: int) -> tuple[list[int], DataFrame]:
+    """How many groups each ``stretch`` fills, and each ``key`` that repeats too often for one.
 
     Copies are counted over the whole table, since a few in each of very many tasks add up. The keys
     are broadcast while their counted number allows, and else joined by shuffle.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-    by_key = docs.groupBy(row_key().alias("key"))
+    by_key = texts.groupBy("key", "stretch")
     volumes = staged(by_key.agg(F.count("*").alias("copies"), F.sum(size).alias("bytes")))
     is_crowded = (F.col("copies") > _LOTS) & (F.col("bytes") > group_bytes * _CROWDED_SHARE)
-    volume, keys = volumes.agg(F.sum("bytes"), F.count_if(is_crowded)).first()
-    crowded = volumes.where(is_crowded).select("key", F.lit(True).alias("crowded"))
-    groups = math.ceil((volume or 1) / group_bytes)
+    totals = volumes.groupBy("stretch").agg(F.sum("bytes"), F.count_if(is_crowded)).collect()
+    filled = {stretch: math.ceil(volume / group_bytes) for stretch, volume, _ in totals}
+    groups = [filled.get(stretch, 1) for stretch in range(max(filled, default=0) + 1)]
+    keys = sum(count for _, _, count in totals)
+    crowded = volumes.where(is_crowded).select("key", "stretch", F.lit(True).alias("crowded"))
     return groups, F.broadcast(crowded) if keys <= _MOST_BROADCAST_KEYS else crowded
 
 
@@ -151,7 +176,7 @@ def _packed_group(pieces: pa.Table, capacity: int) -> pa.Table:
         bins, offsets[lots == lot] = first_fit(lengths[lots == lot].tolist(), capacity)
         sequences[lots == lot] += np.array(bins, np.int64)
     return (
-        pieces.drop_columns(["key", "salt", "group"])
+        pieces.drop_columns(["key", "salt", "stretch", "group"])
         .append_column("sequence_id", pa.array(sequences))
         .append_column("offset", pa.array(offsets))
     )
@@ -163,8 +188,8 @@ def _pieces(
     """Rows of ``_PIECES``. The copies of a crowded row are salted, so that no group gets all."""
     end, seen, task = packed_ids([end_id]), Counter(), TaskContext.get().partitionId()
     for batch in batches:
-        names = zip(*(batch[name].to_pylist() for name in ("doc_id", "key", "crowded")))
-        for (doc_id, key, crowded), text in zip(names, batch["text"]):
+        names = zip(*(batch[name].to_pylist() for name in ("doc_id", "key", "stretch", "crowded")))
+        for (doc_id, key, stretch, crowded), text in zip(names, batch["text"]):
             ids = encode(text.as_py()) + end
             tokens, salt = len(ids) // ID_BYTES, 0
             if crowded:
@@ -172,7 +197,7 @@ def _pieces(
                 salt = (task << 32) + seen[key]
             for start in range(0, tokens, capacity):
                 piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                yield doc_id, key, salt, start, len(piece) // ID_BYTES, tokens, piece
+                yield doc_id, key, salt, stretch, start, len(piece) // ID_BYTES, tokens, piece
 
 
 def _in_batches(pieces: Iterator[tuple]) -> Iterator[pa.RecordBatch]:

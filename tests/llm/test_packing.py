@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shiftbite.llm import packing, queries
+from shiftbite.llm import mixing, packing, queries
 from shiftbite.llm.tokenizing import TextEncoder, packed_ids, tokenizer_file
 from tests.comparison import values
 from tests.llm.corpora import documents, prose
@@ -116,6 +117,31 @@ def test_a_few_copies_in_each_of_many_tasks_are_spread_too(spark_at_scale, monke
     assert sequences.total() == 64 and max(sequences.values()) <= 4
 
 
+def test_sequences_follow_the_curriculum(spark):
+    rows = [(n, prose(n, 2), "en", "early" if n % 2 else "late") for n in range(80)]
+    schedules = mixing.by_name({"early": (1, 0, 0), "late": (0, 0, 1)})
+    mixed = mixing.mix_sources(documents(spark, rows), mixing.Curriculum(schedules), "time")
+    path = tokenizer_file(queries.TOKENIZER)
+    pieces = packing.pack_documents(mixed, path, 2, 96, 1000, position="time", stretches=4)
+    in_order = values(pieces, "doc_id", by="sequence_id")
+    assert sorted(in_order) == sorted(values(mixed, "doc_id"))
+    is_late = [doc_id % 2 == 0 for doc_id in in_order]
+    assert is_late == sorted(is_late) and 30 < sum(is_late) < 50
+
+
+def test_odd_times_join_the_first_or_the_last_stretch(spark):
+    times = [None, math.nan, -math.inf, 0.0, 0.5, 1.0, 7.0, math.inf]
+    rows = [(n, "one line", time) for n, time in enumerate(times)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, stretch double")
+    path = tokenizer_file(queries.TOKENIZER)
+    pieces = packing.pack_documents(docs, path, 2, position="stretch")
+    found = values(pieces, "sequence_id", by="doc_id")
+    first, middle, last = sorted(set(found))
+    assert found == [first] * 4 + [middle] + [last] * 3
+    with pytest.raises(ValueError, match="stretches"):
+        packing.pack_documents(docs, path, 2, position="stretch", stretches=0)
+
+
 def test_sequences_do_not_depend_on_the_partitioning(spark):
     docs = documents(spark, [prose(n, 3) for n in range(40)] + [(50, "twice")] * 2)
     path = tokenizer_file(queries.TOKENIZER)
