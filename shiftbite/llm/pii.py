@@ -24,6 +24,10 @@ _SUPPORT, _DOUBT = 0.3, 0.2
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 # Words after which a number is usually a technical or commercial code, and nobody's own.
 _DOUBTING_WORDS = "build checksum commit hash invoice isbn order serial sku version".split()
+# The rest of a run of digits with single separators, and of a domain. These step lazily to the
+# first place where the run cannot go on, since a repeated group would hold state for every repeat.
+_MORE_DIGITS = r"[0-9 -]*?(?<=[0-9])(?![ -]?[0-9])"
+_MORE_DOMAIN = r"[A-Za-z0-9.-]*?(?<!\.)(?!\.?[A-Za-z0-9-])"
 
 
 class Span(NamedTuple):
@@ -68,7 +72,7 @@ def matches_of(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
     return lambda text: (match.span(group) for match in compiled.finditer(text))
 
 
-_AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]" + _MORE_DOMAIN)
 _MAILBOX_CHAR = re.compile(r"[A-Za-z0-9._%+-]")
 
 
@@ -140,7 +144,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "card",
-        matches_of(r"[0-9](?:[ -]?[0-9])+"),
+        matches_of(r"[0-9][ -]?[0-9]" + _MORE_DIGITS),
         partial(_is_card, shortest=16, longest=19),
         0.8,
         "card carte credit debit karte mastercard tarjeta visa",
@@ -155,7 +159,7 @@ RECOGNIZERS = (
     Recognizer("iban", _accounts, passes_mod_97, 0.85, "account bank compte cuenta iban konto"),
     Recognizer(
         "short_card",
-        matches_of(r"[0-9](?:[ -]?[0-9]){12,}"),
+        matches_of(r"[0-9](?:[ -]?[0-9]){12}" + _MORE_DIGITS),
         partial(_is_card, shortest=13, longest=15),
         0.35,
         "amex card carte credit debit diners karte tarjeta visa",

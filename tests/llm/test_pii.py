@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 import time
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -86,6 +88,31 @@ def test_hostile_texts_take_linear_time():
     assert time.process_time() - started < 20
 
 
+@pytest.mark.parametrize(
+    ("kind", "plain", "opening", "alphabet"),
+    [
+        ("card", r"[0-9]([ -]?[0-9])+", "", "1 -x"),
+        ("short_card", r"[0-9]([ -]?[0-9]){12,}", "1" * 11, "1 -x"),
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "a@", "a.@_"),
+    ],
+)
+def test_runs_end_where_the_plain_patterns_do(kind, plain, opening, alphabet):
+    (propose,) = [each.propose for each in pii.RECOGNIZERS if each.kind == kind]
+    for ending in itertools.product(alphabet, repeat=8):
+        text = opening + "".join(ending)
+        assert list(propose(text)) == [match.span() for match in re.finditer(plain, text)]
+
+
+@pytest.mark.parametrize("repeated", ["7", "1 ", ".c"])
+def test_long_runs_are_proposed_in_constant_memory(repeated):
+    text = "a@b" + repeated * 200_000
+    tracemalloc.start()
+    proposals = [span for each in pii.RECOGNIZERS for span in each.propose(text)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert proposals and peak < 1024**2
+
+
 def test_redaction_changes_nothing_else(spark):
     long = prose(1, 20_000)
     rows = [(1, None), (2, ""), (3, prose(3)), (None, f"{long} a@b.example", None, None)]
