@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftbite.llm.arrays import run_starts, scrambled
+from shiftbite.llm.arrays import run_starts, scrambled, summed_by_key
 from shiftbite.operators.sizes import shuffle_partitions
 
 _FEWEST_SHARDS = 8
@@ -35,7 +35,7 @@ def weighted_sums(
 ) -> DataFrame:
     """Per ``key`` of ``texts``: the ``total`` weight of its n-grams, and its ``units``.
 
-    ``weights`` has one integer ``weight`` per ``gram``; other n-grams weigh 0. The units are the
+    A ``gram`` weighs the sum of its integer ``weight`` rows, or 0 without any. The units are the
     n-grams below ``unit_below``. Sums are integers, so they do not depend on the partitioning.
     """
     shards = max(_FEWEST_SHARDS, math.ceil(weights.count() / _WEIGHTS_PER_SHARD))
@@ -117,9 +117,8 @@ def _joined(batches: Iterator[pa.RecordBatch], unit_below: int) -> Iterator[pa.R
             parts.append((np.cumsum(arrays[0]), arrays[1]))
             continue
         if known is None:
-            known, weights = map(np.concatenate, zip(*parts))
-            order, parts = np.argsort(known), []
-            known, weights = known[order], weights[order]
+            known, weights = summed_by_key(*map(np.concatenate, zip(*parts)))
+            parts = []
 
         keys, gram_steps, lengths, place_steps, counts = arrays
         grams, place = np.cumsum(gram_steps), np.cumsum(place_steps) % len(keys)

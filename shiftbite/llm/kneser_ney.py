@@ -6,6 +6,8 @@ Interpolation is folded into one additive weight per n-gram, so that scoring is
 
 where backoff is 1 for an unseen history and the gain is 0 for an unseen n-gram. Inside a line every
 n-gram is also the next token's history, so its weight is its gain plus its own log backoff.
+
+While it is smoothed, an n-gram is a row of token ids: ``w0`` is its last, ``w1`` the one before.
 """
 
 from __future__ import annotations
@@ -13,81 +15,82 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.llm.corpus import row_key, whole_text
 from shiftbite.llm.count_join import weighted_sums
-from shiftbite.llm.word_classes import LINE_END, LINE_START, Vocabulary, learn_vocabulary
+from shiftbite.llm.word_ids import LINE_END, LINE_START, extended, windows
+from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import union_all
 from shiftbite.scratch import staged
 
 # Weights are whole numbers of these parts of a nat, so that their sums are exact.
 _PARTS_PER_NAT = 4096
-_TOKENS_PER_FLUSH = 2_000_000
+_TOKENS_PER_BATCH = 200_000
 # For counts of one, two and more, where there is too little text to estimate discounts.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A ``weight`` for every ``gram`` of the training text, of any length up to ``order``.
+    """The ``weight`` terms of every ``gram`` of the training text, of any length up to ``order``.
 
-    ``floor`` is the log probability of a token that was never seen, to which the weights add.
+    ``outcomes`` counts the tokens of that text, and one more for a token that was never seen.
+    ``floor`` is the log probability of such a token, to which the weights add.
     """
 
-    vocabulary: Vocabulary
+    outcomes: int
     order: int
     floor: float
     weights: DataFrame
 
 
-def train_language_model(docs: DataFrame, order: int = 3, min_share: float = 1e-4) -> LanguageModel:
+def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     """Count all n-grams of all whole texts, line by line, and smooth them. None is pruned.
 
-    Words rarer than ``min_share`` of the text are modelled by their shape. Null and empty texts
-    teach nothing, repeated rows count each time, and no text at all gives the uniform model.
+    Every word counts as itself, however rare. Null and empty texts teach nothing, repeated rows
+    count each time, and no text at all gives every text a perplexity of 1.
     """
-    vocabulary = learn_vocabulary(docs, min_share)
-    bits = vocabulary.id_bits
-    if not 1 <= order <= 62 // bits:
-        raise ValueError(f"This vocabulary allows an order from 1 to {62 // bits}")
+    if order < 1:
+        raise ValueError("The order must be at least 1")
 
-    counts = {order: staged(_counted(docs, vocabulary, order))}
+    counts = {order: staged(_counted(docs, order))}
     for n in range(order - 1, 0, -1):
-        counts[n] = staged(_continuations(counts[n + 1], n, bits))
+        counts[n] = staged(_continuations(counts[n + 1], n))
+    outcomes = counts[1].count() + 1
 
-    lower, terms, floor = None, [], -math.log(vocabulary.outcomes)
+    lower, terms, floor = None, [], -math.log(outcomes)
     for n in range(1, order + 1):
-        level = _interpolated(counts[n], lower, n, vocabulary)
-        lower = staged(level.drop("probability") if n == order else level)
-        # A history of line starts ends no n-gram. It occurs once per line, as the line's end does.
-        history = F.shiftright("gram", bits)
-        charged = F.when(_last(history, 1, bits) == LINE_START, LINE_END).otherwise(history)
+        discounted, histories = _discounted(counts[n], n)
+        level = _interpolated(discounted, histories, lower, n, outcomes)
+        gram, backoff = _tokens(n), F.log(F.col("freed") / F.col("total"))
         if n == 1:
-            floor += (lower.agg(F.max("backoff")).first()[0] or 0) / _PARTS_PER_NAT
+            floor += histories.select(backoff).first()[0] or 0
         else:
-            terms.append(lower.where("backoff IS NOT NULL").select(charged, "backoff"))
-        terms.append(lower.select("gram", "gain"))
+            # A history of line starts ends no n-gram. It occurs once per line, as its end does.
+            charged = F.when(F.col("w1") == LINE_START, LINE_END).otherwise(_gram_id(gram[1:]))
+            terms.append(histories.select(charged, _in_parts(backoff)))
+        lower = staged(level.drop("probability") if n == order else level)
+        terms.append(lower.select(_gram_id(gram), "gain"))
 
-    *shorter, weights = (term.toDF("gram", "weight") for term in terms)
-    if shorter:
-        summed = union_all(shorter).groupBy("gram").agg(F.sum("weight").alias("weight"))
-        weights = weights.union(staged(summed))
-    return LanguageModel(vocabulary, order, floor, weights)
+    weights = union_all([term.toDF("gram", "weight") for term in terms])
+    return LanguageModel(outcomes, order, floor, weights)
 
 
 def log_perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The ``log_perplexity`` per token of each document with tokens, by the ``key`` of its row."""
-    vocabulary, order = model.vocabulary, model.order
+    order = model.order
     sums = weighted_sums(
         docs.select(row_key().alias("key"), whole_text().alias("text")),
-        lambda text: np.concatenate(vocabulary.ngrams(text, order)),
+        lambda text: np.concatenate([*accumulate(windows(text, order), extended)]),
         model.weights,
-        unit_below=1 << vocabulary.id_bits,
+        unit_below=0,
     )
     gained = F.col("total") / F.col("units") / _PARTS_PER_NAT
     return sums.select("key", (-model.floor - gained).alias("log_perplexity"))
@@ -103,73 +106,78 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
     return estimated if min(estimated) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _counted(docs: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
-    """How many ``times`` each longest ``gram`` occurs."""
+def _counted(docs: DataFrame, order: int) -> DataFrame:
+    """How many ``times`` each longest n-gram occurs."""
+    gram = _tokens(order)
 
-    def tally(pending: list[np.ndarray]) -> pa.RecordBatch:
-        counted = np.unique(np.concatenate(pending), return_counts=True)
-        return pa.record_batch(list(counted), ["gram", "times"])
-
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, held = [], 0
         for text in (text for batch in batches for text in batch["text"]):
-            pending.append(vocabulary.ngrams(text.as_py(), order)[-1])
-            held += len(pending[-1]) + 16
-            if held >= _TOKENS_PER_FLUSH:
-                yield tally(pending)
+            pending.append(windows(text.as_py(), order))
+            held += len(pending[-1][0]) + 16
+            if held >= _TOKENS_PER_BATCH:
+                yield pa.record_batch([*np.hstack(pending)], gram)
                 pending, held = [], 0
         if pending:
-            yield tally(pending)
+            yield pa.record_batch([*np.hstack(pending)], gram)
 
     texts = docs.select(whole_text().alias("text"))
-    partials = texts.mapInArrow(partial_counts, "gram long, times long")
-    return partials.groupBy("gram").agg(F.sum("times").alias("times"))
+    found = texts.mapInArrow(occurrences, ", ".join(f"{token} long" for token in gram))
+    return found.groupBy(gram).agg(F.count("*").alias("times"))
 
 
-def _continuations(longer: DataFrame, n: int, bits: int) -> DataFrame:
+def _continuations(longer: DataFrame, n: int) -> DataFrame:
     """How many different tokens precede each n-gram. One that opens a line keeps its own count."""
-    gram = _last(F.col("gram"), n, bits)
-    opens_line = F.shiftright(gram, (n - 1) * bits) == LINE_START
-    times = F.sum(F.when(opens_line, F.col("times")).otherwise(1))
-    return longer.groupBy(gram.alias("gram")).agg(times.alias("times"))
+    gram = _tokens(n)
+    times = F.sum(F.when(F.col(gram[-1]) == LINE_START, F.col("times")).otherwise(1))
+    return longer.groupBy(gram).agg(times.alias("times"))
+
+
+def _discounted(counts: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """The count that each n-gram has ``kept``, and what each history ``freed`` of its ``total``."""
+    times = F.col("times")
+    one, two, more = discounts(*counts.agg(*(F.count_if(times == k) for k in range(1, 5))).first())
+    classes = ((one, times == 1), (two, times == 2), (more, times > 2))
+    histories = counts.groupBy(_tokens(n)[1:]).agg(
+        sum(amount * F.count_if(rows) for amount, rows in classes).alias("freed"),
+        F.sum(times).alias("total"),
+    )
+    kept = times - F.when(times == 1, one).when(times == 2, two).otherwise(more)
+    return counts.withColumn("kept", kept), staged(histories)
 
 
 def _interpolated(
-    counts: DataFrame, lower: DataFrame | None, n: int, vocabulary: Vocabulary
+    discounted: DataFrame, histories: DataFrame, lower: DataFrame | None, n: int, outcomes: int
 ) -> DataFrame:
-    """Each n-gram's ``probability`` and ``gain``, and in one row per history its ``backoff``.
+    """Each n-gram's ``probability`` and ``gain``.
 
-    A history has at most one row per token of the vocabulary, which bounds the window.
+    Any number of words can follow one history, so its sums come by a join that splits hot keys.
     """
-    bits, times = vocabulary.id_bits, F.col("times")
-    one, two, more = discounts(*counts.agg(*(F.count_if(times == k) for k in range(1, 5))).first())
-    history = Window.partitionBy(F.shiftright("gram", bits))
-    classes = ((one, times == 1), (two, times == 2), (more, times > 2))
-
+    gram = _tokens(n)
     if lower is None:
-        counts = counts.withColumn("shorter", F.lit(1 / vocabulary.outcomes))
+        shares = discounted.join(F.broadcast(histories)).withColumn("shorter", F.lit(1 / outcomes))
     else:
-        shorter = lower.select(F.col("gram").alias("end"), F.col("probability").alias("shorter"))
-        counts = counts.join(shorter, _last(F.col("gram"), n - 1, bits) == F.col("end"))
-    shares = counts.select(
-        "gram",
-        "shorter",
-        (times - F.when(times == 1, one).when(times == 2, two).otherwise(more)).alias("kept"),
-        sum(amount * F.count_if(rows).over(history) for amount, rows in classes).alias("freed"),
-        F.sum(times).over(history).alias("total"),
-        (F.min("gram").over(history) == F.col("gram")).alias("leads"),
-    )
+        shorter = lower.select(*gram[:-1], F.col("probability").alias("shorter"))
+        shares = lookup(lookup(discounted, histories, gram[1:]), shorter, gram[:-1])
     inherited = F.col("freed") * F.col("shorter")
     return shares.select(
-        "gram",
+        *gram,
         ((F.col("kept") + inherited) / F.col("total")).alias("probability"),
         _in_parts(F.log1p(F.col("kept") / inherited)).alias("gain"),
-        F.when(F.col("leads"), _in_parts(F.log(F.col("freed") / F.col("total")))).alias("backoff"),
     )
 
 
-def _last(gram: Column, tokens: int, bits: int) -> Column:
-    return gram.bitwiseAND(F.lit((1 << tokens * bits) - 1).cast("long"))
+def _tokens(n: int) -> list[str]:
+    return [f"w{back}" for back in range(n)]
+
+
+def _gram_id(tokens: list[str]) -> Column:
+    """The id under which documents look up the n-gram in these columns."""
+
+    def hashed(*columns: pa.Array) -> pa.Array:
+        return pa.array(reduce(extended, (column.to_numpy() for column in columns)))
+
+    return F.arrow_udf(hashed, "long")(*tokens) if len(tokens) > 1 else F.col(tokens[0])
 
 
 def _in_parts(nats: Column) -> Column:

@@ -24,7 +24,6 @@ class QualityRules:
     """
 
     order: int = 3
-    min_word_share: float = 1e-4
     held_out_every: int = 4
     quantile: float = 0.95
     tolerance: float = 2.5
@@ -60,7 +59,7 @@ def _verdicts(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules) -> D
     docs, trusted = docs.select("doc_id", "lang", "text"), IdSet(trusted_ids)
     held_out = F.pmod(F.xxhash64("text"), F.lit(rules.held_out_every)) == 0
     taught = trusted.members(docs).where(~held_out)
-    model = train_language_model(taught, rules.order, rules.min_word_share)
+    model = train_language_model(taught, rules.order)
 
     rows = docs.select("doc_id", "lang", row_key().alias("key"), held_out.alias("held_out"))
     scored = staged(rows.join(log_perplexities(docs, model), "key", "left"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftbite.llm import kneser_ney, quality, queries
 from shiftbite.llm.corpus import IdSet, row_key
-from shiftbite.llm.word_classes import LINE_END, LINE_START, Vocabulary
+from shiftbite.llm.word_ids import LINE_END, LINE_START, encode
 from tests.comparison import values
 from tests.llm.corpora import documents, prose
 
@@ -23,10 +23,11 @@ def padded_ngrams(ids: list[int], order: int):
 
 
 class TextbookModel:
-    def __init__(self, texts: list[str], vocabulary: Vocabulary, order: int):
-        encoded = (vocabulary.encode(text).tolist() for text in texts)
+    def __init__(self, texts: list[str], order: int):
+        encoded = (encode(text).tolist() for text in texts)
         counts = Counter(gram for ids in encoded for gram in padded_ngrams(ids, order))
-        self.outcomes, self.followers, self.discounts = vocabulary.outcomes, defaultdict(dict), {}
+        self.tokens = {gram[-1] for gram in counts}
+        self.outcomes, self.followers, self.discounts = len(self.tokens) + 1, defaultdict(dict), {}
         for n in range(order, 0, -1):
             tally, shorter = Counter(counts.values()), Counter()
             self.discounts[n] = (0, *kneser_ney.discounts(*(tally[k] for k in (1, 2, 3, 4))))
@@ -51,14 +52,15 @@ def test_discounts_follow_the_counts_of_counts():
     assert kneser_ney.discounts(3, 0, 0, 0) == (0.5, 1.0, 1.5)
 
 
-@pytest.mark.parametrize("order", [2, 4])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_joined_perplexity_equals_the_recursion(spark, data_dir, order):
     sample = queries.read_table(spark, f"{data_dir}/sf0.001", "documents")
     taught = values(sample.where("doc_id < 40"), "text")
-    model = kneser_ney.train_language_model(documents(spark, [*taught, None, ""]), order, 1e-3)
-    textbook = TextbookModel(taught, model.vocabulary, order)
+    model = kneser_ney.train_language_model(documents(spark, [*taught, None, ""]), order)
+    textbook = TextbookModel(taught, order)
     history = next(padded_ngrams([0], order))[:-1]
-    outcomes = range(LINE_END, LINE_END + model.vocabulary.outcomes)
+    outcomes = [*textbook.tokens, "unseen"]
+    assert model.outcomes == len(outcomes)
     assert sum(textbook.probability((*history, token)) for token in outcomes) == pytest.approx(1)
 
     texts = [taught[0], prose(1), "x", "so so so so\n\n \n#### 12 ÉÉ 漢字", prose(2, 2000)]
@@ -66,11 +68,27 @@ def test_joined_perplexity_equals_the_recursion(spark, data_dir, order):
     scores = kneser_ney.log_perplexities(docs, model)
     found = docs.select("doc_id", row_key().alias("key")).join(scores, "key")
     for text, score in zip(texts, values(found, "log_perplexity", by="doc_id"), strict=True):
-        grams = Counter(padded_ngrams(model.vocabulary.encode(text).tolist(), order))
+        grams = Counter(padded_ngrams(encode(text).tolist(), order))
         total = sum(-math.log(textbook.probability(gram)) * n for gram, n in grams.items())
         assert score == pytest.approx(total / grams.total(), abs=1e-3)
 
 
+def test_rare_words_keep_their_identity(spark):
+    # Made-up words of one shape, each of which is a 12,000th of the text.
+    words = [f"w{number:05d}" for number in range(12_020)]
+    model = kneser_ney.train_language_model(documents(spark, [" ".join(words[:12_000])]))
+    docs = documents(spark, [" ".join(part) for part in (words[:20], words[20:0:-1], words[-20:])])
+    scores = kneser_ney.log_perplexities(docs, model)
+    found = docs.select("doc_id", row_key().alias("key")).join(scores, "key")
+    in_order, backwards, unseen = values(found, "log_perplexity", by="doc_id")
+    assert in_order < 1 and min(backwards, unseen) > math.log(12_000)
+    assert model.outcomes == 12_002
+
+
+def test_repeats_keep_their_word_and_their_number():
+    assert len(set(encode("lamp " * 40 + "clock " * 40))) == 81
+
+
 def test_junk_and_blank_rows_go_and_clean_odd_rows_stay(spark):
     good = [(number, prose(number)) for number in range(200)]
     odd = [(300, prose(300), None, None), (None, prose(301)), *[(302, prose(302, 20_000))] * 2]
