@@ -29,6 +29,8 @@ CUES = (
     "licen",
     "right",
     "under",
+    "subject",
+    "governed",
     "permission",
     "redistribut",
     "warrant",

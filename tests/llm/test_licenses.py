@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from shiftbite.llm import licenses
+from shiftbite.llm.license_rules import RULES
 from tests.comparison import values
 from tests.llm.corpora import documents, prose
 
@@ -45,6 +46,14 @@ NOTICES = [
     ("This is not licensed under the MIT License.", "UNKNOWN"),
     ("She studied at MIT and was right to stand under the Apache helicopter.", "NONE"),
 ]
+GRANTS = [
+    *(f"{verb} under" for verb in ("Licensed", "Released", "Distributed", "Published")),
+    *(f"{verb} under the" for verb in ("Available", "Provided", "You may modify it")),
+    "SPDX-License-Identifier:",
+    "This file is subject to the terms of the",
+    "This work is governed by",
+]
+NAMES = [rule.license for rule in RULES if rule.sequence.startswith("grant_")]
 
 
 def test_sentence_sequences_name_the_licence(spark):
@@ -53,6 +62,22 @@ def test_sentence_sequences_name_the_licence(spark):
     assert values(found, "license", by="doc_id") == [name for _, name in NOTICES]
 
 
+def test_the_cues_hide_no_grant_of_any_licence(spark):
+    docs = documents(spark, [f"{grant} {name}." for grant in GRANTS for name in NAMES])
+    filtered, unfiltered = (
+        values(found, "license", "sentence_ids", "permissive", by="doc_id")
+        for found in (licenses.scan_licenses(docs), licenses.scan_licenses(docs, cues=[""]))
+    )
+    assert filtered == unfiltered
+    assert [row[0] for row in filtered] == NAMES * len(GRANTS)
+
+
+def test_a_restriction_beside_a_permissive_licence_counts(spark):
+    text = "Released under the MIT License. This work is governed by CC BY-NC 4.0."
+    found = licenses.scan_licenses(documents(spark, [text]))
+    assert values(found, "licenses", "permissive") == [(["CC-BY-NC-4.0", "MIT"], False)]
+
+
 def test_odd_rows_and_several_licences(spark):
     dual = "Released under the MIT License\nLicensed under the GPLv3. Released under MIT."
     late = prose(1, 20_000) + " Released under the ISC licence."
