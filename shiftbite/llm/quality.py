@@ -20,14 +20,17 @@ class QualityRules:
     One in ``held_out_every`` trusted texts, with its copies, is kept from the model to show how
     unseen good text scores. A language's limit is ``tolerance`` times the ``quantile`` of all those
     scores. Because it is set by good text, a clean corpus loses next to nothing and a dirty one
-    loses much. A language with fewer than ``min_documents`` such texts takes the limit of all.
+    loses much.
+
+    A few texts tend to understate a high quantile. So a limit below that of all languages together
+    moves towards it by the chance that all its texts lie under the true quantile, which fades with
+    their number. Only a language without any such text takes the limit of all.
     """
 
     order: int = 3
     held_out_every: int = 4
     quantile: float = 0.95
     tolerance: float = 2.5
-    min_documents: int = 30
 
 
 def judge_quality(
@@ -64,14 +67,13 @@ def _verdicts(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules) -> D
     rows = docs.select("doc_id", "lang", row_key().alias("key"), held_out.alias("held_out"))
     scored = staged(rows.join(log_perplexities(docs, model), "key", "left"))
     unseen_good = trusted.members(scored.where("held_out AND log_perplexity IS NOT NULL"))
-    overall = unseen_good.agg(_limit(rules)).first()[0]
-    limits = (
-        unseen_good.groupBy(F.col("lang").alias("language"))
-        .agg(_limit(rules).alias("limit"), F.count("*").alias("documents"))
-        .where(F.col("documents") >= rules.min_documents)
+    overall = F.lit(unseen_good.agg(_limit(rules)).first()[0]).cast("double")
+    own, doubt = _limit(rules), F.pow(rules.quantile, F.count("*"))
+    limits = unseen_good.groupBy(F.col("lang").alias("language")).agg(
+        (own + doubt * F.greatest(overall - own, F.lit(0.0))).alias("limit")
     )
 
-    score, limit = F.col("log_perplexity"), F.coalesce("limit", F.lit(overall).cast("double"))
+    score, limit = F.col("log_perplexity"), F.coalesce("limit", overall)
     return scored.join(staged(limits), F.col("lang").eqNullSafe(F.col("language")), "left").select(
         "doc_id",
         "lang",

@@ -100,6 +100,14 @@ def test_junk_and_blank_rows_go_and_clean_odd_rows_stay(spark):
     assert values(kept, "doc_id") == [None, *range(200), 300, 302, 302]
 
 
+def test_a_small_language_is_judged_by_its_own_texts(spark):
+    # A made-up language, in which no word comes twice.
+    rare = [(1000 + n, " ".join(f"w{n}x{at}" for at in range(30)), "xx") for n in range(16)]
+    docs = documents(spark, [*((n, prose(n)) for n in range(1000)), *rare, (2000, "lamp " * 300)])
+    verdicts = quality.judge_quality(docs, docs.where("doc_id < 2000").select("doc_id"))
+    assert values(verdicts.where("NOT keep"), "doc_id") == [2000]
+
+
 def test_without_trusted_text_all_that_has_words_is_kept(spark):
     docs = documents(spark, ["!!! ???", None, prose(1)])
     verdicts = quality.judge_quality(docs, docs.select("doc_id").limit(0))
