@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from shiftbite.llm.arrays import equal_pairs, run_starts, scrambled
 _FEATURE_BITS = 22
 _GAP_BITS = 4
 _WORDS_PER_STEP = 2048
+_ROUNDING = 1e-3
 
 
 class Features(NamedTuple):
@@ -103,6 +105,68 @@ class KernelMachine:
             sums.append(np.bincount(word, value * weights[subsequence], len(step)))
         return np.concatenate(sums) + self.bias
 
+    def suspect_runs(
+        self, words: Sequence[str], room: np.ndarray, weights: np.ndarray, longest: int
+    ) -> Iterator[tuple[int, int]]:
+        """The start and stop of each run of words that, joined, may have a positive margin.
+
+        A run has from two to its first word's ``room`` words, and at most ``longest`` letters. Its
+        norm is least if no subsequence repeats, which bounds its margin: no positive one is missed.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        opening, closing = self._run_sums("".join(words), starts, ends, weights)
+        needed = self._needed_sums(longest)
+        first = np.arange(len(words))
+        for more in range(1, longest):
+            first = first[room[first] > more]
+            letters = ends[first + more] - starts[first]
+            first, letters = first[letters <= longest], letters[letters <= longest]
+            suspect = opening[first] + closing[first + more] >= needed[letters]
+            yield from ((start, start + more + 1) for start in first[suspect].tolist())
+
+    def _needed_sums(self, longest: int) -> np.ndarray:
+        """By number of letters, a sum of weights under which a word's margin is negative."""
+        kernel, letters, squares = self.kernel, np.arange(longest + 1), 0
+        for length, gaps in itertools.product(kernel.lengths, range(kernel.max_gaps + 1)):
+            places = np.maximum(letters + 3 - length - gaps, 0)
+            squares += places * math.comb(length + gaps - 2, gaps) * kernel.decay ** (2 * gaps)
+        # The sums leave out subsequences that hold both ends, so such short words always qualify.
+        is_short = letters + 2 <= max(kernel.lengths) + kernel.max_gaps
+        return np.where(is_short, -np.inf, -self.bias * np.sqrt(squares) - _ROUNDING)
+
+    def _run_sums(
+        self, letters: str, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Terms such that ``opening[i] + closing[j]`` sums the weights of words i to j, joined."""
+        kernel, shift = self.kernel, 64 - _FEATURE_BITS
+        pad = max(kernel.lengths) + kernel.max_gaps
+        codes = np.pad(np.frombuffer(letters.encode("utf-32-le"), "<u4"), pad)
+        starts, ends = starts + pad, ends + pad
+        in_place = [scrambled(codes + (place << 21)) for place in range(max(kernel.lengths))]
+
+        def weighed(hashed: np.ndarray) -> np.ndarray:
+            return weights.take((hashed >> shift).view(np.int64))
+
+        opening, closing = np.zeros((2, len(starts)))
+        for length, gaps in itertools.product(kernel.lengths, range(kernel.max_gaps + 1)):
+            span, worth = length + gaps, kernel.decay**gaps
+            places, heads, tails = len(codes) - span + 1, starts - 1, ends - span + 1
+            caret, dollar = scrambled(np.array([ord("^"), ord("$") + ((length - 1) << 21)]))
+            to_caret, to_dollar = caret - in_place[0][heads], dollar - in_place[length - 1][ends]
+            outer = in_place[0][:places] + in_place[length - 1][span - 1 :]
+            inside = np.zeros(places, np.float32)
+            for inner in itertools.combinations(range(1, span - 1), length - 2):
+                hashed = sum((in_place[n][at:][:places] for n, at in enumerate(inner, 1)), outer)
+                inside += weighed(hashed)
+                opening += worth * weighed(hashed[heads] + to_caret)
+                closing += worth * weighed(hashed[tails] + to_dollar)
+            so_far = np.cumsum(inside, dtype=np.float64)
+            opening -= worth * so_far[heads]
+            closing += worth * so_far[tails - 1]
+        return opening, closing
+
 
 def fit_machine(
     kernel: SubsequenceKernel,

@@ -2,14 +2,16 @@
 
 A sentence is as toxic as its worst word, which makes this a multiple-instance SVM (Andrews et al.,
 2002). A document's score comes from its worst sentences through a logistic calibration.
+Adjacent words are also read as one, which counts if that word is toxic: spaces hide no insult.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ _SPELLED_OUT = re.compile(r" \w(?: \w\b){2,}")
 _WORST_SHARE = 0.08
 _MOST_CACHED_WORDS = 600_000
 _WORDS_PER_STEP = 100_000
+_RUN_STARTS_PER_STEP = 8192
 
 
 def sentence_words(text: str) -> list[str]:
@@ -73,10 +76,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shuffled; the model is bounded by its landmarks.
     """
 
+    def judged(sentences: np.ndarray) -> tuple[float, int]:
+        log_odds = evidence(sentences) @ model.calibration
+        return (1 + math.tanh(log_odds / 2)) / 2, np.count_nonzero(sentences > 0)
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(model)
+        scorer = SentenceScorer(model.machine)
         for batch in batches:
-            scores, sentences = np.array([*scorer(batch["text"])]).reshape(-1, 2).T
+            margins = scorer(sentence_words(text.as_py()) for text in batch["text"])
+            scores, sentences = np.array([*map(judged, margins)]).reshape(-1, 2).T
             columns = [batch["doc_id"], pa.array(scores), pa.array(sentences.astype(np.int64))]
             yield pa.record_batch(columns, ["doc_id", "score", "toxic_sentences"])
 
@@ -84,32 +92,51 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts.mapInArrow(scored, "doc_id long, score double, toxic_sentences long")
 
 
-class _Scorer:
+class SentenceScorer:
     """Scores texts a few at a time, evaluating the kernel only for words that it has not met."""
 
-    def __init__(self, model: ToxicityModel):
-        self._model, self._weights = model, model.machine.weights()
+    def __init__(self, machine: KernelMachine):
+        self._machine, self._weights = machine, machine.weights()
         self._margins: dict[str, float] = {}
 
-    def __call__(self, texts: pa.Array) -> Iterator[tuple[float, int]]:
+    def __call__(self, texts: Iterable[list[str]]) -> Iterator[np.ndarray]:
+        """The margins of each text's sentences, from its :func:`sentence_words`."""
         pending, held = [], 0
-        for text in texts:
-            pending.append(sentence_words(text.as_py()))
-            held += len(pending[-1])
+        for words in texts:
+            pending.append(words)
+            held += len(words)
             if held >= _WORDS_PER_STEP:
                 yield from self._score(pending)
                 pending, held = [], 0
-        yield from self._score(pending)
-
-    def _score(self, texts: list[list[str]]) -> Iterator[tuple[float, int]]:
+        if pending:
+            yield from self._score(pending)
+
+    def _score(self, texts: list[list[str]]) -> list[np.ndarray]:
+        words = list(chain.from_iterable(texts))
+        margins = self._word_margins(words)
+        marks = np.flatnonzero(margins == -math.inf)
+        stops = np.append(marks[1:], len(words))
+        room = np.repeat(stops, stops - marks) - np.arange(len(words))
+        room[marks] = 0
+        for at in range(0, len(words), _RUN_STARTS_PER_STEP):
+            part = slice(at, at + _RUN_STARTS_PER_STEP + _LONGEST_WORD)
+            self._rejoin(words[part], room[part], margins[part])
+        text_starts = np.searchsorted(marks, np.cumsum([*map(len, texts)])[:-1])
+        return np.split(np.maximum.reduceat(margins, marks), text_starts)
+
+    def _rejoin(self, words: list[str], room: np.ndarray, margins: np.ndarray) -> None:
+        """Raise the margin of each word that begins a toxic word with spaces in it."""
+        room = np.minimum(room, np.arange(len(words), 0, -1))
+        runs = [*self._machine.suspect_runs(words, room, self._weights, _LONGEST_WORD)]
+        joined = self._word_margins(["".join(words[start:stop]) for start, stop in runs])
+        starts = np.array([start for start, _ in runs], np.int64)
+        np.maximum.at(margins, starts[joined > 0], joined[joined > 0])
+
+    def _word_margins(self, words: list[str]) -> np.ndarray:
         known = self._margins
         if len(known) > _MOST_CACHED_WORDS:
             known.clear()
         known[SENTENCE_MARK] = -math.inf
-        new = list(set().union(*texts).difference(known))
-        known.update(zip(new, self._model.machine.margins(new, self._weights).tolist()))
-        for words in texts:
-            margins = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
-            sentences = np.maximum.reduceat(margins, np.flatnonzero(margins == -math.inf))
-            log_odds = evidence(sentences) @ self._model.calibration
-            yield (1 + math.tanh(log_odds / 2)) / 2, np.count_nonzero(sentences > 0)
+        new = list(set(words).difference(known))
+        known.update(zip(new, self._machine.margins(new, self._weights).tolist()))
+        return np.fromiter(map(known.__getitem__, words), np.float64, len(words))

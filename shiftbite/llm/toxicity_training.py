@@ -23,6 +23,7 @@ from shiftbite.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_ma
 from shiftbite.llm.toxicity import (
     CLEAN_MARGIN,
     SENTENCE_MARK,
+    SentenceScorer,
     ToxicityModel,
     evidence,
     sentence_words,
@@ -88,10 +89,11 @@ def train_toxicity_model(
     machines, unseen = [], np.zeros((len(texts), len(evidence(np.zeros(1)))))
     for fold in range(training.folds):
         taught = [text for place, text in enumerate(texts) if place % training.folds != fold]
-        machine, margins = _fit_sentences(taught, words, training)
-        machines.append(machine)
-        for place in range(fold, len(texts), training.folds):
-            unseen[place] = evidence(texts[place].sentence_maxima(margins))
+        machines.append(_fit_sentences(taught, words, training))
+        places = range(fold, len(texts), training.folds)
+        spelled = ([words[word] for word in texts[place].words.tolist()] for place in places)
+        for place, margins in zip(places, SentenceScorer(machines[-1])(spelled)):
+            unseen[place] = evidence(margins)
 
     mean = KernelMachine(
         training.kernel,
@@ -123,14 +125,14 @@ def _sample(labelled: DataFrame, training: ToxicityTraining) -> list[tuple[int,
 
 def _fit_sentences(
     texts: Sequence[_Text], words: Sequence[str], training: ToxicityTraining
-) -> tuple[KernelMachine, np.ndarray]:
-    """The machine for these texts, and its margin for every word."""
+) -> KernelMachine:
+    """The machine for these texts."""
     toxic_texts = [text for text in texts if text.toxic]
     in_toxic = _texts_per_word(toxic_texts, len(words))
     in_clean = _texts_per_word([text for text in texts if not text.toxic], len(words))
     machine = KernelMachine(training.kernel, (), np.zeros(0), CLEAN_MARGIN)
     if not in_toxic.any() or not in_clean.any():
-        return machine, np.full(len(words), CLEAN_MARGIN)
+        return machine
 
     # Until there is a machine, the hardest clean words are those with the most toxic substrings.
     margins = _enrichment(words, in_toxic, in_clean)
@@ -157,7 +159,7 @@ def _fit_sentences(
         )
         margins = machine.margins(words, machine.weights())
         margins[0] = -np.inf
-    return machine, margins
+    return machine
 
 
 def _texts_per_word(texts: Sequence[_Text], words: int) -> np.ndarray:

@@ -56,6 +56,29 @@ def test_disguised_insults_are_caught_and_lookalikes_are_not(spark, model):
     assert [score >= 0.7 for score in scores] == [True] * len(disguised) + [False] * len(harmless)
 
 
+def test_insults_split_by_spaces_are_caught_within_a_sentence(spark, model):
+    # Deliberately broken words, made up for the test.
+    split = ["dim wit", "blo ckhead", "nin com poop", "nu mb sk u ll"]
+    apart = ["dim. Wit", "block of the head"]
+    docs = documents(spark, [f"The {words} sold the lamp." for words in split + apart])
+    found = values(toxicity.score_toxicity(docs, model), "score", "toxic_sentences", by="doc_id")
+    assert [(score >= 0.7, count) for score, count in found] == [(True, 1)] * 4 + [(False, 0)] * 2
+
+
+def test_no_toxic_run_of_words_is_passed_over(model):
+    # Made-up text, cut at random places.
+    letters = "".join([*INSULTS, "thekettle", "dimdimwit"] * 10)
+    cuts = np.flatnonzero(np.random.default_rng(0).random(len(letters)) < 0.4)
+    words = [letters[start:stop] for start, stop in itertools.pairwise(cuts)]
+    bounds = itertools.combinations(range(len(words) + 1), 2)
+    runs = [(a, b) for a, b in bounds if b - a > 1 and cuts[b] - cuts[a] <= 32]
+    machine, weights = model.machine, model.machine.weights()
+    margins = machine.margins(["".join(words[a:b]) for a, b in runs], weights)
+    toxic = set(itertools.compress(runs, margins > 0))
+    suspects = set(machine.suspect_runs(words, np.arange(len(words), 0, -1), weights, 32))
+    assert toxic and toxic <= suspects < set(runs)
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     long = f"{prose(1, 20_000)} {'x' * 100_000}. What a dimwit."
     rows = [(None, None, None, None), (1, ""), (2, "?!"), (2, "?!"), (3, long)]
