@@ -147,28 +147,46 @@ def _company(menus: DataFrame) -> DataFrame:
 
 
 def _with_labels(dishes: DataFrame, company: DataFrame, food_terms: DataFrame) -> DataFrame:
-    """Compare every dish with the commonest dish of each listed term, and let close ones vote."""
-    listed = staged(synonym_matches(dishes, ["dish", "wordings"], F.col("dish"), food_terms))
-    examples = listed.groupBy("term", "food_label").agg(
-        F.max(F.struct("wordings", "dish"))["dish"].alias("related_dish")
-    )
+    """Compare every dish with all dishes of each listed term, and let close terms vote.
+
+    One close dish passes on the label of a term that shares a word. Any other term votes if the
+    sum of all its dishes' vectors is close.
+    """
+    term = ["term", "food_label"]
+    listed = staged(synonym_matches(dishes, ["dish"], F.col("dish"), food_terms).distinct())
     vectors = company.selectExpr("phrase AS dish", "dimension", "weight")
-    others = examples.join(vectors.toDF("related_dish", "dimension", "other"), "related_dish")
+    vectors = staged(vectors.join(dishes, "dish", "left_semi"))
+    others = listed.join(vectors, "dish")
+    others = staged(others.withColumnsRenamed({"dish": "related_dish", "weight": "other"}))
+    sums = others.groupBy(*term, "dimension").agg(F.sum("other").alias("other"))
+    lengths = staged(sums.groupBy(term).agg(F.sqrt(F.sum(F.col("other") ** 2)).alias("length")))
     holds_term = F.expr("contains(' ' || dish || ' ', ' ' || term || ' ')")
-    related = staged(
-        lookup(staged(vectors.join(dishes, "dish", "left_semi")), others, ["dimension"], ["dish"])
+    compared = (
+        lookup(vectors, others, ["dimension"], ["dish"])
         .where(~holds_term)
-        .groupBy("dish", "related_dish", "term", "food_label")
+        .groupBy("dish", "related_dish", *term)
         .agg(F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("similarity"))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
+        .groupBy("dish", *term)
+        .agg(
+            F.max(F.struct("similarity", "related_dish")).alias("best"),
+            F.sum("similarity").alias("summed"),
+        )
+    )
+    compared = staged(
+        lookup(compared, lengths, term)
+        .selectExpr("dish", *term, "best.*", "round(summed / length, 6) AS together")
         .withColumn("shares_word", F.arrays_overlap(F.split("dish", " "), F.split("term", " ")))
     )
+    has_close_dish = F.col("similarity") >= MIN_SIMILARITY
+    related = compared.where(has_close_dish)
     closest = related.groupBy("dish").agg(
         F.max(F.struct("shares_word", "similarity", "related_dish")).alias("closest"),
         F.collect_set(F.when(F.col("shares_word"), F.col("food_label"))).alias("passed_on"),
     )
-    votes = related.groupBy("dish", "food_label").agg(
-        F.max("shares_word").alias("sure"), F.count("*").alias("votes"), F.max("similarity")
+    is_sure = has_close_dish & F.col("shares_word")
+    voters = compared.where(is_sure | (F.col("together") >= MIN_SIMILARITY))
+    votes = voters.groupBy("dish", "food_label").agg(
+        F.max(is_sure).alias("sure"), F.count("*").alias("votes"), F.max("together")
     )
     winner = F.max(F.struct(*votes.columns[2:], "food_label"))
     likely = votes.groupBy("dish").agg(

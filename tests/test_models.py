@@ -368,6 +368,16 @@ def test_dishes_gain_the_signals_of_dishes_that_mean_the_same(spark, tmp_path):
     assert list(found[found.item_name.isin(interrupted)].inferred_labels) == ["noodles"] * 3
 
 
+def test_a_label_passes_from_any_dish_of_its_term(spark):
+    names = [("chow mein", 9, 0), ("beef chow mein", 1, 1), ("lo mein", 1, 1)]
+    rows = spark.createDataFrame(names, "dish string, wordings long, dimension long")
+    company = rows.selectExpr("dish AS phrase", "dimension", "1D AS weight")
+    terms = spark.createDataFrame([("chow mein", "noodles")], "term string, food_label string")
+    labelled = dishes._with_labels(rows.drop("dimension"), company, terms)
+    found = labelled.where("dish = 'lo mein'").first()
+    assert (found.related_dish, found.passed_on) == ("beef chow mein", ["noodles"])
+
+
 def test_a_term_held_out_of_the_synonym_list_is_recovered(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     terms = raw.FOOD_TERMS.read(spark, folder).where("lower(term) NOT LIKE 'lo %'")
