@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
+import time
 from pathlib import Path
 
 import pytest
 
 from shiftbite.errors import MalformedRecordError, MissingColumnError, MissingInputError
 from shiftbite.plans import refresh
+from shiftbite.scratch import short_lived_shuffles
 from shiftbite.sources.csv_files import MULTI_LINE_SETTING, RECORD_NO, read_csv
 from shiftbite.sources.raw import EXPORTS_SETTING
 from shiftbite.sources.tables import Warehouse
@@ -94,6 +97,8 @@ def test_a_refresh_resumes_and_then_rebuilds_only_what_changed(
         "01/03/2024 18:30",
         "02/03/2024 09:05",
     ]
+    exported = list((tmp_path / "out" / "csv" / "fact_orders").glob("part-*"))
+    assert {gzip.decompress(part.read_bytes())[:10] for part in exported} == {b"source_no,"}
 
     (input_dir / "menu_items.csv").write_bytes(FILES["menu_items.csv"] + b"Blue Door,Soup,4\n")
     refresh.full_refresh(session, str(input_dir), warehouse.root)
@@ -140,3 +145,27 @@ def test_a_record_with_a_stray_comma_is_refused(spark, tmp_path, record, multi_l
     (tmp_path / "stray.csv").write_text(f"{sound}{record}\nLast,1\n")
     with pytest.raises(MalformedRecordError, match="more than 2 cells"):
         read_csv(session, f"{tmp_path}/stray.csv")
+
+
+def test_exports_leave_no_old_row_when_their_compression_changes(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for compression, parts in [("none", 4), ("gzip", 3), ("gzip", 2), ("none", 1)]:
+        rows = spark.range(10 * parts, 11 * parts, numPartitions=parts)
+        stored = warehouse.csv("numbers", compression).replace(rows)
+        assert values(stored, "id") == [*range(10 * parts, 11 * parts)]
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark, tmp_path):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    with short_lived_shuffles(spark):
+        Warehouse(spark, tmp_path).replace("numbers", spark.range(1000).repartition(3))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert {value for _, value in spark.conf.getAll.items() - settings.items()} <= {"false"}
