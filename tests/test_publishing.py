@@ -10,6 +10,7 @@ import pytest
 
 from shiftbite.errors import MissingColumnError, MissingInputError
 from shiftbite.plans import publishing, stored
+from shiftbite.scratch import scratch_folder
 from shiftbite.sources.published import Publication
 from tests.comparison import expected_rows, values
 from tests.inputs import shift, write_inputs
@@ -41,7 +42,10 @@ def test_a_new_version_leaves_no_old_row_and_spares_other_files(spark, tmp_path)
 
 
 def test_dashboard_files_hold_the_rows_of_their_jobs(spark, awkward_dir, tmp_path):
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    earlier_tables = set(scratch.glob("*/*/_commits"))
     inventory = publishing.publish_dashboard_files(spark, awkward_dir, str(tmp_path)).collect()
+    assert scratch.is_dir() and set(scratch.glob("*/*/_commits")) == earlier_tables
     folders = {path.name for path in tmp_path.iterdir()}
     assert folders == {*publishing.DATASETS, "data_quality_report"}
     assert len({row.dataset for row in inventory}) == 22
