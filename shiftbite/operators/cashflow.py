@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ from shiftbite.operators.cleaning import dated_with_total
 from shiftbite.operators.joins import lookup
 from shiftbite.operators.schema import PERSON, first_present, variants, with_numbers, with_times
 from shiftbite.operators.summaries import summarize, value_statistics
+from shiftbite.scratch import staged
 
 MEASURES = ("total_paid", "food_cost")
 
@@ -38,6 +40,9 @@ SUMMARY_TABLES = {
 # The effects that are tested, with the flag that puts an order inside each.
 EFFECTS = {"payday": "is_payday", "near_rent": "is_near_rent_due"}
 
+# How many amounts a task groups and sorts for their medians.
+_AMOUNTS_PER_TASK = 1_000_000
+
 
 def with_cycles(orders: DataFrame, payday: int = PAYDAY, due_day: int = RENT_DUE_DAY) -> DataFrame:
     """Place each order in the pay and rent cycles, by its date or else by its order time."""
@@ -69,9 +74,13 @@ def cycle_summaries(
         .count()
     )
     # The histogram is repeated per cycle only after its last shuffle. The calendar and the range
-    # of amounts bound a person's part of it.
+    # of amounts bound a person's part of it. Spark would size the tasks by compressed bytes before
+    # the repeats, and give each millions of amounts, so they are sized by a count.
     if by:
-        histogram = histogram.repartition(*by, "measure")
+        histogram = staged(histogram)
+        needed = math.ceil(histogram.count() * len(cycles) / _AMOUNTS_PER_TASK)
+        cores = orders.sparkSession.sparkContext.defaultParallelism
+        histogram = histogram.repartition(max(needed, cores), *by, "measure")
     amounts = histogram.selectExpr(
         *by, "measure", "amount", "count", numbered(cycles, "cycle", "bucket")
     )
