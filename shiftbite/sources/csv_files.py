@@ -9,7 +9,8 @@ from shiftbite.errors import MalformedRecordError, MissingColumnError, MissingIn
 from shiftbite.files import Location
 from shiftbite.functions.cells import text_value
 from shiftbite.operators.schema import drop_unnamed_columns, normalize_headers
-from shiftbite.operators.sequences import with_row_number
+from shiftbite.operators.sequences import with_running_total
+from shiftbite.scratch import staged
 
 LATIN_1 = "ISO-8859-1"
 
@@ -42,20 +43,38 @@ def read_csv(
     records = spark.read.options(**options).csv(path, header=True)
     origin = [FILE_TIME, RECORD_NO] if with_origin else []
     if with_origin:
-        located = records.select(
-            "*",
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(FILE_TIME),
-            F.struct(
-                "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-            ).alias("_position"),
-        )
-        records = with_row_number(located, [], ["_position"], RECORD_NO).drop("_position")
+        records = _with_origin(records)
     sheet = drop_unnamed_columns(normalize_headers(records, names + origin))
     return sheet.withColumns(
         {name: text_value(name) for name in sheet.columns if name not in origin}
     )
 
 
+def _with_origin(records: DataFrame) -> DataFrame:
+    """The cells by position, then the file's time and the record's number. No record is shuffled.
+
+    A task reads a split of a file in order and gives its records consecutive ids. So only the sizes
+    of the splits are added up. There are no more of those than the driver lists to plan the scan,
+    which makes them safe to broadcast. The ids are stored first, so that both uses see the same.
+    """
+    cells, split = [f"cell_{place}" for place in range(len(records.columns))], ["file", "start"]
+    located = staged(
+        records.select(
+            "*",
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id(),
+        ).toDF(*cells, FILE_TIME, *split, "id")
+    )
+    sizes = located.groupBy(split).agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
+    ends = with_running_total(sizes, [], split, "size", "last_no")
+    offsets = staged(ends.selectExpr(*split, "last_no - last_id AS shift"))
+    return located.join(F.broadcast(offsets), split).select(
+        *cells, FILE_TIME, (F.col("id") + F.col("shift")).alias(RECORD_NO)
+    )
+
+
 def _refuse_overlong_records(reader: DataFrameReader, path: str, width: int) -> None:
     """Spark hands over the text of a record that does not fit, but only if all cells are read."""
     cells = [f"cell_{place}" for place in range(width)]
