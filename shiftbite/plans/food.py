@@ -42,10 +42,10 @@ def food_context(
     Starts from ``orders_enriched`` and ``dim_restaurant`` in ``stored_dir``, if that is given.
     """
     warehouse, profile = Warehouse(spark, output_dir), read_profile(spark, input_dir)
-    enriched, names = Upstream(spark, input_dir, stored_dir).enriched_with_restaurants()
-    profiled = warehouse.replace(
-        "orders_food_context", food.profile_orders(enriched, names, profile)
-    )
+    upstream = Upstream(spark, input_dir, stored_dir)
+    enriched, names = upstream.enriched_with_restaurants()
+    orders = food.profile_orders(enriched, names, profile, upstream.restaurant_counts())
+    profiled = warehouse.replace("orders_food_context", orders)
     warehouse.replace("kpi_workday_food_prefs", food.workday_preferences(profiled))
     return profiled.select(*ORDER_KEY, *PERSON, "shift_type", "is_workday", *profile.columns)
 

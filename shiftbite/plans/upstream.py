@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbite.operators import shift_matching, star
 from shiftbite.plans.inputs import read_orders, read_shifts
 from shiftbite.plans.star import build_fact
+from shiftbite.scratch import staged
 from shiftbite.sources.tables import Warehouse
 
 
@@ -35,7 +38,7 @@ class Upstream:
         """The full fact table."""
         if self._is_stored:
             return self._tables.read("fact_orders")
-        return build_fact(self.orders(), self._tables)
+        return build_fact(self.orders(), self._tables, self._census)
 
     def enriched(self) -> DataFrame:
         """The dated rows of the fact table with their work context."""
@@ -46,3 +49,14 @@ class Upstream:
     def enriched_with_restaurants(self) -> tuple[DataFrame, DataFrame]:
         """:meth:`enriched`, and the dimension to which its restaurant ids refer."""
         return self.enriched(), self._tables.read("dim_restaurant")
+
+    def restaurant_counts(self) -> DataFrame | None:
+        """The orders per ``restaurant_id``, once built. Stored ones are cheap to count instead."""
+        if self._is_stored:
+            return None
+        ids = self._tables.read("dim_restaurant")
+        return star.RESTAURANTS.counts(self._census).join(ids, "restaurant")
+
+    @cached_property
+    def _census(self) -> DataFrame:
+        return staged(star.value_census(self.orders()))
