@@ -13,6 +13,8 @@ from shiftbite.scratch import checkpointed
 
 # A key is split once it holds more than this fraction of an average shuffle partition.
 _HOT_FRACTION = 0.5
+# The most 64-bit words in a bitmap of keys, whatever their number. That makes it safe to broadcast.
+_SIEVE_WORDS = 2**19
 
 
 def lookup(
@@ -81,6 +83,20 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(twins, same_key, "left_anti")
 
 
+def sifted(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``others``, and those whose key surely is not.
+
+    A bitmap of key hashes tells them apart without a shuffle, so that only the first have to go
+    through :func:`with_keys` or :func:`without_keys`.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    sieve = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
+
+
 def _hot_keys(hashes: DataFrame) -> DataFrame:
     """The key hashes to split, and into how many parts.
 

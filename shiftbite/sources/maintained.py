@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.functions.calendar import checked_period
-from shiftbite.operators.joins import with_keys, without_keys
+from shiftbite.operators.joins import sifted, with_keys, without_keys
 from shiftbite.sources.tables import Table
 
+_GROUP = "_group"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -67,12 +69,28 @@ class MaintainedTable:
     def apply(self, rows: DataFrame, load: str) -> None:
         """Take in staged rows with distinct identities. After a stop, apply them again."""
         partitions = self.history.partitions_of(rows)
-        self.history.append_unseen(rows, self.identity, partitions, load)
-
-        touched = rows.select(*self.group).distinct()
-        restated = self.compute(
-            with_keys(self.history.read(partitions), touched, self.group, spread_by=self.identity)
-        )
-        stored = self.result.read(partitions, or_empty=restated.schema)
-        untouched = without_keys(stored, touched, self.group)
+        seen = self.history.read(partitions, or_empty=rows.schema)
+        self.history.append(_not_among(rows, seen, self.identity), load)
+
+        # Groups are matched by a hash, which is far narrower than their columns. One that shares
+        # the hash of a touched group is dropped and computed again, and so stays as it was.
+        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in self.group))
+        touched = rows.select(key.alias(_GROUP))
+
+        # A partition without results has nothing to keep, so its rows need no matching.
+        known = self.result.current().folders.keys() & partitions
+        affected = self.history.read(set(partitions) - known)
+        if known:
+            earlier, _ = sifted(self.history.read(known).withColumn(_GROUP, key), touched, [_GROUP])
+            matched = with_keys(earlier, touched, [_GROUP], spread_by=self.identity)
+            affected = affected.unionByName(matched.drop(_GROUP))
+        restated = self.compute(affected)
+        stored = self.result.read(known, or_empty=restated.schema).withColumn(_GROUP, key)
+        untouched = _not_among(stored, touched, [_GROUP]).drop(_GROUP)
         self.result.restate(partitions, untouched.unionByName(restated), load)
+
+
+def _not_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`without_keys` for stored rows. It reads them twice, and shuffles only a few."""
+    doubtful, absent = sifted(rows, others, keys)
+    return absent.unionByName(without_keys(doubtful, others.select(*keys).distinct(), keys))
