@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftbite.functions.calendar import rent_cycle
 from shiftbite.functions.cells import flag, folded
-from shiftbite.models.regression import EffectsModel
+from shiftbite.models.regression import Details, EffectsModel
 from shiftbite.operators.cashflow import with_cycles
 from shiftbite.operators.cleaning import dated
 from shiftbite.operators.food_context import with_profile
@@ -67,20 +67,24 @@ def order_values(
 
     Amounts are modelled as logarithms, so the prediction is a typical total and not a mean one.
     """
-    paid = with_profile(with_cycles(enriched.where(F.col("total_paid") > 0)), profile)
+    menus = profile.select("restaurant", *RATIOS, F.log1p("avg_item_price").alias("menu_price"))
+
+    def with_menu(rows: DataFrame) -> DataFrame:
+        return with_profile(rows, menus).withColumn("kitchen", folded("restaurant"))
+
+    paid = with_cycles(enriched.where(F.col("total_paid") > 0))
     held_out = F.col("order_date") >= holdout_start
     rows = paid.select(
         *ORDER_KEY,
         *PERSON,
         *ORDER_VALUE.categories,
-        *RATIOS,
-        folded("restaurant").alias("kitchen"),
-        F.log1p("avg_item_price").alias("menu_price"),
+        "restaurant",
         "total_paid",
         held_out.alias("held_out"),
         F.when(~held_out, F.log("total_paid")).alias("label"),
     )
-    return ORDER_VALUE.predict(rows, ORDER_KEY).withColumn("predicted_paid", F.exp("prediction"))
+    predicted = ORDER_VALUE.predict(rows, ORDER_KEY, Details("restaurant", with_menu))
+    return predicted.withColumn("predicted_paid", F.exp("prediction"))
 
 
 def delivery_estimates(orders: DataFrame) -> DataFrame:

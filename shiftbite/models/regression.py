@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -14,11 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.operators.joins import lookup
-from shiftbite.scratch import checkpointed, staged
+from shiftbite.scratch import staged
 
 _PENALTY = 1e-3
 
 
+@dataclass(frozen=True)
+class Details:
+    """Columns that ``add`` finds from ``key`` alone, among them those of a model's last entity.
+
+    They are found once per key and reach the rows together with that entity's effect, so no shuffle
+    of the rows carries them. A row with a null key gets neither.
+    """
+
+    key: str
+    add: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class EffectsModel:
     """A model of ``label`` from who and where (``entities``), small ``categories`` and ``numbers``.
@@ -34,17 +46,21 @@ class EffectsModel:
     prior_rows: float = 4.0
     binary: bool = False
 
-    def predict(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, row_key: Sequence[str], details: Details | None = None
+    ) -> DataFrame:
         """Learn from the rows whose ``label`` is not null, and add a ``prediction`` to all rows.
 
         Predictions stay within the range of the labels, and are 0 if there is none to learn from.
         """
         rows = staged(rows)
         mean, lowest, highest = rows.agg(F.avg("label"), F.min("label"), F.max("label")).first()
+        complete = details.add(rows) if details else rows
         if lowest == highest:
-            return rows.withColumn("prediction", F.lit(lowest or 0.0))
+            return complete.withColumn("prediction", F.lit(lowest or 0.0))
 
-        featured = self._with_features(rows.withColumn("_residual", F.col("label") - mean), row_key)
+        centred = rows.withColumn("_residual", F.col("label") - mean)
+        featured = self._with_features(centred, row_key, details)
         training = featured.dropna(subset="label").select("label", "features")
         if self.binary:
             model = LogisticRegression(regParam=_PENALTY, tol=1e-5).fit(training)
@@ -52,12 +68,17 @@ class EffectsModel:
         else:
             model = LinearRegression(regParam=_PENALTY).fit(training)
             prediction = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-        return model.transform(featured).select(*rows.columns, prediction.alias("prediction"))
+        return model.transform(featured).select(*complete.columns, prediction.alias("prediction"))
 
-    def _with_features(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    def _with_features(
+        self, rows: DataFrame, row_key: Sequence[str], details: Details | None
+    ) -> DataFrame:
         effects = [f"_effect_{place}" for place in range(len(self.entities))]
+        # The next effect, fitting and predicting take several passes, which should repeat no join.
         for entity, name in zip(self.entities, effects):
-            rows = self._with_effect(rows, entity, name, row_key)
+            is_last = name == effects[-1]
+            rows = self._with_effect(rows, entity, name, row_key, details if is_last else None)
+            rows = staged(rows.drop("_residual") if is_last else rows)
         levels = {f"_level_{name}": F.concat_ws("=", F.lit(name), name) for name in self.categories}
         values = {f"_value_{name}": F.coalesce(name, F.lit(0.0)) for name in self.numbers}
         absences = {f"_absent_{name}": F.isnull(name).cast("double") for name in self.numbers}
@@ -75,25 +96,34 @@ class EffectsModel:
                 inputCols=[*effects, *values, *absences, *dummies], outputCol="features"
             ),
         ]
-        # Fitting and predicting take several passes, which should not repeat the joins.
-        prepared = checkpointed(rows).withColumns(levels | values | absences)
+        prepared = rows.withColumns(levels | values | absences)
         return Pipeline(stages=steps).fit(prepared.dropna(subset="label")).transform(prepared)
 
     def _with_effect(
-        self, rows: DataFrame, entity: Sequence[str], name: str, row_key: Sequence[str]
+        self,
+        rows: DataFrame,
+        entity: Sequence[str],
+        name: str,
+        row_key: Sequence[str],
+        details: Details | None,
     ) -> DataFrame:
-        totals = staged(
-            rows.dropna(subset="label")
-            .groupBy(*entity)
-            .agg(F.sum("_residual").alias("_sum"), F.count("*").alias("_count"))
+        keys = [details.key] if details else entity
+        taught = F.expr("label IS NOT NULL AND NOT isnan(label)")
+        totals = rows.groupBy(*keys).agg(
+            F.sum(F.when(taught, F.col("_residual"))).alias("_sum"),
+            F.count_if(taught).alias("_count"),
         )
+        if details:
+            per_key, sums = staged(details.add(totals)), ["_sum", "_count"]
+            per_entity = per_key.groupBy(*entity).agg(*(F.sum(each).alias(each) for each in sums))
+            totals = lookup(per_key.drop(*sums), per_entity, entity)
         # A training row is left out of its own effect, or the model would learn to read its label.
         effect = F.expr(
             "coalesce((_sum - coalesce(_residual, 0))"
-            f" / (_count - int(label IS NOT NULL) + {self.prior_rows}), 0)"
+            f" / (nullif(_count, 0) - int(label IS NOT NULL) + {self.prior_rows}), 0)"
         )
         return (
-            lookup(rows, totals, entity, spread_by=row_key)
+            lookup(rows, staged(totals), keys, spread_by=row_key)
             .withColumns({name: effect, "_residual": F.col("_residual") - effect})
             .drop("_sum", "_count")
         )
