@@ -20,10 +20,14 @@ from shiftbite.operators.sequences import with_running_total
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate in two steps: ``partials`` per histogram row, and ``final`` over those."""
+    """An aggregate in two steps: ``partials`` per histogram row, and ``final`` over those.
+
+    ``splits`` are columns that the histogram keeps apart. ``final`` gets them after the partials.
+    """
 
     partials: Sequence[Column]
     final: Callable[..., Column]
+    splits: Sequence[Column] = ()
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -56,10 +60,8 @@ def largest(value: Column | str) -> Measure:
 
 def distinct_values(value: Column | str) -> Measure:
     """The number of distinct values, for a column that has only a handful."""
-    return Measure(
-        [F.sort_array(F.collect_set(value))],
-        lambda sets: F.size(F.array_distinct(F.flatten(F.collect_set(sets)))).cast("long"),
-    )
+    # A set per histogram row would make Spark sort all rows instead of hashing them.
+    return Measure([], lambda kept: F.size(F.collect_set(kept)).cast("long"), [as_column(value)])
 
 
 def value_statistics(*names: str) -> dict[str, Measure]:
@@ -112,11 +114,16 @@ def summarize(
         name: {f"_{name}_{place}": part for place, part in enumerate(measure.partials)}
         for name, measure in measures.items()
     }
+    splits = {
+        name: {f"_{name}_split_{place}": split for place, split in enumerate(measure.splits)}
+        for name, measure in measures.items()
+    }
+    apart = [split.alias(alias) for parts in splits.values() for alias, split in parts.items()]
     value = as_column(quantiles_of)
     times = F.count(value)
     if frequency is not None:
         times = sum_or_zero(F.when(value.isNotNull(), as_column(frequency)))
-    histogram = rows.groupBy(*keys, value.alias("_value")).agg(
+    histogram = rows.groupBy(*keys, value.alias("_value"), *apart).agg(
         times.alias("_times"),
         *(part.alias(alias) for parts in partials.values() for alias, part in parts.items()),
     )
@@ -129,5 +136,5 @@ def summarize(
             {"_up_to": F.sum("_times").over(group), "_all": F.sum("_times").over(whole)}
         )
     return ranked.groupBy(*keys).agg(
-        *(measure.final(*partials[name]).alias(name) for name, measure in measures.items())
+        *(each.final(*partials[name], *splits[name]).alias(name) for name, each in measures.items())
     )

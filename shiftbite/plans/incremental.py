@@ -8,6 +8,8 @@ is known by its source and ``source_seq``, which must therefore count on between
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,7 @@ from shiftbite.functions.times import calendar_date, repaired_time
 from shiftbite.operators import cleaning, kpis, menus, revisions, roster, star
 from shiftbite.operators.schema import ORDER_KEY, PERSON
 from shiftbite.operators.summaries import distinct_values, largest
-from shiftbite.parallel import concurrently
+from shiftbite.parallel import MAX_CONCURRENT_ACTIONS, concurrently
 from shiftbite.plans.inputs import read_exports
 from shiftbite.scratch import briefly_staged
 from shiftbite.sources import raw
@@ -179,12 +181,22 @@ def _merge(
     prepare: Callable[[Load], DataFrame],
     set_aside: Callable[[Load], None] = lambda load: None,
 ) -> DataFrame:
-    """Apply the loads that the table lacks. A load is recorded last, once all of it is stored."""
+    """Apply the loads that the table lacks. A load is recorded last, once all of it is stored.
+
+    A load may lie in too few files to keep the cores busy, so several are parsed side by side
+    before they are applied in turn.
+    """
     spark = table.result.spark
-    for load in loads:
-        if not table.result.has_load(load.name):
-            set_aside(load)
-            with briefly_staged(spark, prepare(load)) as rows:
+
+    def parsed(scratch: ExitStack, load: Load) -> DataFrame:
+        return scratch.enter_context(briefly_staged(spark, prepare(load)))
+
+    pending = [load for load in loads if not table.result.has_load(load.name)]
+    for first in range(0, len(pending), MAX_CONCURRENT_ACTIONS):
+        several = pending[first : first + MAX_CONCURRENT_ACTIONS]
+        with ExitStack() as scratch:
+            for load, rows in zip(several, concurrently(spark, partial(parsed, scratch), several)):
+                set_aside(load)
                 table.apply(rows, load.name)
     return table.result.read()
 

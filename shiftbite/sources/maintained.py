@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.functions.calendar import checked_period
+from shiftbite.functions.cells import quoted
 from shiftbite.operators.joins import sifted, with_keys, without_keys
 from shiftbite.sources.tables import Table
 
@@ -34,7 +35,9 @@ def loads_by_period(rows: DataFrame, arrival: str, period: str) -> Iterator[Load
     Without any rows there is one empty load, so that a job still creates its tables.
     """
     arrived = F.col(arrival)
-    content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
+    # The hash skips nulls, so it is also told which cells they are.
+    gaps = (F.isnull(quoted(name)) for name in rows.columns)
+    content = F.sum(F.xxhash64("*", *gaps).cast("decimal(38, 0)"))
     periods = rows.groupBy(F.trunc(arrived.cast("date"), checked_period(period))).agg(
         content, F.min(arrived).cast("string"), F.max(arrived).cast("string")
     )
