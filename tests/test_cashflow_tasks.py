@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftbite.operators import cashflow
+from shiftbite.plans import stored
+from shiftbite.sources.tables import Warehouse
 
 
 @pytest.fixture(autouse=True)
@@ -22,3 +24,11 @@ def test_a_task_holds_no_more_amounts_when_there_are_more_people(spark, people):
     rows = summaries.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(rows) == 8 * people and (rows.median_amount == rows.subject_id).all()
     assert rows.task.value_counts().max() < 600
+
+
+def test_the_job_on_a_stored_star_has_small_tasks_too(spark, tmp_path):
+    orders = spark.range(1000).selectExpr("id AS subject_id", "date'2024-03-01' AS order_date")
+    Warehouse(spark, tmp_path).replace("orders_finance_context", cashflow.with_cycles(orders))
+    summaries = stored.stored_star_findings(spark, "unused", str(tmp_path), only="cashflow_kpis")
+    per_file = [row["count"] for row in summaries.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_file) == 8000 and max(per_file) < 600
