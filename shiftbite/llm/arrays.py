@@ -28,6 +28,25 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of signed 64-bit integers, several times as fast where they are hashes.
+
+    Their high bits are sorted with their positions as the low bits, which leaves few out of place.
+    """
+    low = (1 << len(hashes).bit_length()) - 1
+    nearly = np.sort(hashes & ~low | np.arange(len(hashes))) & low
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of each given one among them."""
+    order = hash_order(hashes)
+    ascending, place = hashes[order], np.empty_like(order)
+    starts = run_starts(ascending)
+    place[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+    return ascending[starts], place
+
+
 def equal_pairs(wanted: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions ``i`` and ``j`` at which ``wanted[i] == ascending[j]``."""
     first = np.searchsorted(ascending, wanted)

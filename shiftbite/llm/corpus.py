@@ -20,6 +20,11 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts together, found by one scan."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def row_key() -> Column:
     """A 64-bit key of id and text, which tells rows apart also where ids are null or reused."""
     return F.xxhash64("doc_id", "text")

@@ -1,155 +1,129 @@
 """A sharded join of per-document n-gram counts with a weight per n-gram.
 
-This is ``counts JOIN weights USING (gram)`` summed per document. A Spark row for every n-gram of
-every document would shuffle many times the corpus, so the counts travel in compressed blocks, one
-per shard of the n-grams. The weights are never collected or broadcast.
+This is ``counts JOIN weights USING (gram)`` summed per document. The counts travel in compressed
+blocks to the shards of the weights, which are never shuffled, collected or broadcast. A document
+sends each of its n-grams once, so the commonest n-gram is no hotter than one entry per document.
 
-A document sends each of its n-grams once, so the commonest n-gram is no hotter than one entry per
-document, and the documents are dealt to several lanes that each get a copy of a shard.
+Even in blocks, the counts are larger than their texts. So the documents take turns, in waves, and
+each wave's shuffle files go before the next one starts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import zstandard
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shiftbite.llm.arrays import run_starts, scrambled, summed_by_key
-from shiftbite.operators.sizes import shuffle_partitions
+from shiftbite.llm.arrays import distinct_hashes, hash_order, run_starts
+from shiftbite.llm.blocks import Block, by_shard, in_batches, packed, side_by_side, unpacked
+from shiftbite.llm.corpus import text_bytes
+from shiftbite.operators.schema import union_all
+from shiftbite.scratch import staged
 
-_FEWEST_SHARDS = 8
-_WEIGHTS_PER_SHARD = 2_000_000
-_COUNTS_PER_BLOCK = 1_500_000
-_WEIGHTS, _COUNTS = 0, 1
-_BLOCKS = "shard long, lane long, side long, arrays array<array<binary>>"
+_TOKENS_PER_BATCH = 500_000
+_TEXT_BYTES_PER_WAVE = 24 * 1024**2
+# Each wave scans the texts and the weights once more. Beyond this many, the waves grow instead.
+_MOST_WAVES = 8
+# Count blocks are labelled with the first key of their batch of documents.
+_WEIGHTS = None
+
+
+@dataclass(frozen=True)
+class Weights:
+    """At most one :func:`weight_block` per shard, keyed by it and partitioned into ``shards``."""
+
+    blocks: RDD
+    shards: int
+
+
+def weight_block(grams: np.ndarray, weights: np.ndarray) -> tuple[None, Block]:
+    """A shard's distinct n-grams, in ascending order, with their integer weights."""
+    return _WEIGHTS, packed(np.diff(grams, prepend=0), weights - weights.min(), weights.min()[None])
 
 
 def weighted_sums(
-    texts: DataFrame, grams_of: Callable[[str], np.ndarray], weights: DataFrame, unit_below: int
+    texts: DataFrame,
+    tokens_of: Callable[[str], np.ndarray],
+    grams_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    weights: Weights,
+    unit_below: int,
 ) -> DataFrame:
     """Per ``key`` of ``texts``: the ``total`` weight of its n-grams, and its ``units``.
 
-    A ``gram`` weighs the sum of its integer ``weight`` rows, or 0 without any. The units are the
-    n-grams below ``unit_below``. Sums are integers, so they do not depend on the partitioning.
+    ``grams_of`` takes the tokens of several texts end to end. It gives their n-grams, one column
+    per token, and likewise the ids that decide their shards. An n-gram that is not in its shard
+    weighs 0. The units are the n-grams below ``unit_below``. Sums are integers, so they do not
+    depend on the partitioning.
     """
-    shards = max(_FEWEST_SHARDS, math.ceil(weights.count() / _WEIGHTS_PER_SHARD))
-    lanes = max(shuffle_partitions(texts) // shards, 1)
-
-    def weight_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams, values = batch["gram"].to_numpy(), batch["weight"].to_numpy()
-            for shard, rows in _by_shard(grams, shards):
-                yield _block(shard, 0, _WEIGHTS, np.diff(grams[rows], prepend=0), values[rows])
-
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane, pending, held = TaskContext.get().partitionId() % lanes, [], 0
-        for batch in batches:
-            for key, text in zip(batch["key"].to_pylist(), batch["text"]):
-                pending.append((key, *np.unique(grams_of(text.as_py()), return_counts=True)))
-                held += len(pending[-1][1]) + 16
-                if held >= _COUNTS_PER_BLOCK:
-                    yield from _inverted(pending, shards, lane)
-                    pending, held = [], 0
-        if pending:
-            yield from _inverted(pending, shards, lane)
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _joined(batches, unit_below)
-
-    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1)))
-    return (
-        weights.mapInArrow(weight_blocks, _BLOCKS)
-        .withColumn("lane", every_lane)
-        .unionByName(texts.mapInArrow(count_blocks, _BLOCKS))
-        .repartitionById(shards * lanes, (F.col("shard") * lanes + F.col("lane")).cast("int"))
-        .sortWithinPartitions("shard", "lane", "side")
-        .mapInArrow(join, "key long, total long, units long")
-        .groupBy("key")
-        .agg(F.sum("total").alias("total"), F.sum("units").alias("units"))
+    spark, shards = texts.sparkSession, weights.shards
+    waves = min(max(math.ceil(text_bytes(texts) / _TEXT_BYTES_PER_WAVE), 1), _MOST_WAVES)
+
+    def count_blocks(rows: Iterator[Row]) -> Iterator[tuple]:
+        documents = ((key, tokens_of(text)) for key, text in rows)
+        for batch in in_batches(documents, lambda document: len(document[1]), _TOKENS_PER_BATCH):
+            keys, tokens = zip(*batch)
+            grams, homes = grams_of(np.concatenate(tokens))
+            owner = np.repeat(np.arange(len(keys), dtype=np.int32), list(map(len, tokens)))
+            keys, owner = np.array(keys), np.tile(owner, len(grams))
+            for shard, at in by_shard(homes.ravel(), shards):
+                yield shard, (int(keys[0]), _inverted(keys, grams.take(at), owner[at]))
+
+    def sums_of(wave: int) -> DataFrame:
+        in_turn = texts.where(F.pmod("key", F.lit(waves)) == wave).select("key", "text")
+        counts = in_turn.rdd.mapPartitions(count_blocks).partitionBy(shards)
+        parts = side_by_side(weights.blocks, counts).mapPartitions(partial(_joined, unit_below))
+        added = parts.groupByKey(spark.sparkContext.defaultParallelism).values().flatMap(_added)
+        sums = staged(spark.createDataFrame(added, "key long, total long, units long"))
+        added.cleanShuffleDependencies(blocking=True)
+        return sums
+
+    per_batch = union_all([sums_of(wave) for wave in range(waves)])
+    return per_batch.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("total", "units")))
+
+
+def _inverted(keys: np.ndarray, grams: np.ndarray, owner: np.ndarray) -> Block:
+    """Documents' counts as one inverted list, in differences, which compress well."""
+    order = hash_order(grams)
+    grams, owner = grams[order], owner[order]
+    pairs = run_starts(grams, owner)
+    grams, owner = grams[pairs], owner[pairs]
+    present = np.bincount(owner, minlength=len(keys)) > 0
+    steps = np.diff((np.cumsum(present) - 1)[owner], prepend=0)
+    starts = run_starts(grams)
+    return packed(
+        keys[present],
+        np.diff(grams[starts], prepend=0),
+        np.diff(starts, append=len(grams)),
+        steps + (steps < 0) * present.sum(),
+        np.diff(pairs, append=len(order)),
     )
 
 
-def _by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with its positions in ``grams``, ordered by n-gram and then by position."""
-    order = np.argsort(grams, kind="stable")
-    shard = ((scrambled(grams) >> 32) % shards).astype(np.min_scalar_type(shards))
-    order = order[np.argsort(shard[order], kind="stable")]
-    starts = run_starts(shard[order])
-    return zip(shard[order[starts]].tolist(), np.split(order, starts[1:]))
-
-
-def _inverted(documents: list[tuple], shards: int, lane: int) -> Iterator[pa.RecordBatch]:
-    """Documents' counts as one inverted list per shard, in differences, which compress well."""
-    keys, grams, counts = zip(*documents)
-    owner = np.repeat(np.arange(len(keys), dtype=np.int32), list(map(len, grams)))
-    keys, grams, counts = np.array(keys), np.concatenate(grams), np.concatenate(counts)
-    for shard, rows in _by_shard(grams, shards):
-        present = np.bincount(owner[rows], minlength=len(keys)) > 0
-        place = (np.cumsum(present) - 1)[owner[rows]]
-        starts = run_starts(grams[rows])
-        yield _block(
-            shard,
-            lane,
-            _COUNTS,
-            keys[present],
-            np.diff(grams[rows[starts]], prepend=0),
-            np.diff(starts, append=len(rows)),
-            np.diff(place, prepend=0) % present.sum(),
-            counts[rows],
-        )
-
-
-def _joined(batches: Iterator[pa.RecordBatch], unit_below: int) -> Iterator[pa.RecordBatch]:
-    """Stream each lane's count blocks past its shard of the weights, which is sorted first."""
-    tile, parts, known = None, [], None
-    for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        if tile != (block["shard"], block["lane"]):
-            beyond_all = (np.array([np.iinfo(np.int64).max]), np.array([0]))
-            tile, parts, known = (block["shard"], block["lane"]), [beyond_all], None
-        arrays = [_unpacked(array) for array in block["arrays"]]
-        if block["side"] == _WEIGHTS:
-            parts.append((np.cumsum(arrays[0]), arrays[1]))
+def _joined(unit_below: int, records: Iterator[tuple]) -> Iterator[tuple[int, Block]]:
+    """Stream a shard's count blocks past its weights, which come first."""
+    known = weights = np.zeros(1, np.int64)
+    for _, (label, block) in records:
+        if label is _WEIGHTS:
+            known, weights, lightest = unpacked(block)
+            known, weights = np.cumsum(known), weights + lightest
             continue
-        if known is None:
-            known, weights = summed_by_key(*map(np.concatenate, zip(*parts)))
-            parts = []
-
-        keys, gram_steps, lengths, place_steps, counts = arrays
+        keys, gram_steps, lengths, place_steps, counts = unpacked(block)
         grams, place = np.cumsum(gram_steps), np.cumsum(place_steps) % len(keys)
-        at = np.searchsorted(known, grams)
-        per_gram = {"total": (known[at] == grams) * weights[at], "units": grams < unit_below}
-        sums = {
-            name: np.bincount(place, np.repeat(value, lengths) * counts).astype(np.int64)
-            for name, value in per_gram.items()
-        }
-        yield pa.record_batch({"key": keys, **sums})
-
-
-def _block(shard: int, lane: int, side: int, *arrays: np.ndarray) -> pa.RecordBatch:
-    packed = [_packed(array) for array in arrays]
-    return pa.record_batch({"shard": [shard], "lane": [lane], "side": [side], "arrays": [packed]})
-
-
-def _packed(numbers: np.ndarray) -> list[bytes]:
-    """The integers' lowest bytes, then their next bytes and so on, each compressed on its own."""
-    unsigned = numbers.astype("<u8")
-    width = max((int(unsigned.max()).bit_length() + 7) // 8, 1)
-    # The gain is in how often each byte occurs. Chance repeats cost more to name than to spell out.
-    compressor = zstandard.ZstdCompressor(
-        compression_params=zstandard.ZstdCompressionParameters.from_level(
-            1, min_match=7, hash_log=6
-        )
-    )
-    planes = unsigned.view(np.uint8).reshape(-1, 8)[:, :width].T
-    return [compressor.compress(plane.tobytes()) for plane in planes]
-
-
-def _unpacked(packed: list[bytes]) -> np.ndarray:
-    planes = (np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in packed)
-    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
+        at = np.searchsorted(known[:-1], grams)
+        per_gram = ((known[at] == grams) * weights[at], grams < unit_below)
+        sums = (np.bincount(place, np.repeat(value, lengths) * counts) for value in per_gram)
+        yield label, packed(keys, *(each.astype(np.int64) for each in sums))
+
+
+def _added(blocks: Iterable[Block]) -> Iterator[tuple[int, int, int]]:
+    """One row per key of a batch, from the sums that each shard has found for it."""
+    keys, *parts = map(np.concatenate, zip(*map(unpacked, blocks)))
+    keys, place = distinct_hashes(keys)
+    sums = (np.bincount(place, part).astype(np.int64).tolist() for part in parts)
+    return zip(keys.tolist(), *sums)

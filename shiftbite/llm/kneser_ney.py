@@ -1,4 +1,4 @@
-"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), kept as a table.
+"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), kept in shards.
 
 Interpolation is folded into one additive weight per n-gram, so that scoring is a join of counts:
 
@@ -7,39 +7,52 @@ Interpolation is folded into one additive weight per n-gram, so that scoring is
 where backoff is 1 for an unseen history and the gain is 0 for an unseen n-gram. Inside a line every
 n-gram is also the next token's history, so its weight is its gain plus its own log backoff.
 
-While it is smoothed, an n-gram is a row of token ids: ``w0`` is its last, ``w1`` the one before.
+While they are smoothed, n-grams are the columns of an array of token ids: row 0 has their last
+tokens, row 1 those before. The last two tokens decide the shard. That spreads a common word over
+all shards, and keeps an n-gram with the shorter ones that it inherits from. Only the sums per
+history and per single token cross shards: each shard sends its share and gets the whole back.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shiftbite.llm.corpus import row_key, whole_text
-from shiftbite.llm.count_join import weighted_sums
-from shiftbite.llm.word_ids import LINE_END, LINE_START, extended, windows
-from shiftbite.operators.joins import lookup
-from shiftbite.operators.schema import union_all
-from shiftbite.scratch import staged
+from shiftbite.llm.arrays import distinct_hashes, hash_order, run_starts
+from shiftbite.llm.blocks import Block, by_shard, in_batches, packed, side_by_side, unpacked
+from shiftbite.llm.corpus import row_key, text_bytes, whole_text
+from shiftbite.llm.count_join import Weights, weight_block, weighted_sums
+from shiftbite.llm.word_ids import LINE_END, LINE_START, extended, windows, word_ids
+from shiftbite.scratch import checkpointed_rdd
 
 # Weights are whole numbers of these parts of a nat, so that their sums are exact.
 _PARTS_PER_NAT = 4096
-_TOKENS_PER_BATCH = 200_000
+_TOKENS_PER_BATCH = 1_000_000
+_FEWEST_SHARDS = 8
+_TEXT_BYTES_PER_SHARD = 6 * 1024**2
 # For counts of one, two and more, where there is too little text to estimate discounts.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
+# A block is labelled with the length of its n-grams and with the shard that sent it, or as a
+# shard's own. The counts, from which all lengths follow, have a label of their own.
+_OWN = -1
+_COUNTS = (0, _OWN)
+
+# The tokens of distinct n-grams, and the count of each.
+Counts = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``weight`` terms of every ``gram`` of the training text, of any length up to ``order``.
+    """The ``weights`` of all n-grams of the training text, of any length up to ``order``.
 
     ``outcomes`` counts the tokens of that text, and one more for a token that was never seen.
     ``floor`` is the log probability of such a token, to which the weights add.
@@ -48,7 +61,47 @@ class LanguageModel:
     outcomes: int
     order: int
     floor: float
-    weights: DataFrame
+    weights: Weights
+
+
+@dataclass(frozen=True)
+class _Smoothing:
+    """What all shards have in common: the :func:`_tally` of all n-grams of each length."""
+
+    tallies: dict[int, np.ndarray]
+
+    @property
+    def outcomes(self) -> int:
+        return int(self.tallies[1][:5].sum()) + 1 if self.tallies else 1
+
+    @property
+    def floor(self) -> float:
+        backoff = float(self.backoff(1, self._all_tokens())) if self.tallies else 0
+        return -math.log(self.outcomes) + backoff
+
+    def backoff(self, n: int, sums: Sequence) -> np.ndarray:
+        """The log backoff of histories with these ``sums`` over the n-grams that follow them."""
+        return np.log(self._freed(n, sums) / sums[3])
+
+    def interpolated(self, n: int, times: np.ndarray, sums: Sequence, shorter: np.ndarray) -> tuple:
+        """The probability and gain of n-grams, given the probability of their ``shorter`` ones."""
+        kept = times - np.array(self._discounts(n))[np.minimum(times, 3) - 1]
+        inherited = self._freed(n, sums) * shorter
+        return (kept + inherited) / sums[3], np.log1p(kept / inherited)
+
+    def single(self, times: np.ndarray) -> tuple:
+        """The probability and gain of single tokens."""
+        return self.interpolated(1, times, self._all_tokens(), np.array(1 / self.outcomes))
+
+    def _all_tokens(self) -> tuple:
+        once, twice, *more, total = self.tallies[1].tolist()
+        return once, twice, sum(more), total
+
+    def _discounts(self, n: int) -> tuple[float, ...]:
+        return discounts(*self.tallies[n][:4].tolist())
+
+    def _freed(self, n: int, sums: Sequence) -> np.ndarray:
+        return sum(amount * grams for amount, grams in zip(self._discounts(n), sums))
 
 
 def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
@@ -60,35 +113,41 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     if order < 1:
         raise ValueError("The order must be at least 1")
 
-    counts = {order: staged(_counted(docs, order))}
-    for n in range(order - 1, 0, -1):
-        counts[n] = staged(_continuations(counts[n + 1], n))
-    outcomes = counts[1].count() + 1
-
-    lower, terms, floor = None, [], -math.log(outcomes)
-    for n in range(1, order + 1):
-        discounted, histories = _discounted(counts[n], n)
-        level = _interpolated(discounted, histories, lower, n, outcomes)
-        gram, backoff = _tokens(n), F.log(F.col("freed") / F.col("total"))
-        if n == 1:
-            floor += histories.select(backoff).first()[0] or 0
-        else:
-            # A history of line starts ends no n-gram. It occurs once per line, as its end does.
-            charged = F.when(F.col("w1") == LINE_START, LINE_END).otherwise(_gram_id(gram[1:]))
-            terms.append(histories.select(charged, _in_parts(backoff)))
-        lower = staged(level.drop("probability") if n == order else level)
-        terms.append(lower.select(_gram_id(gram), "gain"))
-
-    weights = union_all([term.toDF("gram", "weight") for term in terms])
-    return LanguageModel(outcomes, order, floor, weights)
+    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
+    needed = math.ceil(text_bytes(texts) / _TEXT_BYTES_PER_SHARD)
+    shards = max(needed, spark.sparkContext.defaultParallelism, _FEWEST_SHARDS)
+    counts = (
+        texts.rdd.mapPartitions(partial(_counted, order, shards))
+        .partitionBy(shards)
+        .mapPartitions(_merged, preservesPartitioning=True)
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    # Each step's shuffle files go as soon as the next step has been computed from them.
+    try:
+        tallies = counts.values().flatMap(_longer_tallies).reduceByKeyLocally(np.add)
+        counts.cleanShuffleDependencies(blocking=True)
+        shares = counts.flatMap(partial(_sent_shares, shards)).partitionBy(shards)
+        sums = shares.mapPartitions(_returned_sums).partitionBy(shards)
+        tallies |= sums.values().flatMap(_single_tallies).reduceByKeyLocally(np.add)
+        shares.cleanShuffleDependencies(blocking=True)
+
+        smoothing = _Smoothing(tallies)
+        weighed = side_by_side(counts, sums).mapPartitions(
+            partial(_weighed, smoothing, shards), preservesPartitioning=True
+        )
+        weights = Weights(checkpointed_rdd(spark, weighed), shards)
+        sums.cleanShuffleDependencies(blocking=True)
+    finally:
+        counts.unpersist(blocking=True)
+    return LanguageModel(smoothing.outcomes, order, smoothing.floor, weights)
 
 
 def log_perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The ``log_perplexity`` per token of each document with tokens, by the ``key`` of its row."""
-    order = model.order
     sums = weighted_sums(
         docs.select(row_key().alias("key"), whole_text().alias("text")),
-        lambda text: np.concatenate([*accumulate(windows(text, order), extended)]),
+        word_ids,
+        partial(_looked_up, model.order),
         model.weights,
         unit_below=0,
     )
@@ -106,79 +165,171 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
     return estimated if min(estimated) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _counted(docs: DataFrame, order: int) -> DataFrame:
-    """How many ``times`` each longest n-gram occurs."""
-    gram = _tokens(order)
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, held = [], 0
-        for text in (text for batch in batches for text in batch["text"]):
-            pending.append(windows(text.as_py(), order))
-            held += len(pending[-1][0]) + 16
-            if held >= _TOKENS_PER_BATCH:
-                yield pa.record_batch([*np.hstack(pending)], gram)
-                pending, held = [], 0
-        if pending:
-            yield pa.record_batch([*np.hstack(pending)], gram)
-
-    texts = docs.select(whole_text().alias("text"))
-    found = texts.mapInArrow(occurrences, ", ".join(f"{token} long" for token in gram))
-    return found.groupBy(gram).agg(F.count("*").alias("times"))
-
-
-def _continuations(longer: DataFrame, n: int) -> DataFrame:
-    """How many different tokens precede each n-gram. One that opens a line keeps its own count."""
-    gram = _tokens(n)
-    times = F.sum(F.when(F.col(gram[-1]) == LINE_START, F.col("times")).otherwise(1))
-    return longer.groupBy(gram).agg(times.alias("times"))
-
-
-def _discounted(counts: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """The count that each n-gram has ``kept``, and what each history ``freed`` of its ``total``."""
-    times = F.col("times")
-    one, two, more = discounts(*counts.agg(*(F.count_if(times == k) for k in range(1, 5))).first())
-    classes = ((one, times == 1), (two, times == 2), (more, times > 2))
-    histories = counts.groupBy(_tokens(n)[1:]).agg(
-        sum(amount * F.count_if(rows) for amount, rows in classes).alias("freed"),
-        F.sum(times).alias("total"),
-    )
-    kept = times - F.when(times == 1, one).when(times == 2, two).otherwise(more)
-    return counts.withColumn("kept", kept), staged(histories)
+def _looked_up(order: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the n-grams of all lengths, one row per length, and the :func:`_home` of each."""
+    grams = np.array([*accumulate(windows(words, order), extended)])
+    return grams, grams[np.minimum(np.arange(order), 1)]
 
 
-def _interpolated(
-    discounted: DataFrame, histories: DataFrame, lower: DataFrame | None, n: int, outcomes: int
-) -> DataFrame:
-    """Each n-gram's ``probability`` and ``gain``.
+def _counted(order: int, shards: int, rows: Iterator[Row]) -> Iterator[tuple[int, Block]]:
+    """How many times each longest n-gram occurs in each batch of texts, by shard."""
+    for batch in in_batches((word_ids(row.text) for row in rows), len, _TOKENS_PER_BATCH):
+        tokens = np.array(windows(np.concatenate(batch), order))
+        for shard, at in by_shard(_home(tokens), shards):
+            yield shard, _count_block(*_distinct([(tokens.take(at, 1), np.ones_like(at))]))
 
-    Any number of words can follow one history, so its sums come by a join that splits hot keys.
+
+def _merged(records: Iterator[tuple[int, Block]]) -> Iterator[tuple]:
+    """A shard's counts as one block. They are added up on the way, so repeats take no memory."""
+    parts, held, merged = [], 0, 0
+    for shard, block in records:
+        parts.append(_block_counts(block))
+        held += len(parts[-1][1])
+        if held > 2 * merged + _TOKENS_PER_BATCH:
+            parts = [_distinct(parts)]
+            held = merged = len(parts[0][1])
+    if parts:
+        yield shard, (*_COUNTS, _count_block(*_distinct(parts)))
+
+
+def _distinct(parts: list[Counts]) -> Counts:
+    """The summed counts, ordered by the last token, then by the one before it and so on."""
+    tokens, times = map(np.hstack, zip(*parts))
+    order = np.arange(len(times))
+    for row in tokens[::-1]:
+        order = order[hash_order(row[order])]
+    starts = run_starts(*(row[order] for row in tokens))
+    return tokens.take(order[starts], 1), np.add.reduceat(times[order], starts)
+
+
+def _count_block(tokens: np.ndarray, times: np.ndarray) -> Block:
+    words, numbers = distinct_hashes(tokens.ravel())
+    last, *earlier = numbers.reshape(tokens.shape)
+    return packed(times, np.diff(words, prepend=0), np.diff(last, prepend=0), *earlier)
+
+
+def _block_counts(block: Block) -> Counts:
+    times, word_steps, last_steps, *earlier = unpacked(block)
+    return np.cumsum(word_steps)[np.array([np.cumsum(last_steps), *earlier])], times
+
+
+def _levels(block: Block) -> dict[int, Counts]:
+    """A shard's counts by length, shortest first. Of a single token's count it has only a share.
+
+    A shorter n-gram counts the different tokens before it. One that opens a line keeps its count.
     """
-    gram = _tokens(n)
-    if lower is None:
-        shares = discounted.join(F.broadcast(histories)).withColumn("shorter", F.lit(1 / outcomes))
-    else:
-        shorter = lower.select(*gram[:-1], F.col("probability").alias("shorter"))
-        shares = lookup(lookup(discounted, histories, gram[1:]), shorter, gram[:-1])
-    inherited = F.col("freed") * F.col("shorter")
-    return shares.select(
-        *gram,
-        ((F.col("kept") + inherited) / F.col("total")).alias("probability"),
-        _in_parts(F.log1p(F.col("kept") / inherited)).alias("gain"),
-    )
+    tokens, times = _block_counts(block)
+    levels = {len(tokens): (tokens, times)}
+    for n in range(len(tokens) - 1, 0, -1):
+        starts = run_starts(*tokens[:n])
+        times = np.add.reduceat(np.where(tokens[n - 1] == LINE_START, times, 1), starts)
+        tokens = tokens[:n].take(starts, 1)
+        levels = {n: (tokens, times), **levels}
+    return levels
+
+
+def _tally(times: np.ndarray) -> np.ndarray:
+    """How many n-grams have a count of 1, 2, 3, 4 and more, and the sum of all counts."""
+    return np.append(np.bincount(np.minimum(times, 5), minlength=6)[1:], times.sum())
 
 
-def _tokens(n: int) -> list[str]:
-    return [f"w{back}" for back in range(n)]
+def _longer_tallies(message: tuple) -> list[tuple[int, np.ndarray]]:
+    return [(n, _tally(times)) for n, (_, times) in _levels(message[-1]).items() if n > 1]
 
 
-def _gram_id(tokens: list[str]) -> Column:
-    """The id under which documents look up the n-gram in these columns."""
+def _single_tallies(message: tuple) -> list[tuple[int, np.ndarray]]:
+    n, sender, block = message
+    return [(1, _tally(unpacked(block)[1]))] if (n, sender) == (1, _OWN) else []
 
-    def hashed(*columns: pa.Array) -> pa.Array:
-        return pa.array(reduce(extended, (column.to_numpy() for column in columns)))
 
-    return F.arrow_udf(hashed, "long")(*tokens) if len(tokens) > 1 else F.col(tokens[0])
+def _summed_under(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids under which these n-grams are summed, their homes, and each n-gram's place in them.
+
+    A single token is summed under itself, and a longer n-gram under its history.
+    """
+    ids = homes = tokens[0]
+    if len(tokens) > 1:
+        # A history of line starts ends no n-gram. It occurs once per line, as its end does.
+        ids, homes = (
+            np.where(tokens[1] == LINE_START, LINE_END, history)
+            for history in (reduce(extended, tokens[1:]), _home(tokens[1:]))
+        )
+    ids, place = distinct_hashes(ids)
+    home = np.empty_like(ids)
+    home[place] = homes
+    return ids, home, place
+
+
+def _sent_shares(shards: int, record: tuple) -> Iterator[tuple]:
+    """A shard's shares of each token's count and of each history's sums, sent to their homes.
+
+    A history's sums are how many n-grams follow it once, twice and more often, and their total.
+    """
+    sender, (_, _, block) = record
+    for n, (tokens, times) in _levels(block).items():
+        ids, homes, place = _summed_under(tokens)
+        terms = [times] if n == 1 else [times == 1, times == 2, times > 2, times]
+        shares = [np.bincount(place, term).astype(np.int64) for term in terms]
+        for shard, at in by_shard(homes, shards):
+            sent = packed(np.diff(ids[at], prepend=0), *(share[at] for share in shares))
+            yield shard, (n, sender, sent)
+
+
+def _returned_sums(records: Iterator[tuple]) -> Iterator[tuple]:
+    """Add up the shares. Each sender gets its sums in the order of its ids, which it still has."""
+    received = defaultdict(dict)
+    for shard, (n, sender, block) in records:
+        received[shard, n][sender] = block
+    for (shard, n), blocks in received.items():
+        id_steps, *shares = zip(*map(unpacked, blocks.values()))
+        ids, place = distinct_hashes(np.concatenate([*map(np.cumsum, id_steps)]))
+        sums = [np.bincount(place, np.concatenate(share)).astype(np.int64) for share in shares]
+        yield shard, (n, _OWN, packed(np.diff(ids, prepend=0), *sums))
+        for sender, at in zip(blocks, np.split(place, np.cumsum([*map(len, id_steps)]))):
+            yield sender, (n, shard, packed(*(each[at] for each in sums)))
+
+
+def _weighed(smoothing: _Smoothing, shards: int, records: Iterator[tuple]) -> Iterator[tuple]:
+    """A shard's weights, from its counts and the sums that came back."""
+    blocks = {}
+    for shard, (n, sender, block) in records:
+        blocks[n, sender] = block
+    if blocks:
+        terms = [*_own_terms(smoothing, blocks), *_longer_gains(smoothing, shards, blocks)]
+        grams, nats = map(np.concatenate, zip(*terms))
+        grams, place = distinct_hashes(grams)
+        weights = np.bincount(place, np.rint(nats * _PARTS_PER_NAT)).astype(np.int64)
+        yield shard, weight_block(grams, weights)
+
+
+def _own_terms(smoothing: _Smoothing, blocks: dict[tuple, Block]) -> Iterator[tuple]:
+    """The gains of the single tokens, and the backoffs of the histories, that are at home here."""
+    for n in smoothing.tallies:
+        if (n, _OWN) in blocks:
+            id_steps, *sums = unpacked(blocks[n, _OWN])
+            nats = smoothing.single(*sums)[1] if n == 1 else smoothing.backoff(n, sums)
+            yield np.cumsum(id_steps), nats
+
+
+def _longer_gains(
+    smoothing: _Smoothing, shards: int, blocks: dict[tuple, Block]
+) -> Iterator[tuple]:
+    """The gains of a shard's n-grams of two tokens or more."""
+    if _COUNTS not in blocks:
+        return
+    for n, (tokens, times) in _levels(blocks[_COUNTS]).items():
+        ids, homes, place = _summed_under(tokens)
+        sums = np.empty((1 if n == 1 else 4, len(ids)), np.int64)
+        for shard, at in by_shard(homes, shards):
+            sums[:, at] = unpacked(blocks[n, shard])
+        if n == 1:
+            probability, _ = smoothing.single(sums[0, place])
+            continue
+        shorter = np.repeat(probability, np.diff(run_starts(*tokens[:-1]), append=len(times)))
+        probability, gain = smoothing.interpolated(n, times, sums[:, place], shorter)
+        yield reduce(extended, tokens), gain
 
 
-def _in_parts(nats: Column) -> Column:
-    return F.rint(nats * _PARTS_PER_NAT).cast("long")
+def _home(tokens: np.ndarray) -> np.ndarray:
+    """The id that decides each n-gram's shard: that of its last two tokens, or of its only one."""
+    return reduce(extended, tokens[:2])

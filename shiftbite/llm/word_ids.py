@@ -2,27 +2,47 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
-from functools import lru_cache
 
 import numpy as np
 
 from shiftbite.llm.arrays import places_in_runs, run_starts, scrambled
 
-_TOKEN = re.compile(r"\w+|[^\w\s]+|\n")
 _BLANK_LINES = re.compile(r"\n\s+")
-_CACHED_HASHES = 1 << 17
+_CODE_POINT_BITS = 21
+_OTHER, _WORD, _SPACE, _BREAK = range(4)
 
 # Tokens have negative ids and longer n-grams do not, which leaves 63 bits of hash for each.
 _SIGN = -(1 << 63)
 LINE_START, LINE_END = -1, -2
 
 
-def split_tokens(text: str) -> list[str]:
-    """Runs of word characters, runs of other signs, and a line break after each non-blank line."""
+def _kinds(codes: np.ndarray) -> np.ndarray:
+    """Whether each code point is a line break, other white space, a word character or a sign."""
+    letters = codes.view("<U1")
+    is_word = np.strings.isalnum(letters) | (codes == ord("_"))
+    tests = [codes == ord("\n"), np.strings.isspace(letters), is_word]
+    return np.select(tests, [_BREAK, _SPACE, _WORD], _OTHER).astype(np.uint8)
+
+
+_COMMON_KINDS = _kinds(np.arange(0x3000, dtype="<u4"))
+
+
+def word_ids(text: str) -> np.ndarray:
+    """An id per run of word characters or of other signs, and ``LINE_END`` per non-blank line."""
     text = text.strip()
-    return _TOKEN.findall(_BLANK_LINES.sub("\n", text) + "\n") if text else []
+    if not text:
+        return np.zeros(0, np.int64)
+    codes = np.frombuffer((_BLANK_LINES.sub("\n", text) + "\n").encode("utf-32-le"), "<u4")
+    kinds, uncommon = _COMMON_KINDS.take(codes, mode="clip"), codes >= len(_COMMON_KINDS)
+    if uncommon.any():
+        kinds[uncommon] = _kinds(codes[uncommon])
+    starts = run_starts(kinds)
+    placed = places_in_runs(np.diff(starts, append=len(codes))) << _CODE_POINT_BITS | codes
+    # Scrambled only once, the sums of anagrams would agree in half of their bits.
+    hashes = np.add.reduceat(scrambled(scrambled(placed + 1)), starts).view(np.int64)
+    kinds = kinds[starts]
+    return np.where(kinds == _BREAK, LINE_END, hashes | _SIGN)[kinds != _SPACE]
 
 
 def encode(text: str) -> np.ndarray:
@@ -31,18 +51,16 @@ def encode(text: str) -> np.ndarray:
     The n-th immediate repeat of a word is a token of its own, for that word and that n. Stuttering
     would otherwise be as likely as the words that it is made of.
     """
-    tokens = split_tokens(text)
-    ids = np.fromiter(map(_word_id, tokens), np.int64, len(tokens))
-    repeat = places_in_runs(np.diff(run_starts(ids), append=len(ids)))
-    return np.where(repeat > 0, extended(ids, repeat) | _SIGN, ids)
+    return _with_repeats(word_ids(text))
 
 
-def windows(text: str, order: int) -> list[np.ndarray]:
+def windows(words: np.ndarray, order: int) -> list[np.ndarray]:
     """Each token, the token before it and so on: ``order`` equally long arrays.
 
-    Histories do not cross lines: they are filled up with ``LINE_START``.
+    ``words`` are the :func:`word_ids` of one text, or of several end to end. Histories do not cross
+    lines: they are filled up with ``LINE_START``.
     """
-    tokens = [encode(text)]
+    tokens = [_with_repeats(words)]
     previous = np.arange(-1, len(tokens[0]) - 1)
     opens_line = tokens[0][previous] == LINE_END
     for _ in range(1, order):
@@ -55,8 +73,8 @@ def extended(grams: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     return (scrambled(scrambled(grams) + earlier.astype(np.uint64)) >> 1).view(np.int64)
 
 
-@lru_cache(_CACHED_HASHES)
-def _word_id(word: str) -> int:
-    if word == "\n":
-        return LINE_END
-    return int.from_bytes(hashlib.blake2b(word.encode(), digest_size=8).digest(), "little") | _SIGN
+def _with_repeats(words: np.ndarray) -> np.ndarray:
+    repeat = places_in_runs(np.diff(run_starts(words), append=len(words)))
+    tokens, again = words.copy(), np.flatnonzero(repeat)
+    tokens[again] = extended(words[again], repeat[again]) | _SIGN
+    return tokens

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbite.files import Location
@@ -42,6 +43,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_rdd(spark: SparkSession, records: RDD) -> RDD:
+    """Like :func:`checkpointed`, for an RDD. It keeps its partitioner."""
+    shared_folder(spark)
+    records.checkpoint()
+    # Any job makes Spark write the checkpoint. One over no partitions computes nothing twice.
+    spark.sparkContext.runJob(records, iter, partitions=[])
+    return records
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet: readers prune columns and know its real size."""
     return _through_parquet(rows, rows.sparkSession, scratch_folder(rows.sparkSession))
