@@ -10,8 +10,16 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each integer, whose high bits are the best mixed."""
-    mixed = values.astype(np.uint64) * _GOLDEN
-    return (mixed ^ (mixed >> np.uint64(32))) * _GOLDEN
+    mixed = values.astype(np.uint64)
+    mixed *= _GOLDEN
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= _GOLDEN
+    return mixed
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up, in the smallest integer type that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -34,17 +42,24 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
     Their high bits are sorted with their positions as the low bits, which leaves few out of place.
     """
     low = (1 << len(hashes).bit_length()) - 1
-    nearly = np.sort(hashes & ~low | np.arange(len(hashes))) & low
+    nearly = hashes & ~low
+    nearly |= np.arange(len(hashes))
+    nearly.sort()
+    nearly &= low
     return nearly[np.argsort(hashes[nearly], kind="stable")]
 
 
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in ascending order, and the place of each given one among them."""
     order = hash_order(hashes)
-    ascending, place = hashes[order], np.empty_like(order)
-    starts = run_starts(ascending)
-    place[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
-    return ascending[starts], place
+    ascending = hashes[order]
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    ascending = ascending[is_new]
+    is_new[:1] = False
+    numbers, place = np.cumsum(is_new, dtype=np.min_scalar_type(len(order))), np.empty_like(order)
+    place[order] = numbers
+    return ascending, place
 
 
 def equal_pairs(wanted: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

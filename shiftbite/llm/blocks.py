@@ -47,7 +47,11 @@ def by_shard(homes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]
 
 def side_by_side(first: RDD, second: RDD) -> RDD:
     """Each shard's records of ``first`` and then of ``second``, without shuffling either again."""
-    both = first.union(second)
+    # A shuffle's pickled batches read like any others. Unless they are declared alike, the union
+    # starts a second Python worker for each task, only to batch them anew.
+    alike = RDD(second._jrdd, second.context, second.context.serializer)
+    alike.partitioner = second.partitioner
+    both = first.union(alike)
     if both.partitioner is None:
         raise ValueError("Both sides must be partitioned into the same shards")
     return both

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shiftbite.llm.arrays import distinct_hashes, hash_order, run_starts
 from shiftbite.llm.blocks import Block, by_shard, in_batches, packed, side_by_side, unpacked
 from shiftbite.llm.corpus import text_bytes
+from shiftbite.llm.memory import then_release_memory
 from shiftbite.operators.schema import union_all
 from shiftbite.scratch import staged
 
@@ -76,8 +77,10 @@ def weighted_sums(
 
     def sums_of(wave: int) -> DataFrame:
         in_turn = texts.where(F.pmod("key", F.lit(waves)) == wave).select("key", "text")
-        counts = in_turn.rdd.mapPartitions(count_blocks).partitionBy(shards)
+        counted = in_turn.rdd.mapPartitions(count_blocks).mapPartitions(then_release_memory)
+        counts = counted.partitionBy(shards)
         parts = side_by_side(weights.blocks, counts).mapPartitions(partial(_joined, unit_below))
+        parts = parts.mapPartitions(then_release_memory)
         added = parts.groupByKey(spark.sparkContext.defaultParallelism).values().flatMap(_added)
         sums = staged(spark.createDataFrame(added, "key long, total long, units long"))
         added.cleanShuffleDependencies(blocking=True)

@@ -20,23 +20,25 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shiftbite.llm.arrays import distinct_hashes, hash_order, run_starts
+from shiftbite.llm.arrays import distinct_hashes, hash_order, narrowed, run_starts
 from shiftbite.llm.blocks import Block, by_shard, in_batches, packed, side_by_side, unpacked
 from shiftbite.llm.corpus import row_key, text_bytes, whole_text
 from shiftbite.llm.count_join import Weights, weight_block, weighted_sums
+from shiftbite.llm.memory import then_release_memory
 from shiftbite.llm.word_ids import LINE_END, LINE_START, extended, windows, word_ids
 from shiftbite.scratch import checkpointed_rdd
 
 # Weights are whole numbers of these parts of a nat, so that their sums are exact.
 _PARTS_PER_NAT = 4096
 _TOKENS_PER_BATCH = 1_000_000
+_GRAMS_PER_STEP = 32_768
 _FEWEST_SHARDS = 8
 _TEXT_BYTES_PER_SHARD = 6 * 1024**2
 # For counts of one, two and more, where there is too little text to estimate discounts.
@@ -118,22 +120,28 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     shards = max(needed, spark.sparkContext.defaultParallelism, _FEWEST_SHARDS)
     counts = (
         texts.rdd.mapPartitions(partial(_counted, order, shards))
+        .mapPartitions(then_release_memory)
         .partitionBy(shards)
         .mapPartitions(_merged, preservesPartitioning=True)
+        .mapPartitions(then_release_memory, preservesPartitioning=True)
         .persist(StorageLevel.DISK_ONLY)
     )
     # Each step's shuffle files go as soon as the next step has been computed from them.
     try:
         tallies = counts.values().flatMap(_longer_tallies).reduceByKeyLocally(np.add)
         counts.cleanShuffleDependencies(blocking=True)
-        shares = counts.flatMap(partial(_sent_shares, shards)).partitionBy(shards)
-        sums = shares.mapPartitions(_returned_sums).partitionBy(shards)
+        sent = counts.flatMap(partial(_sent_shares, shards)).mapPartitions(then_release_memory)
+        shares = sent.partitionBy(shards)
+        returned = shares.mapPartitions(_returned_sums).mapPartitions(then_release_memory)
+        sums = returned.partitionBy(shards)
         tallies |= sums.values().flatMap(_single_tallies).reduceByKeyLocally(np.add)
         shares.cleanShuffleDependencies(blocking=True)
 
         smoothing = _Smoothing(tallies)
-        weighed = side_by_side(counts, sums).mapPartitions(
-            partial(_weighed, smoothing, shards), preservesPartitioning=True
+        weighed = (
+            side_by_side(counts, sums)
+            .mapPartitions(partial(_weighed, smoothing, shards), preservesPartitioning=True)
+            .mapPartitions(then_release_memory, preservesPartitioning=True)
         )
         weights = Weights(checkpointed_rdd(spark, weighed), shards)
         sums.cleanShuffleDependencies(blocking=True)
@@ -193,18 +201,27 @@ def _merged(records: Iterator[tuple[int, Block]]) -> Iterator[tuple]:
 
 
 def _distinct(parts: list[Counts]) -> Counts:
-    """The summed counts, ordered by the last token, then by the one before it and so on."""
+    """The summed counts, ordered by the last token, then by the one before it and so on.
+
+    ``parts`` is emptied, so that the counts are not held twice.
+    """
     tokens, times = map(np.hstack, zip(*parts))
+    parts.clear()
     order = np.arange(len(times))
     for row in tokens[::-1]:
         order = order[hash_order(row[order])]
-    starts = run_starts(*(row[order] for row in tokens))
-    return tokens.take(order[starts], 1), np.add.reduceat(times[order], starts)
+    for row in (*tokens, times):
+        row[:] = row[order]
+    starts = run_starts(*tokens)
+    return tokens.take(starts, 1), np.add.reduceat(times, starts)
 
 
 def _count_block(tokens: np.ndarray, times: np.ndarray) -> Block:
-    words, numbers = distinct_hashes(tokens.ravel())
-    last, *earlier = numbers.reshape(tokens.shape)
+    own_words, places = zip(*map(distinct_hashes, tokens))
+    words, numbers = distinct_hashes(np.concatenate(own_words))
+    own_numbers = np.split(numbers, np.cumsum([*map(len, own_words)]))
+    last, *earlier = map(np.take, own_numbers, places)
+    del places
     return packed(times, np.diff(words, prepend=0), np.diff(last, prepend=0), *earlier)
 
 
@@ -269,10 +286,11 @@ def _sent_shares(shards: int, record: tuple) -> Iterator[tuple]:
     for n, (tokens, times) in _levels(block).items():
         ids, homes, place = _summed_under(tokens)
         terms = [times] if n == 1 else [times == 1, times == 2, times > 2, times]
-        shares = [np.bincount(place, term).astype(np.int64) for term in terms]
+        shares = [narrowed(np.bincount(place, term)) for term in terms]
         for shard, at in by_shard(homes, shards):
             sent = packed(np.diff(ids[at], prepend=0), *(share[at] for share in shares))
             yield shard, (n, sender, sent)
+        del ids, homes, place, terms, shares
 
 
 def _returned_sums(records: Iterator[tuple]) -> Iterator[tuple]:
@@ -281,9 +299,10 @@ def _returned_sums(records: Iterator[tuple]) -> Iterator[tuple]:
     for shard, (n, sender, block) in records:
         received[shard, n][sender] = block
     for (shard, n), blocks in received.items():
-        id_steps, *shares = zip(*map(unpacked, blocks.values()))
+        sent = map(unpacked, blocks.values())
+        id_steps, *shares = zip(*((steps, *map(narrowed, own)) for steps, *own in sent))
         ids, place = distinct_hashes(np.concatenate([*map(np.cumsum, id_steps)]))
-        sums = [np.bincount(place, np.concatenate(share)).astype(np.int64) for share in shares]
+        sums = [narrowed(np.bincount(place, np.concatenate(share))) for share in shares]
         yield shard, (n, _OWN, packed(np.diff(ids, prepend=0), *sums))
         for sender, at in zip(blocks, np.split(place, np.cumsum([*map(len, id_steps)]))):
             yield sender, (n, shard, packed(*(each[at] for each in sums)))
@@ -295,11 +314,19 @@ def _weighed(smoothing: _Smoothing, shards: int, records: Iterator[tuple]) -> It
     for shard, (n, sender, block) in records:
         blocks[n, sender] = block
     if blocks:
-        terms = [*_own_terms(smoothing, blocks), *_longer_gains(smoothing, shards, blocks)]
-        grams, nats = map(np.concatenate, zip(*terms))
-        grams, place = distinct_hashes(grams)
-        weights = np.bincount(place, np.rint(nats * _PARTS_PER_NAT)).astype(np.int64)
-        yield shard, weight_block(grams, weights)
+        terms = chain(_longer_gains(smoothing, shards, blocks), _own_terms(smoothing, blocks))
+        yield shard, weight_block(*_summed_terms(terms))
+
+
+def _summed_terms(terms: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in ascending order, each with the sum of its terms in parts of a nat."""
+    rounded = ((grams, np.rint(nats * _PARTS_PER_NAT).astype(np.int32)) for grams, nats in terms)
+    grams, parts = map(np.concatenate, zip(*rounded))
+    parts = parts[hash_order(grams)]
+    grams.sort()
+    starts = run_starts(grams)
+    grams = grams[starts]
+    return grams, np.add.reduceat(parts, starts, dtype=np.int64)
 
 
 def _own_terms(smoothing: _Smoothing, blocks: dict[tuple, Block]) -> Iterator[tuple]:
@@ -317,17 +344,32 @@ def _longer_gains(
     """The gains of a shard's n-grams of two tokens or more."""
     if _COUNTS not in blocks:
         return
-    for n, (tokens, times) in _levels(blocks[_COUNTS]).items():
-        ids, homes, place = _summed_under(tokens)
-        sums = np.empty((1 if n == 1 else 4, len(ids)), np.int64)
-        for shard, at in by_shard(homes, shards):
-            sums[:, at] = unpacked(blocks[n, shard])
+    levels = _levels(blocks.pop(_COUNTS))
+    for n in list(levels):
+        tokens, times = levels.pop(n)
+        sums, place = _received_sums(tokens, shards, blocks)
         if n == 1:
             probability, _ = smoothing.single(sums[0, place])
             continue
-        shorter = np.repeat(probability, np.diff(run_starts(*tokens[:-1]), append=len(times)))
-        probability, gain = smoothing.interpolated(n, times, sums[:, place], shorter)
-        yield reduce(extended, tokens), gain
+        probability = np.repeat(probability, np.diff(run_starts(*tokens[:-1]), append=len(times)))
+        for start in range(0, len(times), _GRAMS_PER_STEP):
+            step = slice(start, start + _GRAMS_PER_STEP)
+            own_sums, shorter = sums[:, place[step]], probability[step]
+            probability[step], gain = smoothing.interpolated(n, times[step], own_sums, shorter)
+            yield reduce(extended, tokens[:, step]), gain
+        del sums, place
+
+
+def _received_sums(
+    tokens: np.ndarray, shards: int, blocks: dict[tuple, Block]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sums that came back for these n-grams, and each n-gram's column in them."""
+    homes, place = _summed_under(tokens)[1:]
+    sums = np.empty((1 if len(tokens) == 1 else 4, len(homes)), np.int64)
+    for shard, at in by_shard(homes, shards):
+        for row, received in zip(sums, unpacked(blocks.pop((len(tokens), shard)))):
+            row[at] = received
+    return sums, place
 
 
 def _home(tokens: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shiftbite.llm.arrays import places_in_runs, run_starts
 from shiftbite.llm.corpus import row_key, whole_text
+from shiftbite.llm.memory import release_memory, then_release_memory
 from shiftbite.llm.tokenizing import ID_BYTES, TextEncoder, packed_ids
 from shiftbite.scratch import staged
 
@@ -97,10 +98,14 @@ def pack_documents(
     shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_path).read_text("utf-8"), {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_batches(_pieces(batches, TextEncoder(*shared.value), end_id, capacity))
+        pieces = _pieces(batches, TextEncoder(*shared.value), end_id, capacity)
+        return then_release_memory(_in_batches(pieces))
 
     def pack(pieces: pa.Table) -> pa.Table:
-        return _packed_group(pieces, capacity)
+        placed = _packed_group(pieces, capacity)
+        # This task has no use for the broadcast, so its worker has just dropped those words.
+        release_memory()
+        return placed
 
     identity = (row_key().alias("key"), _stretch(position, stretches).alias("stretch"))
     groups, crowded = _groups_and_crowded_keys(docs.select(*identity, "text"), group_bytes)
