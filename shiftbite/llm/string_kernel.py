@@ -27,6 +27,18 @@ class Features(NamedTuple):
     value: np.ndarray
 
 
+class RunSums(NamedTuple):
+    """Words i to j, joined, have ``ends[j] - starts[i]`` letters.
+
+    Unless they are very short, their subsequences' weights sum to ``opening[i] + closing[j]``.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    opening: np.ndarray
+    closing: np.ndarray
+
+
 @dataclass(frozen=True)
 class SubsequenceKernel:
     """Words are alike as far as they share subsequences, their two ends counting as characters.
@@ -105,67 +117,82 @@ class KernelMachine:
             sums.append(np.bincount(word, value * weights[subsequence], len(step)))
         return np.concatenate(sums) + self.bias
 
-    def suspect_runs(
-        self, words: Sequence[str], room: np.ndarray, weights: np.ndarray, longest: int
-    ) -> Iterator[tuple[int, int]]:
-        """The start and stop of each run of words that, joined, may have a positive margin.
-
-        A run has from two to its first word's ``room`` words, and at most ``longest`` letters. Its
-        norm is least if no subsequence repeats, which bounds its margin: no positive one is missed.
-        """
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
-        opening, closing = self._run_sums("".join(words), starts, ends, weights)
-        needed = self._needed_sums(longest)
-        first = np.arange(len(words))
-        for more in range(1, longest):
-            first = first[room[first] > more]
-            letters = ends[first + more] - starts[first]
-            first, letters = first[letters <= longest], letters[letters <= longest]
-            suspect = opening[first] + closing[first + more] >= needed[letters]
-            yield from ((start, start + more + 1) for start in first[suspect].tolist())
-
-    def _needed_sums(self, longest: int) -> np.ndarray:
-        """By number of letters, a sum of weights under which a word's margin is negative."""
-        kernel, letters, squares = self.kernel, np.arange(longest + 1), 0
-        for length, gaps in itertools.product(kernel.lengths, range(kernel.max_gaps + 1)):
-            places = np.maximum(letters + 3 - length - gaps, 0)
-            squares += places * math.comb(length + gaps - 2, gaps) * kernel.decay ** (2 * gaps)
-        # The sums leave out subsequences that hold both ends, so such short words always qualify.
-        is_short = letters + 2 <= max(kernel.lengths) + kernel.max_gaps
-        return np.where(is_short, -np.inf, -self.bias * np.sqrt(squares) - _ROUNDING)
-
-    def _run_sums(
-        self, letters: str, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Terms such that ``opening[i] + closing[j]`` sums the weights of words i to j, joined."""
+    def run_sums(self, words: Sequence[str], weights: np.ndarray) -> RunSums:
+        """The sums of the weights of all runs of these words, from one pass over their letters."""
         kernel, shift = self.kernel, 64 - _FEATURE_BITS
         pad = max(kernel.lengths) + kernel.max_gaps
-        codes = np.pad(np.frombuffer(letters.encode("utf-32-le"), "<u4"), pad)
-        starts, ends = starts + pad, ends + pad
+        codes = np.pad(np.frombuffer("".join(words).encode("utf-32-le"), "<u4"), pad)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes) + pad
+        starts = ends - sizes
         in_place = [scrambled(codes + (place << 21)) for place in range(max(kernel.lengths))]
 
         def weighed(hashed: np.ndarray) -> np.ndarray:
-            return weights.take((hashed >> shift).view(np.int64))
+            # No index is out of range, and this mode has the cheapest test for that.
+            return weights.take((hashed >> shift).view(np.int64), mode="wrap")
 
         opening, closing = np.zeros((2, len(starts)))
         for length, gaps in itertools.product(kernel.lengths, range(kernel.max_gaps + 1)):
             span, worth = length + gaps, kernel.decay**gaps
             places, heads, tails = len(codes) - span + 1, starts - 1, ends - span + 1
             caret, dollar = scrambled(np.array([ord("^"), ord("$") + ((length - 1) << 21)]))
-            to_caret, to_dollar = caret - in_place[0][heads], dollar - in_place[length - 1][ends]
+            edges = np.array([heads, tails])
+            to_marks = np.array([caret - in_place[0][heads], dollar - in_place[length - 1][ends]])
             outer = in_place[0][:places] + in_place[length - 1][span - 1 :]
-            inside = np.zeros(places, np.float32)
+            inside, marked = np.zeros(places, np.float32), np.zeros(edges.shape, np.float32)
             for inner in itertools.combinations(range(1, span - 1), length - 2):
                 hashed = sum((in_place[n][at:][:places] for n, at in enumerate(inner, 1)), outer)
+                marked += weighed(hashed.take(edges) + to_marks)
                 inside += weighed(hashed)
-                opening += worth * weighed(hashed[heads] + to_caret)
-                closing += worth * weighed(hashed[tails] + to_dollar)
             so_far = np.cumsum(inside, dtype=np.float64)
-            opening -= worth * so_far[heads]
-            closing += worth * so_far[tails - 1]
-        return opening, closing
+            opening += worth * (marked[0] - so_far[heads])
+            closing += worth * (marked[1] + so_far[tails - 1])
+        return RunSums(starts, ends, opening, closing)
+
+    def ceilings(self, sums: RunSums) -> np.ndarray:
+        """For each word, a value that its margin does not exceed; infinity for a very short one."""
+        letters = sums.ends - sums.starts
+        least, most = self._norms(letters.max(initial=0))
+        total = sums.opening + sums.closing + _ROUNDING
+        ceilings = total / np.where(total > 0, least[letters], most[letters]) + self.bias
+        return np.where(np.isnan(ceilings), np.inf, ceilings)
+
+    def suspect_runs(
+        self,
+        words: Sequence[str],
+        room: np.ndarray,
+        weights: np.ndarray,
+        longest: int,
+        sums: RunSums | None = None,
+    ) -> Iterator[tuple[int, int]]:
+        """The start and stop of each run of words that, joined, may have a positive margin.
+
+        A run has from two to its first word's ``room`` words, and at most ``longest`` letters. Its
+        norm is least if no subsequence repeats, which bounds its margin: no positive one is missed.
+        The words' :meth:`run_sums` are computed unless they are given.
+        """
+        starts, ends, opening, closing = sums or self.run_sums(words, weights)
+        least, _ = self._norms(longest)
+        needed = np.where(np.isnan(least), -np.inf, -self.bias * least - _ROUNDING)
+        needed = np.append(needed, np.inf)
+        for more in range(1, min(longest, len(words))):
+            letters, has_room = ends[more:] - starts[:-more], room[:-more] > more
+            if not (has_room & (letters <= longest)).any():
+                break
+            enough = opening[:-more] + closing[more:] >= needed.take(letters, mode="clip")
+            first = np.flatnonzero(has_room & enough)
+            yield from zip(first.tolist(), (first + more + 1).tolist())
+
+    def _norms(self, longest: int) -> np.ndarray:
+        """By number of letters, a word's norm if no subsequence repeats, and if all are equal."""
+        kernel, letters, squares, total = self.kernel, np.arange(longest + 1), 0, 0
+        for length, gaps in itertools.product(kernel.lengths, range(kernel.max_gaps + 1)):
+            found = np.maximum(letters + 3 - length - gaps, 0) * math.comb(length + gaps - 2, gaps)
+            squares += found * kernel.decay ** (2 * gaps)
+            total += found * kernel.decay**gaps
+        # Run sums leave out subsequences that hold both ends, so they bound no such short word.
+        is_short = letters + 2 <= max(kernel.lengths) + kernel.max_gaps
+        return np.where(is_short, np.nan, [np.sqrt(squares), total])
 
 
 def fit_machine(

@@ -11,7 +11,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbite.llm.corpus import whole_text
-from shiftbite.llm.string_kernel import KernelMachine
+from shiftbite.llm.string_kernel import KernelMachine, RunSums
 
 SENTENCE_MARK = "."
 CLEAN_MARGIN = -1.0
 _LONGEST_WORD = 32
 _SENTENCE_END = re.compile(r"[.!?]\s")
-_SIGNS = re.compile(r"[^\w\s]+")
-_SPELLED_OUT = re.compile(r" \w(?: \w\b){2,}")
+# Both are spelled so that ordinary text fails them at once, before a Unicode lookup or a repeat.
+_SIGNS = re.compile(r"[^a-z \w\s]")
+_SPELLED_OUT = re.compile(r" \w \w(?: \w\b)+")
 _WORST_SHARE = 0.08
 _MOST_CACHED_WORDS = 600_000
 _WORDS_PER_STEP = 100_000
@@ -93,7 +94,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class SentenceScorer:
-    """Scores texts a few at a time, evaluating the kernel only for words that it has not met."""
+    """Scores texts a few at a time.
+
+    One pass over the letters bounds the margin of every word and run of words. The kernel is then
+    evaluated for those that could decide a sentence's margin, unless it has met them before.
+    """
 
     def __init__(self, machine: KernelMachine):
         self._machine, self._weights = machine, machine.weights()
@@ -113,21 +118,39 @@ class SentenceScorer:
 
     def _score(self, texts: list[list[str]]) -> list[np.ndarray]:
         words = list(chain.from_iterable(texts))
-        margins = self._word_margins(words)
-        marks = np.flatnonzero(margins == -math.inf)
-        stops = np.append(marks[1:], len(words))
-        room = np.repeat(stops, stops - marks) - np.arange(len(words))
+        spellings = np.array(words, object)
+        marks = np.flatnonzero(spellings == SENTENCE_MARK)
+        lengths = np.diff(marks, append=len(words))
+        room = np.repeat(marks + lengths, lengths) - np.arange(len(words))
         room[marks] = 0
+        margins, ceilings = np.full((2, len(words)), -math.inf)
         for at in range(0, len(words), _RUN_STARTS_PER_STEP):
             part = slice(at, at + _RUN_STARTS_PER_STEP + _LONGEST_WORD)
-            self._rejoin(words[part], room[part], margins[part])
+            step = words[part]
+            sums = self._machine.run_sums(step, self._weights)
+            ceilings[part] = self._machine.ceilings(sums)
+            self._rejoin(step, room[part], sums, margins[part])
+        ceilings[marks] = -math.inf
+
+        def in_sentence(values: np.ndarray) -> np.ndarray:
+            return np.repeat(np.maximum.reduceat(values, marks), lengths)
+
+        def evaluate(chosen: np.ndarray) -> None:
+            at = np.flatnonzero(chosen & (ceilings > in_sentence(margins)))
+            margins[at] = np.maximum(margins[at], self._word_margins(spellings[at].tolist()))
+            ceilings[at] = -math.inf
+
+        evaluate(ceilings == math.inf)
+        evaluate(ceilings == in_sentence(ceilings))
+        evaluate(ceilings > -math.inf)
         text_starts = np.searchsorted(marks, np.cumsum([*map(len, texts)])[:-1])
         return np.split(np.maximum.reduceat(margins, marks), text_starts)
 
-    def _rejoin(self, words: list[str], room: np.ndarray, margins: np.ndarray) -> None:
+    def _rejoin(
+        self, words: list[str], room: np.ndarray, sums: RunSums, margins: np.ndarray
+    ) -> None:
         """Raise the margin of each word that begins a toxic word with spaces in it."""
-        room = np.minimum(room, np.arange(len(words), 0, -1))
-        runs = [*self._machine.suspect_runs(words, room, self._weights, _LONGEST_WORD)]
+        runs = [*self._machine.suspect_runs(words, room, self._weights, _LONGEST_WORD, sums)]
         joined = self._word_margins(["".join(words[start:stop]) for start, stop in runs])
         starts = np.array([start for start, _ in runs], np.int64)
         np.maximum.at(margins, starts[joined > 0], joined[joined > 0])
@@ -136,7 +159,10 @@ class SentenceScorer:
         known = self._margins
         if len(known) > _MOST_CACHED_WORDS:
             known.clear()
-        known[SENTENCE_MARK] = -math.inf
-        new = list(set(words).difference(known))
+        margins = np.fromiter(map(known.get, words, repeat(math.nan)), np.float64, len(words))
+        unmet = np.flatnonzero(np.isnan(margins))
+        missing = [words[at] for at in unmet.tolist()]
+        new = list(dict.fromkeys(missing))
         known.update(zip(new, self._machine.margins(new, self._weights).tolist()))
-        return np.fromiter(map(known.__getitem__, words), np.float64, len(words))
+        margins[unmet] = [known[word] for word in missing]
+        return margins

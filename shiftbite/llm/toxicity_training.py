@@ -145,7 +145,10 @@ def _fit_sentences(
 
     innocent = np.flatnonzero(in_clean)
     negatives = innocent[:0]
-    for _ in range(training.passes):
+    for done in range(training.passes):
+        if done:
+            margins = machine.margins(words, machine.weights())
+            margins[0] = -np.inf
         hardest = _highest(innocent, margins, training.examples // training.passes)
         negatives = np.union1d(negatives, hardest)
         marks = positives[: training.landmarks // 2]
@@ -157,8 +160,6 @@ def _fit_sentences(
             signs=np.repeat([1.0, -1.0], [len(toxic_words), len(negatives)]),
             costs=training.cost * np.concatenate([toxic_costs, np.sqrt(in_clean[negatives])]),
         )
-        margins = machine.margins(words, machine.weights())
-        margins[0] = -np.inf
     return machine
 
 

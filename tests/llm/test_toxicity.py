@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftbite.llm import queries, toxicity
-from shiftbite.llm.string_kernel import SubsequenceKernel
+from shiftbite.llm.string_kernel import KernelMachine, SubsequenceKernel
 from shiftbite.llm.toxicity_training import ToxicityTraining, train_toxicity_model
 from tests.comparison import values
 from tests.llm.corpora import documents, prose
@@ -79,6 +79,40 @@ def test_no_toxic_run_of_words_is_passed_over(model):
     assert toxic and toxic <= suspects < set(runs)
 
 
+def garbled_sentences(how_many: int, words: int) -> list[list[str]]:
+    """Deliberately corrupted words, made up for the tests from scraps of insults and of prose."""
+    letters, draw = "".join([*INSULTS, "thekettleneighbouré漢aaaaaa"]), np.random.default_rng(1)
+    starts = draw.integers(len(letters), size=(how_many, words, 3)).tolist()
+    return [["".join(letters[at : at + 1 + at % 4] for at in w) for w in each] for each in starts]
+
+
+def test_each_sentence_gets_the_margin_of_its_worst_word_or_toxic_run(model, monkeypatch):
+    monkeypatch.setattr(toxicity, "_RUN_STARTS_PER_STEP", 50)
+    machine, weights = model.machine, model.machine.weights()
+    sentences = [*garbled_sentences(200, 7), [], ["a"], ["dimwit" * 5, "dim"], ["a" * 32, "b" * 9]]
+    wanted = []
+    for words in sentences:
+        runs = ("".join(words[a : b + 1]) for a, b in itertools.combinations(range(len(words)), 2))
+        joined = machine.margins([run for run in runs if len(run) <= 32], weights)
+        wanted.append(max([-math.inf, *machine.margins(words, weights), *joined[joined > 0]]))
+    text = [word for words in sentences for word in (toxicity.SENTENCE_MARK, *words)]
+    (found,) = toxicity.SentenceScorer(machine)([text])
+    assert found.tolist() == wanted
+
+
+def test_the_kernel_is_spared_words_that_cannot_be_the_worst(model, monkeypatch):
+    evaluated, margins = set(), KernelMachine.margins
+
+    def noted(machine, words, weights):
+        evaluated.update(words)
+        return margins(machine, words, weights)
+
+    monkeypatch.setattr(KernelMachine, "margins", noted)
+    text = [w for words in garbled_sentences(100, 12) for w in (toxicity.SENTENCE_MARK, *words)]
+    (found,) = toxicity.SentenceScorer(model.machine)([text])
+    assert len(found) == 100 and len(evaluated & set(text)) < len(set(text)) / 2
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     long = f"{prose(1, 20_000)} {'x' * 100_000}. What a dimwit."
     rows = [(None, None, None, None), (1, ""), (2, "?!"), (2, "?!"), (3, long)]
